@@ -26,6 +26,11 @@ def band_of_micros(micros: ColumnOrName) -> Column:
     return latency_band(micros_to_millis(micros))
 
 
+def is_red(micros: ColumnOrName) -> Column:
+    """Whether a latency in microseconds is in the red band; never null."""
+    return band_of_micros(micros).eqNullSafe("red")
+
+
 def highlight_band(millis: ColumnOrName, yellow_ms: float = YELLOW_MS, red_ms: float = RED_MS) -> Column:
     """The colour of a daily summary cell: green 0 to 999, yellow 1000 to 1999, red above 1999.
 

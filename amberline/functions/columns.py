@@ -1,6 +1,6 @@
 """Types shared by the column expressions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ ColumnOrName = Column | str
 
 # Output name -> (aggregate, input). The aggregate must give the same result when it is applied again
 # to its own partial results, as ``F.sum``, ``F.min`` and ``F.max`` do.
-Measures = Mapping[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]]
+Measures = dict[str, tuple[Callable[[ColumnOrName], Column], ColumnOrName]]
 
 
 def as_column(column: ColumnOrName) -> Column:

@@ -20,6 +20,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def one_if(condition: ColumnOrName) -> Column:
+    """The bigint 1 where the condition is true, and 0 where it is false or null."""
+    return as_column(condition).eqNullSafe(True).cast("bigint")
+
+
 def round2(value: ColumnOrName) -> Column:
     """Round to two decimals as NumPy does: scale in binary, then round half to even.
 

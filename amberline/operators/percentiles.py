@@ -23,15 +23,21 @@ _BINS_PER_E_FOLD = 256
 
 
 def aggregate_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, percents: Sequence[int], *aggregates: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: ColumnOrName,
+    percents: Sequence[int],
+    *aggregates: Column,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Group by ``keys`` and give ``aggregates`` and a double column like ``p50`` for each percent.
 
     Percentiles are interpolated linearly at the zero-based position ``p * (n - 1)`` among the
-    non-null values, and are null for a group without any.
+    non-null values, and are null for a group without any. ``sized_by`` may name an earlier form of
+    the rows, with groups at least as large, that is cheaper to count.
     """
     rows = rows.withColumn("_value", as_column(value))
-    hot = hot_group_filter(rows, keys)
+    hot = hot_group_filter(rows if sized_by is None else sized_by, keys)
     of_small_group = F.col("_value") if hot is None else F.when(~hot, F.col("_value"))
     groups = rows.groupBy(*keys).agg(
         *aggregates, F.sort_array(F.collect_list(of_small_group)).alias("_sorted")

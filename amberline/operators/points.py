@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amberline.defaults import TIME_ZONE
 from amberline.functions.numbers import finite, nan_to_null
+from amberline.functions.times import local_day
 from amberline.operators.selection import select_metric
 
 POINT_KEY = ("metric", "entity_id", "ts")
@@ -21,22 +23,33 @@ def normalize_series(series: DataFrame) -> DataFrame:
     return series.withColumn("value", nan_to_null("value"))
 
 
-def latest_points(series: DataFrame, *metrics: str) -> DataFrame:
-    """Each point of the given metrics, or of all, once, as it was last fetched."""
-    chosen = select_metric(series, *metrics) if metrics else series
+def merge_fetches(series: DataFrame, extra_keys: Sequence[str] = (), *aggregates: Column) -> DataFrame:
+    """Each point once, with the name and value of its latest fetch, even if they are missing."""
     # With one aggregate per column, a caller that needs no names doesn't read or shuffle them.
-    return chosen.groupBy(*POINT_KEY).agg(
+    return series.groupBy(*POINT_KEY, *extra_keys).agg(
         F.max_by("api_name", "fetched_at").alias("api_name"),
         F.max_by(nan_to_null("value"), "fetched_at").alias("value"),
         F.max("fetched_at").alias("fetched_at"),
+        *aggregates,
     )
 
 
+def latest_points(series: DataFrame, *metrics: str) -> DataFrame:
+    """Each point of the given metrics, or of all, as it was last fetched."""
+    return merge_fetches(select_metric(series, *metrics) if metrics else series)
+
+
 def usable_points(series: DataFrame, *metrics: str) -> DataFrame:
     """The points whose last fetch gave a finite value. An older value never stands in for it."""
     return latest_points(series, *metrics).where(F.isnotnull(finite("value")))
 
 
+def daily_traffic(series: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """Per endpoint and local ``day``, ``traffic``: the sum of its usable count points."""
+    days = usable_points(series, "count").groupBy("entity_id", local_day("ts", tz).alias("day"))
+    return days.agg(F.sum("value").alias("traffic"))
+
+
 def points_side_by_side(series: DataFrame, *metrics: str) -> DataFrame:
     """One row per endpoint and time with each metric's latest point, in a single shuffle.
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.defaults import DAILY_PERCENTILES, TIME_ZONE
-from amberline.functions.numbers import percentage
+from amberline.functions.columns import Measures
+from amberline.functions.numbers import one_if, percentage
 from amberline.functions.times import MINUTE, day_start, local_day, period_start
 from amberline.operators.percentiles import aggregate_percentiles
+from amberline.operators.selection import keep_named
 
 BUCKET_KEY = ("entity_id", "ts")
 
@@ -33,6 +35,18 @@ def latency_avg() -> Column:
     return F.avg("latency_us")
 
 
+def request_tallies(latency: Column) -> Measures:
+    """Counts and latency totals of requests that can be added up further, over time or over batches."""
+    return {
+        "requests": (F.sum, one_if(F.lit(True))),
+        "errors": (F.sum, one_if("is_error")),
+        "timed": (F.sum, one_if(latency.isNotNull())),
+        # A double is exact up to 285 years of waiting, and beyond that it can't overflow.
+        "total_us": (F.sum, latency.cast("double")),
+        "max_us": (F.max, latency),
+    }
+
+
 def valid_latency() -> Column:
     """A request's latency, or null if a clock fault made it negative."""
     return F.when(F.col("latency_us") >= 0, F.col("latency_us"))
@@ -67,6 +81,11 @@ def bucket_by_day(requests: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     return attributable(requests).withColumn("day", local_day("ts", tz))
 
 
+def timed_api_days(requests: DataFrame, entities: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """The requests with a time, a name and a latency of at least zero, with ``day`` and ``api_name``."""
+    return keep_named(bucket_by_day(timed_requests(requests), tz), entities)
+
+
 def minute_metrics(requests: DataFrame, percents: Sequence[int] = ()) -> DataFrame:
     """Per endpoint and minute with a known latency: ``avg``, and columns like ``p50`` on request."""
     minutes = bucket_by_minute(requests.where(F.isnotnull("latency_us")))
