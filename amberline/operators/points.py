@@ -50,6 +50,16 @@ def daily_traffic(series: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     return days.agg(F.sum("value").alias("traffic"))
 
 
+def daily_log_latency(series: DataFrame, metric: str, tz: str = TIME_ZONE) -> DataFrame:
+    """Per endpoint and local ``day``, the mean logarithm ``level`` of its positive ``points`` in milliseconds."""
+    return (
+        usable_points(series, metric)
+        .where(F.col("value") > 0)
+        .groupBy("entity_id", local_day("ts", tz).alias("day"))
+        .agg(F.avg(F.log(F.col("value") / 1000)).alias("level"), F.count("*").alias("points"))
+    )
+
+
 def points_side_by_side(series: DataFrame, *metrics: str) -> DataFrame:
     """One row per endpoint and time with each metric's latest point, in a single shuffle.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.defaults import DAILY_PERCENTILES, TIME_ZONE
-from amberline.functions.columns import Measures
+from amberline.functions.columns import ColumnOrName, Measures, as_column
 from amberline.functions.numbers import one_if, percentage
 from amberline.functions.times import MINUTE, day_start, local_day, period_start
 from amberline.operators.percentiles import aggregate_percentiles
@@ -35,16 +35,16 @@ def latency_avg() -> Column:
     return F.avg("latency_us")
 
 
-def request_tallies(latency: Column) -> Measures:
-    """Counts and latency totals of requests that can be added up further, over time or over batches."""
-    return {
-        "requests": (F.sum, one_if(F.lit(True))),
-        "errors": (F.sum, one_if("is_error")),
-        "timed": (F.sum, one_if(latency.isNotNull())),
-        # A double is exact up to 285 years of waiting, and beyond that it can't overflow.
-        "total_us": (F.sum, latency.cast("double")),
-        "max_us": (F.max, latency),
-    }
+def traffic_tallies() -> Measures:
+    """``requests`` and ``errors`` in a form that can be added up further, over time or over batches."""
+    return {"requests": (F.sum, F.lit(1).cast("bigint")), "errors": (F.sum, one_if("is_error"))}
+
+
+def latency_tallies(latency: ColumnOrName) -> Measures:
+    """``timed`` and ``total_us``, the two parts of a mean latency that can be added up further."""
+    latency = as_column(latency)
+    # A double is exact up to 285 years of waiting, and beyond that it can't overflow.
+    return {"timed": (F.sum, one_if(latency.isNotNull())), "total_us": (F.sum, latency.cast("double"))}
 
 
 def valid_latency() -> Column:

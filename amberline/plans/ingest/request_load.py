@@ -1,5 +1,7 @@
 """Tables built from the raw request log."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from amberline.operators.rollups import (
     bucket_by_minute,
     distinct_requests,
     error_count,
+    latency_tallies,
     request_count,
-    request_tallies,
+    traffic_tallies,
     valid_latency,
 )
 from amberline.operators.selection import filter_days
@@ -110,7 +113,9 @@ def multi_resolution_rollup(
 
     Hours are folded from minutes and days from hours, so the log is aggregated once.
     """
-    measures = request_tallies(valid_latency()) | {"min_us": (F.min, valid_latency())}
+    latency = valid_latency()
+    extremes = {"min_us": (F.min, latency), "max_us": (F.max, latency)}
+    measures = traffic_tallies() | latency_tallies(latency) | extremes
 
     def fold(finer: DataFrame, start: Column, resolution: str) -> DataFrame:
         buckets = finer.groupBy("entity_id", start.alias("ts")).agg(*merged_measures(measures))
@@ -120,7 +125,7 @@ def multi_resolution_rollup(
     minutes = fold(requests.select("entity_id", "ts", *measure_inputs(measures)), F.col("ts"), "1m")
     hours = fold(minutes, local_hour_start("ts", tz), "1h")
     days = fold(hours, day_start(local_day("ts", tz), tz), "1d")
-    rollups = (minutes.unionByName(hours).unionByName(days)).select(
+    rollups = reduce(DataFrame.unionByName, [minutes, hours, days]).select(
         "resolution",
         "entity_id",
         F.col("ts").alias("bucket_start"),

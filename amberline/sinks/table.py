@@ -35,6 +35,12 @@ class Table:
     def progress(self) -> Progress:
         return self._manifest()["progress"]
 
+    @property
+    def days(self) -> list[date]:
+        """The days that hold rows, in order."""
+        names = {name for folder in self._manifest()["folders"] for name in folder.split("/")}
+        return sorted(date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day="))
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The current rows, of all days or only the given ones. Later writes don't affect them."""
         manifest = self._folder.current().manifest
