@@ -14,7 +14,8 @@ from amberline.functions.numbers import finite
 _BYTE_ORDER_MARK = "\ufeff"
 # Possessive quantifiers keep the regex engine from recursing, however long a field is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# Each match is a field and its comma. Where none fits, the rest of the line is one last match.
+_NEXT_FIELD = rf"(?s)((?:{_FIELD})(?=,)|.++),?"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -26,11 +27,15 @@ def split_lines(text: ColumnOrName) -> Column:
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """A line's fields, still in their quotes; null if its quoting is broken."""
+    """A line's fields, still in their quotes. They mean nothing unless ``field_count`` gives a number."""
     line = as_column(line)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    )
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def field_count(fields: ColumnOrName) -> Column:
+    """How many fields ``split_fields`` found; null if broken quoting left it with an unsplit rest."""
+    return F.when(~F.try_element_at(fields, F.lit(-1)).endswith(","), F.array_size(fields))
 
 
 def unquote(field: ColumnOrName) -> Column:

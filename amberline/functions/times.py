@@ -39,9 +39,14 @@ def period_start(ts: ColumnOrName, width: int) -> Column:
     return F.timestamp_micros(period_number(ts, width) * width)
 
 
+def utc_day(ts: ColumnOrName) -> Column:
+    """The calendar date of an instant in UTC."""
+    return F.date_from_unix_date(period_number(ts, DAY).cast("int"))
+
+
 def local_day(ts: ColumnOrName, tz: TimeZone = TIME_ZONE) -> Column:
     """The calendar date of an instant in a time zone."""
-    return F.date_from_unix_date(period_number(F.from_utc_timestamp(ts, tz), DAY).cast("int"))
+    return utc_day(F.from_utc_timestamp(ts, tz))
 
 
 def local_hour(ts: ColumnOrName, tz: TimeZone = TIME_ZONE) -> Column:

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from amberline.functions.columns import ColumnOrName, as_column
 from amberline.functions.numbers import interpolate, percentile_of_sorted
@@ -21,6 +22,8 @@ from amberline.sinks.scratch import materialize
 # Histogram bins are 0.4% wide: about 11,000 cover every positive bigint.
 _BINS_PER_E_FOLD = 256
 
+_LOG_ROWS_PER_PART = 17
+
 
 def aggregate_percentiles(
     rows: DataFrame,
@@ -33,22 +36,38 @@ def aggregate_percentiles(
     """Group by ``keys`` and give ``aggregates`` and a double column like ``p50`` for each percent.
 
     Percentiles are interpolated linearly at the zero-based position ``p * (n - 1)`` among the
-    non-null values, and are null for a group without any. ``sized_by`` may name an earlier form of
-    the rows, with groups at least as large, that is cheaper to count.
+    non-null values, and are null for a group without any. ``value`` is a number, or an array of
+    numbers from ``pack_values``. ``sized_by`` may name an earlier form of the rows, with groups at
+    least as large, that is cheaper to count.
     """
     rows = rows.withColumn("_value", as_column(value))
-    hot = hot_group_filter(rows if sized_by is None else sized_by, keys)
-    of_small_group = F.col("_value") if hot is None else F.when(~hot, F.col("_value"))
-    groups = rows.groupBy(*keys).agg(
-        *aggregates, F.sort_array(F.collect_list(of_small_group)).alias("_sorted")
-    )
+    packed = isinstance(rows.schema["_value"].dataType, ArrayType)
+    hot = hot_group_filter(rows if sized_by is None else sized_by, keys, F.size(value) if packed else None)
+    gathered = F.collect_list("_value" if hot is None else F.when(~hot, F.col("_value")))
+    in_order = F.sort_array(F.flatten(gathered) if packed else gathered)
+    groups = _group_for_lists(rows, keys).agg(*aggregates, in_order.alias("_sorted"))
     percentiles = {f"p{percent}": percentile_of_sorted("_sorted", percent) for percent in percents}
     if hot is not None:
-        values = rows.where(hot & F.isnotnull("_value")).select(F.struct(*keys).alias("_group"), "_value")
-        selected = materialize(_select_ranks(values, percents))
+        single = F.explode("_value") if packed else F.col("_value")
+        values = rows.where(hot).select(F.struct(*keys).alias("_group"), single.alias("_value"))
+        selected = materialize(_select_ranks(values.where(F.isnotnull("_value")), percents))
         groups = groups.withColumn("_group", F.struct(*keys)).join(selected, "_group", "left")
         percentiles = {name: F.coalesce(F.col("_hot")[name], small) for name, small in percentiles.items()}
-    return groups.withColumns(percentiles).drop("_sorted", "_group", "_hot")
+    return groups.withColumns(percentiles).drop("_hash", "_sorted", "_group", "_hot")
+
+
+def pack_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, *aggregates: Column) -> DataFrame:
+    """Store each group's non-null values as the array ``values``, for pooling into many larger groups.
+
+    Copying one array to each of them is far cheaper than copying its rows. A hot group is cut into
+    parts by position in the input, so ``rows`` should come from a file scan, whose order a repeated
+    task keeps, and ``aggregates`` must be ones that the caller can add up.
+    """
+    hot = hot_group_filter(rows, keys)
+    part = F.shiftright(F.monotonically_increasing_id(), _LOG_ROWS_PER_PART)
+    parts = rows.withColumn("_part", F.lit(0) if hot is None else F.when(hot, part))
+    packs = _group_for_lists(parts, [*keys, "_part"]).agg(*aggregates, F.collect_list(value).alias("values"))
+    return materialize(packs.drop("_hash", "_part"))
 
 
 def in_millis(percents: Sequence[int]) -> list[Column]:
@@ -56,6 +75,11 @@ def in_millis(percents: Sequence[int]) -> list[Column]:
     return [(F.col(f"p{percent}") / 1000).alias(f"p{percent}_ms") for percent in percents]
 
 
+def _group_for_lists(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Spark sorts rows to build lists, fastest if they differ in their first bytes, which ids rarely do."""
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+
+
 def _select_ranks(values: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per ``_group``, the struct ``_hot`` of its percentiles, without bringing its values together."""
     value = F.col("_value")

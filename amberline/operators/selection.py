@@ -81,11 +81,6 @@ def filter_zone(rows: DataFrame, zones: DataFrame, zone: str | None) -> DataFram
     return lookup(rows, zone_members(zones, zone), ["entity_id"], "left_semi").select(*rows.columns)
 
 
-def attach_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each row once for every distinct zone of its endpoint."""
-    return lookup(rows, zones.distinct(), ["entity_id"])
-
-
 def named_entities(entities: DataFrame) -> DataFrame:
     """The endpoints that have a display name."""
     return entities.where(F.isnotnull("api_name"))

@@ -6,11 +6,11 @@ plans; every plan gives the same rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_GROUP_ROWS_SETTING = "spark.amberline.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 200_000
+DEFAULT_HOT_GROUP_ROWS = 500_000
 
 # The most hot groups that a plan lists one by one, as 8-byte hashes.
 MAX_LISTED_GROUPS = 10_000
@@ -18,14 +18,14 @@ MAX_LISTED_GROUPS = 10_000
 _ROW_OVERHEAD_BYTES = 32
 
 
-def hot_group_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_group_filter(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Column | None:
     """A condition on ``keys`` that holds for every hot group, or None if no group is hot.
 
     A group is hot if it has more rows than the setting ``spark.amberline.hotGroupRows``. The
     condition may hold for other groups too, and holds for all if too many are hot to list. Any group
-    for which it is false is therefore known to be small.
+    for which it is false is therefore known to be small. A row that stands for many counts as ``weight``.
     """
-    hashes = _hottest_groups(rows, keys)
+    hashes = _hottest_groups(rows, keys, weight)
     if not hashes:
         return None
     return F.xxhash64(*keys).isin(hashes) if len(hashes) < MAX_LISTED_GROUPS else F.lit(True)
@@ -46,17 +46,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= limit
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that match none of ``wanted`` if that takes no shuffle, for a caller that joins later."""
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
+
+
+def lookup(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", weight: Column | None = None
+) -> DataFrame:
     """Join rows of which one key may hold a large share to a table with few rows per key.
 
     A dimension that is small enough is broadcast. Otherwise both sides are shuffled, the facts of
     the hottest keys are spread over all tasks, and those keys' dimension rows are copied to each.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A fact counts as ``weight`` rows.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hashes = _hottest_groups(facts, keys)
+    hashes = _hottest_groups(facts, keys, weight)
     if not hashes:
         return facts.join(dimension, keys, how)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -67,8 +74,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hottest_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+def _hottest_groups(rows: DataFrame, keys: Sequence[str], weight: Column | None) -> list[int]:
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("size"))
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hottest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(MAX_LISTED_GROUPS)
-    return [row.hash for row in hottest.collect()]
+    hot = sizes.where(F.col("size") > limit)
+    return [row.hash for row in hot.orderBy(F.desc("size")).limit(MAX_LISTED_GROUPS).collect()]

@@ -11,28 +11,47 @@ from amberline.functions.times import DAY, micros_between, period_number, shift
 # (previous state, next state, microseconds between the two rows) -> whether they are in one run.
 Continues = Callable[[Column, Column, Column], Column]
 
+_COMBINE = {F.sum: lambda one, other: F.coalesce(one + other, one, other), F.min: F.least, F.max: F.greatest}
 
-def with_trailing(
-    points: DataFrame,
-    keys: Sequence[str],
-    reach: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+
+def with_earlier_values(
+    points: DataFrame, keys: Sequence[str], wanted: Mapping[str, tuple[ColumnOrName, int]]
 ) -> DataFrame:
-    """Add window columns that look at most ``reach`` microseconds back from ``ts``.
+    """For each name -> (column, microseconds), add that column's value exactly so long before ``ts``.
 
-    ``columns`` gets a window ordered by microseconds, on which to call ``rangeBetween``. The last
-    points of each day are copied into the next day, so windows cross midnight.
+    It is null if the series has no point there. The last points of each day are copied into the next
+    day, so the look back crosses midnight.
     """
+    reach = max(micros for _, micros in wanted.values())
     own_day = period_number("ts", DAY)
     seen_on = F.sequence(own_day, period_number(shift("ts", reach), DAY))
     copies = points.withColumns({"_micros": F.unix_micros("ts"), "_day": F.explode(seen_on)})
     timeline = Window.partitionBy(*keys, "_day").orderBy("_micros")
-    return copies.withColumns(dict(columns(timeline))).where(F.col("_day") == own_day).drop("_day", "_micros")
+    earlier = {
+        name: F.max(column).over(timeline.rangeBetween(-micros, -micros))
+        for name, (column, micros) in wanted.items()
+    }
+    return copies.withColumns(earlier).where(F.col("_day") == own_day).drop("_day", "_micros")
+
 
+def with_trailing(points: DataFrame, keys: Sequence[str], span: int, measures: Measures) -> DataFrame:
+    """Add each measure over the series' points later than ``span`` microseconds before ``ts``, up to ``ts``.
 
-def value_before(value: ColumnOrName, timeline: WindowSpec, micros: int) -> Column:
-    """Within ``with_trailing``, the value exactly ``micros`` earlier; null if no point lies there."""
-    return F.max(value).over(timeline.rangeBetween(-micros, -micros))
+    Spark aggregates a sliding frame anew for every row, which is quadratic where points are dense.
+    With time cut into blocks as long as the span, a frame is the tail of one block and the head of
+    the next, and both are running aggregates (van Herk, 1992).
+    """
+    block = period_number("ts", span)
+    copies = points.select("*", *measure_inputs(measures), F.explode(F.array(block, block + 1)).alias("_block"))
+    copies = copies.withColumns({"_own": F.col("_block") == block, "_offset": F.unix_micros("ts") - block * span})
+    blocks = Window.partitionBy("_block", *keys).rowsBetween(Window.unboundedPreceding, 0)
+    head, tail = blocks.orderBy("_offset"), blocks.orderBy(F.desc("_offset"), F.desc("_own"))
+    trailing = {}
+    for name, (aggregate, _) in measures.items():
+        own = aggregate(F.when(F.col("_own"), F.col(name))).over(head)
+        before = aggregate(F.when(~F.col("_own"), F.col(name))).over(tail)
+        trailing[name] = _COMBINE[aggregate](own, before)
+    return copies.withColumns(trailing).where("_own").drop("_block", "_own", "_offset")
 
 
 def collapse_runs(

@@ -1,18 +1,22 @@
 """Checking fetched exports and loading them into series tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import TIME_ZONE
 from amberline.functions.times import local_day
 from amberline.operators.points import POINT_KEY, latest_points
-from amberline.sinks.scratch import materialize, scratch_dir
+from amberline.sinks.scratch import scratch_dir
 from amberline.sinks.table import Table
 from amberline.sources.export_files import land_exports, read_landed_exports
-from amberline.sources.exports import EXPORT_HEADERS, parse_exports, rejected_input, usable_records
+from amberline.sources.exports import EXPORT_HEADERS, parse_exports, split_rejects
 from amberline.sources.tables import read_table
 
 _LINE_PROBLEMS = ("bad_shape", "bad_key", "bad_value")
+_SERIES_COLUMNS = ("export_id", "metric", "resolution", *EXPORT_HEADERS)
+_POINT_COLUMNS = ("metric", "entity_id", "api_name", "ts", "value", "fetched_at")
 
 
 def audit_exports(exports: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def load_exports(exports: DataFrame, output_dir: str, tz: str = TIME_ZONE) -> Ta
     new = _not_yet_in(series, exports)
     land_exports(new, f"{output_dir}/landing")
     parsed = parse_exports(read_landed_exports(new, f"{output_dir}/landing"))
-    records = _quarantine_rejects(parsed, f"{output_dir}/quarantine")
+    records = _quarantine_rejects(parsed, f"{output_dir}/quarantine", [*_SERIES_COLUMNS, "fetched_at"])
     series.append(records.withColumn("day", local_day("ts", tz)))
     return series
 
@@ -68,10 +72,7 @@ def merge_records(store: Table, records: DataFrame, tz: str = TIME_ZONE) -> Data
         stays = F.col("stays")
         change = F.when(stays, F.col("change")).when(F.col("existed"), "updated").otherwise("inserted")
         return winners.select("*", "winner.*").select(
-            *POINT_KEY,
-            "api_name",
-            "value",
-            "fetched_at",
+            *_POINT_COLUMNS,
             change.alias("change"),
             F.when(stays, F.col("changed_in")).otherwise(number).alias("changed_in"),
             "day",
@@ -79,7 +80,7 @@ def merge_records(store: Table, records: DataFrame, tz: str = TIME_ZONE) -> Data
 
     store.merge(_as_stored(records, tz), keep_winners, {"merges": number})
     action = F.when(F.col("changed_in") == number, F.col("change")).otherwise("kept")
-    return store.read().select(*POINT_KEY, "api_name", "value", "fetched_at", action.alias("action"))
+    return store.read().select(*_POINT_COLUMNS, action.alias("action"))
 
 
 def export_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def scan_metric_csv(
     """Load CSV exports of any column order into one typed series table, and quarantine the unreadable."""
     exports = read_table(spark, data_dir, "metric_exports")
     series = load_exports(exports, output_dir or scratch_dir(spark, "exports"), tz)
-    return series.read().select("export_id", "metric", "resolution", *EXPORT_HEADERS)
+    return series.read().select(*_SERIES_COLUMNS)
 
 
 def daily_export_merge(
@@ -105,20 +106,20 @@ def daily_export_merge(
     if not store.exists:
         store.overwrite(_as_stored(latest_points(read_table(spark, data_dir, "daily_series")), tz))
     exports = read_table(spark, data_dir, "metric_exports").where(F.col("resolution") == "1d")
-    merged = merge_records(store, _quarantine_rejects(parse_exports(exports), f"{output_dir}/quarantine"), tz)
-    return merged.select("metric", "entity_id", "api_name", "ts", "value", "fetched_at", "action")
+    records = _quarantine_rejects(parse_exports(exports), f"{output_dir}/quarantine", [*_POINT_COLUMNS, "export_id"])
+    return merge_records(store, records, tz)
 
 
 def _as_stored(points: DataFrame, tz: str) -> DataFrame:
     return points.withColumns({"change": F.lit("loaded"), "changed_in": F.lit(0), "day": local_day("ts", tz)})
 
 
-def _quarantine_rejects(parsed: DataFrame, path: str) -> DataFrame:
-    """Parse once, add what is unusable to the quarantine table, and return the usable records."""
-    parsed = materialize(parsed.withColumn("text", F.when(F.isnotnull("problem"), F.col("text"))))
+def _quarantine_rejects(parsed: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """Add what is unusable to the quarantine table, and return the given columns of the usable records."""
+    records, rejects = split_rejects(parsed, *columns)
     quarantine = Table(parsed.sparkSession, path, partition_by=[])
-    quarantine.append(_not_yet_in(quarantine, rejected_input(parsed)))
-    return usable_records(parsed)
+    quarantine.append(_not_yet_in(quarantine, rejects))
+    return records
 
 
 def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import BAND_REPORT_START, TIME_ZONE
+from amberline.functions.kernels import call_kernel
 from amberline.functions.numbers import percentile_of_sorted
 from amberline.functions.times import local_hour
 from amberline.operators.rollups import minute_metrics, timed_requests
@@ -18,6 +21,7 @@ from amberline.sources.tables import read_table
 _MAD_TO_SIGMA = 1.4826
 
 _ALL_HOURS = -1
+_CLIPPED = {"requests": "bigint", "passes": "int", "kept": "bigint", "mean": "double", "stddev": "double"}
 
 
 def clip_outliers(latencies: DataFrame, sigmas: float = 3.5, max_passes: int = 10) -> DataFrame:
@@ -27,10 +31,12 @@ def clip_outliers(latencies: DataFrame, sigmas: float = 3.5, max_passes: int = 1
     those remaining. Ordinary endpoints go through all passes after one shuffle. Endpoints too large
     for a task stay spread out, and each pass over them is an aggregation.
     """
+    if sigmas <= 1:
+        raise ValueError("sigmas must be above 1, or a pass could remove every latency")
     hot = hot_group_filter(latencies, ["entity_id"])
     if hot is None:
-        return _clip_in_windows(latencies, sigmas, max_passes)
-    ordinary = _clip_in_windows(latencies.where(~hot), sigmas, max_passes)
+        return _clip_in_tasks(latencies, sigmas, max_passes)
+    ordinary = _clip_in_tasks(latencies.where(~hot), sigmas, max_passes)
     return ordinary.unionByName(_clip_by_aggregation(materialize(latencies.where(hot)), sigmas, max_passes))
 
 
@@ -92,32 +98,32 @@ def seasonal_latency_anomalies(
     )
 
 
-def _limits(mean: Column, stddev: Column, sigmas: float) -> tuple[Column, Column]:
-    return mean - stddev * sigmas, mean + stddev * sigmas
-
-
-def _describe(latency: Column) -> list[Column]:
-    return [F.count(latency).alias("kept"), F.avg(latency).alias("mean"), F.stddev_pop(latency).alias("stddev")]
-
-
-def _clip_in_windows(latencies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
-    endpoint = Window.partitionBy("entity_id")
-    remaining = F.when(F.col("removed_in") == 0, F.col("latency_us"))
-    limits = _limits(F.col("mean"), F.col("stddev"), sigmas)
-    moments = {"mean": F.avg(remaining).over(endpoint), "stddev": F.stddev_pop(remaining).over(endpoint)}
-    rows = latencies.withColumn("removed_in", F.lit(0))
-    for number in range(1, max_passes + 1):
-        removed_in = F.when(~remaining.between(*limits), number).otherwise(F.col("removed_in"))
-        rows = rows.withColumns(moments).select("entity_id", "latency_us", removed_in.alias("removed_in"))
-    return rows.groupBy("entity_id").agg(
-        F.count("*").alias("requests"), F.max("removed_in").alias("passes"), *_describe(remaining)
-    )
+def _clip_in_tasks(latencies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
+    def clip(lists: pa.Array) -> pa.Array:
+        row, latency = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        requests, passes = np.bincount(row), np.zeros(len(lists), np.int32)
+        for number in range(1, max_passes + 2):
+            kept = np.bincount(row)
+            mean = np.bincount(row, latency) / kept
+            distance = np.abs(latency - mean[row])
+            stddev = np.sqrt(np.bincount(row, distance**2) / kept)
+            outlier = distance > sigmas * stddev[row]
+            if number > max_passes or not outlier.any():
+                break
+            passes[row[outlier]] = number
+            row, latency = row[~outlier], latency[~outlier]
+        return pa.StructArray.from_arrays([requests, passes, kept, mean, stddev], list(_CLIPPED))
+
+    fields = ", ".join(f"{name}: {kind}" for name, kind in _CLIPPED.items())
+    lists = latencies.groupBy("entity_id").agg(F.collect_list("latency_us").alias("latencies"))
+    clipped = lists.withColumn("clipped", call_kernel(clip, f"struct<{fields}>", "latencies"))
+    return clipped.select("entity_id", "clipped.*")
 
 
 def _clip_by_aggregation(latencies: DataFrame, sigmas: float, max_passes: int) -> DataFrame:
     """What remains of an endpoint is always an interval, so only its two ends go from pass to pass."""
     latency = F.col("latency_us")
-    lower, upper = _limits(F.col("mean"), F.col("stddev"), sigmas)
+    lower, upper = (F.col("mean") + F.col("stddev") * side for side in (-sigmas, sigmas))
     has_outliers = (F.col("min") < lower) | (F.col("max") > upper)
     remaining = latencies.withColumn("requests", F.lit(None).cast("bigint"))
     settled = []
@@ -126,7 +132,9 @@ def _clip_by_aggregation(latencies: DataFrame, sigmas: float, max_passes: int) -
             remaining.groupBy("entity_id").agg(
                 F.coalesce(F.max("requests"), F.count("*")).alias("requests"),
                 F.lit(number).alias("passes"),
-                *_describe(latency),
+                F.count("*").alias("kept"),
+                F.avg(latency).alias("mean"),
+                F.stddev_pop(latency).alias("stddev"),
                 F.min(latency).alias("min"),
                 F.max(latency).alias("max"),
             )

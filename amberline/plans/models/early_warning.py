@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import BAND_REPORT_START, RED_MS, TIME_ZONE
@@ -10,12 +10,12 @@ from amberline.functions.bands import is_red
 from amberline.functions.times import MINUTE, shift
 from amberline.operators.points import usable_points
 from amberline.operators.selection import local_instant
-from amberline.operators.timelines import value_before, with_trailing
+from amberline.operators.timelines import with_trailing
 from amberline.sinks.scratch import materialize, scratch_dir
 from amberline.sinks.versions import VersionedFolder
 from amberline.sources.tables import read_table
 
-FEATURES = ("red", "level", "nearness", "previous_nearness", "recent_level", "recent_low", "recent_red")
+FEATURES = ("red", "level", "nearness", "recent_level", "recent_low", "recent_red")
 
 _RECENT = 10 * MINUTE
 
@@ -31,17 +31,14 @@ def minute_features(points: DataFrame) -> DataFrame:
         level.alias("level"),
         F.tanh(level * 2).alias("nearness"),
     )
-
-    def history(timeline: WindowSpec) -> dict[str, Column]:
-        recent = timeline.rangeBetween(-_RECENT, 0)
-        return {
-            "previous_nearness": F.coalesce(value_before("nearness", timeline, MINUTE), "nearness"),
-            "recent_level": F.avg("level").over(recent),
-            "recent_low": F.min("nearness").over(recent),
-            "recent_red": F.avg("red").over(recent),
-        }
-
-    return with_trailing(current, ["entity_id"], _RECENT, history)
+    recent = {
+        "points": (F.sum, F.lit(1)),
+        "recent_level": (F.sum, "level"),
+        "recent_red": (F.sum, "red"),
+        "recent_low": (F.min, "nearness"),
+    }
+    means = {name: F.col(name) / F.col("points") for name in ("recent_level", "recent_red")}
+    return with_trailing(current, ["entity_id"], _RECENT, recent).withColumns(means).drop("points")
 
 
 def train_model(examples: DataFrame, model_dir: str) -> None:

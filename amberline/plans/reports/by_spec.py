@@ -1,11 +1,11 @@
 """Serving many report orders, each with its own range, time zone and zone, from shared passes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import DAILY_PERCENTILES
 from amberline.functions.bands import BANDS, band_of_micros, band_tallies
-from amberline.functions.times import DAY, format_utc, local_day, period_number
+from amberline.functions.times import DAY, format_utc, local_day, micros_between, period_number, shift, utc_day
 from amberline.operators.ordered import number_rows
 from amberline.operators.percentiles import aggregate_percentiles, in_millis
 from amberline.operators.rollups import (
@@ -25,34 +25,32 @@ from amberline.sinks.versions import VersionedFolder
 from amberline.sources.specs import validate_specs
 from amberline.sources.tables import read_table, read_tables
 
+_ALL_ENDPOINTS = "all"
 _REPORT_SCHEMA = "api_name string, green bigint, yellow bigint, red bigint, spec_id bigint"
 
 
 def requests_by_spec(requests: DataFrame, zones: DataFrame, specs: DataFrame) -> DataFrame:
-    """Each request once per valid order that covers it, with its ``spec_id``, ``tz`` and ``series_cap``.
+    """Each request once per valid order that covers it, with its ``spec_id``, ``series_cap`` and local ``day``.
 
-    ``specs`` come from ``validate_specs``. An order is listed under each day of the log that it
-    touches, which turns the range condition into an equi-join.
+    ``specs`` come from ``validate_specs``. An order is listed under its scope and each day of the log
+    that it touches, and a request under each ordered scope that holds its endpoint. That turns both
+    conditions into one equi-join, in which nearly every match is kept.
     """
     specs = specs.where(F.col("status") == "ok")
     earliest, latest = specs.agg(F.min(F.unix_micros("start")), F.max(F.unix_micros("end"))).first()
-    ordered_time = F.col("ts").between(*(F.timestamp_micros(F.lit(bound)) for bound in (earliest, latest)))
+    ordered_time = F.col("ts").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in (earliest, latest)))
     requests = attributable(requests).where(ordered_time).withColumn("utc_day", period_number("ts", DAY))
-    first_day, last_day = requests.agg(F.min("utc_day"), F.max("utc_day")).first()
-
-    from_day = F.greatest(period_number("start", DAY), F.lit(first_day or 0))
-    to_day = F.least(period_number("end", DAY), F.lit(last_day or 0))
-    spec_days = specs.where(from_day <= to_day).withColumn("utc_day", F.explode(F.sequence(from_day, to_day)))
-    ordered_zones = (
-        zones.join(specs, "zone_id", "left_semi")
-        .groupBy("entity_id")
-        .agg(F.collect_set("zone_id").alias("ordered_zones"))
+    spec_days = _list_by_day(specs, *requests.agg(F.min("utc_day"), F.max("utc_day")).first())
+
+    scope = F.coalesce(F.concat(F.lit("zone "), "zone_id"), F.lit(_ALL_ENDPOINTS))
+    ordered = zones.join(specs, "zone_id", "left_semi").groupBy("entity_id").agg(F.collect_set(scope).alias("zones"))
+    scopes = F.array_append(F.coalesce("zones", F.array()), _ALL_ENDPOINTS)
+    scoped = lookup(requests, materialize(ordered), ["entity_id"], "left").withColumn("scope", F.explode(scopes))
+    matches = lookup(scoped, materialize(spec_days.withColumn("scope", scope)), ["scope", "utc_day"])
+    day = F.coalesce(utc_day(shift("ts", F.col("utc_offset"))), local_day("ts", F.col("tz")))
+    return matches.where((F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))).select(
+        "spec_id", "series_cap", day.alias("day"), "entity_id", "ts", "latency_us", "is_error"
     )
-    zoned = lookup(requests, ordered_zones, ["entity_id"], "left")
-    in_range = (F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))
-    in_zone = F.isnull("zone_id") | F.array_contains("ordered_zones", F.col("zone_id"))
-    covered = lookup(zoned, materialize(spec_days), ["utc_day"]).where(in_range & in_zone)
-    return covered.select("spec_id", "tz", "series_cap", "entity_id", "ts", "latency_us", "is_error")
 
 
 def average_bands_by_spec(
@@ -120,10 +118,9 @@ def band_reports_by_spec(
 def daily_metrics_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give traffic, error rate and exact percentiles per order, endpoint and day of the order's time zone."""
     requests, zones, specs = read_tables(spark, data_dir, "requests", "zones", "report_specs")
-    covered = requests_by_spec(requests, zones, materialize(validate_specs(specs)))
     keys = ["spec_id", "day", "entity_id"]
     return aggregate_percentiles(
-        covered.withColumn("day", local_day("ts", F.col("tz"))),
+        requests_by_spec(requests, zones, materialize(validate_specs(specs))),
         keys,
         "latency_us",
         DAILY_PERCENTILES,
@@ -132,6 +129,23 @@ def daily_metrics_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select(*keys, "requests", "error_rate", *in_millis(DAILY_PERCENTILES))
 
 
+def _list_by_day(specs: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
+    """Each order once per ``utc_day`` between the given ones that it touches.
+
+    ``utc_offset`` saves looking up the time zone for every request. It is null on a day of a clock change.
+    """
+
+    def offset_at_start_of(day: Column) -> Column:
+        instant = F.timestamp_micros(day * DAY)
+        return micros_between(instant, F.from_utc_timestamp(instant, F.col("tz")))
+
+    from_day = F.greatest(period_number("start", DAY), F.lit(first_day or 0))
+    to_day = F.least(period_number("end", DAY), F.lit(last_day or 0))
+    days = specs.where(from_day <= to_day).withColumn("utc_day", F.explode(F.sequence(from_day, to_day)))
+    offset, next_offset = (offset_at_start_of(F.col("utc_day") + ahead) for ahead in (0, 1))
+    return days.withColumn("utc_offset", F.when(offset == next_offset, offset))
+
+
 def _finished_reports(reports: VersionedFolder) -> dict[int, str]:
     latest = reports.latest()
     return {int(spec_id): folder for spec_id, folder in latest.manifest["reports"].items()} if latest else {}

@@ -22,7 +22,7 @@ from amberline.sinks.reports import (
     publish_report,
 )
 from amberline.sinks.scratch import scratch_dir
-from amberline.sources.exports import parse_exports, rejected_input, usable_records
+from amberline.sources.exports import parse_exports, split_rejects
 from amberline.sources.tables import read_table
 
 
@@ -33,9 +33,9 @@ def parse_minute_exports(exports: DataFrame) -> DataFrame:
 
 def publish_average_bands(exports: DataFrame, output_dir: str) -> PublishedReport:
     """Publish the average band report of any DataFrame of exports."""
-    parsed = parse_minute_exports(select_metric(exports, "avg"))
-    report = pivot_bands(count_bands(usable_records(parsed), ["api_name"]))
-    return publish_report(report, AVERAGE_BAND_LAYOUT, output_dir, rejects=rejected_input(parsed))
+    records, rejects = split_rejects(parse_minute_exports(select_metric(exports, "avg")), "api_name", "value")
+    report = pivot_bands(count_bands(records, ["api_name"]))
+    return publish_report(report, AVERAGE_BAND_LAYOUT, output_dir, rejects=rejects)
 
 
 def publish_percentile_bands(
@@ -46,9 +46,10 @@ def publish_percentile_bands(
 ) -> PublishedReport:
     """Publish the percentile band report of any DataFrame of exports."""
     parsed = parse_minute_exports(select_metric(exports, *percentile_metrics(percents)))
-    report = merge_band_counts(count_bands(usable_records(parsed), ["api_name", "metric"]), percents)
+    records, rejects = split_rejects(parsed, "metric", "api_name", "value")
+    report = merge_band_counts(count_bands(records, ["api_name", "metric"]), percents)
     layout = percentile_band_layout(percents)
-    return publish_report(report, layout, output_dir, time_range.title, rejected_input(parsed))
+    return publish_report(report, layout, output_dir, time_range.title, rejects)
 
 
 def publish_daily_summary(
@@ -60,9 +61,10 @@ def publish_daily_summary(
     """Publish the daily summary of any DataFrame of exports."""
     daily = select_metric(exports, *summary_metrics(percents)).where(F.col("resolution") == "1d")
     parsed = parse_exports(daily, ["api_name", "ts"], key=["api_name", "ts"])
-    report = present_summary(summarize_days(usable_records(parsed), time_range.tz, percents))
+    records, rejects = split_rejects(parsed, "metric", "api_name", "ts", "value")
+    report = present_summary(summarize_days(records, time_range.tz, percents))
     layout = daily_summary_layout(percents)
-    return publish_report(report, layout, output_dir, time_range.title, rejected_input(parsed))
+    return publish_report(report, layout, output_dir, time_range.title, rejects)
 
 
 def average_band_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from amberline.operators.selection import (
     series_order,
     zone_members,
 )
-from amberline.operators.skew import fits_broadcast
+from amberline.operators.skew import narrow
 from amberline.sinks.reports import (
     AVERAGE_BAND_LAYOUT,
     daily_summary_layout,
@@ -56,11 +56,11 @@ class Scope:
         if self.zone is not None:
             members = zone_members(zones, self.zone)
             endpoints = endpoints.join(members, "entity_id", "left_semi")
-            requests = _narrow(requests, members)
+            requests = narrow(requests, members)
         if self.series_cap is not None:
             active = endpoints.join(requests.select("entity_id").distinct(), "entity_id")
             endpoints = materialize(active.orderBy(*series_order()).limit(max(self.series_cap, 0)))
-            requests = _narrow(requests, endpoints.select("entity_id"))
+            requests = narrow(requests, endpoints.select("entity_id"))
         return requests, endpoints
 
 
@@ -149,10 +149,3 @@ def daily_summary_report_from_requests(
     layout = daily_summary_layout(defaults.DAILY_PERCENTILES)
     output_dir = output_dir or scratch_dir(spark, "report")
     return publish_report(report, layout, output_dir, scope.time_range.title).rows()
-
-
-def _narrow(requests: DataFrame, entity_ids: DataFrame) -> DataFrame:
-    """Drop other endpoints' requests at the scan, if that takes no shuffle."""
-    if fits_broadcast(entity_ids):
-        return requests.join(F.broadcast(entity_ids), "entity_id", "left_semi")
-    return requests

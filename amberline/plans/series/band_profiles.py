@@ -10,7 +10,7 @@ from amberline.functions.times import MINUTE, local_day, local_hour
 from amberline.operators.percentiles import aggregate_percentiles
 from amberline.operators.points import latest_points, points_side_by_side, usable_points
 from amberline.operators.selection import select_metric
-from amberline.operators.timelines import value_before, with_trailing
+from amberline.operators.timelines import with_earlier_values
 from amberline.sources.tables import read_table, read_tables
 
 
@@ -53,15 +53,8 @@ def band_transitions(spark: SparkSession, data_dir: str, metric: str = "avg") ->
         .select("entity_id", "ts", "api_name", band_of_micros("value").alias("to_band"))
         .where(F.isnotnull("to_band"))
     )
-    moves = with_trailing(
-        banded,
-        ["entity_id"],
-        MINUTE,
-        lambda timeline: {
-            "api_name": value_before("api_name", timeline, MINUTE),
-            "from_band": value_before("to_band", timeline, MINUTE),
-        },
-    )
+    minute_before = {"api_name": ("api_name", MINUTE), "from_band": ("to_band", MINUTE)}
+    moves = with_earlier_values(banded, ["entity_id"], minute_before)
     leaving = F.sum("transitions").over(Window.partitionBy("api_name", "from_band"))
     return (
         moves.where(F.isnotnull("api_name"))

@@ -1,10 +1,10 @@
 """Holes in the minute series, and smoothing that is aware of them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.functions.bands import is_red
-from amberline.functions.numbers import finite
+from amberline.functions.numbers import finite, one_if
 from amberline.functions.times import MINUTE, micros_between
 from amberline.operators.ordered import look_back
 from amberline.operators.points import latest_points, usable_points
@@ -36,18 +36,18 @@ def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_minute_latency(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
     """Smooth every minute series over a trailing span of time, and count the red points in it."""
-    reach = minutes * MINUTE - 1
-
-    def smoothed(timeline: WindowSpec) -> dict[str, Column]:
-        trailing = timeline.rangeBetween(-reach, 0)
-        return {
-            "points": F.count("*").over(trailing),
-            "mean_ms": F.avg("ms").over(trailing),
-            "max_ms": F.max("ms").over(trailing),
-            "red_points": F.count_if("red").over(trailing),
-        }
-
-    points = usable_points(read_table(spark, data_dir, "minute_series")).select(
-        *_SERIES_KEY, "ts", (F.col("value") / 1000).alias("ms"), is_red("value").alias("red")
+    measures = {
+        "points": (F.sum, F.lit(1)),
+        "total": (F.sum, "value"),
+        "highest": (F.max, "value"),
+        "red_points": (F.sum, one_if(is_red("value"))),
+    }
+    points = usable_points(read_table(spark, data_dir, "minute_series"))
+    return with_trailing(points, _SERIES_KEY, minutes * MINUTE, measures).select(
+        *_SERIES_KEY,
+        "ts",
+        "points",
+        (F.col("total") / F.col("points") / 1000).alias("mean_ms"),
+        (F.col("highest") / 1000).alias("max_ms"),
+        "red_points",
     )
-    return with_trailing(points, _SERIES_KEY, reach, smoothed).drop("ms", "red")

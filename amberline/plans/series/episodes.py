@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.functions.bands import band_of_micros, is_red
-from amberline.functions.times import MINUTE, micros_between, period_number, shift
+from amberline.functions.columns import measure_inputs, merged_measures
+from amberline.functions.times import MINUTE, micros_between, period_number, period_start, shift
 from amberline.operators.points import usable_points
-from amberline.operators.rollups import attributable
-from amberline.operators.skew import lookup
+from amberline.operators.rollups import attributable, traffic_tallies
+from amberline.operators.skew import lookup, narrow
 from amberline.operators.timelines import collapse_runs
 from amberline.sinks.scratch import materialize
 from amberline.sources.tables import read_table, read_tables
@@ -43,27 +44,33 @@ def find_episodes(points: DataFrame) -> DataFrame:
 def with_impact(episodes: DataFrame, requests: DataFrame, minutes_before: int = 30) -> DataFrame:
     """Add the endpoint's requests and errors during each episode, and in the minutes before it.
 
-    Each episode is listed under the half hours that it and its run-up touch. A request then meets only
-    the few episodes of its own endpoint and half hour, in an equi-join.
+    Each episode is listed under the minutes that it and its run-up touch, and meets the log's totals
+    for those minutes in an equi-join. Single requests are joined only in a minute that a bound cuts.
     """
-    width = 30 * MINUTE
+    keys = ["entity_id", "minute"]
     episodes = materialize(episodes)
-    run_up = shift("started_at", -minutes_before * MINUTE)
-    periods = F.explode(F.sequence(period_number(run_up, width), period_number("ended_at", width)))
-    listed = materialize(episodes.select(*_EPISODE_KEY, "ended_at", periods.alias("period")))
-    timed = attributable(requests).withColumn("period", period_number("ts", width))
-
-    during, failed = F.col("ts") >= F.col("started_at"), F.col("is_error")
+    run_up, start, end = shift("started_at", -minutes_before * MINUTE), F.col("started_at"), F.col("ended_at")
+    touched = F.sequence(period_number(run_up, MINUTE), period_number(shift(end, -1), MINUTE))
+    listed = materialize(episodes.select(*_EPISODE_KEY, end, F.explode(touched).alias("minute")))
+    cut = [F.when(bound != period_start(bound, MINUTE), period_number(bound, MINUTE)) for bound in (run_up, start, end)]
+    is_cut = F.col("minute").isin(cut).eqNullSafe(True)
+
+    measures = traffic_tallies() | {"max_us": (F.max, "latency_us"), "ts": (F.min, "ts")}
+    singles = attributable(requests).withColumn("minute", period_number("ts", MINUTE))
+    singles = singles.select(*keys, *measure_inputs(measures))
+    totals = narrow(singles, listed.select(*keys)).groupBy(*keys).agg(*merged_measures(measures))
+    matched = totals.join(listed.where(~is_cut), keys)
+    if not listed.where(is_cut).isEmpty():
+        matched = matched.unionByName(lookup(singles, listed.where(is_cut), keys))
+
+    during = F.col("ts") >= start
     impact = (
-        lookup(timed, listed, ["entity_id", "period"])
-        .where((F.col("ts") >= run_up) & (F.col("ts") < F.col("ended_at")))
+        matched.where((F.col("ts") >= run_up) & (F.col("ts") < end))
         .groupBy(*_EPISODE_KEY)
         .agg(
-            F.count_if(during).alias("requests"),
-            F.count_if(during & failed).alias("errors"),
-            F.max(F.when(during, F.col("latency_us"))).alias("max_latency_us"),
-            F.count_if(~during).alias("requests_before"),
-            F.count_if(~during & failed).alias("errors_before"),
+            *(F.sum(F.when(during, F.col(name))).alias(name) for name in ("requests", "errors")),
+            F.max(F.when(during, F.col("max_us"))).alias("max_latency_us"),
+            *(F.sum(F.when(~during, F.col(name))).alias(f"{name}_before") for name in ("requests", "errors")),
         )
     )
     counts = ["requests", "errors", "requests_before", "errors_before"]

@@ -37,14 +37,15 @@ def peak_concurrency(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) ->
     )
     swept = look_back(events, ["entity_id"], ["at", "step"], {"open": (F.sum, "step")}, sized_by=requests)
     in_flight = F.coalesce("open", F.lit(0)) + 1
-    peak = F.max(F.struct(in_flight.alias("in_flight"), (-F.col("at")).alias("earliness")))
     return (
         swept.where(F.col("step") == 1)
-        .groupBy("entity_id", local_day(F.timestamp_micros("at"), tz).alias("day"))
+        .groupBy("entity_id", local_day(F.timestamp_micros("at"), tz).alias("day"), in_flight.alias("in_flight"))
+        .agg(request_count().alias("requests"), F.min("at").alias("first_at"))
+        .groupBy("entity_id", "day")
         .agg(
-            request_count().alias("requests"),
-            peak["in_flight"].alias("peak_in_flight"),
-            F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
+            F.sum("requests").alias("requests"),
+            F.max("in_flight").alias("peak_in_flight"),
+            F.timestamp_micros(F.max_by("first_at", "in_flight")).alias("peak_at"),
         )
     )
 

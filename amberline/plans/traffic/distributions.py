@@ -54,17 +54,19 @@ def latency_distribution_shift(
     """Measure the Kolmogorov-Smirnov distance between each API's latencies on successive days."""
     keys = ["api_name", "day"]
     requests = timed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
-    sizes = (
+    sizes = materialize(
         _beside_next_day(requests.groupBy(*keys).count())
         .groupBy(*keys)
         .agg(_today("count").alias("requests"), _day_before("count").alias("previous_requests"))
         .where((F.col("requests") >= min_requests) & (F.col("previous_requests") >= min_requests))
     )
-    compared = lookup(_beside_next_day(requests), materialize(sizes), keys)
+    compared = lookup(_beside_next_day(requests), sizes, keys)
 
     # Scaled by both days' sizes, the two fractions differ by a whole number, so that ties are exact.
+    largest = sizes.agg(F.max(F.col("requests").cast("double") * F.col("previous_requests"))).first()[0]
+    whole_number = "bigint" if (largest or 0) < 2**62 else "decimal(28,0)"
     step = F.when(F.col("is_today"), F.col("previous_requests")).otherwise(-F.col("requests"))
-    steps = compared.groupBy(*sizes.columns, "latency_us").agg(F.sum(step.cast("decimal(28,0)")).alias("step"))
+    steps = compared.groupBy(*sizes.columns, "latency_us").agg(F.sum(step.cast(whole_number)).alias("step"))
     walked = look_back(steps, keys, ["latency_us"], {"before": (F.sum, "step")}, sized_by=compared)
     difference = F.coalesce("before", F.lit(0)) + F.col("step")
     widest = F.min(F.struct((-F.abs(difference)).alias("gap"), "latency_us", (difference < 0).alias("slower")))

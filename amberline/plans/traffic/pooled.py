@@ -4,16 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import DAILY_PERCENTILES, TIME_ZONE
-from amberline.operators.percentiles import aggregate_percentiles, in_millis
-from amberline.operators.rollups import (
-    bucket_by_day,
-    error_count,
-    request_count,
-    server_error_rate,
-    timed_api_days,
-    valid_latency,
-)
-from amberline.operators.selection import attach_zones
+from amberline.functions.columns import measure_inputs, merged_measures
+from amberline.functions.numbers import percentage
+from amberline.operators.percentiles import aggregate_percentiles, in_millis, pack_values
+from amberline.operators.rollups import bucket_by_day, latency_tallies, timed_requests, traffic_tallies, valid_latency
+from amberline.operators.selection import named_entities
 from amberline.operators.skew import lookup
 from amberline.sources.tables import read_tables
 
@@ -29,12 +24,10 @@ def route_prefixes(api_name: Column, max_depth: int) -> Column:
 
 def pooled_daily_percentiles(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) -> DataFrame:
     """Give each API's true daily percentiles, beside the daily summary's mean of endpoint percentiles."""
-    requests = timed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
-    pooled = aggregate_percentiles(
-        requests, _API_DAY, "latency_us", DAILY_PERCENTILES, request_count().alias("requests")
-    )
+    days = _named_endpoint_days(spark, data_dir, tz)
+    pooled = aggregate_percentiles(days, _API_DAY, "values", DAILY_PERCENTILES, F.sum("timed").alias("requests"))
     averaged = (
-        aggregate_percentiles(requests, [*_API_DAY, "entity_id"], "latency_us", [90])
+        aggregate_percentiles(days, [*_API_DAY, "entity_id"], "values", [90])
         .groupBy(*_API_DAY)
         .agg(F.count("*").alias("endpoints"), (F.avg("p90") / 1000).alias("mean_endpoint_p90_ms"))
     )
@@ -48,54 +41,57 @@ def zone_daily_summary(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE)
     requests, zones = read_tables(spark, data_dir, "requests", "zones")
     keys = ["zone_id", "day"]
     return aggregate_percentiles(
-        attach_zones(bucket_by_day(requests, tz), zones),
+        _pack_and_join(bucket_by_day(requests, tz), ["entity_id", "day"], zones.distinct()),
         keys,
-        valid_latency(),
+        "values",
         DAILY_PERCENTILES,
-        request_count().alias("requests"),
+        F.sum("requests").alias("requests"),
         F.count_distinct("entity_id").alias("endpoints"),
-        server_error_rate().alias("error_rate"),
-        (F.avg(valid_latency()) / 1000).alias("avg_ms"),
+        percentage(F.sum("errors"), F.sum("requests")).alias("error_rate"),
+        (F.try_divide(F.sum("total_us"), F.sum("timed")) / 1000).alias("avg_ms"),
     ).select(*keys, "requests", "endpoints", "error_rate", "avg_ms", *in_millis(DAILY_PERCENTILES))
 
 
 def route_prefix_rollup(spark: SparkSession, data_dir: str, max_depth: int = 3) -> DataFrame:
     """Roll traffic, errors and p90 up the route tree: everything, service, version and resource."""
     requests, entities = read_tables(spark, data_dir, "requests", "entities")
-    routes = entities.where(F.col("api_name").startswith("/")).select(
-        "entity_id", route_prefixes(F.col("api_name"), max_depth).alias("prefixes")
-    )
-    routed = lookup(requests, routes, ["entity_id"]).select("*", F.posexplode("prefixes").alias("depth", "prefix"))
+    routes = entities.where(F.col("api_name").startswith("/"))
+    prefixes = F.posexplode(route_prefixes(F.col("api_name"), max_depth)).alias("depth", "prefix")
     return aggregate_percentiles(
-        routed,
+        _pack_and_join(requests.where(F.isnotnull("entity_id")), ["entity_id"], routes).select("*", prefixes),
         ["prefix", "depth"],
-        valid_latency(),
+        "values",
         [90],
         F.count_distinct("entity_id").alias("endpoints"),
-        request_count().alias("requests"),
-        error_count().alias("errors"),
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
     ).select("prefix", "depth", "endpoints", "requests", "errors", *in_millis([90]))
 
 
 def rolling_week_percentiles(spark: SparkSession, data_dir: str, days: int = 7, tz: str = TIME_ZONE) -> DataFrame:
     """Give each API's exact percentiles over a trailing week, which daily ones can't be averaged into."""
-    requests = timed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
-    windows = requests.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    windows = (
+        _named_endpoint_days(spark, data_dir, tz)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("day", F.date_add("day", "age"))
+    )
+    totals = [F.sum("timed").alias("requests"), F.collect_set("age").alias("ages")]
     return (
-        aggregate_percentiles(
-            windows.withColumn("day", F.date_add("day", "age")),
-            _API_DAY,
-            "latency_us",
-            DAILY_PERCENTILES,
-            request_count().alias("requests"),
-            F.collect_set("age").alias("ages"),
-        )
+        aggregate_percentiles(windows, _API_DAY, "values", DAILY_PERCENTILES, *totals)
         .where(F.array_contains("ages", 0))
-        .select(
-            "api_name",
-            "day",
-            "requests",
-            F.size("ages").cast("bigint").alias("active_days"),
-            *in_millis(DAILY_PERCENTILES),
-        )
+        .withColumn("active_days", F.size("ages").cast("bigint"))
+        .select("api_name", "day", "requests", "active_days", *in_millis(DAILY_PERCENTILES))
     )
+
+
+def _named_endpoint_days(spark: SparkSession, data_dir: str, tz: str) -> DataFrame:
+    requests, entities = read_tables(spark, data_dir, "requests", "entities")
+    return _pack_and_join(bucket_by_day(timed_requests(requests), tz), ["entity_id", "day"], named_entities(entities))
+
+
+def _pack_and_join(requests: DataFrame, keys: list[str], by_endpoint: DataFrame) -> DataFrame:
+    """Reduce the log to counts and an array of valid latencies per group, and join that by endpoint."""
+    measures = traffic_tallies() | latency_tallies(valid_latency())
+    measured = requests.select("*", *measure_inputs(measures))
+    packs = pack_values(measured, keys, valid_latency(), *merged_measures(measures))
+    return lookup(packs, by_endpoint, ["entity_id"], weight=F.col("timed"))

@@ -7,8 +7,9 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amberline.functions.csv_text import parse_decimal, split_fields, split_lines, unquote
+from amberline.functions.csv_text import field_count, parse_decimal, split_fields, split_lines, unquote
 from amberline.functions.times import parse_utc
+from amberline.sinks.scratch import materialize
 
 # The column headers of a metric export, by the plain names that records use.
 EXPORT_HEADERS = {
@@ -50,21 +51,12 @@ def parse_exports(
     """
     fields = _split_into_fields(_bind_headers(_spread(exports), needed_columns))
     texts = {name: unquote(F.get("fields", F.col(f"{name}_index"))) for name in EXPORT_HEADERS}
-    misshapen = ~F.array_size("fields").eqNullSafe(F.col("width"))
-    records = fields.select(
-        *_FETCH_COLUMNS,
-        "text",
-        F.coalesce("problem", F.when(misshapen, "bad_shape")).alias("problem"),
-        texts["metric_id"].alias("metric_id"),
-        texts["entity_id"].alias("entity_id"),
-        texts["api_name"].alias("api_name"),
-        parse_utc(texts["ts"]).alias("ts"),
-        parse_decimal(texts["value"]).alias("value"),
-        (texts["value"] != "NaN").alias("has_value"),
-    )
-    records = _compute_once(records, {name: F.col(name) for name in (*key, "value")})
+    records = _compute_once(fields, {name: texts.pop(name) for name in (*key, "value")}).withColumns(texts)
+    typed = {"value": parse_decimal("value"), "has_value": F.col("value") != "NaN"}
+    records = _compute_once(records.withColumn("ts", parse_utc("ts")), typed | {name: F.col(name) for name in key})
     problem = (
         F.when(F.col("problem").isNotNull(), F.col("problem"))
+        .when(~field_count("fields").eqNullSafe(F.col("width")), "bad_shape")
         .when(reduce(or_, map(F.isnull, key)), "bad_key")
         .when(F.col("has_value") & F.isnull("value"), "bad_value")
     )
@@ -76,9 +68,16 @@ def usable_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("problem")).drop("text", "problem")
 
 
-def rejected_input(parsed: DataFrame) -> DataFrame:
-    """The exports and lines of ``parse_exports`` that gave no record, with their text and the reason."""
-    return parsed.where(F.isnotnull("problem")).select("export_id", "text", F.col("problem").alias("reason"))
+def split_rejects(parsed: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Parse once, and return the given columns of the usable records and a list of all other input.
+
+    That list has the ``export_id``, ``text`` and ``reason`` of each export or line that gave no record.
+    """
+    is_rejected = F.isnotnull("problem")
+    kept = dict.fromkeys(["export_id", "problem", *columns])
+    stored = materialize(parsed.select(*kept, F.when(is_rejected, F.col("text")).alias("text")))
+    rejects = stored.where(is_rejected).select("export_id", "text", F.col("problem").alias("reason"))
+    return stored.where(~is_rejected).select(*columns), rejects
 
 
 def _spread(exports: DataFrame) -> DataFrame:
@@ -92,7 +91,8 @@ def _spread(exports: DataFrame) -> DataFrame:
 def _bind_headers(exports: DataFrame, needed_columns: Sequence[str]) -> DataFrame:
     """Per export: its lines, the position of each column, and what is wrong with it as a whole."""
     bodies = _compute_once(exports, {"lines": F.when(fetch_succeeded(), split_lines("body"))})
-    bodies = _compute_once(bodies, {"header": F.transform(split_fields(F.get("lines", 0)), unquote)})
+    names = split_fields(F.get("lines", 0))
+    bodies = _compute_once(bodies, {"header": F.when(field_count(names) > 0, F.transform(names, unquote))})
     indexes = {
         name: F.array_position("header", header).cast("int") - 1 for name, header in EXPORT_HEADERS.items()
     }

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import TIME_ZONE
@@ -11,7 +11,7 @@ from amberline.functions.times import MINUTE, local_day, shift
 from amberline.operators.ordered import look_back
 from amberline.operators.selection import select_metric
 from amberline.operators.skew import lookup
-from amberline.operators.timelines import value_before, with_trailing
+from amberline.operators.timelines import with_earlier_values
 from amberline.sinks.scratch import materialize
 from amberline.sinks.table import Table
 from amberline.streaming.live import RESULT, Batch, LiveResult
@@ -29,18 +29,19 @@ def find_alerts(points: DataFrame) -> DataFrame:
     A point lies in an alert if the last red streak is more recent than the last green streak before
     it. The points of one alert are thus those that have the same green streak behind them.
     """
-
-    def streaks(timeline: WindowSpec) -> dict[str, Column]:
-        same = [value_before("band", timeline, back) == F.col("band") for back in (MINUTE, _STREAK)]
-        return {"streak": F.when(same[0] & same[1], F.col("band"))}
+    is_red = F.col("band") == "red"
+    ends_streak = (F.col("band") == F.col("second")) & (F.col("band") == F.col("first"))
 
     def time_if_streak_of(band: str) -> Column:
-        return F.when(F.col("streak") == band, F.col("ts"))
+        return F.when(ends_streak & (F.col("band") == band), F.col("ts"))
 
-    is_red = F.col("band") == "red"
-    marked = with_trailing(points.where(F.col("band").isin("green", "red")), ["entity_id"], _STREAK, streaks)
+    marked = with_earlier_values(
+        points.where(F.col("band").isin("green", "red")),
+        ["entity_id"],
+        {"first": ("band", _STREAK), "second": ("band", MINUTE)},
+    )
     latest = {f"last_{band}": (F.max, time_if_streak_of(band)) for band in ("red", "green")}
-    traced = look_back(marked.where(is_red | F.isnotnull("streak")), ["entity_id"], ["ts"], latest, sized_by=points)
+    traced = look_back(marked.where(is_red | ends_streak), ["entity_id"], ["ts"], latest, sized_by=points)
     raised_at = F.coalesce(time_if_streak_of("red"), "last_red")
     return (
         traced.where(raised_at == F.greatest(raised_at, "last_green"))

@@ -14,7 +14,7 @@ from amberline.operators.points import percentile_metrics
 from amberline.operators.selection import select_metric
 from amberline.plans.reports.from_exports import parse_minute_exports
 from amberline.sinks.scratch import materialize
-from amberline.sources.exports import rejected_input, usable_records
+from amberline.sources.exports import split_rejects
 from amberline.streaming.live import RESULT, Batch, LiveResult
 from amberline.streaming.replay import replay
 
@@ -26,12 +26,12 @@ def live_band_report(exports: DataFrame) -> LiveResult:
     measures["last_fetched_at"] = (F.max, "fetched_at")
 
     def apply(batch: Batch) -> None:
-        parsed = parse_minute_exports(batch.rows)
+        records, rejected = split_rejects(parse_minute_exports(batch.rows), *keys, "value", "fetched_at")
         rejects, report = batch.table("rejects", []), batch.table(RESULT, [])
         if batch.is_new_to(rejects):
-            rejects.append(rejected_input(parsed), batch.progress)
+            rejects.append(rejected, batch.progress)
         if batch.is_new_to(report):
-            banded = usable_records(parsed).withColumn("band", band_of_micros("value"))
+            banded = records.withColumn("band", band_of_micros("value"))
             counts = banded.where(F.isnotnull("band")).select(*keys, *measure_inputs(measures))
             if report.exists:
                 counts = counts.unionByName(report.read())
