@@ -6,7 +6,7 @@ plans; every plan gives the same rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_GROUP_ROWS_SETTING = "spark.amberline.hotGroupRows"
@@ -31,6 +31,11 @@ def hot_group_filter(rows: DataFrame, keys: Sequence[str], weight: Column | None
     return F.xxhash64(*keys).isin(hashes) if len(hashes) < MAX_LISTED_GROUPS else F.lit(True)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with, derived from the size of the files read."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows are within ``spark.sql.autoBroadcastJoinThreshold``.
 
@@ -40,7 +45,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
         return False
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    if estimated_bytes(rows) <= limit:
         return True
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
     return (rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= limit

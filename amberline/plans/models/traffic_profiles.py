@@ -43,8 +43,9 @@ def assign_clusters(profiles: DataFrame, clusters: int, seed: int = 1) -> DataFr
     the data alone, so the same log gives the same clusters on any cluster.
     """
     profiles = materialize(profiles)
-    count = profiles.count()
-    if not count:
+    count, distinct = profiles.agg(F.count("*"), F.count_distinct(F.xxhash64("profile"))).first()
+    clusters = min(clusters, distinct)
+    if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     features = array_to_vector(F.col("profile"))
     arranged = profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "entity_id")

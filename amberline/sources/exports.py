@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from amberline.functions.csv_text import field_count, parse_decimal, split_fields, split_lines, unquote
 from amberline.functions.times import parse_utc
+from amberline.operators.skew import estimated_bytes
 from amberline.sinks.scratch import materialize
 
 # The column headers of a metric export, by the plain names that records use.
@@ -21,6 +22,7 @@ EXPORT_HEADERS = {
 }
 
 _FETCH_COLUMNS = ("export_id", "fetched_at", "metric", "resolution")
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def fetch_succeeded() -> Column:
@@ -83,7 +85,7 @@ def split_rejects(parsed: DataFrame, *columns: str) -> tuple[DataFrame, DataFram
 def _spread(exports: DataFrame) -> DataFrame:
     """Use every core on a small input: bodies compress so well that one split holds much work."""
     cores = exports.sparkSession.sparkContext.defaultParallelism
-    if exports.isStreaming or exports.rdd.getNumPartitions() >= cores:
+    if exports.isStreaming or estimated_bytes(exports) >= cores * _SMALLEST_SPLIT_BYTES:
         return exports
     return exports.repartition(cores, "export_id")
 

@@ -9,11 +9,12 @@ _PACKAGE = Path(__file__).parent
 _SHARED = _PACKAGE / "shared_views.sql"
 
 
+def with_shared_views(statement: str) -> str:
+    """A statement that uses the shared views, as one that needs only the input tables."""
+    return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
 def statements() -> dict[str, str]:
     """Job name -> one self-contained statement over the input tables."""
-    shared = _SHARED.read_text(encoding="utf-8")
-    return {
-        path.stem: f"{shared}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
-        for path in sorted(_PACKAGE.rglob("*.sql"))
-        if path != _SHARED
-    }
+    files = sorted(set(_PACKAGE.rglob("*.sql")) - {_SHARED})
+    return {file.stem: with_shared_views(file.read_text(encoding="utf-8")) for file in files}

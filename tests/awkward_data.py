@@ -14,8 +14,8 @@ _NAMES = [
     ' /shop/v1/cart/add?sort="new",old ',
     "/shop//files\\",
     "/café",
-    "/café",
-    "/ｶ",
+    "/cafe\u0301",
+    "/\uff76",
     "/\U0001f6d2",
     "NA",
     "null",
@@ -165,4 +165,4 @@ def _export_body(chance: random.Random) -> str:
         damaged = ["", text + ",", text[: len(text) // 2], text + '"', lines[0], lines[-1]]
         lines.append(chance.choice(damaged) if chance.random() < 0.15 else text)
     ending = chance.choice(["\n", "\r\n"])
-    return chance.choice(["", "﻿", "﻿\n"]) + ending.join(lines) + chance.choice(["", ending])
+    return chance.choice(["", "\ufeff", "\ufeff\n"]) + ending.join(lines) + chance.choice(["", ending])

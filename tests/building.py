@@ -54,6 +54,12 @@ def collected(result: DataFrame) -> list[tuple]:
     return rows_of(result.toArrow())
 
 
+def csv_lines(folder: str | Path) -> list[str]:
+    """The header and then all rows of a folder of CSV files, taken by name."""
+    files = [file.read_text().splitlines() for file in sorted(Path(str(folder).removeprefix("file:")).glob("*.csv"))]
+    return files[0][:1] + [line for file in files for line in file[1:]]
+
+
 def log(*calls: Sequence) -> list[tuple]:
     """Request rows from (ts, entity_id, latency_us, is_error), each received at once."""
     return [(number, *call, call[0] or MIDNIGHT) for number, call in enumerate(calls)]

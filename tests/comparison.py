@@ -4,10 +4,12 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from amberline.sources.tables import COLUMNS, table_path
+from amberline.sql import with_shared_views
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -19,6 +21,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def query(statement: str, data_dir: str) -> pd.DataFrame:
+    """Input for a brute-force computation, from a statement over the tables and the shared views."""
+    return run_sql(with_shared_views(statement), data_dir).to_pandas()
+
+
 def rows_of(table: pa.Table) -> list[tuple]:
     """A table's rows, with timestamps as UTC without a zone."""
     return list(zip(*(column.cast(_plain_type(column.type)).to_pylist() for column in table.columns)))

@@ -41,6 +41,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request: pytest.FixtureRequest, samples: Path, awkward_dir: str) -> str:
+    return str(samples / "sf0.01") if request.param == "sample" else awkward_dir
+
+
 @pytest.fixture
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Write rows as input tables, leaving the unnamed tables empty, and return their folder."""
