@@ -36,6 +36,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def input_bytes_per_core(rows: DataFrame) -> float:
+    """The size of all the files that the rows are computed from, shared out over the cluster's cores."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return total / rows.sparkSession.sparkContext.defaultParallelism
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """One partition per core, for little data with much work, which Spark would give to very few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows are within ``spark.sql.autoBroadcastJoinThreshold``.
 

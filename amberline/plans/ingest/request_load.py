@@ -23,7 +23,7 @@ from amberline.operators.rollups import (
 from amberline.operators.selection import filter_days
 from amberline.plans.ingest.loads import DAYS_PER_LOAD, pending_loads
 from amberline.sinks.scratch import scratch_dir
-from amberline.sinks.table import Table, days_of
+from amberline.sinks.table import Table, days_of, write_partitioned
 from amberline.sinks.versions import VersionedFolder
 from amberline.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def request_log_load(
     )
     output = VersionedFolder(spark, output_dir or scratch_dir(spark, "requests"))
     with output.new_version() as draft:
-        routed.hint("rebalance", "day").write.partitionBy("target", "day").parquet(f"{draft.path}/requests")
+        write_partitioned(routed, f"{draft.path}/requests", ["target", "day"])
         ledger = (
             spark.read.schema(routed.schema)
             .parquet(f"{draft.path}/requests")

@@ -30,7 +30,7 @@ def read_csv(
 ) -> DataFrame:
     """Read what ``write_csv`` wrote, and fail on anything that doesn't fit the schema."""
     reader = spark.read.schema(schema).options(**_DIALECT)
-    if base_path:
+    if base_path and paths:
         reader = reader.option("basePath", base_path)
     return reader.csv(
         paths, multiLine=True, nullValue=_UNUSED_NULL_MARKER, enforceSchema=False, mode="FAILFAST"

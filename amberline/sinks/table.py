@@ -7,12 +7,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from amberline.operators.skew import input_bytes_per_core, over_all_cores
 from amberline.sinks.files import Folder
 from amberline.sinks.versions import VersionedFolder
 
 Progress = Mapping[str, Any]
 Days = Iterable[date | str]
 
+# Below this much input per core, creating the files takes longer than filling them.
+_SMALL_WRITE_BYTES = 2 << 20
+
 
 class Table:
     """A table that jobs update a day at a time, and that a restarted job can pick up again.
@@ -84,11 +88,8 @@ class Table:
         return latest.manifest if latest else {"folders": [], "progress": {}}
 
     def _publish(self, rows: DataFrame, kept: list[str], progress: Progress | None) -> None:
-        if self._partition_by:
-            # Gathers each partition into few files, yet spreads a very large one over many tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
         with self._folder.new_version() as draft:
-            rows.write.partitionBy(*self._partition_by).parquet(draft.path)
+            write_partitioned(rows, draft.path, self._partition_by)
             written = Folder(self._spark, draft.path)
             leaves = [""]
             for column in self._partition_by:
@@ -105,6 +106,14 @@ class Table:
             )
 
 
+def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write Parquet with few files per partition, yet with a very large partition spread over many tasks."""
+    if partition_by:
+        is_small = input_bytes_per_core(rows) < _SMALL_WRITE_BYTES
+        rows = over_all_cores(rows, *partition_by) if is_small else rows.hint("rebalance", *partition_by)
+    rows.write.partitionBy(*partition_by).parquet(path)
+
+
 def days_of(rows: DataFrame) -> list[date]:
     """The distinct values of the ``day`` column, in order. The calendar bounds their number."""
     return sorted(row.day for row in rows.select("day").distinct().collect())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from amberline.functions.csv_text import field_count, parse_decimal, split_fields, split_lines, unquote
 from amberline.functions.times import parse_utc
-from amberline.operators.skew import estimated_bytes
+from amberline.operators.skew import input_bytes_per_core, over_all_cores
 from amberline.sinks.scratch import materialize
 
 # The column headers of a metric export, by the plain names that records use.
@@ -22,7 +22,8 @@ EXPORT_HEADERS = {
 }
 
 _FETCH_COLUMNS = ("export_id", "fetched_at", "metric", "resolution")
-_SMALLEST_SPLIT_BYTES = 4 << 20
+_LINES_PER_BLOCK = 2_000
+_FULL_SPLIT_BYTES = 128 << 20
 
 
 def fetch_succeeded() -> Column:
@@ -51,7 +52,7 @@ def parse_exports(
     * ``bad_key``: a field of ``key`` is empty or invalid.
     * ``bad_value``: the value is neither a finite number nor missing (empty or ``NaN``).
     """
-    fields = _split_into_fields(_bind_headers(_spread(exports), needed_columns))
+    fields = _split_into_fields(_bind_headers(exports, needed_columns))
     texts = {name: unquote(F.get("fields", F.col(f"{name}_index"))) for name in EXPORT_HEADERS}
     records = _compute_once(fields, {name: texts.pop(name) for name in (*key, "value")}).withColumns(texts)
     typed = {"value": parse_decimal("value"), "has_value": F.col("value") != "NaN"}
@@ -82,14 +83,6 @@ def split_rejects(parsed: DataFrame, *columns: str) -> tuple[DataFrame, DataFram
     return stored.where(~is_rejected).select(*columns), rejects
 
 
-def _spread(exports: DataFrame) -> DataFrame:
-    """Use every core on a small input: bodies compress so well that one split holds much work."""
-    cores = exports.sparkSession.sparkContext.defaultParallelism
-    if exports.isStreaming or estimated_bytes(exports) >= cores * _SMALLEST_SPLIT_BYTES:
-        return exports
-    return exports.repartition(cores, "export_id")
-
-
 def _bind_headers(exports: DataFrame, needed_columns: Sequence[str]) -> DataFrame:
     """Per export: its lines, the position of each column, and what is wrong with it as a whole."""
     bodies = _compute_once(exports, {"lines": F.when(fetch_succeeded(), split_lines("body"))})
@@ -116,8 +109,13 @@ def _bind_headers(exports: DataFrame, needed_columns: Sequence[str]) -> DataFram
 
 def _split_into_fields(bound: DataFrame) -> DataFrame:
     readable = F.isnull("problem")
-    texts = F.when(readable, F.slice("lines", 2, F.array_size("lines"))).otherwise(F.array("body"))
-    lines = bound.withColumn("text", F.explode(texts)).drop("body", "lines")
+    first_lines = F.when(readable, F.sequence(F.lit(2), F.array_size("lines"), F.lit(_LINES_PER_BLOCK)))
+    texts = F.when(readable, F.slice("lines", "first_line", _LINES_PER_BLOCK)).otherwise(F.array("body"))
+    blocks = bound.withColumn("first_line", F.explode_outer(first_lines)).withColumn("lines", texts).drop("body")
+    # A large input keeps all cores busy as it is. In a smaller one, a single long body would hold up the job.
+    if not blocks.isStreaming and input_bytes_per_core(blocks) < _FULL_SPLIT_BYTES:
+        blocks = over_all_cores(blocks, "export_id", "first_line")
+    lines = blocks.withColumn("text", F.explode_outer("lines")).drop("lines", "first_line")
     return _compute_once(lines, {"fields": F.when(readable, split_fields("text"))})
 
 

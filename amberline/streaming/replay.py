@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from amberline.operators.skew import estimated_bytes
 from amberline.sinks.scratch import scratch_dir
 from amberline.sinks.versions import VersionedFolder
 from amberline.sources.tables import read_table, table_path, table_schema
@@ -12,8 +13,9 @@ from amberline.streaming.live import LiveResult
 
 MIN_BATCHES = 3
 
-# Keeps the work that a stop can waste, and Spark's log of a batch's files, within bounds.
-MAX_FILES_PER_BATCH = 10_000
+# A batch takes at most this share of the table, and at most so many bytes, which bounds what a stop wastes.
+MAX_BATCH_SHARE = 0.4
+MAX_BATCH_BYTES = 1 << 40
 
 
 def replay(
@@ -30,8 +32,8 @@ def replay(
     if len(table.inputFiles()) < MIN_BATCHES or pieces.latest():
         path = _copy_in_pieces(table, pieces)
         table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = min(max(1, round(len(table.inputFiles()) / MIN_BATCHES)), MAX_FILES_PER_BATCH)
-    stream = spark.readStream.schema(table_schema(name)).option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = min(math.ceil(estimated_bytes(table) * MAX_BATCH_SHARE), MAX_BATCH_BYTES)
+    stream = spark.readStream.schema(table_schema(name)).option("maxBytesPerTrigger", batch_bytes)
     return job(stream.parquet(path).select(*table.columns)).catch_up(output_dir)
 
 

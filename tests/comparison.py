@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Sequence
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,7 +44,21 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} is not {_columns(expected)}"
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    if not _tables_agree(actual, expected):
+        assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def _tables_agree(actual: pa.Table, expected: pa.Table) -> bool:
+    """A quick column-wise comparison; the slow one by rows is left to explain a difference."""
+    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
+    exact = [name for name in actual.column_names if name not in inexact]
+    order = [(name, "ascending") for name in exact + inexact]
+    actual, expected = actual.cast(expected.schema).sort_by(order), expected.sort_by(order)
+    return actual.select(exact).equals(expected.select(exact)) and all(
+        actual[name].is_null().equals(expected[name].is_null())
+        and np.allclose(actual[name], expected[name], rtol=5e-10, atol=5e-10, equal_nan=True)
+        for name in inexact
+    )
 
 
 def _plain_type(kind: pa.DataType) -> pa.DataType:
