@@ -1,5 +1,7 @@
 """The green, yellow and red grades of latency."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,19 +13,30 @@ from amberline.functions.numbers import micros_to_millis, nan_to_null
 BANDS = ("green", "yellow", "red")
 
 
-def latency_band(millis: ColumnOrName, yellow_ms: float = YELLOW_MS, red_ms: float = RED_MS) -> Column:
+@dataclass(frozen=True)
+class Thresholds:
+    """The latencies at which green turns yellow and yellow turns red."""
+
+    yellow_ms: float = YELLOW_MS
+    red_ms: float = RED_MS
+
+    def __post_init__(self) -> None:
+        if not self.yellow_ms < self.red_ms:
+            raise ValueError(f"Yellow ({self.yellow_ms} ms) must begin below red ({self.red_ms} ms)")
+
+
+STANDARD_THRESHOLDS = Thresholds()
+
+
+def latency_band(millis: ColumnOrName, thresholds: Thresholds = STANDARD_THRESHOLDS) -> Column:
     """The band that the minute reports count. A value exactly on a threshold has none."""
-    millis = nan_to_null(millis)
-    return (
-        F.when(millis < yellow_ms, "green")
-        .when(millis > red_ms, "red")
-        .when((millis > yellow_ms) & (millis < red_ms), "yellow")
-    )
+    millis, yellow, red = nan_to_null(millis), thresholds.yellow_ms, thresholds.red_ms
+    return F.when(millis < yellow, "green").when(millis > red, "red").when((millis > yellow) & (millis < red), "yellow")
 
 
-def band_of_micros(micros: ColumnOrName) -> Column:
+def band_of_micros(micros: ColumnOrName, thresholds: Thresholds = STANDARD_THRESHOLDS) -> Column:
     """The band of a latency in microseconds, graded after rounding to 0.01 ms."""
-    return latency_band(micros_to_millis(micros))
+    return latency_band(micros_to_millis(micros), thresholds)
 
 
 def is_red(micros: ColumnOrName) -> Column:
@@ -31,16 +44,16 @@ def is_red(micros: ColumnOrName) -> Column:
     return band_of_micros(micros).eqNullSafe("red")
 
 
-def highlight_band(millis: ColumnOrName, yellow_ms: float = YELLOW_MS, red_ms: float = RED_MS) -> Column:
+def highlight_band(millis: ColumnOrName, thresholds: Thresholds = STANDARD_THRESHOLDS) -> Column:
     """The colour of a daily summary cell: green 0 to 999, yellow 1000 to 1999, red above 1999.
 
     Unlike ``latency_band``, this grades the thresholds themselves, but neither negatives nor 999.5.
     """
-    millis = nan_to_null(millis)
+    millis, yellow, red = nan_to_null(millis), thresholds.yellow_ms, thresholds.red_ms
     return (
-        F.when(millis.between(0, yellow_ms - 1), "green")
-        .when(millis.between(yellow_ms, red_ms - 1), "yellow")
-        .when(millis > red_ms - 1, "red")
+        F.when(millis.between(0, yellow - 1), "green")
+        .when(millis.between(yellow, red - 1), "yellow")
+        .when(millis > red - 1, "red")
     )
 
 

@@ -38,6 +38,12 @@ def field_count(fields: ColumnOrName) -> Column:
     return F.when(~F.try_element_at(fields, F.lit(-1)).endswith(","), F.array_size(fields))
 
 
+def field_index(fields: ColumnOrName, text: str) -> Column:
+    """The zero-based position of the first field that reads ``text``, quoted or not; null if none does."""
+    quoted = '"' + text.replace('"', '""') + '"'
+    return F.least(*(F.nullifzero(F.array_position(fields, form)) for form in (text, quoted))).cast("int") - 1
+
+
 def unquote(field: ColumnOrName) -> Column:
     """The text of a field from ``split_fields``; null if it is empty, quoted or not."""
     field = as_column(field)

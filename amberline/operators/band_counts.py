@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.defaults import MINUTE_PERCENTILES
-from amberline.functions.bands import BANDS, band_of_micros
+from amberline.functions.bands import BANDS, STANDARD_THRESHOLDS, Thresholds, band_of_micros
 from amberline.operators.points import percentile_metrics
 from amberline.operators.selection import select_metric
 
 
-def count_bands(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def count_bands(points: DataFrame, keys: Sequence[str], thresholds: Thresholds = STANDARD_THRESHOLDS) -> DataFrame:
     """``minutes`` per group and ``band`` of ``value``. Points without a key or a band count nowhere."""
-    banded = points.select(*keys, band_of_micros("value").alias("band"))
+    banded = points.select(*keys, band_of_micros("value", thresholds).alias("band"))
     return banded.dropna().groupBy(*keys, "band").agg(F.count("*").alias("minutes"))
 
 

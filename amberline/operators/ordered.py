@@ -6,7 +6,7 @@ range is handled on its own, and only one summary row per range is brought toget
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amberline.functions.columns import ColumnOrName, Measures, measure_inputs, merged_measures
@@ -46,16 +46,18 @@ def look_back(
     order: Sequence[ColumnOrName],
     measures: Measures,
     sized_by: DataFrame | None = None,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Add each measure over the earlier rows of the group, and ``<name>_total`` over all its rows.
 
-    A group's first row gets null. Without ``keys``, all rows are one group. ``sized_by`` may name an
-    earlier form of the rows, with groups of similar or greater size, that is cheaper to count.
+    A group's first row gets null. Without ``keys``, all rows are one group. ``sized_by`` may name
+    another form of the rows that is cheaper to count, with groups of similar or greater size when
+    each of its rows counts as ``weight``.
     """
     prepared = rows.select("*", *measure_inputs(measures))
     if not keys:
         return _look_back_by_slice(prepared, keys, order, measures)
-    hot = hot_group_filter(rows if sized_by is None else sized_by, keys)
+    hot = hot_group_filter(rows if sized_by is None else sized_by, keys, weight)
     if hot is None:
         return _look_back_by_window(prepared, keys, order, measures)
     small = _look_back_by_window(prepared.where(~hot), keys, order, measures)

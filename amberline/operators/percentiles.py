@@ -40,6 +40,8 @@ def aggregate_percentiles(
     numbers from ``pack_values``. ``sized_by`` may name an earlier form of the rows, with groups at
     least as large, that is cheaper to count.
     """
+    if not all(0 <= percent <= 100 for percent in percents):
+        raise ValueError(f"Percentiles must lie between 0 and 100, not at {list(percents)}")
     rows = rows.withColumn("_value", as_column(value))
     packed = isinstance(rows.schema["_value"].dataType, ArrayType)
     hot = hot_group_filter(rows if sized_by is None else sized_by, keys, F.size(value) if packed else None)

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.defaults import DAILY_PERCENTILES, TIME_ZONE
-from amberline.functions.columns import ColumnOrName, Measures, as_column
+from amberline.functions.columns import ColumnOrName, Measures, as_column, measure_inputs, merged_measures
 from amberline.functions.numbers import one_if, percentage
 from amberline.functions.times import MINUTE, day_start, local_day, period_start
-from amberline.operators.percentiles import aggregate_percentiles
-from amberline.operators.selection import keep_named
+from amberline.operators.percentiles import aggregate_percentiles, pack_values
+from amberline.operators.selection import named_entities
+from amberline.operators.skew import lookup
 
 BUCKET_KEY = ("entity_id", "ts")
 
@@ -81,9 +82,17 @@ def bucket_by_day(requests: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     return attributable(requests).withColumn("day", local_day("ts", tz))
 
 
-def timed_api_days(requests: DataFrame, entities: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
-    """The requests with a time, a name and a latency of at least zero, with ``day`` and ``api_name``."""
-    return keep_named(bucket_by_day(timed_requests(requests), tz), entities)
+def pack_latencies(requests: DataFrame, keys: Sequence[str], by_endpoint: DataFrame) -> DataFrame:
+    """Reduce the log to tallies and an array ``values`` of valid latencies per group, then join by endpoint."""
+    measures = traffic_tallies() | latency_tallies(valid_latency())
+    measured = requests.select("*", *measure_inputs(measures))
+    packs = pack_values(measured, keys, valid_latency(), *merged_measures(measures))
+    return lookup(packs, by_endpoint, ["entity_id"], weight=F.col("timed"))
+
+
+def packed_api_days(requests: DataFrame, entities: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
+    """``pack_latencies`` per named endpoint and local day, of the requests with a valid latency."""
+    return pack_latencies(bucket_by_day(timed_requests(requests), tz), ["entity_id", "day"], named_entities(entities))
 
 
 def minute_metrics(requests: DataFrame, percents: Sequence[int] = ()) -> DataFrame:

@@ -9,11 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amberline.sinks.scratch import materialize
+
 HOT_GROUP_ROWS_SETTING = "spark.amberline.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 500_000
 
-# The most hot groups that a plan lists one by one, as 8-byte hashes.
+# Hot groups are known by 8-byte hashes. A plan lists up to so many, or else broadcasts up to so many.
 MAX_LISTED_GROUPS = 10_000
+MAX_BROADCAST_GROUPS = 5_000_000
+
+# An input with this much per core gives every core a full split, at Spark's default split size.
+FULL_SPLIT_BYTES = 128 << 20
 
 _ROW_OVERHEAD_BYTES = 32
 
@@ -21,14 +27,19 @@ _ROW_OVERHEAD_BYTES = 32
 def hot_group_filter(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Column | None:
     """A condition on ``keys`` that holds for every hot group, or None if no group is hot.
 
-    A group is hot if it has more rows than the setting ``spark.amberline.hotGroupRows``. The
-    condition may hold for other groups too, and holds for all if too many are hot to list. Any group
-    for which it is false is therefore known to be small. A row that stands for many counts as ``weight``.
+    A group is hot if it has more rows than the setting ``spark.amberline.hotGroupRows``; a row that
+    stands for many counts as ``weight``. The condition may hold for other groups too, and holds for
+    all if too many are hot to broadcast. Any group for which it is false is known to be small.
     """
-    hashes = _hottest_groups(rows, keys, weight)
+    hot = _hot_groups(rows, keys, weight)
+    hashes = _hottest(hot)
     if not hashes:
         return None
-    return F.xxhash64(*keys).isin(hashes) if len(hashes) < MAX_LISTED_GROUPS else F.lit(True)
+    if len(hashes) < MAX_LISTED_GROUPS:
+        return F.xxhash64(*keys).isin(hashes)
+    if hot.count() <= MAX_BROADCAST_GROUPS:
+        return F.xxhash64(*keys).isin(F.broadcast(materialize(hot.select("hash"))))
+    return F.lit(True)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -80,7 +91,7 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hashes = _hottest_groups(facts, keys, weight)
+    hashes = _hottest(_hot_groups(facts, keys, weight))
     if not hashes:
         return facts.join(dimension, keys, how)
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -91,9 +102,13 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hottest_groups(rows: DataFrame, keys: Sequence[str], weight: Column | None) -> list[int]:
-    size = F.count("*") if weight is None else F.sum(weight)
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("size"))
+def _hot_groups(rows: DataFrame, keys: Sequence[str], weight: Column | None) -> DataFrame:
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    hot = sizes.where(F.col("size") > limit)
+    size = F.count("*") if weight is None else F.sum(weight)
+    hot = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("size")).where(F.col("size") > limit)
+    # A large input must not be counted again if the answer is needed twice.
+    return hot if input_bytes_per_core(rows) < FULL_SPLIT_BYTES else materialize(hot)
+
+
+def _hottest(hot: DataFrame) -> list[int]:
     return [row.hash for row in hot.orderBy(F.desc("size")).limit(MAX_LISTED_GROUPS).collect()]

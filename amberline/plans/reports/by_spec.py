@@ -25,6 +25,8 @@ from amberline.sinks.versions import VersionedFolder
 from amberline.sources.specs import validate_specs
 from amberline.sources.tables import read_table, read_tables
 
+SPECS_PER_PASS = 32
+
 _ALL_ENDPOINTS = "all"
 _REPORT_SCHEMA = "api_name string, green bigint, yellow bigint, red bigint, spec_id bigint"
 
@@ -74,28 +76,21 @@ def average_bands_by_spec(
     )
 
 
-def report_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each report order, and give its bounds in UTC and its title."""
-    return validate_specs(read_table(spark, data_dir, "report_specs")).select(
-        "spec_id",
-        "status",
-        format_utc("start").alias("from_utc"),
-        format_utc("end").alias("to_utc"),
-        "date_range",
-    )
-
-
-def band_reports_by_spec(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, specs_per_pass: int = 32
+def publish_ordered_reports(
+    orders: DataFrame,
+    requests: DataFrame,
+    entities: DataFrame,
+    zones: DataFrame,
+    output_dir: str,
+    specs_per_pass: int = SPECS_PER_PASS,
 ) -> DataFrame:
-    """Write the average band report of every order as its own CSV, and list the invalid orders.
+    """Publish ``invalid_specs`` and, under ``reports``, one CSV per valid order; return the reports' rows.
 
     Orders are served ``specs_per_pass`` at a time, and each pass is published when it ends. A
     restart keeps the published reports and serves the remaining orders.
     """
-    output_dir = output_dir or scratch_dir(spark, "reports")
-    tables = read_tables(spark, data_dir, "requests", "entities", "zones")
-    specs = materialize(validate_specs(read_table(spark, data_dir, "report_specs")))
+    spark = orders.sparkSession
+    specs = materialize(validate_specs(orders))
     valid = F.col("status") == "ok"
     with VersionedFolder(spark, f"{output_dir}/invalid_specs").new_version() as draft:
         write_csv(specs.where(~valid).select("spec_id", F.col("status").alias("reason")), draft.path)
@@ -107,7 +102,7 @@ def band_reports_by_spec(
         spec_ids = [row.spec_id for row in waiting.orderBy("start", "spec_id").take(specs_per_pass)]
         if not spec_ids:
             break
-        rows = average_bands_by_spec(*tables, specs.where(F.col("spec_id").isin(spec_ids)))
+        rows = average_bands_by_spec(requests, entities, zones, specs.where(F.col("spec_id").isin(spec_ids)))
         _publish_reports(reports, rows, spec_ids)
 
     written = read_csv(spark, list(map(reports.path, finished.values())), _REPORT_SCHEMA, reports.uri)
@@ -115,6 +110,33 @@ def band_reports_by_spec(
     return ordered.select("spec_id", *AVERAGE_BAND_LAYOUT.headers)
 
 
+def report_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate each report order, and give its bounds in UTC and its title."""
+    return validate_specs(read_table(spark, data_dir, "report_specs")).select(
+        "spec_id",
+        "status",
+        format_utc("start").alias("from_utc"),
+        format_utc("end").alias("to_utc"),
+        "date_range",
+    )
+
+
+def band_reports_by_spec(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    specs_path: str | None = None,
+    specs_per_pass: int = SPECS_PER_PASS,
+) -> DataFrame:
+    """Write the average band report of every order as its own CSV, and list the invalid orders.
+
+    The orders are read from ``specs_path``, or else from beside the other tables.
+    """
+    specs = read_table(spark, specs_path or data_dir, "report_specs")
+    tables = read_tables(spark, data_dir, "requests", "entities", "zones")
+    return publish_ordered_reports(specs, *tables, output_dir or scratch_dir(spark, "reports"), specs_per_pass)
+
+
 def daily_metrics_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give traffic, error rate and exact percentiles per order, endpoint and day of the order's time zone."""
     requests, zones, specs = read_tables(spark, data_dir, "requests", "zones", "report_specs")

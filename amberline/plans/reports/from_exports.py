@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline import defaults
+from amberline.functions.bands import STANDARD_THRESHOLDS, Thresholds
 from amberline.operators.band_counts import count_bands, merge_band_counts, pivot_bands
 from amberline.operators.daily_summary import present_summary, summarize_days, summary_metrics
 from amberline.operators.points import percentile_metrics
@@ -22,19 +23,16 @@ from amberline.sinks.reports import (
     publish_report,
 )
 from amberline.sinks.scratch import scratch_dir
-from amberline.sources.exports import parse_exports, split_rejects
+from amberline.sources.exports import parse_exports, parse_minute_exports, split_rejects
 from amberline.sources.tables import read_table
 
 
-def parse_minute_exports(exports: DataFrame) -> DataFrame:
-    """Minute exports as the band reports read them: a record needs a name and a value, nothing else."""
-    return parse_exports(exports.where(F.col("resolution") == "1m"), ["api_name", "value"], key=["api_name"])
-
-
-def publish_average_bands(exports: DataFrame, output_dir: str) -> PublishedReport:
+def publish_average_bands(
+    exports: DataFrame, output_dir: str, thresholds: Thresholds = STANDARD_THRESHOLDS
+) -> PublishedReport:
     """Publish the average band report of any DataFrame of exports."""
     records, rejects = split_rejects(parse_minute_exports(select_metric(exports, "avg")), "api_name", "value")
-    report = pivot_bands(count_bands(records, ["api_name"]))
+    report = pivot_bands(count_bands(records, ["api_name"], thresholds))
     return publish_report(report, AVERAGE_BAND_LAYOUT, output_dir, rejects=rejects)
 
 
@@ -43,11 +41,12 @@ def publish_percentile_bands(
     time_range: TimeRange,
     output_dir: str,
     percents: Sequence[int] = defaults.MINUTE_PERCENTILES,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
 ) -> PublishedReport:
     """Publish the percentile band report of any DataFrame of exports."""
     parsed = parse_minute_exports(select_metric(exports, *percentile_metrics(percents)))
     records, rejects = split_rejects(parsed, "metric", "api_name", "value")
-    report = merge_band_counts(count_bands(records, ["api_name", "metric"]), percents)
+    report = merge_band_counts(count_bands(records, ["api_name", "metric"], thresholds), percents)
     layout = percentile_band_layout(percents)
     return publish_report(report, layout, output_dir, time_range.title, rejects)
 
@@ -57,20 +56,28 @@ def publish_daily_summary(
     time_range: TimeRange,
     output_dir: str,
     percents: Sequence[int] = defaults.DAILY_PERCENTILES,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
 ) -> PublishedReport:
     """Publish the daily summary of any DataFrame of exports."""
     daily = select_metric(exports, *summary_metrics(percents)).where(F.col("resolution") == "1d")
     parsed = parse_exports(daily, ["api_name", "ts"], key=["api_name", "ts"])
     records, rejects = split_rejects(parsed, "metric", "api_name", "ts", "value")
     report = present_summary(summarize_days(records, time_range.tz, percents))
-    layout = daily_summary_layout(percents)
+    layout = daily_summary_layout(percents, thresholds)
     return publish_report(report, layout, output_dir, time_range.title, rejects)
 
 
-def average_band_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def average_band_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    yellow_ms: float = defaults.YELLOW_MS,
+    red_ms: float = defaults.RED_MS,
+) -> DataFrame:
     """Report for how many minutes each API's average latency was green, yellow and red."""
     exports = read_table(spark, data_dir, "metric_exports")
-    return publish_average_bands(exports, output_dir or scratch_dir(spark, "report")).rows()
+    output_dir = output_dir or scratch_dir(spark, "report")
+    return publish_average_bands(exports, output_dir, Thresholds(yellow_ms, red_ms)).rows()
 
 
 def percentile_band_report(
@@ -79,11 +86,15 @@ def percentile_band_report(
     output_dir: str | None = None,
     start: str = defaults.BAND_REPORT_START,
     end: str = defaults.BAND_REPORT_END,
+    percents: Sequence[int] = defaults.MINUTE_PERCENTILES,
+    yellow_ms: float = defaults.YELLOW_MS,
+    red_ms: float = defaults.RED_MS,
 ) -> DataFrame:
     """Report each API's minutes per band for p50, p75 and p95, side by side."""
-    time_range = TimeRange(start, end)
+    time_range, thresholds = TimeRange(start, end), Thresholds(yellow_ms, red_ms)
     exports = read_table(spark, data_dir, "metric_exports")
-    return _titled(publish_percentile_bands(exports, time_range, output_dir or scratch_dir(spark, "report")))
+    output_dir = output_dir or scratch_dir(spark, "report")
+    return _titled(publish_percentile_bands(exports, time_range, output_dir, percents, thresholds))
 
 
 def daily_summary_report(
@@ -93,11 +104,15 @@ def daily_summary_report(
     start: str = defaults.DAILY_REPORT_START,
     end: str = defaults.DAILY_REPORT_END,
     tz: str = defaults.TIME_ZONE,
+    percents: Sequence[int] = defaults.DAILY_PERCENTILES,
+    yellow_ms: float = defaults.YELLOW_MS,
+    red_ms: float = defaults.RED_MS,
 ) -> DataFrame:
     """Report p50, p70, p90, error rate and request total per local day and API."""
-    time_range = TimeRange(start, end, tz)
+    time_range, thresholds = TimeRange(start, end, tz), Thresholds(yellow_ms, red_ms)
     exports = read_table(spark, data_dir, "metric_exports")
-    return _titled(publish_daily_summary(exports, time_range, output_dir or scratch_dir(spark, "report")))
+    output_dir = output_dir or scratch_dir(spark, "report")
+    return _titled(publish_daily_summary(exports, time_range, output_dir, percents, thresholds))
 
 
 def _titled(report: PublishedReport) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline import defaults
+from amberline.functions.bands import STANDARD_THRESHOLDS, Thresholds
 from amberline.operators.band_counts import count_bands, merge_band_counts, pivot_bands
 from amberline.operators.daily_summary import present_summary, summarize_days, summary_metrics
 from amberline.operators.points import percentile_metrics
@@ -64,10 +65,16 @@ class Scope:
         return requests, endpoints
 
 
-def average_bands(requests: DataFrame, entities: DataFrame, zones: DataFrame, scope: Scope) -> DataFrame:
+def average_bands(
+    requests: DataFrame,
+    entities: DataFrame,
+    zones: DataFrame,
+    scope: Scope,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
+) -> DataFrame:
     """Endpoint-minutes per API and band of mean latency."""
     requests, endpoints = scope.select(requests.where(F.isnotnull("latency_us")), entities, zones)
-    counts = count_bands(minute_metrics(requests).withColumnRenamed("avg", "value"), ["entity_id"])
+    counts = count_bands(minute_metrics(requests).withColumnRenamed("avg", "value"), ["entity_id"], thresholds)
     return pivot_bands(counts.join(endpoints, "entity_id"))
 
 
@@ -77,11 +84,12 @@ def percentile_bands(
     zones: DataFrame,
     scope: Scope,
     percents: Sequence[int] = defaults.MINUTE_PERCENTILES,
+    thresholds: Thresholds = STANDARD_THRESHOLDS,
 ) -> DataFrame:
     """Endpoint-minutes per API and band of each exact latency percentile."""
     requests, endpoints = scope.select(requests.where(F.isnotnull("latency_us")), entities, zones)
     points = as_series(minute_metrics(requests, percents), percentile_metrics(percents))
-    counts = count_bands(points, ["entity_id", "metric"])
+    counts = count_bands(points, ["entity_id", "metric"], thresholds)
     return merge_band_counts(counts.join(endpoints, "entity_id"), percents)
 
 
@@ -108,10 +116,12 @@ def average_band_report_from_requests(
     tz: str = defaults.TIME_ZONE,
     zone: str | None = defaults.ZONE,
     series_cap: int | None = None,
+    yellow_ms: float = defaults.YELLOW_MS,
+    red_ms: float = defaults.RED_MS,
 ) -> DataFrame:
     """Report each API's minutes per band of average latency, from the request log."""
     scope = Scope(TimeRange(start, end, tz), zone, series_cap)
-    report = average_bands(*read_tables(spark, data_dir, *_TABLES), scope)
+    report = average_bands(*read_tables(spark, data_dir, *_TABLES), scope, Thresholds(yellow_ms, red_ms))
     return publish_report(report, AVERAGE_BAND_LAYOUT, output_dir or scratch_dir(spark, "report")).rows()
 
 
@@ -124,11 +134,14 @@ def percentile_band_report_from_requests(
     tz: str = defaults.TIME_ZONE,
     zone: str | None = defaults.ZONE,
     series_cap: int | None = None,
+    percents: Sequence[int] = defaults.MINUTE_PERCENTILES,
+    yellow_ms: float = defaults.YELLOW_MS,
+    red_ms: float = defaults.RED_MS,
 ) -> DataFrame:
     """Report each API's minutes per band of p50, p75 and p95, from the request log."""
     scope = Scope(TimeRange(start, end, tz), zone, series_cap)
-    report = percentile_bands(*read_tables(spark, data_dir, *_TABLES), scope)
-    layout = percentile_band_layout(defaults.MINUTE_PERCENTILES)
+    report = percentile_bands(*read_tables(spark, data_dir, *_TABLES), scope, percents, Thresholds(yellow_ms, red_ms))
+    layout = percentile_band_layout(percents)
     output_dir = output_dir or scratch_dir(spark, "report")
     return publish_report(report, layout, output_dir, scope.time_range.title).rows()
 
@@ -142,10 +155,13 @@ def daily_summary_report_from_requests(
     tz: str = defaults.TIME_ZONE,
     zone: str | None = defaults.ZONE,
     series_cap: int | None = None,
+    percents: Sequence[int] = defaults.DAILY_PERCENTILES,
+    yellow_ms: float = defaults.YELLOW_MS,
+    red_ms: float = defaults.RED_MS,
 ) -> DataFrame:
     """Report p50, p70, p90, error rate and request total per local day and API, from the request log."""
     scope = Scope(TimeRange(start, end, tz), zone, series_cap)
-    report = daily_summary(*read_tables(spark, data_dir, *_TABLES), scope)
-    layout = daily_summary_layout(defaults.DAILY_PERCENTILES)
+    report = daily_summary(*read_tables(spark, data_dir, *_TABLES), scope, percents)
+    layout = daily_summary_layout(percents, Thresholds(yellow_ms, red_ms))
     output_dir = output_dir or scratch_dir(spark, "report")
     return publish_report(report, layout, output_dir, scope.time_range.title).rows()

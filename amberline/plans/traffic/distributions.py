@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from amberline.defaults import TIME_ZONE
 from amberline.functions.columns import ColumnOrName, as_column
 from amberline.operators.ordered import look_back
-from amberline.operators.rollups import (
-    bucket_by_day,
-    latency_avg,
-    request_count,
-    timed_api_days,
-    timed_requests,
-)
+from amberline.operators.rollups import bucket_by_day, latency_avg, packed_api_days, request_count, timed_requests
 from amberline.operators.selection import named_entities
 from amberline.operators.skew import lookup
 from amberline.sinks.scratch import materialize
@@ -53,21 +47,22 @@ def latency_distribution_shift(
 ) -> DataFrame:
     """Measure the Kolmogorov-Smirnov distance between each API's latencies on successive days."""
     keys = ["api_name", "day"]
-    requests = timed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
+    days = packed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
+    paired = _beside_next_day(days.select(*keys, "timed", "values"))
     sizes = materialize(
-        _beside_next_day(requests.groupBy(*keys).count())
-        .groupBy(*keys)
-        .agg(_today("count").alias("requests"), _day_before("count").alias("previous_requests"))
+        paired.groupBy(*keys)
+        .agg(_today("timed").alias("requests"), _day_before("timed").alias("previous_requests"))
         .where((F.col("requests") >= min_requests) & (F.col("previous_requests") >= min_requests))
     )
-    compared = lookup(_beside_next_day(requests), sizes, keys)
+    compared = lookup(paired, sizes, keys, weight=F.col("timed")).withColumn("latency_us", F.explode("values"))
 
     # Scaled by both days' sizes, the two fractions differ by a whole number, so that ties are exact.
     largest = sizes.agg(F.max(F.col("requests").cast("double") * F.col("previous_requests"))).first()[0]
     whole_number = "bigint" if (largest or 0) < 2**62 else "decimal(28,0)"
     step = F.when(F.col("is_today"), F.col("previous_requests")).otherwise(-F.col("requests"))
     steps = compared.groupBy(*sizes.columns, "latency_us").agg(F.sum(step.cast(whole_number)).alias("step"))
-    walked = look_back(steps, keys, ["latency_us"], {"before": (F.sum, "step")}, sized_by=compared)
+    both_days = F.col("requests") + F.col("previous_requests")
+    walked = look_back(steps, keys, ["latency_us"], {"before": (F.sum, "step")}, sized_by=sizes, weight=both_days)
     difference = F.coalesce("before", F.lit(0)) + F.col("step")
     widest = F.min(F.struct((-F.abs(difference)).alias("gap"), "latency_us", (difference < 0).alias("slower")))
     return (

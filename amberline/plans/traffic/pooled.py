@@ -4,12 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import DAILY_PERCENTILES, TIME_ZONE
-from amberline.functions.columns import measure_inputs, merged_measures
 from amberline.functions.numbers import percentage
-from amberline.operators.percentiles import aggregate_percentiles, in_millis, pack_values
-from amberline.operators.rollups import bucket_by_day, latency_tallies, timed_requests, traffic_tallies, valid_latency
-from amberline.operators.selection import named_entities
-from amberline.operators.skew import lookup
+from amberline.operators.percentiles import aggregate_percentiles, in_millis
+from amberline.operators.rollups import bucket_by_day, pack_latencies, packed_api_days
 from amberline.sources.tables import read_tables
 
 _API_DAY = ["day", "api_name"]
@@ -24,7 +21,7 @@ def route_prefixes(api_name: Column, max_depth: int) -> Column:
 
 def pooled_daily_percentiles(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) -> DataFrame:
     """Give each API's true daily percentiles, beside the daily summary's mean of endpoint percentiles."""
-    days = _named_endpoint_days(spark, data_dir, tz)
+    days = packed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
     pooled = aggregate_percentiles(days, _API_DAY, "values", DAILY_PERCENTILES, F.sum("timed").alias("requests"))
     averaged = (
         aggregate_percentiles(days, [*_API_DAY, "entity_id"], "values", [90])
@@ -41,7 +38,7 @@ def zone_daily_summary(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE)
     requests, zones = read_tables(spark, data_dir, "requests", "zones")
     keys = ["zone_id", "day"]
     return aggregate_percentiles(
-        _pack_and_join(bucket_by_day(requests, tz), ["entity_id", "day"], zones.distinct()),
+        pack_latencies(bucket_by_day(requests, tz), ["entity_id", "day"], zones.distinct()),
         keys,
         "values",
         DAILY_PERCENTILES,
@@ -58,7 +55,7 @@ def route_prefix_rollup(spark: SparkSession, data_dir: str, max_depth: int = 3)
     routes = entities.where(F.col("api_name").startswith("/"))
     prefixes = F.posexplode(route_prefixes(F.col("api_name"), max_depth)).alias("depth", "prefix")
     return aggregate_percentiles(
-        _pack_and_join(requests.where(F.isnotnull("entity_id")), ["entity_id"], routes).select("*", prefixes),
+        pack_latencies(requests.where(F.isnotnull("entity_id")), ["entity_id"], routes).select("*", prefixes),
         ["prefix", "depth"],
         "values",
         [90],
@@ -71,7 +68,7 @@ def route_prefix_rollup(spark: SparkSession, data_dir: str, max_depth: int = 3)
 def rolling_week_percentiles(spark: SparkSession, data_dir: str, days: int = 7, tz: str = TIME_ZONE) -> DataFrame:
     """Give each API's exact percentiles over a trailing week, which daily ones can't be averaged into."""
     windows = (
-        _named_endpoint_days(spark, data_dir, tz)
+        packed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("day", F.date_add("day", "age"))
     )
@@ -82,16 +79,3 @@ def rolling_week_percentiles(spark: SparkSession, data_dir: str, days: int = 7,
         .withColumn("active_days", F.size("ages").cast("bigint"))
         .select("api_name", "day", "requests", "active_days", *in_millis(DAILY_PERCENTILES))
     )
-
-
-def _named_endpoint_days(spark: SparkSession, data_dir: str, tz: str) -> DataFrame:
-    requests, entities = read_tables(spark, data_dir, "requests", "entities")
-    return _pack_and_join(bucket_by_day(timed_requests(requests), tz), ["entity_id", "day"], named_entities(entities))
-
-
-def _pack_and_join(requests: DataFrame, keys: list[str], by_endpoint: DataFrame) -> DataFrame:
-    """Reduce the log to counts and an array of valid latencies per group, and join that by endpoint."""
-    measures = traffic_tallies() | latency_tallies(valid_latency())
-    measured = requests.select("*", *measure_inputs(measures))
-    packs = pack_values(measured, keys, valid_latency(), *merged_measures(measures))
-    return lookup(packs, by_endpoint, ["entity_id"], weight=F.col("timed"))

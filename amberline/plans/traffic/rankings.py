@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from amberline.defaults import TIME_ZONE
 from amberline.operators.ordered import first_rows, look_back, number_rows
 from amberline.operators.percentiles import aggregate_percentiles
-from amberline.operators.rollups import distinct_requests, request_count, timed_api_days
-from amberline.operators.selection import named_entities
+from amberline.operators.rollups import bucket_by_day, distinct_requests, packed_api_days, request_count, timed_requests
+from amberline.operators.selection import keep_named, named_entities
 from amberline.sources.tables import read_tables
 
 
@@ -15,9 +15,9 @@ def slowest_apis_per_day(
     spark: SparkSession, data_dir: str, places: int = 10, min_requests: int = 20, tz: str = TIME_ZONE
 ) -> DataFrame:
     """Rank each local day's slowest APIs by p90, and show where they stood the day before."""
-    requests = timed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
+    days = packed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
     measured = (
-        aggregate_percentiles(requests, ["day", "api_name"], "latency_us", [90], request_count().alias("requests"))
+        aggregate_percentiles(days, ["day", "api_name"], "values", [90], F.sum("requests").alias("requests"))
         .where(F.col("requests") >= min_requests)
         .select("day", "api_name", F.round(F.col("p90") / 1000, 4).alias("p90_ms"), "requests")
     )
@@ -34,8 +34,8 @@ def slowest_apis_per_day(
 def slowest_requests_per_api(spark: SparkSession, data_dir: str, places: int = 5, tz: str = TIME_ZONE) -> DataFrame:
     """Pick each API's slowest distinct requests per local day, as examples to investigate."""
     details = ["entity_id", "ts", "latency_us", "is_error"]
-    requests = timed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
-    once = distinct_requests(requests, "day", "api_name", *details)
+    requests, entities = read_tables(spark, data_dir, "requests", "entities")
+    once = keep_named(bucket_by_day(distinct_requests(timed_requests(requests), *details), tz), entities)
     slowest = first_rows(once, ["day", "api_name"], [F.desc("latency_us"), "request_id"], places, "place")
     return slowest.select("day", "api_name", "place", "request_id", *details)
 

@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that Spark is configured to reach."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +32,19 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._resolve(name))
 
-    def make_temporary(self, name: str) -> None:
-        """Create a new subfolder that goes away when the application ends."""
-        if self.exists(name):
-            raise FileExistsError(self.path(name))
-        self.make(name)
-        self._fs.deleteOnExit(self._resolve(name))
+    def make_until_exit(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        self._make_new()
+        self._fs.deleteOnExit(self._resolve(""))
+
+    @contextmanager
+    def made_for_block(self) -> Iterator[str]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self._make_new()
+        try:
+            yield self.uri
+        finally:
+            self._fs.delete(self._resolve(""), True)
 
     def rename(self, source: str, target: str) -> None:
         """Rename without ever replacing what is already there."""
@@ -62,5 +71,10 @@ class Folder:
             stream.close()
         self.rename(partial, name)
 
+    def _make_new(self) -> None:
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self.make()
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from amberline.functions.bands import BANDS, highlight_band
+from amberline.functions.bands import BANDS, STANDARD_THRESHOLDS, Thresholds, highlight_band
 from amberline.sinks.csv_files import read_csv, write_csv
 from amberline.sinks.versions import VersionedFolder
 
@@ -19,6 +19,7 @@ class ReportLayout:
     order: tuple[str, ...]
     headers: Mapping[str, str]
     highlighted: tuple[str, ...] = ()
+    thresholds: Thresholds = STANDARD_THRESHOLDS
 
 
 AVERAGE_BAND_LAYOUT = ReportLayout(("api_name",), {name: name for name in ("api_name", *BANDS)})
@@ -30,7 +31,7 @@ def percentile_band_layout(percents: Sequence[int]) -> ReportLayout:
     return ReportLayout(("api_name",), {"api_name": "api_name", **counts})
 
 
-def daily_summary_layout(percents: Sequence[int]) -> ReportLayout:
+def daily_summary_layout(percents: Sequence[int], thresholds: Thresholds = STANDARD_THRESHOLDS) -> ReportLayout:
     """One line per day and API, with highlighted percentiles."""
     percentiles = {f"percentile_{percent}": f"Percentile {percent}" for percent in percents}
     headers = {
@@ -40,7 +41,7 @@ def daily_summary_layout(percents: Sequence[int]) -> ReportLayout:
         "error_rate": "Error Rate",
         "total_request": "Total Request",
     }
-    return ReportLayout(("day", "api_name"), headers, tuple(percentiles))
+    return ReportLayout(("day", "api_name"), headers, tuple(percentiles), thresholds)
 
 
 def sort_report(report: DataFrame, layout: ReportLayout) -> DataFrame:
@@ -102,4 +103,4 @@ def publish_report(
 def _highlights(shown: DataFrame, layout: ReportLayout) -> DataFrame:
     keys = [layout.headers[name] for name in layout.order]
     graded = [layout.headers[name] for name in layout.highlighted]
-    return shown.select(*keys, *(highlight_band(header).alias(header) for header in graded))
+    return shown.select(*keys, *(highlight_band(header, layout.thresholds).alias(header) for header in graded))

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.sinks.files import Folder
 
 _RUN_FOLDER = f"amberline-{uuid.uuid4().hex}"
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -24,10 +28,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh path on shared storage. What is written there lasts until the application ends."""
-    root = Folder(spark, checkpoint_root(spark))
-    if not root.exists(_RUN_FOLDER):
-        root.make_temporary(_RUN_FOLDER)
-    return root.path(_RUN_FOLDER, f"{label}-{uuid.uuid4().hex}")
+    run = Folder(spark, f"{checkpoint_root(spark)}/{_RUN_FOLDER}")
+    if not run.exists():
+        run.make_until_exit()
+    return run.path(f"{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,6 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     lets later scans skip columns.
     """
     spark = rows.sparkSession
-    path = scratch_dir(spark, "step")
+    short_lived = _steps_folder.get()
+    path = f"{short_lived}/{uuid.uuid4().hex}" if short_lived else scratch_dir(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block materializes only until it ends, so an endless stream doesn't fill the storage."""
+    with Folder(spark, scratch_dir(spark, "steps")).made_for_block() as path:
+        token = _steps_folder.set(path)
+        try:
+            yield
+        finally:
+            _steps_folder.reset(token)

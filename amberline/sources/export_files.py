@@ -18,7 +18,7 @@ def land_exports(exports: DataFrame, landing_dir: str) -> None:
     """Write each successful export's body, byte for byte, to ``<landing_dir>/<export_id>.csv``.
 
     Spark's writers choose their own file names, so the tasks write through Arrow. A file gets its
-    name only once it is complete, which makes a retried task harmless.
+    name only once it is complete and is never replaced, which makes a retried task harmless.
     """
     folder = Folder(exports.sparkSession, landing_dir)
     folder.make()
@@ -29,9 +29,11 @@ def land_exports(exports: DataFrame, landing_dir: str) -> None:
         partial = f"{root}/.{uuid.uuid4().hex}.partial"
         for batch in batches:
             for export_id, body in zip(batch["export_id"], batch["body"]):
-                with storage.open_output_stream(partial) as stream:
-                    stream.write(body.as_buffer())
-                storage.move(partial, f"{root}/{export_id}.csv")
+                path = f"{root}/{export_id}.csv"
+                if not storage.get_file_info(path).is_file:
+                    with storage.open_output_stream(partial) as stream:
+                        stream.write(body.as_buffer())
+                    storage.move(partial, path)
             yield batch.select(["export_id"])
 
     bodies = exports.where(fetch_succeeded()).select("export_id", F.ifnull("body", F.lit("")).alias("body"))

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amberline.functions.csv_text import field_count, parse_decimal, split_fields, split_lines, unquote
+from amberline.functions.csv_text import field_count, field_index, parse_decimal, split_fields, split_lines, unquote
 from amberline.functions.times import parse_utc
-from amberline.operators.skew import input_bytes_per_core, over_all_cores
+from amberline.operators.skew import FULL_SPLIT_BYTES, input_bytes_per_core, over_all_cores
 from amberline.sinks.scratch import materialize
 
 # The column headers of a metric export, by the plain names that records use.
@@ -23,7 +23,6 @@ EXPORT_HEADERS = {
 
 _FETCH_COLUMNS = ("export_id", "fetched_at", "metric", "resolution")
 _LINES_PER_BLOCK = 2_000
-_FULL_SPLIT_BYTES = 128 << 20
 
 
 def fetch_succeeded() -> Column:
@@ -66,6 +65,11 @@ def parse_exports(
     return records.select(*_FETCH_COLUMNS, *EXPORT_HEADERS, "text", problem.alias("problem"))
 
 
+def parse_minute_exports(exports: DataFrame) -> DataFrame:
+    """Minute exports as the band reports read them: a record needs a name and a value, nothing else."""
+    return parse_exports(exports.where(F.col("resolution") == "1m"), ["api_name", "value"], key=["api_name"])
+
+
 def usable_records(parsed: DataFrame) -> DataFrame:
     """The records of ``parse_exports`` that have no problem. Their value may be missing."""
     return parsed.where(F.isnull("problem")).drop("text", "problem")
@@ -86,15 +90,12 @@ def split_rejects(parsed: DataFrame, *columns: str) -> tuple[DataFrame, DataFram
 def _bind_headers(exports: DataFrame, needed_columns: Sequence[str]) -> DataFrame:
     """Per export: its lines, the position of each column, and what is wrong with it as a whole."""
     bodies = _compute_once(exports, {"lines": F.when(fetch_succeeded(), split_lines("body"))})
-    names = split_fields(F.get("lines", 0))
-    bodies = _compute_once(bodies, {"header": F.when(field_count(names) > 0, F.transform(names, unquote))})
-    indexes = {
-        name: F.array_position("header", header).cast("int") - 1 for name, header in EXPORT_HEADERS.items()
-    }
-    has_needed = reduce(and_, (indexes[name] >= 0 for name in needed_columns))
+    bodies = _compute_once(bodies, {"header": split_fields(F.get("lines", 0))})
+    indexes = {name: field_index("header", header) for name, header in EXPORT_HEADERS.items()}
+    needed = [field_count("header"), *(indexes[name] for name in needed_columns)]
     problem = (
         F.when(~fetch_succeeded(), "failed")
-        .when(~has_needed.eqNullSafe(True), "bad_header")
+        .when(reduce(or_, map(F.isnull, needed)), "bad_header")
         .when(F.array_size("lines") == 1, "no_data")
     )
     return bodies.select(
@@ -113,7 +114,7 @@ def _split_into_fields(bound: DataFrame) -> DataFrame:
     texts = F.when(readable, F.slice("lines", "first_line", _LINES_PER_BLOCK)).otherwise(F.array("body"))
     blocks = bound.withColumn("first_line", F.explode_outer(first_lines)).withColumn("lines", texts).drop("body")
     # A large input keeps all cores busy as it is. In a smaller one, a single long body would hold up the job.
-    if not blocks.isStreaming and input_bytes_per_core(blocks) < _FULL_SPLIT_BYTES:
+    if not blocks.isStreaming and input_bytes_per_core(blocks) < FULL_SPLIT_BYTES:
         blocks = over_all_cores(blocks, "export_id", "first_line")
     lines = blocks.withColumn("text", F.explode_outer("lines")).drop("lines", "first_line")
     return _compute_once(lines, {"fields": F.when(readable, split_fields("text"))})

@@ -50,8 +50,12 @@ def table_schema(name: str) -> str:
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies: ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    """Where a table lies: ``<data_dir>/<name>.parquet``, a file or a folder of files.
+
+    For a job that reads one table, ``data_dir`` may also be that table's own ``.parquet`` path.
+    """
+    location = str(data_dir).rstrip("/")
+    return location if location.endswith(".parquet") else f"{location}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

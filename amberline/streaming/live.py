@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from amberline.functions.columns import Measures, measure_inputs, merged_measures
+from amberline.sinks.scratch import short_lived_steps
 from amberline.sinks.table import Progress, Table, days_of
 
 RESULT = "result"
@@ -75,11 +76,16 @@ class LiveResult:
 
     def start(self, output_dir: str, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``1 minute``; without one, stop when caught up."""
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            with short_lived_steps(rows.sparkSession):
+                self.apply(Batch(rows, number, output_dir))
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{output_dir}/checkpoint")
-            .foreachBatch(lambda rows, number: self.apply(Batch(rows, number, output_dir)))
+            .foreachBatch(apply_batch)
             .trigger(**trigger)
             .start()
         )

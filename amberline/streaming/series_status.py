@@ -12,9 +12,8 @@ from amberline.functions.numbers import finite, one_if
 from amberline.functions.times import local_day
 from amberline.operators.points import percentile_metrics
 from amberline.operators.selection import select_metric
-from amberline.plans.reports.from_exports import parse_minute_exports
 from amberline.sinks.scratch import materialize
-from amberline.sources.exports import split_rejects
+from amberline.sources.exports import parse_minute_exports, split_rejects
 from amberline.streaming.live import RESULT, Batch, LiveResult
 from amberline.streaming.replay import replay
 

@@ -19,10 +19,14 @@ from tests.comparison import assert_same_rows
 PERCENTS = [0, 50, 70, 99, 100]
 
 
-@pytest.fixture(params=["small", "huge"])
-def any_size(request):
-    if request.param == "huge":
+@pytest.fixture(params=["no hot groups", "listed", "broadcast", "too many to broadcast"])
+def any_size(request, monkeypatch):
+    if request.param != "no hot groups":
         request.getfixturevalue("as_if_huge")
+    if "broadcast" in request.param:
+        monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
+    if "too many" in request.param:
+        monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 2)
 
 
 @pytest.fixture
@@ -55,9 +59,8 @@ def test_percentiles_are_exact(spark, groups):
     assert_same_rows(collected(result), expected_percentiles(groups), 1e-13)
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_percentiles_of_packs_are_exact_when_hot_groups_are_too_many_to_list(spark, groups, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_LISTED_GROUPS", 2)
+@pytest.mark.usefixtures("any_size")
+def test_percentiles_of_packs_are_exact(spark, groups):
     packs = pack_values(rows_of_groups(spark, groups), ["key"], "n", F.count("*").alias("rows"))
     result = aggregate_percentiles(packs, ["key"], "values", PERCENTS, F.sum("rows"))
     assert_same_rows(collected(result), expected_percentiles(groups), 1e-13)

@@ -130,6 +130,22 @@ def test_daily_summary_from_requests(spark, tables):
     assert_same_rows(collected(report), [cart, ("2024-09-08", "/login", 2500.0, 2500.0, 2500.0, "100 %", 1)])
 
 
+def test_percentiles_and_thresholds_are_arguments(spark, tables, output):
+    data_dir, options = tables(**SHOP), {"percents": [0, 100], "yellow_ms": 150, "red_ms": 350, "series_cap": 1}
+    report = from_requests.percentile_band_report_from_requests(spark, data_dir, **options)
+    assert report.columns[1::3] == ["green_0", "green_100"]
+    assert collected(report) == [("/cart", 1, 0, 1, 0, 1, 1)]
+
+    from_requests.daily_summary_report_from_requests(spark, data_dir, output, **options)
+    assert ("2024-09-08", "/cart", "green", "red") in collected(PublishedReport(spark, output).part("highlights"))
+
+
+def test_every_line_of_a_very_long_export_counts_once(spark, tables):
+    fetched = exports("1m", avg=[f"E1,/{number % 2},,{number * 500}" for number in range(6001)])
+    report = from_exports.average_band_report(spark, f"{tables(metric_exports=fetched)}/metric_exports.parquet")
+    assert_same_rows(collected(report), [("/0", 1000, 999, 1000), ("/1", 1000, 1000, 1000)])
+
+
 @pytest.mark.parametrize(
     ("zone", "cap", "expected"),
     [

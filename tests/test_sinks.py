@@ -3,13 +3,14 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from amberline.sinks.csv_files import read_csv, write_csv
 from amberline.sinks.reports import AVERAGE_BAND_LAYOUT, PublishedReport, publish_report
-from amberline.sinks.scratch import checkpoint_root, materialize
+from amberline.sinks.scratch import checkpoint_root, materialize, short_lived_steps
 from amberline.sinks.table import Table
 from amberline.sinks.versions import VersionedFolder
 from tests.building import collected, frame
@@ -82,6 +83,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(root in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_steps_of_a_block_go_away_with_it(spark):
+    before = materialize(spark.range(3)).inputFiles()
+    with short_lived_steps(spark):
+        inside = materialize(spark.range(3)).inputFiles()
+    after = materialize(spark.range(3)).inputFiles()
+    assert all(Path(urlparse(file).path).exists() for file in before + after)
+    assert not any(Path(urlparse(file).path).exists() for file in inside)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
