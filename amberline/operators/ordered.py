@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amberline.functions.columns import ColumnOrName, Measures, measure_inputs, merged_measures
+from amberline.operators.sizing import into_ranges
 from amberline.operators.skew import hot_group_filter
 from amberline.sinks.scratch import materialize
 
@@ -103,11 +104,7 @@ def _range_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     The input partition breaks ties, so that even a huge run of equal rows is split. The result is
     stored because Spark would choose other bounds for each further use of it.
     """
-    ranged = (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_source")
-        .sortWithinPartitions(*keys, *order)
-        .drop("_source")
-    )
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    ranged = into_ranges(sourced, *keys, *order, "_source").sortWithinPartitions(*keys, *order).drop("_source")
     places = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     return materialize(ranged.withColumns(places))

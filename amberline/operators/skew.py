@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amberline.operators.sizing import fits_broadcast, is_large
 from amberline.sinks.scratch import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.amberline.hotGroupRows"
@@ -18,11 +19,6 @@ DEFAULT_HOT_GROUP_ROWS = 500_000
 MAX_LISTED_GROUPS = 10_000
 MAX_BROADCAST_GROUPS = 5_000_000
 
-# An input with this much per core gives every core a full split, at Spark's default split size.
-FULL_SPLIT_BYTES = 128 << 20
-
-_ROW_OVERHEAD_BYTES = 32
-
 
 def hot_group_filter(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Column | None:
     """A condition on ``keys`` that holds for every hot group, or None if no group is hot.
@@ -42,38 +38,6 @@ def hot_group_filter(rows: DataFrame, keys: Sequence[str], weight: Column | None
     return F.lit(True)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with, derived from the size of the files read."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def input_bytes_per_core(rows: DataFrame) -> float:
-    """The size of all the files that the rows are computed from, shared out over the cluster's cores."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return total / rows.sparkSession.sparkContext.defaultParallelism
-
-
-def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """One partition per core, for little data with much work, which Spark would give to very few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size of their files usually settles it. Otherwise they are measured, since a filter or an
-    aggregate may have left little of a large table.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
-    if estimated_bytes(rows) <= limit:
-        return True
-    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    return (rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= limit
-
-
 def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop the rows that match none of ``wanted`` if that takes no shuffle, for a caller that joins later."""
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
@@ -107,7 +71,7 @@ def _hot_groups(rows: DataFrame, keys: Sequence[str], weight: Column | None) ->
     size = F.count("*") if weight is None else F.sum(weight)
     hot = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("size")).where(F.col("size") > limit)
     # A large input must not be counted again if the answer is needed twice.
-    return hot if input_bytes_per_core(rows) < FULL_SPLIT_BYTES else materialize(hot)
+    return materialize(hot) if is_large(rows) else hot
 
 
 def _hottest(hot: DataFrame) -> list[int]:

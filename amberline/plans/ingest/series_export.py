@@ -10,6 +10,7 @@ from amberline.operators.daily_summary import summary_metrics
 from amberline.operators.points import percentile_metrics
 from amberline.operators.rollups import as_series, daily_metrics, minute_metrics
 from amberline.operators.selection import attach_names, series_order
+from amberline.operators.sizing import into_ranges
 from amberline.sinks.csv_files import read_csv, write_csv
 from amberline.sinks.scratch import materialize, scratch_dir
 from amberline.sinks.versions import VersionedFolder
@@ -26,7 +27,7 @@ def export_series(
     """
     spark = buckets.sparkSession
     order = [*series_order(), "ts"]
-    named = attach_names(materialize(buckets), entities).repartitionByRange(*order)
+    named = into_ranges(attach_names(materialize(buckets), entities), *order)
     lines = (
         as_series(named, metrics)
         .sortWithinPartitions("metric", *order)

@@ -11,7 +11,7 @@ links AS (
 reach AS (
     SELECT entity_id, entity_id AS reached FROM red
     UNION
-    SELECT entity_id, target FROM reach JOIN links ON source = reached
+    SELECT target, reached FROM reach JOIN links ON source = entity_id WHERE reached < target
 ),
 labels AS (SELECT entity_id, min(reached) AS group_id FROM reach GROUP BY entity_id)
 SELECT entity_id, group_id, group_endpoints, group_red_minutes

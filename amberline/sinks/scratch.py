@@ -1,6 +1,7 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from amberline.sinks.files import Folder
 
 _RUN_FOLDER = f"amberline-{uuid.uuid4().hex}"
+_run_folder_lock = threading.Lock()
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
 
@@ -29,8 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh path on shared storage. What is written there lasts until the application ends."""
     run = Folder(spark, f"{checkpoint_root(spark)}/{_RUN_FOLDER}")
-    if not run.exists():
-        run.make_until_exit()
+    with _run_folder_lock:
+        if not run.exists():
+            run.make_until_exit()
     return run.path(f"{label}-{uuid.uuid4().hex}")
 
 

@@ -7,15 +7,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from amberline.operators.skew import input_bytes_per_core, over_all_cores
+from amberline.operators.sizing import is_large, over_all_cores
 from amberline.sinks.files import Folder
 from amberline.sinks.versions import VersionedFolder
 
 Progress = Mapping[str, Any]
 Days = Iterable[date | str]
 
-# Below this much input per core, creating the files takes longer than filling them.
-_SMALL_WRITE_BYTES = 2 << 20
+# Below this share of a split per core, creating the files takes longer than filling them.
+_SMALL_WRITE = 1 / 64
 
 
 class Table:
@@ -109,8 +109,8 @@ class Table:
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write Parquet with few files per partition, yet with a very large partition spread over many tasks."""
     if partition_by:
-        is_small = input_bytes_per_core(rows) < _SMALL_WRITE_BYTES
-        rows = over_all_cores(rows, *partition_by) if is_small else rows.hint("rebalance", *partition_by)
+        large = is_large(rows, _SMALL_WRITE)
+        rows = rows.hint("rebalance", *partition_by) if large else over_all_cores(rows, *partition_by)
     rows.write.partitionBy(*partition_by).parquet(path)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from amberline.functions.csv_text import field_count, field_index, parse_decimal, split_fields, split_lines, unquote
 from amberline.functions.times import parse_utc
-from amberline.operators.skew import FULL_SPLIT_BYTES, input_bytes_per_core, over_all_cores
+from amberline.operators.sizing import is_large, over_all_cores
 from amberline.sinks.scratch import materialize
 
 # The column headers of a metric export, by the plain names that records use.
@@ -114,7 +114,7 @@ def _split_into_fields(bound: DataFrame) -> DataFrame:
     texts = F.when(readable, F.slice("lines", "first_line", _LINES_PER_BLOCK)).otherwise(F.array("body"))
     blocks = bound.withColumn("first_line", F.explode_outer(first_lines)).withColumn("lines", texts).drop("body")
     # A large input keeps all cores busy as it is. In a smaller one, a single long body would hold up the job.
-    if not blocks.isStreaming and input_bytes_per_core(blocks) < FULL_SPLIT_BYTES:
+    if not (blocks.isStreaming or is_large(blocks)):
         blocks = over_all_cores(blocks, "export_id", "first_line")
     lines = blocks.withColumn("text", F.explode_outer("lines")).drop("lines", "first_line")
     return _compute_once(lines, {"fields": F.when(readable, split_fields("text"))})

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from amberline.operators.skew import estimated_bytes
+from amberline.operators.sizing import estimated_bytes
 from amberline.sinks.scratch import scratch_dir
 from amberline.sinks.versions import VersionedFolder
 from amberline.sources.tables import read_table, table_path, table_schema

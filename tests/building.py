@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from amberline.operators import sizing, skew
 from amberline.sources.exports import EXPORT_HEADERS
 from amberline.sources.tables import COLUMNS
 from tests.comparison import rows_of
@@ -94,3 +96,17 @@ def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def plans_for_huge_data(spark: SparkSession) -> Iterator[None]:
+    """Treat small data as huge: every input is large, groups are hot, and nothing is broadcast."""
+    overrides = {
+        skew.HOT_GROUP_ROWS_SETTING: "25",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with settings(spark, overrides), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sizing, "FULL_SPLIT_BYTES", 0)
+        yield

@@ -7,10 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from amberline.operators.skew import HOT_GROUP_ROWS_SETTING
 from amberline.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.building import settings, write_tables
+from tests.building import plans_for_huge_data, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -59,12 +58,5 @@ def output(tmp_path: Path) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small data take the plans meant for huge data: groups count as hot and nothing is broadcast."""
-    overrides = {
-        HOT_GROUP_ROWS_SETTING: "25",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, overrides):
+    with plans_for_huge_data(spark):
         yield

@@ -1,25 +1,41 @@
 """Every job that has a DuckDB statement returns that statement's columns and rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from amberline.jobs import all_jobs
 from amberline.sql import statements
+from tests.building import plans_for_huge_data, write_tables
 from tests.comparison import assert_matches_sql
 
 JOBS, STATEMENTS = all_jobs(), statements()
 
 
-def test_every_statement_belongs_to_a_job():
-    assert set(STATEMENTS) <= set(JOBS)
+@pytest.fixture(scope="module", params=["sample", "awkward as if huge", "empty"])
+def comparisons(request, spark, samples, awkward_dir, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The selected jobs' comparisons, run side by side since one small job leaves most cores idle."""
+    data_dir, plans = {
+        "sample": (str(samples / "sf0.01"), nullcontext()),
+        "awkward as if huge": (awkward_dir, plans_for_huge_data(spark)),
+        "empty": (write_tables(tmp_path_factory.mktemp("empty")), nullcontext()),
+    }[request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, samples, name):
-    data_dir = str(samples / "sf0.001")
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with plans, ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
+def test_every_statement_belongs_to_a_job():
+    assert set(STATEMENTS) <= set(JOBS)
 
 
-@pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_the_plans_for_huge_data(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -12,6 +12,7 @@ from amberline.operators import similarity, skew
 from amberline.operators.components import label_components
 from amberline.operators.ordered import first_rows, look_back, number_rows
 from amberline.operators.percentiles import aggregate_percentiles, pack_values
+from amberline.operators.sizing import fits_broadcast
 from amberline.operators.timelines import collapse_runs
 from tests.building import at, collected, frame, settings
 from tests.comparison import assert_same_rows
@@ -111,9 +112,9 @@ def test_a_salted_lookup_spreads_a_hot_key_over_tasks(spark):
 
 def test_a_table_is_broadcast_only_if_it_is_small(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
-        assert skew.fits_broadcast(spark.range(10))
-        assert skew.fits_broadcast(spark.range(100_000).where("id < 10"))
-        assert not skew.fits_broadcast(spark.range(100_000))
+        assert fits_broadcast(spark.range(10))
+        assert fits_broadcast(spark.range(100_000).where("id < 10"))
+        assert not fits_broadcast(spark.range(100_000))
 
 
 def test_runs_cross_any_number_of_midnights(spark):
