@@ -1,10 +1,12 @@
 """Connected components by repeated contraction.
 
 Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every node
-is renamed to the first of its neighbours in some order, and the edges that remain form a smaller graph.
+is renamed to a nearby node that comes early in a random order, and the remaining edges form a smaller graph.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.operators.skew import lookup
@@ -14,14 +16,13 @@ from amberline.sinks.scratch import materialize
 def label_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     """Add ``group_id``, the smallest node of each row's component, to rows that name a node in ``key``.
 
-    ``edges`` has two columns of nodes. Passes alternate between the nodes' own order, which collapses
-    stars and cliques at once, and a hashed order, which shortens long chains by a constant factor.
-    The number of passes therefore grows only with the logarithm of the graph's size.
+    ``edges`` has two columns of nodes. Each pass shrinks the graph by a constant factor, so their number
+    grows only with the logarithm of its size, even for a long chain. A star or a clique takes one.
     """
     edges = _simplify(edges.toDF("a", "b"))
     renamings = []
     while not edges.isEmpty():
-        renaming = materialize(_first_neighbours(edges, len(renamings)))
+        renaming = materialize(_leaders(edges, len(renamings)))
         renamings.append(renaming)
         for end in ("a", "b"):
             edges = _rename(edges, end, renaming)
@@ -37,22 +38,29 @@ def label_components(nodes: DataFrame, key: str, edges: DataFrame) -> DataFrame:
     return _rename(labelled, "group_id", materialize(_rename(final, "leader", smallest)))
 
 
+def describe_components(rows: DataFrame, key: str, edges: DataFrame, counted: Mapping[str, str]) -> DataFrame:
+    """Each node once with its ``group_id`` and, for each name -> column, its group's distinct values."""
+    labelled = label_components(rows, key, edges)
+    counts = [F.count_distinct(column).alias(name) for name, column in counted.items()]
+    groups = materialize(labelled.groupBy("group_id").agg(*counts))
+    return lookup(labelled.select(key, "group_id").distinct(), groups, ["group_id"]).select(key, *groups.columns)
+
+
 def _simplify(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
     return materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _first_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
-    """Per ``node``, the ``leader`` that comes first among it and its neighbours."""
-    ends = [
-        F.struct(
-            (F.xxhash64(end, F.lit(pass_number)) if pass_number % 2 else F.lit(0)).alias("priority"),
-            F.col(end).alias("node"),
-        )
-        for end in ("a", "b")
-    ]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
-    return offers.groupBy("node").agg(F.min("first")["node"].alias("leader"))
+def _leaders(edges: DataFrame, pass_number: int) -> DataFrame:
+    """Per ``node``, its ``leader``: its first neighbour or that one's first neighbour, whichever comes first."""
+
+    def place(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(pass_number)).alias("hash"), F.col(node).alias("node"))
+
+    directed = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
+    firsts = materialize(directed.groupBy("node").agg(F.min(place("neighbour"))["node"].alias("leader")))
+    two_steps = _rename(firsts.withColumn("next", F.col("leader")), "next", firsts)
+    return two_steps.select("node", F.least(place("leader"), place("next"))["node"].alias("leader"))
 
 
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:

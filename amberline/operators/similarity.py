@@ -3,95 +3,134 @@
 Follows Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (WWW 2008).
 With every set's items ordered from rare to common, two similar sets must share an item near the
 front of both. An item that nearly all sets contain comes last, and so proposes no pairs at all.
+
+Sets are given as distinct rows of ``set_id``, ``item`` and ``chunk``, a coarse function of the item
+by which a large set is cut into parts that fit in a row.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from amberline.operators.components import label_components
 from amberline.operators.ordered import look_back
+from amberline.operators.sizing import over_all_cores
 from amberline.operators.skew import lookup
 from amberline.sinks.scratch import materialize
 
 # The sets containing one item are compared in blocks of about this many by this many.
-_BLOCK_SETS = 2_000
+_BLOCK_SETS = 1_000
 
-# Keeps a bound that is a whole number on paper from being rounded up by floating-point noise.
+# More sets than this with the same item near their front are a crowd.
+_CROWD_SETS = 200
+
+# Keeps a bound that is a whole number on paper from being pushed above it by floating-point noise.
 _SLACK = 1e-9
 
 
-def similar_sets(members: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
-    """All pairs of sets that share ``min_shared`` items and ``min_similarity`` of their union.
+@dataclass(frozen=True)
+class Likeness:
+    """Two sets are similar if they share ``min_shared`` items and ``min_similarity`` of their union."""
+
+    min_shared: int
+    min_similarity: float
+
+    def is_reachable(self, rest: Column, size: Column, other_size: Column) -> Column:
+        """Whether sharing ``rest`` items would make sets of these sizes similar."""
+        needed = (size + other_size) * self.min_similarity / (1 + self.min_similarity)
+        return (rest >= self.min_shared) & (rest >= needed - _SLACK)
+
+    def could_meet_larger(self) -> Column:
+        """Whether an item can be the first that its set shares with a similar set at least as large."""
+        return self.is_reachable(F.col("rest"), F.col("size"), F.col("size"))
+
+    def could_meet_smaller(self) -> Column:
+        """Whether an item can be the first that its set shares with a similar set at most as large."""
+        return self.is_reachable(F.col("rest"), F.col("size"), F.col("size") * self.min_similarity)
 
-    ``members`` has distinct rows of ``set_id``, ``item`` and ``chunk``, a coarse function of the item
-    by which a large set is cut into parts that fit in a row. The result has ``id_a`` < ``id_b``,
-    ``size_a``, ``size_b``, ``shared`` and ``similarity``.
-    """
-    ranked = materialize(_rank_items(members).where(F.col("size") >= min_shared))
-    candidates = _candidates(ranked, min_shared, min_similarity)
-    chunks = ranked.groupBy("set_id", "chunk").agg(F.collect_list("item"))
-    with_a = lookup(candidates, chunks.toDF("id_a", "chunk", "items_a"), ["id_a"])
-    with_both = lookup(with_a, chunks.toDF("id_b", "chunk", "items_b"), ["id_b", "chunk"])
-    shared = F.col("shared")
-    return (
-        with_both.groupBy("id_a", "id_b", "size_a", "size_b")
-        .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
-        .withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared))
-        .where((shared >= min_shared) & (F.col("similarity") >= min_similarity))
-    )
 
+def similar_sets(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """All similar pairs, as ``id_a`` < ``id_b``, ``size_a``, ``size_b``, ``shared`` and ``similarity``."""
+    ranked = _rank_items(members, likeness)
+    return _verify(_meetings(ranked, ranked, likeness), ranked, likeness)
 
-def identical_sets(members: DataFrame) -> DataFrame:
-    """Per ``set_id``, its ``size`` and its ``twin``: the smallest id among the sets with the same items."""
 
-    def digest(column: str) -> Column:
-        return F.sha2(F.to_json(F.sort_array(F.collect_list(column))), 256).alias("digest")
+def connecting_pairs(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Enough of the similar pairs, as ``id_a`` and ``id_b``, to connect all that all of them would.
 
-    digests = materialize(
-        members.groupBy("set_id", "chunk")
-        .agg(digest("item"), F.count("*").alias("size"))
-        .groupBy("set_id")
-        .agg(digest("digest"), F.sum("size").alias("size"))
+    A crowd of nearly equal sets has quadratically many similar pairs. Its sets are therefore first
+    compared with just one of their number, and those that this connects are not compared again.
+    """
+    ranked = _rank_items(members, likeness)
+    hubs = materialize(
+        ranked.where(likeness.could_meet_larger())
+        .groupBy("item")
+        .agg(F.min_by(_described(), F.xxhash64("set_id", "item")).alias("x"), F.count("*").alias("crowd"))
+        .where(F.col("crowd") > _CROWD_SETS)
     )
-    twins = digests.groupBy("digest").agg(F.min("set_id").alias("twin"))
-    return lookup(digests, twins, ["digest"]).select("set_id", "size", "twin")
+    if hubs.isEmpty():
+        return _verify(_meetings(ranked, ranked, likeness), ranked, likeness).select("id_a", "id_b")
+
+    fronts = ranked.where(likeness.could_meet_smaller())
+    to_hubs = lookup(fronts.withColumn("y", _described()), hubs, ["item"])
+    spokes = materialize(_verify(to_hubs, ranked, likeness).select("id_a", "id_b"))
+    labelled = materialize(label_components(fronts, "set_id", spokes))
+    sizes = labelled.groupBy("item", "group_id").count()
+    crowds = sizes.groupBy("item").agg(F.max(F.struct("count", "group_id"))["group_id"].alias("group_id"))
+    inside, outside = (lookup(labelled, crowds, crowds.columns, how) for how in ("left_semi", "left_anti"))
+    remaining = _meetings(outside, labelled, likeness).union(_meetings(inside, outside, likeness))
+    return spokes.union(_verify(remaining, ranked, likeness).select("id_a", "id_b"))
 
 
-def _rank_items(members: DataFrame) -> DataFrame:
+def _rank_items(members: DataFrame, likeness: Likeness) -> DataFrame:
     """Add each set's ``size``, each item's ``frequency``, and ``rest``: the items from it to the end."""
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    commonest_first = [F.desc("frequency"), F.desc("item")]
     counted = look_back(
         lookup(members, frequencies, ["item"]),
         ["set_id"],
-        commonest_first,
+        [F.desc("frequency"), F.desc("item")],
         {"commoner": (F.sum, F.lit(1))},
         sized_by=members,
     )
     rest = F.coalesce("commoner", F.lit(0)) + 1
-    return counted.select(*members.columns, "frequency", F.col("commoner_total").alias("size"), rest.alias("rest"))
+    ranked = counted.select(*members.columns, "frequency", F.col("commoner_total").alias("size"), rest.alias("rest"))
+    return materialize(ranked.where(F.col("size") >= likeness.min_shared))
 
 
-def _candidates(ranked: DataFrame, min_shared: int, min_similarity: float) -> DataFrame:
-    """The pairs that have enough items left, after an item they share, to reach the required overlap."""
+def _described() -> Column:
+    return F.struct("size", "set_id", "rest")
 
-    def enough(rest: Column, overlap: Column) -> Column:
-        return (rest >= min_shared) & (rest >= overlap - _SLACK)
 
-    overlap_share = min_similarity / (1 + min_similarity)
+def _meetings(smaller: DataFrame, larger: DataFrame, likeness: Likeness) -> DataFrame:
+    """Sets ``x`` and ``y`` that share an item and have enough items after it to be similar."""
     blocks = F.ceil(F.col("frequency") / _BLOCK_SETS)
     own_block = F.pmod(F.xxhash64("set_id"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-    described = F.struct("size", "set_id", "rest")
-
-    smaller = ranked.where(enough(F.col("rest"), F.col("size") * 2 * overlap_share)).select(
-        "item", own_block.alias("row"), every_block.alias("column"), described.alias("x")
+    cell = ["item", "row", "column"]
+    rows = smaller.where(likeness.could_meet_larger()).select("item", own_block, every_block, _described())
+    columns = larger.where(likeness.could_meet_smaller()).select("item", every_block, own_block, _described())
+    x, y = F.col("x"), F.col("y")
+    return (
+        over_all_cores(rows.toDF(*cell, "x"), *cell)
+        .join(over_all_cores(columns.toDF(*cell, "y"), *cell), cell)
+        .where((x < y) & likeness.is_reachable(F.least(x["rest"], y["rest"]), x["size"], y["size"]))
+        .select(x, y)
     )
-    larger = ranked.where(enough(F.col("rest"), F.col("size") * min_similarity)).select(
-        "item", every_block.alias("row"), own_block.alias("column"), described.alias("y")
+
+
+def _verify(meetings: DataFrame, ranked: DataFrame, likeness: Likeness) -> DataFrame:
+    """Count what the sets that met really share, a chunk at a time, and keep the similar pairs."""
+    sides = [F.struct(f"{side}.set_id", f"{side}.size") for side in ("x", "y")]
+    a, b = F.least(*sides), F.greatest(*sides)
+    pairs = meetings.select(a["set_id"], b["set_id"], a["size"], b["size"]).toDF("id_a", "id_b", "size_a", "size_b")
+    chunks = ranked.groupBy("set_id", "chunk").agg(F.collect_list("item").alias("items"))
+    with_a = lookup(materialize(pairs.distinct()), chunks.toDF("id_a", "chunk", "items_a"), ["id_a"])
+    with_both = lookup(with_a, chunks.toDF("id_b", "chunk", "items_b"), ["id_b", "chunk"])
+    shared = F.col("shared")
+    return (
+        with_both.groupBy(*pairs.columns)
+        .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
+        .withColumn("similarity", shared / (F.col("size_a") + F.col("size_b") - shared))
+        .where((shared >= likeness.min_shared) & (F.col("similarity") >= likeness.min_similarity))
     )
-    x, y = F.col("x"), F.col("y")
-    possible = (x < y) & enough(F.least(x["rest"], y["rest"]), (x["size"] + y["size"]) * overlap_share)
-    a, b = (pick(*(F.struct(side["set_id"], side["size"]) for side in (x, y))) for pick in (F.least, F.greatest))
-    pairs = smaller.hint("shuffle_hash").join(larger, ["item", "row", "column"]).where(possible)
-    listed = pairs.select(a["set_id"], b["set_id"], a["size"], b["size"]).toDF("id_a", "id_b", "size_a", "size_b")
-    return materialize(listed.distinct())

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amberline.operators.components import label_components
+from amberline.operators.components import describe_components
 from amberline.operators.ordered import look_back
 from amberline.operators.rollups import request_count
 from amberline.operators.selection import named_entities
@@ -114,12 +114,7 @@ def api_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     borne = materialize(_all_series(spark, data_dir).select(*entities.columns).union(entities).distinct())
     first_bearers = named_entities(borne).groupBy("api_name").agg(F.min("entity_id").alias("first_bearer"))
     links = lookup(borne, first_bearers, ["api_name"]).select("entity_id", "first_bearer")
-    labelled = label_components(borne, "entity_id", links)
-    groups = labelled.groupBy("group_id").agg(
-        F.count_distinct("entity_id").alias("group_endpoints"), F.count_distinct("api_name").alias("group_names")
-    )
-    endpoints = labelled.select("entity_id", "group_id").distinct()
-    return lookup(endpoints, materialize(groups), ["group_id"]).select("entity_id", *groups.columns)
+    return describe_components(borne, "entity_id", links, {"group_endpoints": "entity_id", "group_names": "api_name"})
 
 
 def _all_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ from amberline.sources.tables import read_table
 # Ten years of days make a system of about 100 MB.
 MAX_DAYS = 3_660
 
+# Endpoints per dense block of endpoints by days.
+_BLOCK_ROWS = 1_000
+
 
 def fit_effects(cells: DataFrame) -> DataFrame:
     """Add ``endpoint_effect`` and ``day_effect`` to rows of ``entity_id``, ``day``, ``level`` and ``points``."""
@@ -54,7 +57,8 @@ def _day_equations(cells: DataFrame, days: list[date]) -> np.ndarray:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         equations = np.zeros((size, size + 1))
-        for batch in batches:
+        parts = (whole.slice(start, _BLOCK_ROWS) for whole in batches for start in range(0, len(whole), _BLOCK_ROWS))
+        for batch in parts:
             day, points, level = (field.to_numpy(False) for field in batch["days"].flatten().flatten())
             at = batch["days"].value_parent_indices().to_numpy(), np.searchsorted(calendar, day)
             counts, sums = np.zeros((2, batch.num_rows, size))

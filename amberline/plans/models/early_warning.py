@@ -18,6 +18,7 @@ from amberline.sources.tables import read_table
 FEATURES = ("red", "level", "nearness", "recent_level", "recent_low", "recent_red")
 
 _RECENT = 10 * MINUTE
+_GRID_STEP = 0.2
 
 
 def minute_features(points: DataFrame) -> DataFrame:
@@ -42,11 +43,18 @@ def minute_features(points: DataFrame) -> DataFrame:
 
 
 def train_model(examples: DataFrame, model_dir: str) -> None:
-    """Fit a logistic regression of ``next_red`` on the features, and publish it as the current model."""
-    labelled = examples.select(*FEATURES, F.col("next_red").cast("double").alias("label"))
+    """Fit a logistic regression of ``next_red`` on the features, and publish it as the current model.
+
+    Examples are counted on a grid of feature values. All features are bounded, so the optimizer's many
+    passes run over a table of bounded size, in a fixed order that makes the fit repeatable.
+    """
+    on_grid = [(F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in FEATURES]
+    labelled = examples.select(*on_grid, F.col("next_red").cast("double").alias("label"))
     # One neutral example of each outcome keeps the model defined for a history without red minutes.
     prior = examples.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0.0) for _ in FEATURES), "id")
-    model = LogisticRegression(regParam=1e-3, tol=1e-9).fit(_vectorized(labelled.union(prior)))
+    cells = labelled.union(prior).groupBy(*labelled.columns).count()
+    in_order = cells.repartition(1).sortWithinPartitions(*labelled.columns)
+    model = LogisticRegression(regParam=1e-3, weightCol="count").fit(_vectorized(in_order))
     with VersionedFolder(examples.sparkSession, model_dir).new_version() as draft:
         model.save(f"{draft.path}/model")
         draft.manifest["features"] = FEATURES
@@ -58,8 +66,7 @@ def score_minutes(features: DataFrame, model_dir: str) -> DataFrame:
     if tuple(version.manifest["features"]) != FEATURES:
         raise ValueError(f"The model in {version.path} was trained on other features")
     scored = LogisticRegressionModel.load(f"{version.path}/model").transform(_vectorized(features))
-    # The digits beyond these depend on the order in which tasks added up the gradient.
-    return scored.select(*features.columns, F.round(vector_to_array("probability")[1], 6).alias("probability"))
+    return scored.select(*features.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def next_minute_red_model(

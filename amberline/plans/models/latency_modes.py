@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from amberline.functions.bands import latency_band
 from amberline.functions.kernels import call_kernel, flatten_structs
 from amberline.operators.rollups import request_count
+from amberline.operators.sizing import over_all_cores
 from amberline.sources.tables import read_table
 
 _BIN_WIDTH = 0.1
@@ -63,17 +64,18 @@ def latency_mode_mixture(
     ``spread`` of its ``median_ms``.
     """
 
-    def fit(bins: pa.Array) -> pa.Array:
-        return fit_mixtures(bins, max_modes)
+    def fit(lists: pa.Array) -> pa.Array:
+        return fit_mixtures(lists, max_modes)
 
     x = F.log(F.col("latency_us") / 1000)
-    histograms = (
+    bins = (
         read_table(spark, data_dir, "requests")
         .where(F.isnotnull("entity_id") & (F.col("latency_us") > 0))
         .groupBy("entity_id", F.floor(x / _BIN_WIDTH))
         .agg(F.struct(F.avg(x), F.var_pop(x), request_count().alias("requests")).alias("bin"))
-        # Little data but much work: an explicit count keeps Spark from merging it into few tasks.
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "entity_id")
+    )
+    histograms = (
+        over_all_cores(bins, "entity_id")
         .groupBy("entity_id")
         .agg(F.sum("bin.requests").alias("requests"), F.sort_array(F.collect_list("bin")).alias("bins"))
         .where(F.col("requests") >= min_requests)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from amberline.functions.bands import is_red
 from amberline.functions.times import DAY, period_number
-from amberline.operators.components import label_components
+from amberline.operators.components import describe_components
 from amberline.operators.points import usable_points
-from amberline.operators.similarity import identical_sets, similar_sets
-from amberline.operators.skew import lookup
+from amberline.operators.similarity import Likeness, connecting_pairs, similar_sets
 from amberline.sinks.scratch import materialize
 from amberline.sources.tables import read_table
 
@@ -31,7 +30,7 @@ def co_degradation_pairs(
 ) -> DataFrame:
     """Find every pair of endpoints whose red minutes largely coincide."""
     members = red_minute_sets(read_table(spark, data_dir, "minute_series"))
-    pairs = similar_sets(members, min_shared, min_similarity)
+    pairs = similar_sets(members, Likeness(min_shared, min_similarity))
     return pairs.toDF("entity_a", "entity_b", "red_a", "red_b", "shared_minutes", "similarity")
 
 
@@ -41,19 +40,8 @@ def co_degradation_groups(
     min_shared: int = MIN_SHARED_MINUTES,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Find failure domains: groups of endpoints connected by turning red together.
-
-    A broad outage gives many endpoints the very same red minutes. They are linked to one of their
-    number, and only that one enters the search for similar pairs.
-    """
+    """Find failure domains: groups of endpoints connected by turning red together."""
     members = red_minute_sets(read_table(spark, data_dir, "minute_series"))
-    sets = identical_sets(members)
-    twins = sets.where(F.col("size") >= min_shared).select("set_id", "twin")
-    originals = twins.where(F.col("set_id") == F.col("twin")).select("set_id")
-    similar = similar_sets(lookup(members, originals, ["set_id"], "left_semi"), min_shared, min_similarity)
-    labelled = label_components(members, "set_id", twins.union(similar.select("id_a", "id_b")))
-    groups = labelled.groupBy("group_id").agg(
-        F.count_distinct("set_id").alias("group_endpoints"), F.count_distinct("item").alias("group_red_minutes")
-    )
-    endpoints = labelled.select(F.col("set_id").alias("entity_id"), "group_id").distinct()
-    return lookup(endpoints, materialize(groups), ["group_id"]).select("entity_id", *groups.columns)
+    links = connecting_pairs(members, Likeness(min_shared, min_similarity))
+    counted = {"group_endpoints": "set_id", "group_red_minutes": "item"}
+    return describe_components(members, "set_id", links, counted).withColumnRenamed("set_id", "entity_id")

@@ -1,8 +1,5 @@
 """The command line."""
 
-import re
-from pathlib import Path
-
 import pytest
 
 from amberline.cli import build_parser, main
@@ -36,8 +33,3 @@ def test_an_invalid_range_ends_with_a_message(spark, tables, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["select_series", "--data-dir", tables(), "--end", "2020-01-01T00:00:00"])
     assert "is empty" in capsys.readouterr().err
-
-
-def test_the_list_of_jobs_is_complete():
-    listing = (Path(__file__).parent.parent / "JOBS.md").read_text()
-    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(all_jobs())

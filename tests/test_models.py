@@ -143,6 +143,8 @@ def test_the_red_minute_model_beats_the_base_rate_on_held_out_minutes(spark, sam
     outcomes, probabilities = np.array([row[2:] for row in scored], float).T
     base_rate = examples.next_red[examples.ts < at()].mean()
     assert np.mean((probabilities - outcomes) ** 2) < 0.3 * np.mean((base_rate - outcomes) ** 2)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert sorted(collected(next_minute_red_model(spark, data_dir))) == sorted(scored)
 
 
 def test_the_red_minute_model_does_not_see_the_future(spark, tables):

@@ -12,6 +12,7 @@ from amberline.operators import similarity, skew
 from amberline.operators.components import label_components
 from amberline.operators.ordered import first_rows, look_back, number_rows
 from amberline.operators.percentiles import aggregate_percentiles, pack_values
+from amberline.operators.similarity import Likeness, connecting_pairs, similar_sets
 from amberline.operators.sizing import fits_broadcast
 from amberline.operators.timelines import collapse_runs
 from tests.building import at, collected, frame, settings
@@ -136,17 +137,53 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert_same_rows(collected(label_components(spark.range(300), "id", edges)), expected)
 
 
-@pytest.mark.parametrize(("min_shared", "min_similarity"), [(5, 0.5), (1, 0.2), (2, 0.7), (1, 1.0)])
-def test_no_similar_pair_is_missed(spark, monkeypatch, min_shared, min_similarity):
-    monkeypatch.setattr(similarity, "_BLOCK_SETS", 16)
-    chance = random.Random(3)
-    sets = [{0, *chance.sample(range(16), chance.randint(0, 11))} for _ in range(120)]
+def members_of(spark, sets):
     rows = [(number, item, item // 5) for number, items in enumerate(sets) for item in items]
-    found = similarity.similar_sets(frame(spark, "set_id int, item int, chunk int", rows), min_shared, min_similarity)
-    expected = [
+    return frame(spark, "set_id int, item int, chunk int", rows)
+
+
+def similar_pairs(sets, likeness):
+    return [
         (i, j, len(a), len(b), len(a & b), len(a & b) / len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
-        if len(a & b) >= min_shared and len(a & b) / len(a | b) >= min_similarity
+        if len(a & b) >= likeness.min_shared and len(a & b) / len(a | b) >= likeness.min_similarity
     ]
+
+
+def connected_groups(pairs):
+    groups = {}
+    for a, b, *_ in pairs:
+        if b not in groups.get(a, ()):
+            merged = frozenset({a, b, *groups.get(a, ()), *groups.get(b, ())})
+            groups |= dict.fromkeys(merged, merged)
+    return set(groups.values())
+
+
+def test_components_of_a_random_graph(spark):
+    chance = random.Random(5)
+    edges = [tuple(chance.sample(range(400), 2)) for _ in range(260)]
+    smallest = {node: min(group) for group in connected_groups(edges) for node in group}
+    labelled = label_components(spark.range(400), "id", frame(spark, "a bigint, b bigint", edges))
+    assert_same_rows(collected(labelled), [(node, smallest.get(node, node)) for node in range(400)])
+
+
+@pytest.mark.parametrize("likeness", [Likeness(5, 0.5), Likeness(1, 0.2), Likeness(2, 0.7), Likeness(1, 1.0)])
+def test_no_similar_pair_is_missed(spark, monkeypatch, likeness):
+    monkeypatch.setattr(similarity, "_BLOCK_SETS", 16)
+    chance = random.Random(3)
+    sets = [{0, *chance.sample(range(16), chance.randint(0, 11))} for _ in range(120)]
+    expected = similar_pairs(sets, likeness)
     assert expected
-    assert_same_rows(collected(found), expected)
+    assert_same_rows(collected(similar_sets(members_of(spark, sets), likeness)), expected)
+
+
+def test_a_crowd_is_connected_by_few_of_its_pairs_and_no_link_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_CROWD_SETS", 20)
+    chance, likeness = random.Random(4), Likeness(5, 0.5)
+    crowd = [{*range(20), *chance.sample(range(20, 200), chance.choice([0, 1, 2, 3, 19]))} for _ in range(300)]
+    chain = [set(range(start, start + 20)) for start in range(5, 60, 5)]
+    others = [set(chance.sample(range(300, 316), 7)) for _ in range(40)]
+    sets = crowd + chain + others
+    found, expected = collected(connecting_pairs(members_of(spark, sets), likeness)), similar_pairs(sets, likeness)
+    assert connected_groups(pair for pair in found if pair[0] != pair[1]) == connected_groups(expected)
+    assert len(found) < len(expected) / 5
