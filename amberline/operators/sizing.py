@@ -24,8 +24,10 @@ def is_large(rows: DataFrame, splits_per_core: float = 1) -> bool:
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """One partition per core, for little data with much work, which Spark would give to very few tasks."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    """Partition so that every core gets a share. Spark would give little data to few tasks, whatever its work."""
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions")) if is_large(rows) else 1
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
 def into_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:

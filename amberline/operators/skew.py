@@ -4,6 +4,7 @@ The functions here run a small counting job while the plan is built. The counts
 plans; every plan gives the same rows.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ def hot_group_filter(rows: DataFrame, keys: Sequence[str], weight: Column | None
     all if too many are hot to broadcast. Any group for which it is false is known to be small.
     """
     hot = _hot_groups(rows, keys, weight)
-    hashes = _hottest(hot)
+    hashes = list(_hottest(hot))
     if not hashes:
         return None
     if len(hashes) < MAX_LISTED_GROUPS:
@@ -49,17 +50,16 @@ def lookup(
     """Join rows of which one key may hold a large share to a table with few rows per key.
 
     A dimension that is small enough is broadcast. Otherwise both sides are shuffled, the facts of
-    the hottest keys are spread over all tasks, and those keys' dimension rows are copied to each.
+    each hot key are split in proportion to their number, and its dimension rows are copied to each part.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A fact counts as ``weight`` rows.
     """
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hashes = _hottest(_hot_groups(facts, keys, weight))
-    if not hashes:
+    hottest = _hottest(_hot_groups(facts, keys, weight))
+    if not hottest:
         return facts.join(dimension, keys, how)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = F.when(F.xxhash64(*keys).isin(hashes), 4 * tasks).otherwise(1)
+    ways = _salts_per_key(keys, hottest)
     # The input partition, unlike a random number, is the same when a lost task runs again.
     salted = facts.withColumn("_salt", F.spark_partition_id() % ways)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
@@ -67,12 +67,23 @@ def lookup(
 
 
 def _hot_groups(rows: DataFrame, keys: Sequence[str], weight: Column | None) -> DataFrame:
+    """Each hot group's ``hash``, and how many ``tasks`` it would fill."""
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
     size = F.count("*") if weight is None else F.sum(weight)
-    hot = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("size")).where(F.col("size") > limit)
+    groups = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.ceil(size / limit).alias("tasks"))
+    hot = groups.where(F.col("tasks") > 1)
     # A large input must not be counted again if the answer is needed twice.
     return materialize(hot) if is_large(rows) else hot
 
 
-def _hottest(hot: DataFrame) -> list[int]:
-    return [row.hash for row in hot.orderBy(F.desc("size")).limit(MAX_LISTED_GROUPS).collect()]
+def _hottest(hot: DataFrame) -> dict[int, int]:
+    return dict(hot.orderBy(F.desc("tasks")).limit(MAX_LISTED_GROUPS).collect())
+
+
+def _salts_per_key(keys: Sequence[str], tasks_by_hash: dict[int, int]) -> Column:
+    """Two to four salts for each task that a key would fill. Powers of two keep the expression short."""
+    hashes_by_salts = defaultdict(list)
+    for key_hash, tasks in tasks_by_hash.items():
+        hashes_by_salts[2 << tasks.bit_length()].append(key_hash)
+    choices = (F.when(F.xxhash64(*keys).isin(hashes), salts) for salts, hashes in hashes_by_salts.items())
+    return F.coalesce(*choices, F.lit(1))

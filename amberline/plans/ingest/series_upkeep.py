@@ -49,6 +49,8 @@ def daily_summary_backfill(
     days_per_pass: int = 16,
 ) -> DataFrame:
     """Rebuild the daily summary of the whole stored history; a restart skips the finished days."""
+    if days_per_pass < 1:
+        raise ValueError("days_per_pass must be at least 1")
     table = Table(spark, output_dir or scratch_dir(spark, "daily-summary"))
     series = read_table(spark, data_dir, "daily_series")
     finished = table.progress

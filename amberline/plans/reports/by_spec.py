@@ -89,6 +89,8 @@ def publish_ordered_reports(
     Orders are served ``specs_per_pass`` at a time, and each pass is published when it ends. A
     restart keeps the published reports and serves the remaining orders.
     """
+    if specs_per_pass < 1:
+        raise ValueError("specs_per_pass must be at least 1")
     spark = orders.sparkSession
     specs = materialize(validate_specs(orders))
     valid = F.col("status") == "ok"

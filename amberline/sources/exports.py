@@ -110,13 +110,14 @@ def _bind_headers(exports: DataFrame, needed_columns: Sequence[str]) -> DataFram
 
 def _split_into_fields(bound: DataFrame) -> DataFrame:
     readable = F.isnull("problem")
-    first_lines = F.when(readable, F.sequence(F.lit(2), F.array_size("lines"), F.lit(_LINES_PER_BLOCK)))
-    texts = F.when(readable, F.slice("lines", "first_line", _LINES_PER_BLOCK)).otherwise(F.array("body"))
-    blocks = bound.withColumn("first_line", F.explode_outer(first_lines)).withColumn("lines", texts).drop("body")
+    first_lines = F.sequence(F.lit(2), F.array_size("lines"), F.lit(_LINES_PER_BLOCK))
+    in_blocks = F.transform(first_lines, lambda first: F.slice("lines", first, _LINES_PER_BLOCK))
+    texts = F.when(readable, in_blocks).otherwise(F.array(F.array("body")))
+    blocks = bound.select("*", F.posexplode(texts).alias("block", "texts")).drop("body", "lines")
     # A large input keeps all cores busy as it is. In a smaller one, a single long body would hold up the job.
     if not (blocks.isStreaming or is_large(blocks)):
-        blocks = over_all_cores(blocks, "export_id", "first_line")
-    lines = blocks.withColumn("text", F.explode_outer("lines")).drop("lines", "first_line")
+        blocks = over_all_cores(blocks, "export_id", "block")
+    lines = blocks.withColumn("text", F.explode_outer("texts")).drop("block", "texts")
     return _compute_once(lines, {"fields": F.when(readable, split_fields("text"))})
 
 
