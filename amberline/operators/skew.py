@@ -14,7 +14,7 @@ from amberline.operators.sizing import fits_broadcast, is_large
 from amberline.sinks.scratch import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.amberline.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 500_000
+DEFAULT_HOT_GROUP_ROWS = 1_000_000
 
 # Hot groups are known by 8-byte hashes. A plan lists up to so many, or else broadcasts up to so many.
 MAX_LISTED_GROUPS = 10_000

@@ -1,7 +1,8 @@
 """Reports from fetched metric exports.
 
 Values are taken as the service gave them: repeated records count again, and the date range is only a
-title. Each report is published with the fetches and lines that it could not use.
+title. Each report is published with the fetches and lines that it could not use. ``data_dir`` holds
+the exports table, or downloaded CSV files in one folder per metric, named like ``metric=p95``.
 """
 
 from collections.abc import Sequence
@@ -23,8 +24,8 @@ from amberline.sinks.reports import (
     publish_report,
 )
 from amberline.sinks.scratch import scratch_dir
+from amberline.sources.export_files import read_exports
 from amberline.sources.exports import parse_exports, parse_minute_exports, split_rejects
-from amberline.sources.tables import read_table
 
 
 def publish_average_bands(
@@ -75,7 +76,7 @@ def average_band_report(
     red_ms: float = defaults.RED_MS,
 ) -> DataFrame:
     """Report for how many minutes each API's average latency was green, yellow and red."""
-    exports = read_table(spark, data_dir, "metric_exports")
+    exports = read_exports(spark, data_dir, "1m")
     output_dir = output_dir or scratch_dir(spark, "report")
     return publish_average_bands(exports, output_dir, Thresholds(yellow_ms, red_ms)).rows()
 
@@ -92,7 +93,7 @@ def percentile_band_report(
 ) -> DataFrame:
     """Report each API's minutes per band for p50, p75 and p95, side by side."""
     time_range, thresholds = TimeRange(start, end), Thresholds(yellow_ms, red_ms)
-    exports = read_table(spark, data_dir, "metric_exports")
+    exports = read_exports(spark, data_dir, "1m")
     output_dir = output_dir or scratch_dir(spark, "report")
     return _titled(publish_percentile_bands(exports, time_range, output_dir, percents, thresholds))
 
@@ -110,7 +111,7 @@ def daily_summary_report(
 ) -> DataFrame:
     """Report p50, p70, p90, error rate and request total per local day and API."""
     time_range, thresholds = TimeRange(start, end, tz), Thresholds(yellow_ms, red_ms)
-    exports = read_table(spark, data_dir, "metric_exports")
+    exports = read_exports(spark, data_dir, "1d")
     output_dir = output_dir or scratch_dir(spark, "report")
     return _titled(publish_daily_summary(exports, time_range, output_dir, percents, thresholds))
 

@@ -35,7 +35,8 @@ def peak_concurrency(spark: SparkSession, data_dir: str, tz: str = TIME_ZONE) ->
         )
         .where(F.isnotnull("at"))
     )
-    swept = look_back(events, ["entity_id"], ["at", "step"], {"open": (F.sum, "step")}, sized_by=requests)
+    running = {"open": (F.sum, "step")}
+    swept = look_back(events, ["entity_id"], ["at", "step"], running, sized_by=requests, weight=F.lit(len(edges)))
     in_flight = F.coalesce("open", F.lit(0)) + 1
     return (
         swept.where(F.col("step") == 1)

@@ -15,6 +15,8 @@ from amberline.sources.tables import read_table, read_tables
 # Lower bounds of the histogram's buckets. They double, and include both band thresholds.
 HISTOGRAM_BOUNDS_MS = (0, 125, 250, 500, 1000, 2000, 4000, 8000, 16000)
 
+_SAFE_IN_BIGINT = 2**62
+
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each API's requests in doubling latency buckets, empty ones included."""
@@ -58,7 +60,7 @@ def latency_distribution_shift(
 
     # Scaled by both days' sizes, the two fractions differ by a whole number, so that ties are exact.
     largest = sizes.agg(F.max(F.col("requests").cast("double") * F.col("previous_requests"))).first()[0]
-    whole_number = "bigint" if (largest or 0) < 2**62 else "decimal(28,0)"
+    whole_number = "bigint" if (largest or 0) < _SAFE_IN_BIGINT else "decimal(28,0)"
     step = F.when(F.col("is_today"), F.col("previous_requests")).otherwise(-F.col("requests"))
     steps = compared.groupBy(*sizes.columns, "latency_us").agg(F.sum(step.cast(whole_number)).alias("step"))
     both_days = F.col("requests") + F.col("previous_requests")

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from amberline.sinks.files import Folder
 from amberline.sources.exports import fetch_succeeded
+from amberline.sources.tables import read_table
+
+_METRIC_FOLDER = "metric="
 
 
 def land_exports(exports: DataFrame, landing_dir: str) -> None:
@@ -59,6 +63,19 @@ def read_export_files(spark: SparkSession, path: str, metric: str, resolution: s
     )
 
 
+def read_exports(spark: SparkSession, location: str, resolution: str) -> DataFrame:
+    """The exports of one resolution: CSV files in folders like ``metric=p95``, or else the exports table."""
+    folder = Folder(spark, location)
+    holds_table = folder.uri.endswith(".parquet") or folder.exists("metric_exports.parquet")
+    names = [] if holds_table else [name for name in folder.children() if name.startswith(_METRIC_FOLDER)]
+    if not names:
+        return read_table(spark, location, "metric_exports").where(F.col("resolution") == resolution)
+    downloads = (
+        read_export_files(spark, folder.path(name), name.removeprefix(_METRIC_FOLDER), resolution) for name in names
+    )
+    return reduce(DataFrame.unionByName, downloads)
+
+
 def _read_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
     return files.select(

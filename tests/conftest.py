@@ -20,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             # This zone changes its clocks in the middle of the data, which no result may notice.
             "spark.sql.session.timeZone": "America/Santiago",
         },

@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from amberline.operators.selection import TimeRange
+from amberline.plans.ingest.series_export import daily_series_export, minute_series_export
 from amberline.plans.reports import by_spec, from_exports, from_requests
 from amberline.sinks.reports import PublishedReport
+from amberline.sinks.versions import VersionedFolder
 from amberline.sources.export_files import read_export_files
 from tests.building import HEADER, at, collected, csv_lines, exports, log
 from tests.comparison import assert_same_rows
@@ -122,6 +124,24 @@ def test_downloaded_files_in_different_column_orders_make_a_report(spark, tmp_pa
     assert collected(report.rows()) == [("/cart", 1, 0, 1)]
 
 
+@pytest.mark.parametrize(
+    ("export", "via_exports", "direct"),
+    [
+        (minute_series_export, from_exports.percentile_band_report, from_requests.percentile_band_report_from_requests),
+        (daily_series_export, from_exports.daily_summary_report, from_requests.daily_summary_report_from_requests),
+    ],
+)
+def test_exporting_the_log_and_reporting_from_the_files_equals_reporting_from_the_log(
+    spark, samples, output, export, via_exports, direct
+):
+    data_dir = str(samples / "sf0.01")
+    export(spark, data_dir, output)
+    report = via_exports(spark, VersionedFolder(spark, output).current().path).drop("date_range")
+    expected = collected(direct(spark, data_dir, start="2000-01-01T00:00:00", end="2100-01-01T00:00:00", zone=None))
+    assert expected
+    assert_same_rows(collected(report), expected)
+
+
 def test_daily_summary_from_requests(spark, tables):
     report = from_requests.daily_summary_report_from_requests(
         spark, tables(**SHOP), start="2024-09-08T00:00:00", end="2024-09-09T00:00:00"
