@@ -89,6 +89,20 @@ def test_late_and_blank_points_do_not_set_the_status_back(live):
     assert deliver(refetched(minutes("E1", {4: 100, 5: None, 6: None}))) == board
 
 
+def test_a_running_stream_of_any_source_keeps_its_result_readable(spark, output):
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 10).load()
+    requests = ticks.selectExpr("'E1' AS entity_id", "timestamp AS ts", "value AS latency_us", "false AS is_error")
+    metrics = request_metrics.live_minute_metrics(requests)
+    query = metrics.start(output, interval="1 second")
+    try:
+        while len(query.recentProgress) < 2:
+            assert not query.awaitTermination(1)
+        ((counted, slowest),) = collected(metrics.read(output).select("requests", "max_us"))
+    finally:
+        query.stop()
+    assert counted == slowest + 1 >= 20
+
+
 def test_a_lost_checkpoint_is_noticed(spark, output):
     rows = frame(spark, "day date, requests int", [(date(2024, 9, 8), 1)])
     Batch(rows, 4, output).merge(RESULT, rows, lambda both: both)
