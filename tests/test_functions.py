@@ -109,6 +109,7 @@ def test_only_finite_decimals_parse(spark):
 
 
 def test_broken_quoting_has_no_field_count(spark):
+    # Damaged lines made up for this test.
     broken = ['"', '"a', 'a"', 'a,"b', '"a"b,c', 'a,b"c,d', '"a""', 'a,"b" ,c', '"a,']
     cases = [*((line, None) for line in broken), ("a,,", 3), ('"",', 2), ('"a,"', 1), ('"' + 'x""' * 50_000 + '"', 1)]
     assert_maps(spark, "string", lambda x: csv_text.field_count(csv_text.split_fields(x)), cases)

@@ -1,4 +1,7 @@
-"""The three reports on inputs small enough to work out by hand, down to the files that they write."""
+"""The three reports on inputs small enough to work out by hand, down to the files that they write.
+
+All exports here, the failed and damaged ones included, are made up.
+"""
 
 from pathlib import Path
 
