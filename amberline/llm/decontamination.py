@@ -121,7 +121,8 @@ def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
         "key", "words", F.posexplode_outer("words").alias("start", "word")
     )
     candidate = F.slice("words", F.col("start") + 1, "length")
+    is_listed = (F.xxhash64(candidate) == F.col("hash")) & (F.col("length") == F.size("window"))
     # Stated as an equality, the check of the words would become part of the hash table's key.
-    verified = (F.xxhash64(candidate) == F.col("hash")) & F.col("window").between(candidate, candidate)
+    verified = is_listed & F.col("window").between(candidate, candidate)
     found = tokens.join(F.broadcast(openings), "word").join(F.broadcast(windows), verified)
     return found.select("key", F.size("words").cast("long").alias("n_words"), "start", "length", "item_ids")
