@@ -40,6 +40,11 @@ def count_up(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def elements(array: Column, start: Column, count: Column) -> Column:
+    """So many elements from the zero-based ``start`` on. Inside an array function, ``F.slice`` copies all of them."""
+    return F.transform(count_up(count), lambda offset: array[start + offset])
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once. Inside an array function it would be, for every element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
@@ -71,12 +76,16 @@ def without_documents(docs: DataFrame, unwanted: DataFrame, key: Column | None =
     return _join_by_key(docs, key, unwanted.select("key"), "left_anti")
 
 
-def one_row_per_document(docs: DataFrame, key: Column | None = None) -> DataFrame:
-    """Of the rows that are one document, the first by their other columns."""
+def one_row_per_document(docs: DataFrame, key: Column, name: str) -> DataFrame:
+    """Of the rows with the same key, the first by their other columns.
+
+    The key is added under ``name``; a join by that column needs no further shuffle.
+    """
     others = [F.col(f"`{name.replace('`', '``')}`") for name in docs.drop("text").columns]
-    copies = Window.partitionBy(document_key() if key is None else key).orderBy(F.to_json(F.struct(*others)))
+    copies = Window.partitionBy(name).orderBy(F.to_json(F.struct(*others)))
     rank = private_name()
-    return docs.withColumn(rank, F.row_number().over(copies)).where(F.col(rank) == 1).drop(rank)
+    ranked = docs.withColumn(name, key).withColumn(rank, F.row_number().over(copies))
+    return ranked.where(F.col(rank) == 1).drop(rank)
 
 
 def _join_by_key(docs: DataFrame, key: Column | None, other: DataFrame, how: str) -> DataFrame:

@@ -9,7 +9,7 @@ aggregation, so a chunk that is everywhere costs one row per task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amberline.llm.documents import WORD, count_up, document_key, once, or_empty, private_name, with_results
+from amberline.llm.documents import WORD, count_up, document_key, elements, once, or_empty, private_name, with_results
 from amberline.llm.tasks import store
 
 ROLLING_LINES = 2
@@ -37,8 +37,7 @@ def line_chunks(text: Column, rolling_lines: int = ROLLING_LINES, min_lines: int
 
     def bounds(values: Column) -> Column:
         def is_lowest(end: Column) -> Column:
-            before = F.array_min(F.slice(values, end - min_lines + 1, min_lines - 1))
-            after = F.array_min(F.slice(values, end + 1, min_lines - 1))
+            before, after = (F.array_min(elements(values, at, F.lit(min_lines - 1))) for at in (end - min_lines, end))
             return (values[end - 1] < before) & (values[end - 1] <= after)
 
         ends = F.transform(count_up(F.size(values) - 2 * min_lines + 1), lambda n: n + min_lines)
@@ -46,7 +45,7 @@ def line_chunks(text: Column, rolling_lines: int = ROLLING_LINES, min_lines: int
 
     def chunks(lines: Column) -> Column:
         def cut(at: Column) -> Column:
-            return F.transform(count_up(F.size(at) - 1), lambda n: F.slice(lines, at[n] + 1, at[n + 1] - at[n]))
+            return F.transform(count_up(F.size(at) - 1), lambda n: elements(lines, at[n], at[n + 1] - at[n]))
 
         return once(once(once(F.transform(lines, lambda line: F.xxhash64(line)), rolled), bounds), cut)
 

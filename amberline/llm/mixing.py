@@ -21,6 +21,7 @@ from amberline.llm.documents import (
     WORD,
     count_up,
     document_key,
+    elements,
     once,
     one_row_per_document,
     or_empty,
@@ -92,23 +93,23 @@ class Mix:
         A part keeps the white space after its words, so a whole document is unchanged. Other columns pass through,
         unless they are named like those of a piece.
         """
-        key, found, piece = document_key("source"), private_name(), private_name()
+        key, found, piece = private_name(), private_name(), private_name()
         names = ["shard", "block", "position", "first_word", "n_words"]
         wanted = store(self.pieces.groupBy("key", "size").agg(F.collect_list(F.struct(*names)).alias("pieces")))
         pieces, size = F.col(found)["pieces"], F.col(found)["size"]
 
         def with_texts(words: Column) -> Column:
             def text(part: Column) -> Column:
-                partial = F.array_join(F.slice(words, part["first_word"] + 1, part["n_words"]), "")
+                partial = F.array_join(elements(words, part["first_word"], part["n_words"]), "")
                 return F.when(part["n_words"] == size, F.col("text")).otherwise(partial)
 
             return F.transform(pieces, lambda part: part.withField("text", text(part)))
 
         is_cut = F.exists(pieces, lambda part: part["n_words"] < size)
         spaced_words = F.when(is_cut, words_of(or_empty(), rf"\s*{WORD}\s*"))
-        rows = with_results(one_row_per_document(docs, key), wanted, found, key)
+        rows = with_results(one_row_per_document(docs, document_key("source"), key), wanted, found, F.col(key))
         rows = rows.withColumn(piece, F.explode(once(spaced_words, with_texts)))
-        return rows.withColumns({name: F.col(piece)[name] for name in ["text", *names]}).drop(found, piece)
+        return rows.withColumns({name: F.col(piece)[name] for name in ["text", *names]}).drop(key, found, piece)
 
 
 def plan_mix(

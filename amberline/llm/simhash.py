@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.functions.kernels import call_kernel
-from amberline.llm.documents import document_key, one_row_per_document, or_empty, without_documents
+from amberline.llm.documents import document_key, one_row_per_document, or_empty, private_name, without_documents
 from amberline.llm.tasks import shipped, store
 from amberline.operators.components import label_components
 from amberline.operators.skew import lookup
@@ -68,12 +68,10 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     if not 0 <= max_distance < BUCKET_SIZE.bit_length():
         raise ValueError(f"max_distance must be between 0 and {BUCKET_SIZE.bit_length() - 1}")
     bucket, links = ["mask", "bits"], []
-    members, parents = prints.select("fingerprint", F.lit(0).cast("long").alias("parent")), [0]
-    while parents:
-        pairs = [(parent, mask) for parent in parents for mask in covering_masks(max_distance, parent)]
-        masks = prints.sparkSession.createDataFrame(pa.table(list(zip(*pairs)), ["parent", "mask"]))
-        bits = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
-        members = lookup(members, masks, ["parent"]).select("fingerprint", "mask", bits)
+    masks = F.lit(covering_masks(max_distance)).cast("array<long>")
+    members = prints.select("fingerprint", F.explode(masks).alias("mask"))
+    while True:
+        members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         full = store(members.groupBy(*bucket).count().where(F.col("count") > BUCKET_SIZE).select(*bucket))
         # The number of masks depends on the radius alone.
         parents = [mask for (mask,) in full.select("mask").distinct().collect()]
@@ -81,9 +79,12 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         buckets = small.repartition(*bucket).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("prints"))
         shared = buckets.where(F.size("prints") > 1).select("prints")
         links.append(shared.mapInArrow(shipped(partial(_spanning_links, max_distance)), "a long, b long"))
-        if parents:
-            members = store(lookup(members, full, bucket).select("fingerprint", F.col("mask").alias("parent")))
-    return reduce(DataFrame.union, links)
+        if not parents:
+            return reduce(DataFrame.union, links)
+        pairs = [(parent, mask) for parent in parents for mask in covering_masks(max_distance, parent)]
+        finer = prints.sparkSession.createDataFrame(pa.table(list(zip(*pairs)), ["mask", "finer"]))
+        crowded = store(lookup(members, full, bucket).select("fingerprint", "mask"))
+        members = lookup(crowded, finer, ["mask"]).select("fingerprint", F.col("finer").alias("mask"))
 
 
 def near_duplicate_groups(
@@ -107,7 +108,9 @@ def drop_near_duplicates(
     It has the smallest id, null last; a hash of the text and then the other columns break ties.
     """
     others = _grouped(docs, shingle_words, max_distance).where(F.col("key") != F.col("first_key"))
-    return one_row_per_document(without_documents(docs, store(others.select("key"))))
+    key = private_name()
+    distinct = one_row_per_document(docs, document_key(), key)
+    return without_documents(distinct, store(others.select("key")), F.col(key)).drop(key)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

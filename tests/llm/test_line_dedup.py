@@ -58,7 +58,7 @@ def test_chunks_cover_the_text_and_resist_shifts(spark, rolling, least):
 def test_later_chunks_go_and_single_lines_stay(spark):
     chance, pool = random.Random(8), ["", " ", "menu", "Menu", "menu\r", "about us", "é"]
     texts = ["\n".join(chance.choices(pool, k=chance.randrange(12))) for _ in range(200)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, prose(1, 40_000, 2) + "\n" + prose(1, 400, 2)]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, prose(1, 200_000, 2) + "\n" + prose(1, 400, 2)]
     rows = passed_through(remove_repeated_chunks(documents(spark, reversed(list(enumerate(texts))))))
     names = "doc_id", "text", "n_chunks", "n_removed_chunks", "n_removed_lines"
     assert_same_rows([[row[name] for name in names] for row in rows], deduplicated(list(enumerate(texts))))

@@ -39,20 +39,39 @@ def test_statistics_of_odd_texts(spark):
     assert all(row["kept"] is False and row["distance"] is None for row in records(verdicts.where("base_failed")))
 
 
+def reweighted_mcd(points: np.ndarray, chance: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """The estimate for points in the plane, from many random starts and exact subsets."""
+
+    def estimate(subset: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+        scale = share / (share + (1 - share) * np.log(1 - share))
+        return subset.mean(axis=0), scale * np.cov(subset.T, bias=True) + 1e-4 * np.eye(2)
+
+    def distances(center: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+        return ((points - center) @ np.linalg.inv(covariance) * (points - center)).sum(axis=1)
+
+    fits = [estimate(chance.choice(points, 3), 0.75) for _ in range(20)]
+    for _ in range(30):
+        fits = [estimate(points[np.argsort(distances(*fit))[: len(points) * 3 // 4]], 0.75) for fit in fits]
+    best = min(fits, key=lambda fit: np.linalg.det(fit[1]))
+    return estimate(points[distances(*best) <= -2 * np.log(0.025)], 0.975)
+
+
 @pytest.mark.usefixtures("as_if_huge")
-def test_estimates_ignore_a_fifth_of_outliers(spark):
+def test_estimates_equal_a_wide_search_and_ignore_a_fifth_of_outliers(spark):
     chance = np.random.default_rng(4)
     truths = {"a": ([1, -2], [[1, 0.8], [0.8, 1]]), "b": ([50, 0], [[4, -1], [-1, 0.5]])}
-    points = [("one", [3.0, 4.0])] + [("same", [1.0, 1.0])] * 30
+    points, searched = [("one", [3.0, 4.0])] + [("same", [1.0, 1.0])] * 30, {}
     for group, (center, covariance) in truths.items():
-        sound = chance.multivariate_normal(center, covariance, 4000)
         cluster = chance.normal(np.add(center, [9, -9]), 0.2, (1000, 2))
-        points += [(group, point) for point in np.vstack([sound, cluster]).tolist()]
+        mixed = np.vstack([chance.multivariate_normal(center, covariance, 4000), cluster])
+        points += [(group, point) for point in mixed.tolist()]
+        searched[group] = reweighted_mcd(mixed, chance)
     fitted = fit_mcd(spark.createDataFrame(pa.table(list(zip(*points)), ["group", "point"])), [0.01, 0.01])
     fits = {group: (center, np.linalg.inv(precision)) for group, center, precision in collected(fitted)}
-    for group, (center, covariance) in truths.items():
-        assert fits[group][0] == pytest.approx(center, abs=0.1)
-        assert fits[group][1] == pytest.approx(np.array(covariance), rel=0.15)
+    for group, (center, covariance) in searched.items():
+        assert fits[group][0] == pytest.approx(truths[group][0], abs=0.1)
+        assert fits[group][0] == pytest.approx(center, abs=0.01)
+        assert fits[group][1] == pytest.approx(covariance, rel=0.01)
     assert fits["one"][0] == [3, 4]
     assert fits["same"][1] == pytest.approx(np.eye(2) * 1e-4)
 
