@@ -102,7 +102,7 @@ def daily_metrics_late_refresh(
     requests = read_table(spark, data_dir, "requests")
     for load in pending_loads(requests, "received_at", table, days_per_load):
         days = days_of(bucket_by_day(load.rows, tz))
-        table.replace_days(endpoint_days(filter_days(load.known_rows, days, tz), tz), days, load.progress)
+        table.replace(endpoint_days(filter_days(load.known_rows, days, tz), tz), days, load.progress)
     return table.read() if table.exists else endpoint_days(requests, tz)
 
 

@@ -11,7 +11,7 @@ from amberline.operators.points import latest_points, merge_fetches, usable_poin
 from amberline.operators.selection import filter_days, local_instant
 from amberline.plans.ingest.loads import DAYS_PER_LOAD, pending_loads
 from amberline.sinks.scratch import scratch_dir
-from amberline.sinks.table import Progress, Table, days_of
+from amberline.sinks.table import Progress, Table
 from amberline.sources.tables import read_table
 
 
@@ -48,17 +48,21 @@ def daily_summary_backfill(
     tz: str = TIME_ZONE,
     days_per_pass: int = 16,
 ) -> DataFrame:
-    """Rebuild the daily summary of the whole stored history; a restart skips the finished days."""
+    """Rebuild the daily summary of the whole stored history; a restart skips the finished days.
+
+    A day is recorded with its number of fetches, so one that has gained a late fetch is due again.
+    """
     if days_per_pass < 1:
         raise ValueError("days_per_pass must be at least 1")
     table = Table(spark, output_dir or scratch_dir(spark, "daily-summary"))
     series = read_table(spark, data_dir, "daily_series")
     finished = table.progress
-    waiting = [day for day in days_of(series.withColumn("day", local_day("ts", tz))) if str(day) not in finished]
+    sizes = dict.fromkeys(table.days, 0) | dict(series.groupBy(local_day("ts", tz)).count().collect())
+    waiting = sorted(day for day, size in sizes.items() if finished.get(str(day)) != [size, tz])
     while waiting or not table.exists:
         days, waiting = waiting[:days_per_pass], waiting[days_per_pass:]
         summary = summarize_days(latest_points(filter_days(series, days, tz)), tz)
-        table.replace_days(summary, days, {str(day): "finished" for day in days})
+        table.replace(summary, days, {str(day): [sizes[day], tz] for day in days})
     return table.read()
 
 

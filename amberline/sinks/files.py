@@ -1,12 +1,23 @@
 """Small metadata operations on any file system that Spark is configured to reach."""
 
 import posixpath
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class StoredFile(NamedTuple):
+    """A file's name relative to a folder, its URL as Spark's scans give it, its bytes and its last change in ms."""
+
+    name: str
+    url: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder on shared storage. Names given to its methods are relative to it."""
 
@@ -29,6 +40,20 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._resolve(name)))
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._resolve("")).isFile()
+
+    def walk(self, name: str = "") -> Iterator[StoredFile]:
+        """All files at any depth, empty and hidden ones included. A path that is a file gives just that."""
+        for status in self._fs.listStatus(self._resolve(name)):
+            path = status.getPath()
+            child = posixpath.join(name, path.getName())
+            if status.isDirectory():
+                yield from self.walk(child)
+            else:
+                url = self._hadoop_path(path.toString()).toUri().toString()
+                yield StoredFile(child, url, status.getLen(), status.getModificationTime())
+
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._resolve(name))
 
@@ -63,7 +88,7 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         parent, leaf = posixpath.split(name)
-        partial = posixpath.join(parent, f".{leaf}.partial")
+        partial = posixpath.join(parent, f".{leaf}.{uuid.uuid4().hex}.partial")
         stream = self._fs.create(self._resolve(partial), False)
         try:
             stream.write(text.encode())

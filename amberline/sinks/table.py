@@ -1,5 +1,6 @@
 """Parquet tables whose rows and job progress are published together."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
@@ -12,28 +13,41 @@ from amberline.sinks.files import Folder
 from amberline.sinks.versions import VersionedFolder
 
 Progress = Mapping[str, Any]
-Days = Iterable[date | str]
+# Each is a day, or the values of some partition columns by name.
+Partitions = Iterable[date | Mapping[str, Any]]
 
 # Below this share of a split per core, creating the files takes longer than filling them.
 _SMALL_WRITE = 1 / 64
 
 
 class Table:
-    """A table that jobs update a day at a time, and that a restarted job can pick up again.
+    """A table that jobs update a partition at a time, and that a restarted job can pick up again.
 
     A version holds only the partitions that its write produced; its manifest lists all current
-    partition folders, so untouched days keep their files. ``progress`` is whatever the job wants to
+    partition folders, so untouched ones keep their files. ``progress`` is whatever the job wants to
     know after a restart. It changes in the same step as the rows, so the two never disagree.
+
+    Old versions stay. With ``keep_versions``, this object removes those of its own making that none
+    of its last so many writes needs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ("day",)):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Sequence[str] = ("day",), keep_versions: int | None = None
+    ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._partition_by = list(partition_by)
+        self._recently_needed: deque[set[str]] = deque(maxlen=keep_versions or 0)
+        self.partition_by = list(partition_by)
+
+    @property
+    def version(self) -> str | None:
+        """The name of the current version, if there is one."""
+        latest = self._folder.latest()
+        return latest.name if latest else None
 
     @property
     def exists(self) -> bool:
-        return self._folder.latest() is not None
+        return self.version is not None
 
     @property
     def progress(self) -> Progress:
@@ -42,13 +56,12 @@ class Table:
     @property
     def days(self) -> list[date]:
         """The days that hold rows, in order."""
-        names = {name for folder in self._manifest()["folders"] for name in folder.split("/")}
-        return sorted(date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day="))
+        return sorted({date.fromisoformat(_values_of(folder)["day"]) for folder in self._manifest()["folders"]})
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The current rows, of all days or only the given ones. Later writes don't affect them."""
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The current rows, of all partitions or only the given ones. Later writes don't affect them."""
         manifest = self._folder.current().manifest
-        folders = manifest["folders"] if days is None else _folders_of(days, manifest["folders"])
+        folders = manifest["folders"] if partitions is None else _folders_of(partitions, manifest["folders"])
         schema = StructType.fromJson(manifest["schema"])
         reader = self._spark.read.schema(schema).option("basePath", self._folder.uri)
         return reader.parquet(*map(self._folder.path, folders)).select(*schema.names)
@@ -59,27 +72,37 @@ class Table:
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         self._publish(rows, [], progress)
 
-    def replace_days(self, rows: DataFrame, days: Days, progress: Progress | None = None) -> None:
-        """Make ``rows`` the whole content of ``days``. A listed day without rows becomes empty."""
+    def replace(self, rows: DataFrame, partitions: Partitions, progress: Progress | None = None) -> None:
+        """Empty the partitions and add ``rows``, in one step."""
         folders = self._manifest()["folders"]
-        self._publish(rows, sorted(set(folders) - set(_folders_of(days, folders))), progress)
+        self._publish(rows, sorted(set(folders) - set(_folders_of(partitions, folders))), progress)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
-        days: Sequence[date] | None = None,
+        partitions: Partitions | None = None,
     ) -> None:
-        """Rewrite the days that ``changes`` touch as ``combine`` of their stored rows and the changes."""
-        days = days_of(changes) if days is None else days
-        rows = self.read(days).unionByName(changes, allowMissingColumns=True) if self.exists else changes
-        self.replace_days(combine(rows), days, progress)
+        """Rewrite the partitions that ``changes`` touch as ``combine`` of their stored rows and the changes."""
+        touched = partitions_of(changes, self.partition_by) if partitions is None else list(partitions)
+        rows = self.read(touched).unionByName(changes, allowMissingColumns=True) if self.exists else changes
+        self.replace(combine(rows), touched, progress)
+
+    def roll_back(self, version: str | None) -> None:
+        """Make an earlier version current again; None leaves no rows.
+
+        A job that writes several tables notes their versions in the last one, and so undoes a run that stopped.
+        """
+        if self.version != version:
+            emptied = {**self._manifest(), "folders": [], "progress": {}}
+            with self._folder.new_version() as draft:
+                draft.manifest.update(self._folder.manifest_of(version) if version else emptied)
 
     def superseded(self) -> list[str]:
         """Version folders that the table no longer reads, for the operator's retention policy."""
         current = self._folder.current()
-        used = {folder.split("/")[0] for folder in current.manifest["folders"]}
+        used = _versions_of(current.manifest["folders"])
         older = [name for name in self._folder.version_names() if name < current.name]
         return [self._folder.path(name) for name in older if name not in used]
 
@@ -89,10 +112,10 @@ class Table:
 
     def _publish(self, rows: DataFrame, kept: list[str], progress: Progress | None) -> None:
         with self._folder.new_version() as draft:
-            write_partitioned(rows, draft.path, self._partition_by)
+            write_partitioned(rows, draft.path, self.partition_by)
             written = Folder(self._spark, draft.path)
             leaves = [""]
-            for column in self._partition_by:
+            for column in self.partition_by:
                 leaves = [
                     f"{leaf}{child}/"
                     for leaf in leaves
@@ -104,6 +127,9 @@ class Table:
                 folders=kept + [f"{draft.name}/{leaf}" for leaf in leaves],
                 progress={**self.progress, **(progress or {})},
             )
+        if self._recently_needed.maxlen:
+            self._recently_needed.append({draft.name, *_versions_of(kept)})
+            self._folder.discard_own_versions(set().union(*self._recently_needed))
 
 
 def write_partitioned(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -119,6 +145,25 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(row.day for row in rows.select("day").distinct().collect())
 
 
-def _folders_of(days: Days, folders: Iterable[str]) -> list[str]:
-    wanted = {f"day={day}" for day in days}
-    return [folder for folder in folders if not wanted.isdisjoint(folder.split("/"))]
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[dict[str, str]]:
+    """The distinct values of partition columns that hold days or small numbers."""
+    return [dict(zip(columns, map(str, row))) for row in rows.select(*columns).distinct().collect()]
+
+
+def _values_of(folder: str) -> dict[str, str]:
+    return dict(name.split("=", 1) for name in folder.split("/") if name)
+
+
+def _versions_of(folders: Iterable[str]) -> set[str]:
+    return {folder.split("/")[0] for folder in folders}
+
+
+def _folders_of(partitions: Partitions, folders: Iterable[str]) -> list[str]:
+    named = [partition if isinstance(partition, Mapping) else {"day": partition} for partition in partitions]
+    wanted = {(tuple(partition), tuple(map(str, partition.values()))) for partition in named}
+    column_sets = {columns for columns, _ in wanted}
+    return [
+        folder
+        for folder in folders
+        if any((columns, tuple(map(_values_of(folder).get, columns))) in wanted for columns in column_sets)
+    ]

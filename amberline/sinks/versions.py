@@ -2,23 +2,25 @@
 
 Spark's overwrite mode removes the old output before the new one is complete, so a stopped job loses
 both. Here every write goes to a hidden draft, which becomes ``version=N`` and is published by adding
-its ``_manifest.json``. Readers take the highest published version. Nothing is ever removed.
-One job at a time may write to a folder.
+its ``_manifest.json``. Readers take the highest published version, looking from the one named in
+``_latest`` onwards. One job at a time may write to a folder.
 """
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from amberline.sinks.files import Folder
 
 _PREFIX = "version="
 _MANIFEST = "_manifest.json"
+_HINT = "_latest"
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class VersionedFolder(Folder):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.spark = spark
+        self._made: set[str] = set()
 
     def version_names(self) -> list[str]:
         """All version folders, oldest first."""
@@ -43,11 +46,15 @@ class VersionedFolder(Folder):
 
     def latest(self) -> Version | None:
         """The current version, if one was published."""
-        for name in reversed(self.version_names()):
+        for name in reversed(self._recent_names()):
             if self.exists(f"{name}/{_MANIFEST}"):
-                return Version(name, self.path(name), json.loads(self.read_text(f"{name}/{_MANIFEST}")))
+                return Version(name, self.path(name), self.manifest_of(name))
         return None
 
+    def manifest_of(self, name: str) -> dict[str, Any]:
+        """The facts stored with a published version."""
+        return json.loads(self.read_text(f"{name}/{_MANIFEST}"))
+
     def current(self) -> Version:
         """The current version, which must exist."""
         version = self.latest()
@@ -58,11 +65,38 @@ class VersionedFolder(Folder):
     @contextmanager
     def new_version(self) -> Iterator[Version]:
         """Yield a draft to write into, and publish it unless the block raises."""
-        taken = self.version_names()
-        number = int(taken[-1].removeprefix(_PREFIX)) + 1 if taken else 1
+        taken = self._recent_names()
         draft_name = f".draft-{uuid.uuid4().hex}"
-        draft = Version(f"{_PREFIX}{number:09d}", self.path(draft_name))
+        draft = Version(_name_after(taken[-1] if taken else "0"), self.path(draft_name))
         yield draft
         self.make(draft_name)
         self.rename(draft_name, draft.name)
         self.write_text(f"{draft.name}/{_MANIFEST}", json.dumps(draft.manifest, indent=1))
+        self._made.add(draft.name)
+        hint = self._fs.create(self._resolve(_HINT), True)
+        try:
+            hint.write(draft.name.encode())
+        finally:
+            hint.close()
+
+    def discard_own_versions(self, needed: Collection[str]) -> None:
+        """Remove the versions that this very object published, except the needed ones. Others are never touched."""
+        for name in self._made.difference(needed):
+            self._fs.delete(self._resolve(name), True)
+            self._made.remove(name)
+
+    def _recent_names(self) -> list[str]:
+        """The versions from the hinted one on. The hint only saves a listing; it may be absent, torn or behind."""
+        try:
+            names = [self.read_text(_HINT)] if self.exists(_HINT) else []
+        except Py4JJavaError:
+            names = []
+        if not (names and names[0].startswith(_PREFIX) and self.exists(f"{names[0]}/{_MANIFEST}")):
+            return self.version_names()
+        while self.exists(_name_after(names[-1])):
+            names.append(_name_after(names[-1]))
+        return names
+
+
+def _name_after(name: str) -> str:
+    return f"{_PREFIX}{int(name.removeprefix(_PREFIX)) + 1:09d}"

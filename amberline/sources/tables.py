@@ -1,7 +1,11 @@
 """The input tables and their declared schemas. Timestamps are UTC instants."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
+from amberline.sinks.files import Folder
+
 _SERIES = {
     "metric": "string",
     "entity_id": "string",
@@ -33,6 +37,14 @@ COLUMNS = {
         "http_status": "int",
         "body": "string",
     },
+    "export_scopes": {
+        "export_id": "bigint",
+        "metric": "string",
+        "resolution": "string",
+        "entity_id": "string",
+        "range_start": "timestamp",
+        "range_end": "timestamp",
+    },
     "report_specs": {
         "spec_id": "bigint",
         "start_local": "string",
@@ -74,3 +86,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the input table exists."""
+    return Folder(spark, table_path(data_dir, name)).exists()
+
+
+def tables_identity(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest that changes whenever a file of these tables is added, removed or written again."""
+    folders = [Folder(spark, table_path(data_dir, name)) for name in names]
+    return hashlib.sha256(repr([(folder.uri, sorted(folder.walk())) for folder in folders]).encode()).hexdigest()

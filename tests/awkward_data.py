@@ -30,6 +30,8 @@ _ENTITIES = [*_LISTED, "unlisted"]
 _NAME_OF = dict(zip(_LISTED, _NAMES))
 _EDGE_LATENCIES = [0, -5, 1, 125_000, 999_995, 1_000_000, 1_000_005, 1_999_995, 2_000_000, 2_000_005, 2_000_006]
 _EDGE_VALUES = [None, math.nan, math.inf, -math.inf, *map(float, _EDGE_LATENCIES)]
+_EXPORT_KINDS = [("1m", metric) for metric in ("avg", "p50", "p75", "p95")]
+_EXPORT_KINDS += [("1d", metric) for metric in ("p50", "p70", "p90", "count", "error_rate")]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -60,6 +62,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (10, "2024-09-08T00:00:00", "2024-09-09T00:00:00", "asia/jakarta", "main", 1),
             (11, None, "2024-09-09T00:00:00", "+07:00", "main", 1),
         ],
+        "export_scopes": _with_copies(chance, _export_scopes(chance)),
     }
 
 
@@ -126,17 +129,25 @@ def _daily_series(chance: random.Random) -> list[tuple]:
 
 
 def _exports(chance: random.Random) -> list[tuple]:
-    kinds = [("1m", metric) for metric in ("avg", "p50", "p75", "p95")]
-    kinds += [("1d", metric) for metric in ("p50", "p70", "p90", "count", "error_rate")]
     unusable = [None, "", "\r\n\n", "<html>\n<p>down</p>", '{"series": []}', HEADER, f'"{HEADER}\n1,2,3,4,5']
     rows = []
-    for number, (resolution, metric) in enumerate(kinds * 8):
+    for number, (resolution, metric) in enumerate(_EXPORT_KINDS * 8):
         body = chance.choice(unusable) if chance.random() < 0.15 else _export_body(chance)
         status = chance.choice([None, 500]) if chance.random() < 0.1 else 200
         rows.append((number, at(days=chance.randint(-1, 2)), "main", metric, resolution, status, body))
     return rows
 
 
+def _export_scopes(chance: random.Random) -> list[tuple]:
+    """Ranges that overlap, touch and run backwards, also of fetches whose answer was never stored."""
+    rows, bounds = [], [at(minute, day) for day in range(-3, 3) for minute in (0, 0.5, 1, 600)]
+    for number, (resolution, metric) in enumerate(_EXPORT_KINDS * 12):
+        for _ in range(chance.choice([0, 3, 8])):
+            asked = chance.choice(_ENTITIES[:4]), chance.choice(bounds), chance.choice(bounds)
+            rows.append((number, metric, resolution, *(_sometimes_null(chance, field) for field in asked)))
+    return rows
+
+
 def _export_body(chance: random.Random) -> str:
     columns = [*EXPORT_HEADERS, *chance.choice([[], [], ["value"], ["unit"]])]
     chance.shuffle(columns)

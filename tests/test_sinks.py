@@ -54,6 +54,25 @@ def test_a_version_without_a_manifest_is_passed_over(spark, output):
     assert folder.current().name == "version=000000003"
 
 
+def test_the_current_version_is_found_without_a_listing_even_if_the_hint_is_behind(spark, output, monkeypatch):
+    folder = VersionedFolder(spark, output)
+    for _ in range(3):
+        with folder.new_version():
+            pass
+        monkeypatch.setattr(VersionedFolder, "version_names", lambda _: 1 / 0)
+    read_text = VersionedFolder.read_text
+    for hint in ("version=000000001", "version=000000003"):
+        monkeypatch.setattr(folder, "read_text", lambda name: hint if name == "_latest" else read_text(folder, name))
+        assert folder.current().name == "version=000000003"
+
+
+def test_a_torn_hint_is_ignored(spark, output):
+    with VersionedFolder(spark, output).new_version():
+        pass
+    Path(output, "_latest").write_text("vers")
+    assert VersionedFolder(spark, output).current().name == "version=000000001"
+
+
 def test_of_two_writers_at_once_the_slower_fails(spark, output):
     folder = VersionedFolder(spark, output)
     with pytest.raises(FileExistsError), folder.new_version(), folder.new_version() as faster:
@@ -66,13 +85,13 @@ def test_a_table_replaces_only_the_named_days(spark, output):
     table.overwrite(frame(spark, "day date, n int", [(MONDAY, 1), (TUESDAY, 2)]), {"load": 1, "seeded": True})
     before, monday_files = table.read(), table.read([MONDAY]).inputFiles()
 
-    table.replace_days(frame(spark, "day date, n int", [(TUESDAY, 3)]), [TUESDAY], {"load": 2})
+    table.replace(frame(spark, "day date, n int", [(TUESDAY, 3)]), [TUESDAY], {"load": 2})
     assert_same_rows(collected(table.read()), [(MONDAY, 1), (TUESDAY, 3)])
     assert table.read([MONDAY]).inputFiles() == monday_files
     assert table.progress == {"load": 2, "seeded": True}
     assert table.superseded() == []
 
-    table.replace_days(frame(spark, "day date, n int", []), [MONDAY])
+    table.replace(frame(spark, "day date, n int", []), [MONDAY])
     assert (table.days, collected(table.read([MONDAY]))) == ([TUESDAY], [])
     assert [Path(path).name for path in table.superseded()] == ["version=000000001"]
     assert_same_rows(collected(before), [(MONDAY, 1), (TUESDAY, 2)])
