@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep result tables current, and for which no row is too late.
 
 Records arrive up to days late, so a watermark would either drop them or hold days of state in
-executor memory. State that grows with time is therefore kept in tables split by day: a batch reads
-and rewrites only the days that it touches. Spark's state store holds only state of a fixed size.
+executor memory. State that grows with time is therefore kept in tables, split by day and within it
+by time or key: a batch reads and rewrites only the parts that it touches. Spark's state store holds only
+state of a fixed size.
 
 Each ``live_*`` function takes any streaming DataFrame and returns a ``LiveResult`` to start. Each
 ``stream_*`` job feeds it a stored table in several batches and returns the final result.

@@ -1,8 +1,12 @@
-"""Alerts that open after three red minutes in a row and close only after three green ones."""
+"""Alerts that open after three red minutes in a row and close only after three green ones.
+
+Points are kept by part of the day, and each part is summed up in a few *marks* per endpoint. A batch reads the
+points of only the parts that it touches. Alerts are worked out from marks, however long they have been open.
+"""
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amberline.defaults import TIME_ZONE
@@ -11,10 +15,9 @@ from amberline.functions.times import MINUTE, local_day, shift
 from amberline.operators.ordered import look_back
 from amberline.operators.selection import select_metric
 from amberline.operators.skew import lookup
-from amberline.operators.timelines import with_earlier_values
 from amberline.sinks.scratch import materialize
 from amberline.sinks.table import Table
-from amberline.streaming.live import RESULT, Batch, LiveResult
+from amberline.streaming.live import DAY_PARTS, RESULT, Batch, LiveResult
 from amberline.streaming.replay import replay
 
 _COLUMNS = ["entity_id", "opened_at", "closed_at", "red_points"]
@@ -23,30 +26,49 @@ _COLUMNS = ["entity_id", "opened_at", "closed_at", "red_points"]
 _STREAK = 2 * MINUTE
 
 
-def find_alerts(points: DataFrame) -> DataFrame:
-    """The alerts of current points with ``entity_id``, ``ts`` and ``band``.
+def mark_streaks(points: DataFrame) -> DataFrame:
+    """Cut each endpoint's part of a day wherever a streak of the other colour ends.
 
-    A point lies in an alert if the last red streak is more recent than the last green streak before
-    it. The points of one alert are thus those that have the same green streak behind them.
+    A mark has the ``ts`` of that point, the ``streak``'s colour, and the ``red_points`` from there to the next mark.
+    Red points before a part's first streak get a mark without a colour.
     """
+    series = ["entity_id", *DAY_PARTS]
+    timeline = Window.partitionBy(*series).orderBy(F.unix_micros("ts"))
+    first, second = (F.max("band").over(timeline.rangeBetween(-gap, -gap)) for gap in (_STREAK, MINUTE))
+    streak = F.when((F.col("band") == first) & (F.col("band") == second), F.col("band"))
+    previous = F.last("streak", ignorenulls=True).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     is_red = F.col("band") == "red"
-    ends_streak = (F.col("band") == F.col("second")) & (F.col("band") == F.col("first"))
+    return (
+        points.withColumn("band", band_of_micros("value"))
+        .where(F.col("band").isin("green", "red"))
+        .withColumn("streak", streak)
+        .where(F.col("is_own") & (is_red | F.isnotnull("streak")))
+        .withColumn("turns", F.isnotnull("streak") & ~F.col("streak").eqNullSafe(previous))
+        .withColumn("mark", F.count_if("turns").over(timeline))
+        .groupBy(*series, "mark")
+        .agg(F.min("ts").alias("ts"), F.max("streak").alias("streak"), F.count_if(is_red).alias("red_points"))
+        .drop("mark")
+    )
+
+
+def find_alerts(marks: DataFrame) -> DataFrame:
+    """The alerts that marks describe.
+
+    A mark lies in an alert if the last red streak is more recent than the last green streak before
+    it. The marks of one alert are thus those that have the same green streak behind them.
+    """
 
     def time_if_streak_of(band: str) -> Column:
-        return F.when(ends_streak & (F.col("band") == band), F.col("ts"))
+        return F.when(F.col("streak") == band, F.col("ts"))
 
-    marked = with_earlier_values(
-        points.where(F.col("band").isin("green", "red")),
-        ["entity_id"],
-        {"first": ("band", _STREAK), "second": ("band", MINUTE)},
-    )
     latest = {f"last_{band}": (F.max, time_if_streak_of(band)) for band in ("red", "green")}
-    traced = look_back(marked.where(is_red | ends_streak), ["entity_id"], ["ts"], latest, sized_by=points)
     raised_at = F.coalesce(time_if_streak_of("red"), "last_red")
+    while_open = F.when(F.col("streak") == "green", 0).otherwise(F.col("red_points"))
     return (
-        traced.where(raised_at == F.greatest(raised_at, "last_green"))
+        look_back(marks, ["entity_id"], ["ts"], latest)
+        .where(raised_at == F.greatest(raised_at, "last_green"))
         .groupBy("entity_id", "last_green")
-        .agg(F.min("ts"), F.max(time_if_streak_of("green")), F.count_if(is_red))
+        .agg(F.min("ts"), F.max(time_if_streak_of("green")), F.sum(while_open))
         .drop("last_green")
         .toDF(*_COLUMNS)
     )
@@ -56,18 +78,21 @@ def live_red_alerts(series: DataFrame, metric: str = "p95", tz: str = TIME_ZONE)
     """Each endpoint's alerts, revised when points arrive late or are fetched again."""
 
     def keep_latest(points: DataFrame) -> DataFrame:
-        return points.groupBy("entity_id", "ts", "day").agg(
+        return points.groupBy("entity_id", "ts", *DAY_PARTS, "is_own").agg(
             F.max_by("value", "fetched_at").alias("value"), F.max("fetched_at").alias("fetched_at")
         )
 
     def apply(batch: Batch) -> None:
-        batch.merge("points", batch.rows, keep_latest)
+        # A point is also kept with the next part if a streak that ends there could begin with it.
+        instants = (shift("ts", gap) for gap in (0, MINUTE, _STREAK))
+        places = [F.struct(local_day(at, tz).alias("day"), batch.time_part(at, tz).alias("part")) for at in instants]
+        copies = batch.rows.select("*", F.inline(F.array_distinct(F.array(*places))))
+        batch.merge("points", copies.withColumn("is_own", F.struct(*DAY_PARTS) == places[0]), keep_latest)
+        batch.derive("marks", "points", mark_streaks)
         if batch.is_new_to(batch.table(RESULT)):
-            _revise_alerts(batch, batch.table("points"), batch.table(RESULT), tz)
+            _revise_alerts(batch, batch.table("marks"), batch.table(RESULT), tz)
 
-    day = local_day("ts", tz).alias("day")
-    fetches = select_metric(series, metric).select("entity_id", "ts", day, "value", "fetched_at")
-    return LiveResult(fetches, apply, _COLUMNS)
+    return LiveResult(select_metric(series, metric).select("entity_id", "ts", "value", "fetched_at"), apply, _COLUMNS)
 
 
 def stream_red_alerts(
@@ -77,25 +102,26 @@ def stream_red_alerts(
     return replay(partial(live_red_alerts, metric=metric), "minute_series", spark, data_dir, output_dir)
 
 
-def _revise_alerts(batch: Batch, points: Table, alerts: Table, tz: str) -> None:
+def _revise_alerts(batch: Batch, marks: Table, alerts: Table, tz: str) -> None:
     """Work out each changed endpoint's alerts again, from the last moment at which none was open.
 
     That is its earliest changed point, or the opening of the alert that was open then.
     """
+    part = batch.key_part("entity_id")
     changed = batch.rows.groupBy("entity_id").agg(F.min("ts").alias("since"))
     if alerts.exists:
         open_then = F.isnull("closed_at") | (F.col("closed_at") >= F.col("since"))
         since = F.min(F.least("since", F.when(open_then, F.col("opened_at"))))
         changed = changed.join(alerts.read(), "entity_id", "left").groupBy("entity_id").agg(since.alias("since"))
     changed = materialize(changed)
-    read_from = shift("since", -_STREAK)
-    first_day = changed.agg(local_day(F.min(read_from), tz)).first()[0]
-    days = [day for day in points.days if first_day and day >= first_day]
+    first_days = changed.groupBy(part).agg(local_day(F.min("since"), tz)).collect()
+    days = {*marks.days, *alerts.days}
+    touched = [{"day": day, "part": number} for number, first_day in first_days for day in days if day >= first_day]
 
-    recent = lookup(points.read(days), changed, ["entity_id"]).where(F.col("ts") >= read_from)
-    revised = find_alerts(recent.select("entity_id", "ts", band_of_micros("value").alias("band")))
+    recent = lookup(marks.read({values["day"] for values in touched}), changed, ["entity_id"])
+    revised = find_alerts(recent.where(F.col("ts") >= F.col("since")))
     if alerts.exists:
-        stored = alerts.read(days).join(changed, "entity_id", "left")
+        stored = alerts.read(touched).join(changed, "entity_id", "left")
         settled = stored.where(F.isnull("since") | (F.col("opened_at") < F.col("since")))
         revised = revised.unionByName(settled.select(*_COLUMNS))
-    alerts.replace_days(revised.withColumn("day", local_day("opened_at", tz)), days, batch.progress)
+    alerts.replace(revised.withColumns({"day": local_day("opened_at", tz), "part": part}), touched, batch.progress)

@@ -1,17 +1,24 @@
 """Applying micro-batches to tables exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from amberline.functions.columns import Measures, measure_inputs, merged_measures
+from amberline.functions.columns import ColumnOrName, Measures, measure_inputs, merged_measures
+from amberline.functions.times import DAY, MINUTE, period_number
+from amberline.sinks.files import Folder
 from amberline.sinks.scratch import short_lived_steps
-from amberline.sinks.table import Progress, Table, days_of
+from amberline.sinks.table import Partitions, Progress, Table, partitions_of
 
 RESULT = "result"
+DAY_PARTS = ("day", "part")
+
+# Into how many parts a day, or a table without days, is split. An output folder keeps the number it began with.
+PARTS_SETTING = "spark.amberline.streamParts"
+DEFAULT_PARTS = 4
 
 
 @dataclass(frozen=True)
@@ -25,13 +32,28 @@ class Batch:
     rows: DataFrame
     number: int
     output_dir: str
+    parts: int = DEFAULT_PARTS
+    keep_versions: int | None = None
+    tables: dict[str, Table] = field(default_factory=dict)
 
     @property
     def progress(self) -> Progress:
         return {"batch": self.number}
 
-    def table(self, name: str, partition_by: Sequence[str] = ("day",)) -> Table:
-        return Table(self.rows.sparkSession, f"{self.output_dir}/{name}", partition_by)
+    def time_part(self, ts: ColumnOrName, tz: str) -> Column:
+        """The ``part`` of its local day in which an instant lies, for state that grows as the day goes on."""
+        minute = F.pmod(period_number(F.from_utc_timestamp(ts, tz), MINUTE), F.lit(DAY // MINUTE))
+        return F.floor(minute * self.parts / (DAY // MINUTE)).cast("int")
+
+    def key_part(self, *keys: str) -> Column:
+        """The ``part`` in which a key lies, for state of a bounded size per key."""
+        return F.pmod(F.xxhash64(*keys), F.lit(self.parts)).cast("int")
+
+    def table(self, name: str, partition_by: Sequence[str] = DAY_PARTS) -> Table:
+        if name not in self.tables:
+            path = f"{self.output_dir}/{name}"
+            self.tables[name] = Table(self.rows.sparkSession, path, partition_by, self.keep_versions)
+        return self.tables[name]
 
     def is_new_to(self, table: Table) -> bool:
         applied = table.progress.get("batch", -1)
@@ -44,25 +66,31 @@ class Batch:
         name: str,
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
-        days: Sequence[date] | None = None,
+        touched: Partitions | None = None,
     ) -> None:
-        """Merge changes into a table by day, and note which days that touched."""
-        table = self.table(name)
+        """Merge changes into a table split by their ``day``, if any, and ``part``; note which partitions they touch."""
+        table = self.table(name, [column for column in DAY_PARTS if column in changes.columns])
         if self.is_new_to(table):
-            days = days_of(changes) if days is None else days
-            table.merge(changes, combine, {**self.progress, "days": list(map(str, days))}, days)
+            touched = partitions_of(changes, table.partition_by) if touched is None else touched
+            table.merge(changes, combine, {**self.progress, "touched": touched}, touched)
 
     def accumulate(self, name: str, rows: DataFrame, keys: Sequence[str], measures: Measures) -> None:
-        """Add rows to the running measures of their groups. ``keys`` must include ``day``."""
+        """Add rows to the running measures of their groups, in a table split by the keys ``day`` and ``part``."""
         changes = rows.select(*keys, *measure_inputs(measures))
         self.merge(name, changes, lambda both: both.groupBy(*keys).agg(*merged_measures(measures)))
 
-    def derive_result(self, source: str, derive: Callable[[DataFrame], DataFrame]) -> None:
-        """Rebuild the result for the days that this batch touched in the table ``source``."""
-        state, result = self.table(source), self.table(RESULT)
-        if self.is_new_to(result):
-            days = state.progress["days"]
-            result.replace_days(derive(state.read(days)), days, self.progress)
+    def derive(
+        self,
+        name: str,
+        source: str,
+        derive: Callable[[DataFrame], DataFrame],
+        partition_by: Sequence[str] = DAY_PARTS,
+    ) -> None:
+        """Rebuild those partitions of a table that hold what this batch touched in the table ``source``."""
+        state, table = self.table(source), self.table(name, partition_by)
+        if self.is_new_to(table):
+            touched = [{column: values[column] for column in partition_by} for values in state.progress["touched"]]
+            table.replace(derive(state.read(touched)), touched, {**self.progress, "touched": touched})
 
 
 @dataclass(frozen=True)
@@ -74,12 +102,17 @@ class LiveResult:
     columns: Sequence[str]
     output_mode: str = "append"
 
-    def start(self, output_dir: str, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``, such as ``1 minute``; without one, stop when caught up."""
+    def start(self, output_dir: str, interval: str | None = None, keep_batches: int | None = None) -> StreamingQuery:
+        """Run a batch every ``interval``, such as ``1 minute``; without one, stop when caught up.
+
+        With ``keep_batches``, what this run writes is removed again once so many batches in a row have not needed
+        it. That bounds the storage, and gives readers as long to finish.
+        """
+        parts, tables = self._parts(output_dir), {}
 
         def apply_batch(rows: DataFrame, number: int) -> None:
             with short_lived_steps(rows.sparkSession):
-                self.apply(Batch(rows, number, output_dir))
+                self.apply(Batch(rows, number, output_dir, parts, keep_batches, tables))
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
@@ -98,3 +131,10 @@ class LiveResult:
         """Process all input that has arrived, and return the result."""
         self.start(output_dir).awaitTermination()
         return self.read(output_dir)
+
+    def _parts(self, output_dir: str) -> int:
+        spark = self.stream.sparkSession
+        folder = Folder(spark, output_dir)
+        if not folder.exists("_parts"):
+            folder.write_text("_parts", str(max(1, int(spark.conf.get(PARTS_SETTING, str(DEFAULT_PARTS))))))
+        return int(folder.read_text("_parts"))

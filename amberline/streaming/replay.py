@@ -1,11 +1,13 @@
 """Feeding a stored table to a streaming job, to backfill its result."""
 
 import math
+import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from amberline.operators.sizing import estimated_bytes
+from amberline.sinks.files import Folder
 from amberline.sinks.scratch import scratch_dir
 from amberline.sinks.versions import VersionedFolder
 from amberline.sources.tables import read_table, table_path, table_schema
@@ -17,32 +19,60 @@ MIN_BATCHES = 3
 MAX_BATCH_SHARE = 0.4
 MAX_BATCH_BYTES = 1 << 40
 
+_FILE = "_metadata.file_path"
+
 
 def replay(
     job: Callable[[DataFrame], LiveResult], name: str, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
     """Stream the input table ``name`` through a job in several batches, and return the final result.
 
-    A table of several files is streamed where it lies, and a later run takes the files added since.
-    A file is never split between batches, so a table of fewer files is first copied in pieces.
+    Files are streamed where they lie, and a later run takes those added since, however many there are. Spark never
+    splits a file between batches, so one that is larger than a batch at the first run is fed from a copy in pieces.
+    A stream can't take rows back: it is an error if the rows of a file have changed since an earlier run.
     """
     output_dir = output_dir or scratch_dir(spark, "stream")
-    table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    pieces = VersionedFolder(spark, f"{output_dir}/feed")
-    if len(table.inputFiles()) < MIN_BATCHES or pieces.latest():
-        path = _copy_in_pieces(table, pieces)
-        table = spark.read.schema(table.schema).parquet(path)
-    batch_bytes = min(math.ceil(estimated_bytes(table) * MAX_BATCH_SHARE), MAX_BATCH_BYTES)
-    stream = spark.readStream.schema(table_schema(name)).option("maxBytesPerTrigger", batch_bytes)
-    return job(stream.parquet(path).select(*table.columns)).catch_up(output_dir)
-
-
-def _copy_in_pieces(table: DataFrame, pieces: VersionedFolder) -> str:
-    rows = table.count()
-    if not pieces.latest():
-        with pieces.new_version() as draft:
-            table.write.option("maxRecordsPerFile", math.ceil(rows / MIN_BATCHES)).parquet(draft.path)
-            draft.manifest["rows"] = rows
-    if pieces.current().manifest["rows"] != rows:
-        raise ValueError(f"The table has changed since it was copied to {pieces.uri}; use a new output folder")
-    return pieces.current().path
+    table, source = read_table(spark, data_dir, name), Folder(spark, table_path(data_dir, name))
+    feed = VersionedFolder(spark, f"{output_dir}/feed")
+    _register_files(table, source, feed)
+    manifest = feed.current().manifest
+
+    def stream_of(folder: Folder, skipped: list[str]) -> DataFrame:
+        parent, leaf = posixpath.split(folder.uri)
+        # A file source takes a folder or a pattern, but not a single file.
+        pattern = f"{parent}/{{{leaf}}}" if folder.is_file() else folder.uri
+        reader = spark.readStream.schema(table_schema(name)).option("maxBytesPerTrigger", _batch_bytes(folder))
+        files = reader.option("maxFileAge", "100000d").parquet(pattern)
+        return files.where(~F.col(_FILE).isin(skipped)).select(*table.columns)
+
+    pieces = Folder(spark, feed.path(manifest["pieces"]))
+    return job(stream_of(source, manifest["copied"]).union(stream_of(pieces, []))).catch_up(output_dir)
+
+
+def _batch_bytes(folder: Folder) -> int:
+    return min(math.floor(sum(file.size for file in folder.walk()) * MAX_BATCH_SHARE) + 1, MAX_BATCH_BYTES)
+
+
+def _register_files(table: DataFrame, source: Folder, feed: VersionedFolder) -> None:
+    """Note each new file with its size, time and a digest of its rows, and check those that were written again."""
+    manifest = feed.current().manifest if feed.latest() else {"files": {}}
+    known = manifest["files"]
+    present = {file.url: [file.size, file.modified] for file in source.walk() if not file.name.startswith((".", "_"))}
+    touched = [url for url, state in present.items() if known.get(url, [])[:2] != state]
+    if known and not touched:
+        return
+    hashed = table.select(F.col(_FILE).alias("url"), F.xxhash64("*").cast("decimal(20, 0)").alias("hash"))
+    contents = hashed.where(F.col("url").isin(touched)).groupBy("url").agg(F.count("*"), F.sum("hash").cast("string"))
+    digests = dict.fromkeys(touched, [0, None]) | {url: digest for url, *digest in contents.collect()}
+    for url in known.keys() & digests.keys():
+        if known[url][2:] != digests[url]:
+            raise ValueError(f"The rows of {url} have changed since it was streamed; use a new output folder")
+
+    with feed.new_version() as draft:
+        draft.manifest.update(manifest, files=known | {url: present[url] + digests[url] for url in touched})
+        if "pieces" not in manifest:
+            limit = _batch_bytes(source)
+            copied = [url for url, (size, _) in present.items() if size > limit]
+            piece_rows = math.ceil(sum(digests[url][0] for url in copied) / MIN_BATCHES)
+            table.where(F.col(_FILE).isin(copied)).write.option("maxRecordsPerFile", piece_rows).parquet(draft.path)
+            draft.manifest.update(pieces=draft.name, copied=copied)

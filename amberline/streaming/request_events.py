@@ -12,7 +12,7 @@ from amberline.functions.numbers import one_if
 from amberline.functions.times import MINUTE, day_start, local_day, micros_between, period_number, shift
 from amberline.operators.rollups import attributable
 from amberline.operators.selection import attach_names
-from amberline.sinks.table import Table, days_of
+from amberline.sinks.table import Table, days_of, partitions_of
 from amberline.sources.tables import read_table
 from amberline.streaming.live import RESULT, Batch, LiveResult
 from amberline.streaming.replay import replay
@@ -26,14 +26,14 @@ def live_distinct_requests(requests: DataFrame, entities: DataFrame, tz: str = T
     """
 
     def apply(batch: Batch) -> None:
-        table = batch.table(RESULT, ["arrival_day"])
+        table = batch.table(RESULT, ["arrival_day", "part"])
         if not batch.is_new_to(table):
             return
-        arrivals = batch.rows.withColumn("arrival_day", local_day("received_at", tz))
+        place = {"arrival_day": local_day("received_at", tz), "part": batch.time_part("received_at", tz)}
+        arrivals = batch.rows.withColumns(place)
         unseen = arrivals.distinct()
         if table.exists:
-            days = days_of(arrivals.withColumnRenamed("arrival_day", "day"))
-            unseen = unseen.join(table.read().where(F.col("arrival_day").isin(days)), "request_id", "left_anti")
+            unseen = unseen.join(table.read(partitions_of(arrivals, table.partition_by)), "request_id", "left_anti")
         table.append(attach_names(unseen, entities).withColumn("day", local_day("ts", tz)), batch.progress)
 
     columns = ["request_id", "ts", "day", "entity_id", "api_name", "latency_us", "is_error", "received_at"]
@@ -66,13 +66,13 @@ def live_error_bursts(
     """Each endpoint's bursts of failures. Small ones are kept aside, as a late failure may join them."""
     gap = gap_minutes * MINUTE
 
-    def combine(spans: DataFrame) -> DataFrame:
-        return merge_bursts(spans, gap).withColumn("day", local_day("started_at", tz))
-
     def apply(batch: Batch) -> None:
+        place = {"day": local_day("started_at", tz), "part": batch.key_part("entity_id")}
+        placed = batch.rows.withColumns(place)
         days = _days_of_reachable_bursts(batch.rows, batch.table("bursts"), gap, tz)
-        batch.merge("bursts", batch.rows, combine, days)
-        batch.derive_result("bursts", lambda bursts: bursts.where(F.col("errors") >= min_errors))
+        touched = [{"day": str(day), **part} for part in partitions_of(placed, ["part"]) for day in days]
+        batch.merge("bursts", placed, lambda spans: merge_bursts(spans, gap).withColumns(place), touched)
+        batch.derive(RESULT, "bursts", lambda bursts: bursts.where(F.col("errors") >= min_errors))
 
     failures = attributable(requests).where("is_error").select("entity_id", *measure_inputs(_burst_measures()))
     return LiveResult(failures, apply, failures.columns)

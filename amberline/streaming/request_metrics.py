@@ -18,14 +18,15 @@ from amberline.operators.rollups import (
     bucket_by_minute,
     latency_tallies,
     traffic_tallies,
+    with_mean,
 )
 from amberline.operators.selection import keep_named, named_entities
 from amberline.operators.sketches import estimate_percentiles, latency_bucket
 from amberline.sources.tables import read_table
-from amberline.streaming.live import RESULT, Batch, LiveResult
+from amberline.streaming.live import DAY_PARTS, RESULT, Batch, LiveResult
 from amberline.streaming.replay import replay
 
-_MINUTE_KEY = ["entity_id", "minute_start", "day"]
+_MINUTE_KEY = ["entity_id", "minute_start", *DAY_PARTS]
 _API_DAY = ["day", "api_name"]
 
 
@@ -38,24 +39,31 @@ def live_minute_metrics(requests: DataFrame, tz: str = TIME_ZONE) -> LiveResult:
         mean = F.try_divide("total_us", "timed")
         return minutes.withColumns({"avg_us": mean, "band": band_of_micros(mean)})
 
-    changes = _by_minute(requests, tz).select(*_MINUTE_KEY, *measure_inputs(measures))
+    def apply(batch: Batch) -> None:
+        batch.merge(RESULT, batch.rows.withColumn("part", batch.time_part("minute_start", tz)), combine)
+
+    changes = _by_minute(requests, tz).select("entity_id", "minute_start", "day", *measure_inputs(measures))
     columns = ["entity_id", "minute_start", "requests", "errors", "avg_us", "max_us", "band"]
-    return LiveResult(changes, lambda batch: batch.merge(RESULT, batch.rows, combine), columns)
+    return LiveResult(changes, apply, columns)
 
 
 def live_daily_band_counts(requests: DataFrame, entities: DataFrame, tz: str = TIME_ZONE) -> LiveResult:
-    """Minutes per local day, API and band. A day is counted anew from its minutes whenever one changes."""
+    """Minutes per local day, API and band. A part of a day is counted anew whenever one of its minutes changes."""
 
     def count_minutes(minutes: DataFrame) -> DataFrame:
-        counts = count_bands(minutes.withColumn("value", F.col("total_us") / F.col("timed")), ["day", "entity_id"])
+        return count_bands(with_mean(minutes).withColumnRenamed("avg", "value"), [*DAY_PARTS, "entity_id"])
+
+    def add_up(counts: DataFrame) -> DataFrame:
         return pivot_bands(counts.join(named_entities(entities), "entity_id"), _API_DAY)
 
     def apply(batch: Batch) -> None:
-        batch.accumulate("minutes", batch.rows, _MINUTE_KEY, latency_tallies("latency_us"))
-        batch.derive_result("minutes", count_minutes)
+        rows = batch.rows.withColumn("part", batch.time_part("minute_start", tz))
+        batch.accumulate("minutes", rows, _MINUTE_KEY, latency_tallies("latency_us"))
+        batch.derive("counts", "minutes", count_minutes)
+        batch.derive(RESULT, "counts", add_up, ["day"])
 
-    timed = _by_minute(requests.where(F.isnotnull("latency_us")), tz).select(*_MINUTE_KEY, "latency_us")
-    return LiveResult(timed, apply, [*_API_DAY, *BANDS])
+    timed = _by_minute(requests.where(F.isnotnull("latency_us")), tz)
+    return LiveResult(timed.select("entity_id", "minute_start", "day", "latency_us"), apply, [*_API_DAY, *BANDS])
 
 
 def live_daily_summary(requests: DataFrame, entities: DataFrame, tz: str = TIME_ZONE) -> LiveResult:
@@ -64,12 +72,13 @@ def live_daily_summary(requests: DataFrame, entities: DataFrame, tz: str = TIME_
     def summarize(buckets: DataFrame) -> DataFrame:
         total = F.sum("requests")
         totals = [total.alias("total_request"), percentage(F.sum("errors"), total).alias("error_rate")]
-        estimates = estimate_percentiles(buckets, _API_DAY, DAILY_PERCENTILES, *totals)
-        return estimates.select(*_API_DAY, "total_request", "error_rate", *in_millis(DAILY_PERCENTILES))
+        estimates = estimate_percentiles(buckets, [*_API_DAY, "part"], DAILY_PERCENTILES, *totals)
+        return estimates.select(*_API_DAY, "part", "total_request", "error_rate", *in_millis(DAILY_PERCENTILES))
 
     def apply(batch: Batch) -> None:
-        batch.accumulate("buckets", keep_named(batch.rows, entities), [*_API_DAY, "bucket"], traffic_tallies())
-        batch.derive_result("buckets", summarize)
+        named = keep_named(batch.rows, entities).withColumn("part", batch.key_part("api_name"))
+        batch.accumulate("buckets", named, [*_API_DAY, "part", "bucket"], traffic_tallies())
+        batch.derive(RESULT, "buckets", summarize)
 
     bucket = latency_bucket("latency_us").alias("bucket")
     bucketed = bucket_by_day(requests, tz).select("entity_id", "day", "is_error", bucket)
@@ -91,10 +100,10 @@ def live_error_breaches(
         windowed = (
             keep_named(batch.rows, entities)
             .withColumn("window_start", F.window("ts", "15 minutes", "5 minutes")["start"])
-            .withColumn("day", local_day("window_start", tz))
+            .withColumns({"day": local_day("window_start", tz), "part": batch.time_part("window_start", tz)})
         )
-        batch.accumulate("windows", windowed, ["api_name", "window_start", "day"], traffic_tallies())
-        batch.derive_result("windows", breaches)
+        batch.accumulate("windows", windowed, ["api_name", "window_start", *DAY_PARTS], traffic_tallies())
+        batch.derive(RESULT, "windows", breaches)
 
     outcomes = attributable(requests).select("entity_id", "ts", "is_error")
     return LiveResult(outcomes, apply, ["api_name", "window_start", "requests", "errors", "error_rate"])

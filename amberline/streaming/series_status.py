@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from amberline.defaults import MINUTE_PERCENTILES, TIME_ZONE
 from amberline.functions.bands import BANDS, band_of_micros
-from amberline.functions.columns import measure_inputs, merged_measures
 from amberline.functions.numbers import finite, one_if
 from amberline.functions.times import local_day
 from amberline.operators.points import percentile_metrics
 from amberline.operators.selection import select_metric
 from amberline.sinks.scratch import materialize
+from amberline.sinks.table import partitions_of
 from amberline.sources.exports import parse_minute_exports, split_rejects
-from amberline.streaming.live import RESULT, Batch, LiveResult
+from amberline.streaming.live import DAY_PARTS, RESULT, Batch, LiveResult
 from amberline.streaming.replay import replay
 
 
@@ -26,15 +26,11 @@ def live_band_report(exports: DataFrame) -> LiveResult:
 
     def apply(batch: Batch) -> None:
         records, rejected = split_rejects(parse_minute_exports(batch.rows), *keys, "value", "fetched_at")
-        rejects, report = batch.table("rejects", []), batch.table(RESULT, [])
+        rejects = batch.table("rejects", [])
         if batch.is_new_to(rejects):
             rejects.append(rejected, batch.progress)
-        if batch.is_new_to(report):
-            banded = records.withColumn("band", band_of_micros("value"))
-            counts = banded.where(F.isnotnull("band")).select(*keys, *measure_inputs(measures))
-            if report.exists:
-                counts = counts.unionByName(report.read())
-            report.overwrite(counts.groupBy(*keys).agg(*merged_measures(measures)), batch.progress)
+        banded = records.withColumns({"band": band_of_micros("value"), "part": batch.key_part(*keys)})
+        batch.accumulate(RESULT, banded.where(F.isnotnull("band")), [*keys, "part"], measures)
 
     return LiveResult(exports.where(F.col("resolution") == "1m"), apply, [*keys, *measures])
 
@@ -58,12 +54,13 @@ def live_latest_status(series: DataFrame) -> LiveResult:
 
     def apply(batch: Batch) -> None:
         # The state store advances only if the batch is computed, so that happens even in a replay.
-        changed = materialize(batch.rows)
-        board = batch.table(RESULT, [])
+        changed = materialize(batch.rows.withColumn("part", batch.key_part(*keys)))
+        board = batch.table(RESULT, ["part"])
         if batch.is_new_to(board):
+            touched = partitions_of(changed, ["part"])
             if board.exists:
-                changed = changed.unionByName(board.read().join(changed, keys, "left_anti"))
-            board.overwrite(changed, batch.progress)
+                changed = changed.unionByName(board.read(touched).join(changed, keys, "left_anti"))
+            board.replace(changed, touched, batch.progress)
 
     return LiveResult(readings, apply, readings.columns, output_mode="update")
 
@@ -80,13 +77,16 @@ def live_aligned_percentiles(series: DataFrame, tz: str = TIME_ZONE) -> LiveResu
 
     def combine(rows: DataFrame) -> DataFrame:
         feeds = sum(F.isnotnull(fetched_at).cast("int") for fetched_at in fetch_times)
-        minutes = rows.groupBy("entity_id", "ts", "day").agg(*latest)
+        minutes = rows.groupBy("entity_id", "ts", *DAY_PARTS).agg(*latest)
         return minutes.withColumns({"feeds": feeds, "last_fetched_at": F.greatest(*fetch_times)})
 
+    def apply(batch: Batch) -> None:
+        batch.merge(RESULT, batch.rows.withColumn("part", batch.time_part("ts", tz)), combine)
+
     day = local_day("ts", tz).alias("day")
     changes = select_metric(series, *metrics).select("entity_id", "ts", day, *own_columns)
     columns = ["entity_id", "ts", *values, "feeds", "last_fetched_at"]
-    return LiveResult(changes, lambda batch: batch.merge(RESULT, batch.rows, combine), columns)
+    return LiveResult(changes, apply, columns)
 
 
 def stream_export_band_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,11 @@
 """Live results after each batch, as late and repeated rows revise them. Every batch is a restart."""
 
+import inspect
+import os
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +13,7 @@ import pytest
 from amberline.sinks.table import Table
 from amberline.sources.tables import COLUMNS, table_schema
 from amberline.streaming import alerts, request_events, request_metrics, series_status
-from amberline.streaming.live import RESULT, Batch
+from amberline.streaming.live import DEFAULT_PARTS, RESULT, Batch
 from tests.building import arrow_table, at, collected, frame, log, minutes
 
 
@@ -51,6 +54,34 @@ def test_a_batch_leaves_other_days_alone(spark, live, output):
     assert Table(spark, f"{output}/{RESULT}").read([date(2024, 9, 9)]).inputFiles() == files
 
 
+@pytest.mark.parametrize(
+    ("job", "state"),
+    [
+        (request_metrics.live_minute_metrics, RESULT),
+        (request_metrics.live_daily_band_counts, "minutes"),
+        (request_metrics.live_daily_summary, "buckets"),
+        (request_metrics.live_error_breaches, "windows"),
+        (request_events.live_error_bursts, "bursts"),
+        (series_status.live_latest_status, RESULT),
+        (series_status.live_aligned_percentiles, RESULT),
+        (alerts.live_red_alerts, "points"),
+    ],
+)
+def test_one_late_row_rewrites_one_part_of_its_day(spark, live, output, job, state):
+    hours = {f"E{hour}": 60 * hour + 30 for hour in range(24)}
+    parameters = inspect.signature(job).parameters
+    options = {"entities": frame(spark, "entities", list(zip(hours, hours)))} if "entities" in parameters else {}
+    if "requests" in parameters:
+        table, rows = "requests", log(*((at(minute), name, 10, True) for name, minute in hours.items()))
+    else:
+        table, rows = "minute_series", [minutes(name, {minute: 10}, "p95")[0] for name, minute in hours.items()]
+    deliver, files = live(table, job, **options), []
+    for batch in (rows, rows[:1]):
+        deliver(batch)
+        files.append(set(Table(spark, f"{output}/{state}").read().inputFiles()))
+    assert (len(files[0]), len(files[1]), len(files[0] - files[1])) == (DEFAULT_PARTS, DEFAULT_PARTS, 1)
+
+
 def test_later_successes_withdraw_a_breach(live, entities):
     deliver = live("requests", request_metrics.live_error_breaches, entities=entities)
     breaches = deliver(log((at(), "E1", 1, True), *[(at(), "E1", 1, False)] * 19))
@@ -110,12 +141,37 @@ def test_a_lost_checkpoint_is_noticed(spark, output):
         Batch(rows, 0, output).merge(RESULT, rows, lambda both: both)
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, tmp_path_factory, output):
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_table_of_any_number_of_files_may_grow_but_not_change(spark, tmp_path_factory, output, files):
     data_dir = tmp_path_factory.mktemp("growing")
     (data_dir / "requests.parquet").mkdir()
-    for files in (3, 4):
-        for number in range(files):
-            rows = arrow_table(COLUMNS["requests"], log((at(), "E1", 10, False)))
+
+    def run(count: int, latency: int) -> list[tuple]:
+        for number in range(count):
+            rows = arrow_table(COLUMNS["requests"], log((at(), "E1", latency, False)))
             pq.write_table(rows, data_dir / "requests.parquet" / f"{number}.parquet")
-        metrics = request_metrics.stream_minute_metrics(spark, str(data_dir), output)
-        assert collected(metrics.select("requests")) == [(files,)]
+        return collected(request_metrics.stream_minute_metrics(spark, str(data_dir), output).select("requests"))
+
+    assert run(files, 10) == [(files,)]
+    assert run(files + 1, 10) == [(files + 1,)]
+    with pytest.raises(ValueError, match="have changed"):
+        run(files, 11)
+
+
+def test_a_single_file_is_streamed_in_several_batches(spark, tables, output):
+    request_metrics.stream_minute_metrics(spark, tables(requests=log(*[(at(), "E1", 10, False)] * 9)), output)
+    assert Table(spark, f"{output}/{RESULT}").progress["batch"] == 2
+
+
+def test_a_long_stream_can_keep_its_storage_bounded(spark, tmp_path_factory, output):
+    inbox = tmp_path_factory.mktemp("inbox")
+    stream = spark.readStream.schema(table_schema("requests")).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    metrics = request_metrics.live_minute_metrics(stream)
+    for arrivals in ({0: 0}, {1: 0, 2: 1, 3: 0, 4: 0, 5: 0}):
+        for number, day in arrivals.items():
+            pq.write_table(arrow_table(COLUMNS["requests"], log((at(days=day), "E1", 1, False))), inbox / f"{number}")
+            os.utime(inbox / f"{number}", (number, number))
+        metrics.start(output, keep_batches=2).awaitTermination()
+    # The first is of an earlier run, and the third holds a day that no later batch touched.
+    assert sorted(int(path.name[-2:]) for path in Path(output, RESULT).glob("version=*")) == [1, 3, 5, 6]
+    assert sorted(collected(metrics.read(output).select("requests"))) == [(1,), (5,)]
