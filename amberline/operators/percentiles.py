@@ -1,8 +1,8 @@
 """Exact percentiles for groups of any size.
 
-``F.percentile`` holds all of a group's distinct values in one task's memory. Here only groups that
-were counted and found small are sorted in one task. For the others, a histogram shows which narrow
-ranges hold the wanted ranks, and only the values in those ranges are shuffled and ranked.
+``F.percentile`` holds all of a group's distinct values in one task's memory. Here the input is read once,
+into packs of bounded size, and only groups that the packs show to be small are sorted in one task. For the
+others, a histogram shows which narrow ranges hold the wanted ranks, and only those values are ranked.
 """
 
 from collections.abc import Sequence
@@ -13,16 +13,28 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from amberline.functions.columns import ColumnOrName, as_column
+from amberline.functions.columns import ColumnOrName, Measures, as_column, measure_inputs, merged_measures
 from amberline.functions.numbers import interpolate, percentile_of_sorted
 from amberline.operators.ordered import look_back
-from amberline.operators.skew import hot_group_filter, lookup
+from amberline.operators.skew import hot_group_filter, lookup, may_have_hot_groups
 from amberline.sinks.scratch import materialize
 
 # Histogram bins are 0.4% wide: about 11,000 cover every positive bigint.
 _BINS_PER_E_FOLD = 256
 
-_LOG_ROWS_PER_PART = 17
+# A pack takes its values from at most 2 ** 20 successive rows of the input.
+_LOG_ROWS_PER_PART = 20
+
+
+def measure_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, percents: Sequence[int], measures: Measures
+) -> DataFrame:
+    """As ``aggregate_percentiles``, for measures that can be added up, and reading ``rows`` only once."""
+    inputs = rows.select(*keys, as_column(value).alias("values"), *measure_inputs(measures))
+    merged = merged_measures(measures)
+    if may_have_hot_groups(rows):
+        inputs = pack_values(inputs, keys, "values", *merged)
+    return aggregate_percentiles(inputs, keys, "values", percents, *merged)
 
 
 def aggregate_percentiles(
@@ -44,7 +56,8 @@ def aggregate_percentiles(
         raise ValueError(f"Percentiles must lie between 0 and 100, not at {list(percents)}")
     rows = rows.withColumn("_value", as_column(value))
     packed = isinstance(rows.schema["_value"].dataType, ArrayType)
-    hot = hot_group_filter(rows if sized_by is None else sized_by, keys, F.size(value) if packed else None)
+    counted = rows if sized_by is None else sized_by
+    hot = hot_group_filter(counted, keys, F.size(value) if packed else None) if may_have_hot_groups(rows) else None
     gathered = F.collect_list("_value" if hot is None else F.when(~hot, F.col("_value")))
     in_order = F.sort_array(F.flatten(gathered) if packed else gathered)
     groups = _group_for_lists(rows, keys).agg(*aggregates, in_order.alias("_sorted"))
@@ -61,13 +74,12 @@ def aggregate_percentiles(
 def pack_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, *aggregates: Column) -> DataFrame:
     """Store each group's non-null values as the array ``values``, for pooling into many larger groups.
 
-    Copying one array to each of them is far cheaper than copying its rows. A hot group is cut into
+    Copying one array to each of them is far cheaper than copying its rows. Groups are cut into
     parts by position in the input, so ``rows`` should come from a file scan, whose order a repeated
     task keeps, and ``aggregates`` must be ones that the caller can add up.
     """
-    hot = hot_group_filter(rows, keys)
     part = F.shiftright(F.monotonically_increasing_id(), _LOG_ROWS_PER_PART)
-    parts = rows.withColumn("_part", F.lit(0) if hot is None else F.when(hot, part))
+    parts = rows.withColumn("_part", part if may_have_hot_groups(rows) else F.lit(0))
     packs = _group_for_lists(parts, [*keys, "_part"]).agg(*aggregates, F.collect_list(value).alias("values"))
     return materialize(packs.drop("_hash", "_part"))
 

@@ -9,7 +9,7 @@ from amberline.defaults import DAILY_PERCENTILES, TIME_ZONE
 from amberline.functions.columns import ColumnOrName, Measures, as_column, measure_inputs, merged_measures
 from amberline.functions.numbers import one_if, percentage
 from amberline.functions.times import MINUTE, day_start, local_day, period_start
-from amberline.operators.percentiles import aggregate_percentiles, pack_values
+from amberline.operators.percentiles import measure_percentiles, pack_values
 from amberline.operators.selection import named_entities
 from amberline.operators.skew import lookup
 
@@ -48,6 +48,17 @@ def latency_tallies(latency: ColumnOrName) -> Measures:
     return {"timed": (F.sum, one_if(latency.isNotNull())), "total_us": (F.sum, latency.cast("double"))}
 
 
+def with_mean(tallied: DataFrame) -> DataFrame:
+    """Turn the columns of ``latency_tallies`` into the metric ``avg``."""
+    return tallied.withColumn("avg", F.try_divide("total_us", "timed")).drop("total_us", "timed")
+
+
+def with_traffic(tallied: DataFrame) -> DataFrame:
+    """Turn the columns of ``traffic_tallies`` into the metrics ``count`` and ``error_rate``."""
+    metrics = {"count": F.col("requests"), "error_rate": percentage("errors", "requests")}
+    return tallied.withColumns(metrics).drop("requests", "errors")
+
+
 def valid_latency() -> Column:
     """A request's latency, or null if a clock fault made it negative."""
     return F.when(F.col("latency_us") >= 0, F.col("latency_us"))
@@ -98,25 +109,18 @@ def packed_api_days(requests: DataFrame, entities: DataFrame, tz: str = TIME_ZON
 def minute_metrics(requests: DataFrame, percents: Sequence[int] = ()) -> DataFrame:
     """Per endpoint and minute with a known latency: ``avg``, and columns like ``p50`` on request."""
     minutes = bucket_by_minute(requests.where(F.isnotnull("latency_us")))
-    mean = latency_avg().alias("avg")
     if not percents:
-        return minutes.groupBy(*BUCKET_KEY).agg(mean)
-    return aggregate_percentiles(minutes, BUCKET_KEY, "latency_us", percents, mean)
+        return minutes.groupBy(*BUCKET_KEY).agg(latency_avg().alias("avg"))
+    return with_mean(measure_percentiles(minutes, BUCKET_KEY, "latency_us", percents, latency_tallies("latency_us")))
 
 
 def daily_metrics(
     requests: DataFrame, tz: str = TIME_ZONE, percents: Sequence[int] = DAILY_PERCENTILES
 ) -> DataFrame:
     """Per endpoint and local ``day``, which begins at ``ts``: percentiles, ``count`` and ``error_rate``."""
-    days = aggregate_percentiles(
-        bucket_by_day(requests, tz),
-        ["entity_id", "day"],
-        "latency_us",
-        percents,
-        request_count().alias("count"),
-        server_error_rate().alias("error_rate"),
-    )
-    return days.withColumn("ts", day_start("day", tz))
+    days = bucket_by_day(requests, tz)
+    measured = measure_percentiles(days, ["entity_id", "day"], "latency_us", percents, traffic_tallies())
+    return with_traffic(measured).withColumn("ts", day_start("day", tz))
 
 
 def as_series(buckets: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -16,11 +16,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def is_large(rows: DataFrame, splits_per_core: float = 1) -> bool:
-    """Whether the files that the rows are computed from give every core that many full splits."""
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return total >= splits_per_core * FULL_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def is_large(rows: DataFrame, splits_per_core: float = 1) -> bool:
+    """Whether the input gives every core that many full splits."""
+    return input_bytes(rows) >= splits_per_core * FULL_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism
 
 
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amberline.operators.sizing import fits_broadcast, is_large
+from amberline.operators.sizing import fits_broadcast, input_bytes, is_large
 from amberline.sinks.scratch import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.amberline.hotGroupRows"
@@ -20,6 +20,14 @@ DEFAULT_HOT_GROUP_ROWS = 1_000_000
 MAX_LISTED_GROUPS = 10_000
 MAX_BROADCAST_GROUPS = 5_000_000
 
+# What a row is taken to need in a file, when judging by size alone whether any group can be hot.
+_STORED_ROW_BYTES = 8
+
+
+def may_have_hot_groups(rows: DataFrame) -> bool:
+    """False if the whole input is so small that one task could take it, and counting its groups is a waste."""
+    return input_bytes(rows) > _STORED_ROW_BYTES * _hot_group_rows(rows)
+
 
 def hot_group_filter(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> Column | None:
     """A condition on ``keys`` that holds for every hot group, or None if no group is hot.
@@ -28,6 +36,8 @@ def hot_group_filter(rows: DataFrame, keys: Sequence[str], weight: Column | None
     stands for many counts as ``weight``. The condition may hold for other groups too, and holds for
     all if too many are hot to broadcast. Any group for which it is false is known to be small.
     """
+    if weight is None and not may_have_hot_groups(rows):
+        return None
     hot = _hot_groups(rows, keys, weight)
     hashes = list(_hottest(hot))
     if not hashes:
@@ -56,7 +66,7 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    hottest = _hottest(_hot_groups(facts, keys, weight))
+    hottest = _hottest(_hot_groups(facts, keys, weight)) if may_have_hot_groups(facts) else {}
     if not hottest:
         return facts.join(dimension, keys, how)
     ways = _salts_per_key(keys, hottest)
@@ -66,9 +76,13 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hot_group_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+
+
 def _hot_groups(rows: DataFrame, keys: Sequence[str], weight: Column | None) -> DataFrame:
     """Each hot group's ``hash``, and how many ``tasks`` it would fill."""
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    limit = _hot_group_rows(rows)
     size = F.count("*") if weight is None else F.sum(weight)
     groups = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.ceil(size / limit).alias("tasks"))
     hot = groups.where(F.col("tasks") > 1)

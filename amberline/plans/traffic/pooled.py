@@ -1,12 +1,14 @@
 """Exact latency percentiles over the pooled requests of an API, a zone, a route or a week."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amberline.defaults import DAILY_PERCENTILES, TIME_ZONE
 from amberline.functions.numbers import percentage
 from amberline.operators.percentiles import aggregate_percentiles, in_millis
 from amberline.operators.rollups import bucket_by_day, pack_latencies, packed_api_days
+from amberline.operators.skew import lookup
+from amberline.sinks.scratch import materialize
 from amberline.sources.tables import read_tables
 
 _API_DAY = ["day", "api_name"]
@@ -67,15 +69,12 @@ def route_prefix_rollup(spark: SparkSession, data_dir: str, max_depth: int = 3)
 
 def rolling_week_percentiles(spark: SparkSession, data_dir: str, days: int = 7, tz: str = TIME_ZONE) -> DataFrame:
     """Give each API's exact percentiles over a trailing week, which daily ones can't be averaged into."""
-    windows = (
-        packed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-        .withColumn("day", F.date_add("day", "age"))
-    )
-    totals = [F.sum("timed").alias("requests"), F.collect_set("age").alias("ages")]
-    return (
-        aggregate_percentiles(windows, _API_DAY, "values", DAILY_PERCENTILES, *totals)
-        .where(F.array_contains("ages", 0))
-        .withColumn("active_days", F.size("ages").cast("bigint"))
-        .select("api_name", "day", "requests", "active_days", *in_millis(DAILY_PERCENTILES))
-    )
+    packs = packed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
+    # Latencies are copied only into the windows that end on a day on which their API has requests.
+    week_ahead = Window.partitionBy("api_name").orderBy(F.unix_date("day")).rangeBetween(0, days - 1)
+    wanted = packs.select(*_API_DAY).distinct().withColumn("ends", F.collect_list("day").over(week_ahead))
+    copies = lookup(packs, materialize(wanted), _API_DAY, weight=F.col("timed"))
+    windows = copies.withColumnRenamed("day", "active_day").withColumn("day", F.explode("ends"))
+    totals = F.sum("timed").alias("requests"), F.size(F.collect_set("active_day")).cast("bigint").alias("active_days")
+    measured = aggregate_percentiles(windows, _API_DAY, "values", DAILY_PERCENTILES, *totals)
+    return measured.select("api_name", "day", "requests", "active_days", *in_millis(DAILY_PERCENTILES))

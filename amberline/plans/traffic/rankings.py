@@ -1,12 +1,12 @@
 """The slowest and the costliest APIs and requests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from amberline.defaults import TIME_ZONE
-from amberline.operators.ordered import first_rows, look_back, number_rows
+from amberline.operators.ordered import look_back, number_rows
 from amberline.operators.percentiles import aggregate_percentiles
-from amberline.operators.rollups import bucket_by_day, distinct_requests, packed_api_days, request_count, timed_requests
+from amberline.operators.rollups import bucket_by_day, packed_api_days, request_count, timed_requests
 from amberline.operators.selection import keep_named, named_entities
 from amberline.sources.tables import read_tables
 
@@ -35,9 +35,11 @@ def slowest_requests_per_api(spark: SparkSession, data_dir: str, places: int = 5
     """Pick each API's slowest distinct requests per local day, as examples to investigate."""
     details = ["entity_id", "ts", "latency_us", "is_error"]
     requests, entities = read_tables(spark, data_dir, "requests", "entities")
-    once = keep_named(bucket_by_day(distinct_requests(timed_requests(requests), *details), tz), entities)
-    slowest = first_rows(once, ["day", "api_name"], [F.desc("latency_us"), "request_id"], places, "place")
-    return slowest.select("day", "api_name", "place", "request_id", *details)
+    named = keep_named(bucket_by_day(timed_requests(requests), tz), entities)
+    # Copies share a dense rank, so Spark can trim every group before the shuffle, and they are dropped after it.
+    place = F.dense_rank().over(Window.partitionBy("day", "api_name").orderBy(F.desc("latency_us"), "request_id"))
+    ranked = named.select("day", "api_name", place.alias("place"), "request_id", *details)
+    return ranked.where(F.col("place") <= places).distinct()
 
 
 def traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
