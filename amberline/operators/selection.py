@@ -55,8 +55,17 @@ def select_metric(series: DataFrame, *metrics: str) -> DataFrame:
     return series.where(F.col("metric").isin(*metrics))
 
 
-def filter_time_range(rows: DataFrame, time_range: TimeRange) -> DataFrame:
-    """The rows whose ``ts`` is in the range. The bounds are constants, so they reach the scan."""
+def optional_range(start: str | None, end: str | None, tz: str = TIME_ZONE) -> TimeRange | None:
+    """The range between two bounds, or None if neither is given."""
+    if (start is None) != (end is None):
+        raise ValueError("Give both start and end, or neither")
+    return None if start is None else TimeRange(start, end, tz)
+
+
+def filter_time_range(rows: DataFrame, time_range: TimeRange | None) -> DataFrame:
+    """The rows whose ``ts`` is in the range, if there is one. The bounds are constants, so they reach the scan."""
+    if time_range is None:
+        return rows
     start, end = time_range.instants
     return rows.where((F.col("ts") >= start) & (F.col("ts") < end))
 
@@ -116,3 +125,12 @@ def cap_series(series: DataFrame, cap: int = SERIES_CAP) -> DataFrame:
     identity = F.struct("metric", "api_name", "entity_id").alias("_series")
     kept = first_rows(listed, ["metric"], series_order(), cap, "series_rank").select(identity, "series_rank")
     return lookup(series.select("*", identity), materialize(kept), ["_series"]).drop("_series")
+
+
+def cap_endpoints(rows: DataFrame, entities: DataFrame, cap: int | None) -> DataFrame:
+    """The rows of the first ``cap`` of their endpoints in display order; all rows without a cap."""
+    if cap is None:
+        return rows
+    listed = rows.select("entity_id").distinct().join(entities, "entity_id", "left")
+    kept = first_rows(listed, [], series_order(), cap, "place").select("entity_id")
+    return lookup(rows, materialize(kept), ["entity_id"], "left_semi")

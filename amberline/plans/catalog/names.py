@@ -20,12 +20,12 @@ from amberline.sources.tables import read_table, read_tables
 def canonical_route(api_name: Column) -> Column:
     """A name without its query, outer spaces and trailing slashes, in lower case and Unicode form NFC."""
 
-    # Spark has no function for Unicode normalization.
+    # Spark has no function for Unicode normalization, and its lower case follows the JVM's locale.
     @F.pandas_udf("string")
     def compose(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+        return texts.map(lambda text: unicodedata.normalize("NFC", text.lower()), na_action="ignore")
 
-    return compose(F.lower(F.rtrim(F.trim(F.substring_index(api_name, "?", 1)), F.lit("/"))))
+    return compose(F.rtrim(F.trim(F.substring_index(api_name, "?", 1)), F.lit("/")))
 
 
 def refreshed_catalog(entities: DataFrame, series: DataFrame) -> DataFrame:
@@ -49,12 +49,17 @@ def refreshed_catalog(entities: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def entity_name_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Refresh a stored endpoint catalog with the newest names in the series, adding endpoints it lacks."""
+    """Refresh a stored endpoint catalog with the newest names in the series, adding endpoints it lacks.
+
+    Every run upserts all of ``entities`` and both series. An endpoint that has left them stays in the catalog.
+    """
     catalog = Table(spark, output_dir or scratch_dir(spark, "catalog"), partition_by=[])
+    entities = read_table(spark, data_dir, "entities")
     if not catalog.exists:
-        catalog.overwrite(read_table(spark, data_dir, "entities"))
-    refreshed = materialize(refreshed_catalog(catalog.read(), _all_series(spark, data_dir)))
-    catalog.overwrite(refreshed.select("entity_id", "api_name"))
+        catalog.overwrite(entities)
+    refreshed = materialize(refreshed_catalog(entities, _all_series(spark, data_dir)))
+    retired = catalog.read().join(refreshed, "entity_id", "left_anti")
+    catalog.overwrite(refreshed.select(*entities.columns).unionByName(retired))
     return refreshed
 
 

@@ -1,37 +1,52 @@
 """Checking fetched exports and loading them into series tables."""
 
-from collections.abc import Sequence
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import TIME_ZONE
 from amberline.functions.times import local_day
-from amberline.operators.points import POINT_KEY, latest_points
-from amberline.sinks.scratch import scratch_dir
+from amberline.operators.points import POINT_KEY, normalize_series
+from amberline.plans.ingest.folder_load import sync_folder
+from amberline.plans.ingest.loads import pending_loads
+from amberline.sinks.scratch import materialize, scratch_dir
 from amberline.sinks.table import Table
-from amberline.sources.export_files import land_exports, read_landed_exports
-from amberline.sources.exports import EXPORT_HEADERS, parse_exports, split_rejects
-from amberline.sources.tables import read_table
+from amberline.sources.export_files import (
+    export_folder,
+    list_export_files,
+    read_export_lines,
+    read_exports,
+    save_bodies,
+)
+from amberline.sources.exports import (
+    EXPORT_HEADERS,
+    LINE_PROBLEMS,
+    export_key,
+    fetch_succeeded,
+    parse_exports,
+    split_rejects,
+)
+from amberline.sources.tables import has_table, read_table
 
-_LINE_PROBLEMS = ("bad_shape", "bad_key", "bad_value")
 _SERIES_COLUMNS = ("export_id", "metric", "resolution", *EXPORT_HEADERS)
 _POINT_COLUMNS = ("metric", "entity_id", "api_name", "ts", "value", "fetched_at")
 
 
 def audit_exports(exports: DataFrame) -> DataFrame:
     """Per export, a verdict and the number of its lines that are bad, blank and good."""
-    problem = F.col("problem")
-    of_line = problem.isin(*_LINE_PROBLEMS)
+    key, problem = export_key(exports), F.col("problem")
+    of_line = problem.isin(*LINE_PROBLEMS)
     verdict = F.coalesce(F.max(F.when(of_line, "damaged").otherwise(problem)), F.lit("ok"))
     # Counting by kind first keeps the per-line work in a hash aggregate, which text maxima would not.
-    kinds = parse_exports(exports).groupBy("export_id", "problem", F.isnull("value").alias("blank")).count()
+    kinds = parse_exports(exports).groupBy(*key, "problem", F.isnull("value").alias("blank")).count()
     conditions = {
-        **{name: problem == name for name in _LINE_PROBLEMS},
+        **{name: problem == name for name in LINE_PROBLEMS},
         "missing_values": problem.isNull() & F.col("blank"),
         "good_values": problem.isNull() & ~F.col("blank"),
     }
-    return kinds.groupBy("export_id").agg(
+    return kinds.groupBy(*key).agg(
         verdict.alias("verdict"),
         *(F.sum(F.when(holds, F.col("count")).otherwise(0)).alias(name) for name, holds in conditions.items()),
     )
@@ -40,19 +55,49 @@ def audit_exports(exports: DataFrame) -> DataFrame:
 def load_exports(exports: DataFrame, output_dir: str, tz: str = TIME_ZONE) -> Table:
     """Land new exports as files, and append their records to ``series`` and the rest to ``quarantine``.
 
-    Each table takes an export's rows in one step and only if it has none of them yet. The series
-    table is written last, so an export found there needs no further work.
+    Each load lands in a folder of its own and reads only that. The table ``ledger`` lists the loaded ids. It is
+    written last, and what a stopped load added to the other two is undone before the next.
     """
     spark = exports.sparkSession
     series = Table(spark, f"{output_dir}/series", ["resolution", "day"])
-    new = _not_yet_in(series, exports)
-    land_exports(new, f"{output_dir}/landing")
-    parsed = parse_exports(read_landed_exports(new, f"{output_dir}/landing"))
-    records = _quarantine_rejects(parsed, f"{output_dir}/quarantine", [*_SERIES_COLUMNS, "fetched_at"])
+    quarantine, ledger = (Table(spark, f"{output_dir}/{name}", []) for name in ("quarantine", "ledger"))
+    series.roll_back(ledger.progress.get("series"))
+    quarantine.roll_back(ledger.progress.get("quarantine"))
+    if ledger.exists:
+        unseen = materialize(exports.select("export_id").join(ledger.read(), "export_id", "left_anti"))
+        if unseen.isEmpty():
+            return series
+        exports = exports.join(unseen, "export_id", "left_semi")
+
+    landing, answered = f"{output_dir}/landing/load-{uuid.uuid4().hex}", exports.where(fetch_succeeded())
+    save_bodies(answered, F.format_string("%s/%d.csv", export_folder(), "export_id"), landing)
+    export_id = F.regexp_extract("path", r"(-?\d+)\.csv$", 1).cast("bigint")
+    files = list_export_files(spark, landing).withColumn("export_id", export_id).drop("fetched_at")
+    fetched = files.join(answered.select("export_id", "fetched_at"), "export_id")
+    parsed = parse_exports(read_export_lines(fetched, landing))
+    records, rejects = split_rejects(parsed, *_SERIES_COLUMNS, "fetched_at")
+    failed = exports.where(~fetch_succeeded()).select("export_id", F.col("body").alias("text"))
+    quarantine.append(rejects.unionByName(failed.withColumn("reason", F.lit("failed")), allowMissingColumns=True))
     series.append(records.withColumn("day", local_day("ts", tz)))
+    ledger.append(exports.select("export_id"), {"series": series.version, "quarantine": quarantine.version})
     return series
 
 
+def fold_in_archive(store: Table, archive: DataFrame, tz: str = TIME_ZONE) -> None:
+    """Bring stored points up to date with the fetches that the archive has gained. Those win a tie."""
+
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        precedence = "fetched_at", (F.col("change") == "loaded").alias("is_archived")
+        latest = F.max(F.struct(*precedence, "api_name", "value", "change", "changed_in")).alias("latest")
+        points = rows.groupBy(*POINT_KEY, "day").agg(latest).select("*", "latest.*")
+        return points.select(*_POINT_COLUMNS, "change", "changed_in", "day")
+
+    if loads := pending_loads(archive, "fetched_at", store):
+        fetches = normalize_series(reduce(DataFrame.union, (load.rows for load in loads)))
+        progress = {span: rows for load in loads for span, rows in load.progress.items()}
+        store.merge(_as_stored(fetches, tz), keep_latest, progress)
+
+
 def merge_records(store: Table, records: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
     """Merge export records into stored points, and return all points with the ``action`` taken on each.
 
@@ -85,44 +130,46 @@ def merge_records(store: Table, records: DataFrame, tz: str = TIME_ZONE) -> Data
 
 def export_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every fetch, so that a failed, empty or damaged export can't pass as a quiet day."""
-    return audit_exports(read_table(spark, data_dir, "metric_exports"))
+    return audit_exports(read_exports(spark, data_dir))
 
 
 def scan_metric_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tz: str = TIME_ZONE
 ) -> DataFrame:
-    """Load CSV exports of any column order into one typed series table, and quarantine the unreadable."""
-    exports = read_table(spark, data_dir, "metric_exports")
-    series = load_exports(exports, output_dir or scratch_dir(spark, "exports"), tz)
+    """Load CSV exports of any column order into one typed series table, and quarantine the unreadable.
+
+    Answers that are files already need no landing, and are loaded as by ``export_folder_load``.
+    """
+    output_dir = output_dir or scratch_dir(spark, "exports")
+    if has_table(spark, data_dir, "metric_exports"):
+        series = load_exports(read_table(spark, data_dir, "metric_exports"), output_dir, tz)
+    else:
+        series = sync_folder(spark, data_dir, output_dir, tz).series
     return series.read().select(*_SERIES_COLUMNS)
 
 
 def daily_export_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tz: str = TIME_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tz: str = TIME_ZONE,
+    exports_dir: str | None = None,
 ) -> DataFrame:
-    """Merge fresh daily exports into the stored daily points, telling inserted, updated and kept apart."""
+    """Merge fresh daily exports into the stored daily points, telling inserted, updated and kept apart.
+
+    The exports are read from ``exports_dir``, or else from ``data_dir``. A folder of saved answers needs no archive.
+    """
     output_dir = output_dir or scratch_dir(spark, "daily-points")
-    store = Table(spark, f"{output_dir}/points")
-    if not store.exists:
-        store.overwrite(_as_stored(latest_points(read_table(spark, data_dir, "daily_series")), tz))
-    exports = read_table(spark, data_dir, "metric_exports").where(F.col("resolution") == "1d")
-    records = _quarantine_rejects(parse_exports(exports), f"{output_dir}/quarantine", [*_POINT_COLUMNS, "export_id"])
+    store, quarantine = Table(spark, f"{output_dir}/points"), Table(spark, f"{output_dir}/quarantine", [])
+    exports = read_exports(spark, exports_dir or data_dir, "1d")
+    if exports_dir or any(has_table(spark, data_dir, name) for name in ("daily_series", "metric_exports")):
+        fold_in_archive(store, read_table(spark, data_dir, "daily_series"), tz)
+    records, rejects = split_rejects(parse_exports(exports), *_POINT_COLUMNS, "export_id")
+    if quarantine.exists:
+        rejects = rejects.join(quarantine.read().select("export_id").distinct(), "export_id", "left_anti")
+    quarantine.append(rejects)
     return merge_records(store, records, tz)
 
 
 def _as_stored(points: DataFrame, tz: str) -> DataFrame:
     return points.withColumns({"change": F.lit("loaded"), "changed_in": F.lit(0), "day": local_day("ts", tz)})
-
-
-def _quarantine_rejects(parsed: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    """Add what is unusable to the quarantine table, and return the given columns of the usable records."""
-    records, rejects = split_rejects(parsed, *columns)
-    quarantine = Table(parsed.sparkSession, path, partition_by=[])
-    quarantine.append(_not_yet_in(quarantine, rejects))
-    return records
-
-
-def _not_yet_in(table: Table, rows: DataFrame) -> DataFrame:
-    if not table.exists:
-        return rows
-    return rows.join(table.read().select("export_id").distinct(), "export_id", "left_anti")

@@ -2,7 +2,7 @@
 
 Values are taken as the service gave them: repeated records count again, and the date range is only a
 title. Each report is published with the fetches and lines that it could not use. ``data_dir`` holds
-the exports table, or downloaded CSV files in one folder per metric, named like ``metric=p95``.
+the exports table, or saved answers in folders that tell their metric (``sources/export_files.py``).
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from amberline.functions.bands import STANDARD_THRESHOLDS, Thresholds
 from amberline.operators.band_counts import count_bands, merge_band_counts, pivot_bands
 from amberline.operators.daily_summary import present_summary, summarize_days, summary_metrics
 from amberline.operators.points import percentile_metrics
-from amberline.operators.selection import TimeRange, select_metric
+from amberline.operators.selection import TimeRange
 from amberline.sinks.reports import (
     AVERAGE_BAND_LAYOUT,
     PublishedReport,
@@ -25,14 +25,14 @@ from amberline.sinks.reports import (
 )
 from amberline.sinks.scratch import scratch_dir
 from amberline.sources.export_files import read_exports
-from amberline.sources.exports import parse_exports, parse_minute_exports, split_rejects
+from amberline.sources.exports import parse_exports, parse_minute_exports, select_exports, split_rejects
 
 
 def publish_average_bands(
     exports: DataFrame, output_dir: str, thresholds: Thresholds = STANDARD_THRESHOLDS
 ) -> PublishedReport:
     """Publish the average band report of any DataFrame of exports."""
-    records, rejects = split_rejects(parse_minute_exports(select_metric(exports, "avg")), "api_name", "value")
+    records, rejects = split_rejects(parse_minute_exports(exports, ["avg"]), "api_name", "value")
     report = pivot_bands(count_bands(records, ["api_name"], thresholds))
     return publish_report(report, AVERAGE_BAND_LAYOUT, output_dir, rejects=rejects)
 
@@ -45,7 +45,7 @@ def publish_percentile_bands(
     thresholds: Thresholds = STANDARD_THRESHOLDS,
 ) -> PublishedReport:
     """Publish the percentile band report of any DataFrame of exports."""
-    parsed = parse_minute_exports(select_metric(exports, *percentile_metrics(percents)))
+    parsed = parse_minute_exports(exports, percentile_metrics(percents))
     records, rejects = split_rejects(parsed, "metric", "api_name", "value")
     report = merge_band_counts(count_bands(records, ["api_name", "metric"], thresholds), percents)
     layout = percentile_band_layout(percents)
@@ -60,7 +60,7 @@ def publish_daily_summary(
     thresholds: Thresholds = STANDARD_THRESHOLDS,
 ) -> PublishedReport:
     """Publish the daily summary of any DataFrame of exports."""
-    daily = select_metric(exports, *summary_metrics(percents)).where(F.col("resolution") == "1d")
+    daily = select_exports(exports, "1d", summary_metrics(percents))
     parsed = parse_exports(daily, ["api_name", "ts"], key=["api_name", "ts"])
     records, rejects = split_rejects(parsed, "metric", "api_name", "ts", "value")
     report = present_summary(summarize_days(records, time_range.tz, percents))
@@ -76,7 +76,7 @@ def average_band_report(
     red_ms: float = defaults.RED_MS,
 ) -> DataFrame:
     """Report for how many minutes each API's average latency was green, yellow and red."""
-    exports = read_exports(spark, data_dir, "1m")
+    exports = read_exports(spark, data_dir, "1m", ["avg"])
     output_dir = output_dir or scratch_dir(spark, "report")
     return publish_average_bands(exports, output_dir, Thresholds(yellow_ms, red_ms)).rows()
 
@@ -93,7 +93,7 @@ def percentile_band_report(
 ) -> DataFrame:
     """Report each API's minutes per band for p50, p75 and p95, side by side."""
     time_range, thresholds = TimeRange(start, end), Thresholds(yellow_ms, red_ms)
-    exports = read_exports(spark, data_dir, "1m")
+    exports = read_exports(spark, data_dir, "1m", percentile_metrics(percents))
     output_dir = output_dir or scratch_dir(spark, "report")
     return _titled(publish_percentile_bands(exports, time_range, output_dir, percents, thresholds))
 
@@ -111,7 +111,7 @@ def daily_summary_report(
 ) -> DataFrame:
     """Report p50, p70, p90, error rate and request total per local day and API."""
     time_range, thresholds = TimeRange(start, end, tz), Thresholds(yellow_ms, red_ms)
-    exports = read_exports(spark, data_dir, "1d")
+    exports = read_exports(spark, data_dir, "1d", summary_metrics(percents))
     output_dir = output_dir or scratch_dir(spark, "report")
     return _titled(publish_daily_summary(exports, time_range, output_dir, percents, thresholds))
 

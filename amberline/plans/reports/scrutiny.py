@@ -11,6 +11,7 @@ from amberline.functions.times import local_day
 from amberline.operators.points import usable_points
 from amberline.operators.rollups import BUCKET_KEY, bucket_by_minute, latency_avg, request_count
 from amberline.operators.selection import named_entities
+from amberline.sources.export_files import read_exports
 from amberline.sources.exports import parse_minute_exports, usable_records
 from amberline.sources.tables import read_table, read_tables
 
@@ -21,7 +22,7 @@ def export_repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     ``counted`` is what the report shows. It is made of distinct ``minutes``, their ``repeats``, and
     ``unverifiable`` records that lack the endpoint or the time by which to recognize a repeat.
     """
-    records = usable_records(parse_minute_exports(read_table(spark, data_dir, "metric_exports")))
+    records = usable_records(parse_minute_exports(read_exports(spark, data_dir, "1m")))
     is_point, copies = F.isnotnull("entity_id") & F.isnotnull("ts"), F.col("count")
     return (
         records.where(F.isnotnull(band_of_micros("value")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from amberline import defaults
 from amberline.operators import points, selection
+from amberline.sources.export_files import read_exports
 from amberline.sources.exports import parse_exports, usable_records
 from amberline.sources.tables import read_table, read_tables
 
@@ -39,7 +40,7 @@ def attach_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the usable records of all exports into plain series rows, without writing anything."""
-    records = usable_records(parse_exports(read_table(spark, data_dir, "metric_exports")))
+    records = usable_records(parse_exports(read_exports(spark, data_dir)))
     return records.select("resolution", "metric", *_POINT_COLUMNS)
 
 
@@ -65,7 +66,22 @@ def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.number_points(series).select("metric", "row_no", *_POINT_COLUMNS)
 
 
-def limit_series(spark: SparkSession, data_dir: str, series_cap: int = defaults.SERIES_CAP) -> DataFrame:
-    """Keep each metric's first daily series by display name, with all their points."""
-    series = points.normalize_series(read_table(spark, data_dir, "daily_series"))
-    return selection.cap_series(series, series_cap).select("metric", "series_rank", *_POINT_COLUMNS)
+def limit_series(
+    spark: SparkSession,
+    data_dir: str,
+    series_cap: int = defaults.SERIES_CAP,
+    start: str | None = None,
+    end: str | None = None,
+    tz: str = defaults.TIME_ZONE,
+    zone: str | None = None,
+) -> DataFrame:
+    """Keep each metric's first daily series by display name, with all their points.
+
+    A local range and a zone, if given, apply before the cap.
+    """
+    series = read_table(spark, data_dir, "daily_series")
+    series = selection.filter_time_range(series, selection.optional_range(start, end, tz))
+    if zone is not None:
+        series = selection.filter_zone(series, read_table(spark, data_dir, "zones"), zone)
+    capped = selection.cap_series(points.normalize_series(series), series_cap)
+    return capped.select("metric", "series_rank", *_POINT_COLUMNS)

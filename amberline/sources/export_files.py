@@ -1,30 +1,120 @@
-"""Metric exports kept as one CSV file each."""
+"""Metric exports kept as files: saved answers of any size, plain or gzipped, in folders of any depth.
 
+Folders tell what a file holds, by names like ``resolution=1m/metric=p95`` or just ``1m/p95``. Files are read line by
+line, so a large one is spread over tasks, and each line is joined to the header of its own file.
+"""
+
+import gzip
+import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from functools import reduce
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amberline.operators.skew import lookup
 from amberline.sinks.files import Folder
-from amberline.sources.exports import fetch_succeeded
-from amberline.sources.tables import read_table
+from amberline.sinks.scratch import materialize
+from amberline.sources.exports import select_exports, with_layout
+from amberline.sources.tables import COLUMNS, has_table, read_table
+
+_CSV_ENDINGS = (".csv", ".csv.gz")
+_BARE_NAMES = {"resolution": "1m|1d", "metric": r"avg|p\d+|count|error_rate"}
+
+_FILE = pa.schema(
+    {
+        "path": pa.string(),
+        "url": pa.string(),
+        "size": pa.int64(),
+        "modified": pa.int64(),
+        "resolution": pa.string(),
+        "metric": pa.string(),
+        "problem": pa.string(),
+    }
+)
+
+
+def list_export_files(
+    spark: SparkSession, location: str, resolution: str | None = None, metric: str | None = None
+) -> DataFrame:
+    """One row per file: its ``path``, ``size``, ``resolution`` and ``metric``; the arguments apply if no folder tells.
+
+    ``export_id`` is a hash of the path and ``fetched_at`` the file's last change. ``problem`` says why it can't be
+    read: ``not_csv`` by its ending, ``hidden`` from Spark by a leading dot or underscore, or ``no_metric``. Only input
+    tables and hidden files that are not CSV, such as ``_SUCCESS``, are left out.
+    """
+    folder, files = Folder(spark, location), []
+    if not folder.exists():
+        raise ValueError(f"There is no folder {folder.uri}")
+    for name, url, size, modified in folder.walk():
+        steps = name.split("/")
+        is_csv = name.lower().endswith(_CSV_ENDINGS)
+        is_hidden = any(step.startswith((".", "_")) for step in steps)
+        if not is_csv and (is_hidden or steps[0].removesuffix(".parquet") in COLUMNS):
+            continue
+        told = {"resolution": resolution, "metric": metric} | _told_by([posixpath.basename(folder.uri), *steps[:-1]])
+        problem = "not_csv" if not is_csv else "hidden" if is_hidden else None if told["metric"] else "no_metric"
+        files.append(dict(told, path=folder.path(name), url=url, size=size, modified=modified, problem=problem))
+    identity = {"export_id": F.xxhash64("path"), "fetched_at": F.timestamp_millis("modified")}
+    return spark.createDataFrame(pa.Table.from_pylist(files, _FILE)).withColumns(identity).drop("modified")
+
+
+def read_export_lines(files: DataFrame, location: str) -> DataFrame:
+    """Open just these files of the folder, from ``list_export_files``, and give what ``parse_exports`` takes.
+
+    That is a row for each non-empty line after a header, and one marked ``is_header`` for each file, even if it is
+    empty or can't be read. All have their file's columns and layout.
+    """
+    # Spark's reader holds the names of all files in one place anyway.
+    readable = files.where(F.isnull("problem")).select("url").toArrow()["url"].to_pylist()
+    lines = materialize(_numbered_lines(files.sparkSession, location, readable))
+    firsts = lines.groupBy("file").agg(F.min(F.struct("place", "text")).alias("first"), F.count("*").alias("lines"))
+    headed = files.withColumn("file", F.xxhash64("url")).join(firsts, "file", "left")
+    headers = materialize(with_layout(headed, F.col("first.text")).withColumn("has_data", F.col("lines") > 1))
+    shared = [name for name in headers.columns if name not in ("file", "url", "first", "lines")]
+    data = lookup(lines, headers, ["file"]).where(F.col("place") != F.col("first.place"))
+    return data.select(*shared, "text", F.lit(False).alias("is_header")).union(
+        headers.select(*shared, "first.text", F.lit(True))
+    )
 
-_METRIC_FOLDER = "metric="
+
+def read_export_files(spark: SparkSession, path: str, metric: str, resolution: str) -> DataFrame:
+    """Downloaded files of one metric, in a form that any export job accepts."""
+    return read_export_lines(list_export_files(spark, path, resolution, metric), path)
 
 
-def land_exports(exports: DataFrame, landing_dir: str) -> None:
-    """Write each successful export's body, byte for byte, to ``<landing_dir>/<export_id>.csv``.
+def read_exports(
+    spark: SparkSession, location: str, resolution: str | None = None, metrics: Sequence[str] = ()
+) -> DataFrame:
+    """The exports table of a data folder, or else the answers saved in it; if asked, only of these kinds.
+
+    A file whose folders don't tell its resolution is taken to have the one asked for.
+    """
+    if has_table(spark, location, "metric_exports"):
+        return select_exports(read_table(spark, location, "metric_exports"), resolution, metrics)
+    files = list_export_files(spark, location, resolution)
+    if files.isEmpty():
+        raise ValueError(f"{location} holds neither the table metric_exports nor saved exports")
+    return read_export_lines(select_exports(files, resolution, metrics), location)
+
+
+def export_folder() -> Column:
+    """The folders that tell an export's resolution and metric."""
+    escaped = (F.replace(F.url_encode(column), F.lit("+"), F.lit("%20")) for column in ("resolution", "metric"))
+    return F.format_string("resolution=%s/metric=%s", *escaped)
+
+
+def save_bodies(exports: DataFrame, name: Column, location: str) -> None:
+    """Write each body, byte for byte, to the file of that relative name; gzipped if it ends in ``.gz``.
 
     Spark's writers choose their own file names, so the tasks write through Arrow. A file gets its
     name only once it is complete and is never replaced, which makes a retried task harmless.
     """
-    folder = Folder(exports.sparkSession, landing_dir)
+    folder = Folder(exports.sparkSession, location)
     folder.make()
     uri = quote(re.sub(r"^s3[an]:", "s3:", folder.uri), safe="/:@")
 
@@ -32,52 +122,36 @@ def land_exports(exports: DataFrame, landing_dir: str) -> None:
         storage, root = FileSystem.from_uri(uri)
         partial = f"{root}/.{uuid.uuid4().hex}.partial"
         for batch in batches:
-            for export_id, body in zip(batch["export_id"], batch["body"]):
-                path = f"{root}/{export_id}.csv"
+            for name, body in zip(batch["name"], batch["body"]):
+                path = f"{root}/{name}"
                 if not storage.get_file_info(path).is_file:
                     with storage.open_output_stream(partial) as stream:
-                        stream.write(body.as_buffer())
+                        stream.write(gzip.compress(body.as_buffer()) if path.endswith(".gz") else body.as_buffer())
+                    storage.create_dir(posixpath.dirname(path))
                     storage.move(partial, path)
-            yield batch.select(["export_id"])
-
-    bodies = exports.where(fetch_succeeded()).select("export_id", F.ifnull("body", F.lit("")).alias("body"))
-    bodies.mapInArrow(write_files, "export_id bigint").write.format("noop").mode("append").save()
-
-
-def read_landed_exports(fetches: DataFrame, landing_dir: str) -> DataFrame:
-    """The given fetches, each with the body that ``land_exports`` wrote for it, if any."""
-    export_id = F.substring_index("file_name", ".", 1).try_cast("bigint")
-    files = _read_files(fetches.sparkSession, landing_dir).select(export_id.alias("export_id"), "body")
-    return fetches.drop("body").join(files, "export_id", "left")
-
-
-def read_export_files(spark: SparkSession, path: str, metric: str, resolution: str) -> DataFrame:
-    """Downloaded CSV files of one metric, as rows of the exports table that any export job accepts."""
-    return _read_files(spark, path).select(
-        F.xxhash64("path").alias("export_id"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.lit(metric).alias("metric"),
-        F.lit(resolution).alias("resolution"),
-        F.lit(200).alias("http_status"),
-        "body",
-    )
-
-
-def read_exports(spark: SparkSession, location: str, resolution: str) -> DataFrame:
-    """The exports of one resolution: CSV files in folders like ``metric=p95``, or else the exports table."""
-    folder = Folder(spark, location)
-    holds_table = folder.uri.endswith(".parquet") or folder.exists("metric_exports.parquet")
-    names = [] if holds_table else [name for name in folder.children() if name.startswith(_METRIC_FOLDER)]
-    if not names:
-        return read_table(spark, location, "metric_exports").where(F.col("resolution") == resolution)
-    downloads = (
-        read_export_files(spark, folder.path(name), name.removeprefix(_METRIC_FOLDER), resolution) for name in names
-    )
-    return reduce(DataFrame.unionByName, downloads)
-
-
-def _read_files(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    return files.select(
-        "path", "modificationTime", "_metadata.file_name", F.col("content").cast("string").alias("body")
-    )
+            yield batch.select(["name"])
+
+    bodies = exports.select(name.alias("name"), F.ifnull("body", F.lit("")).alias("body"))
+    bodies.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+
+
+def _told_by(folders: Sequence[str]) -> dict[str, str]:
+    """The resolution and metric that folder names tell; the innermost wins."""
+    return {
+        kind: unquote(match[1] or match[2])
+        for name in folders
+        for kind, bare in _BARE_NAMES.items()
+        if (match := re.fullmatch(f"{kind}=(.+)|({bare})", name))
+    }
+
+
+def _numbered_lines(spark: SparkSession, location: str, urls: list[str]) -> DataFrame:
+    """The non-empty lines of the files: a hash of the ``file``'s URL, a ``place`` to order by, and the ``text``."""
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    lines = reader.text(re.sub(r"[][{}*?\\]", r"\\\g<0>", Folder(spark, location).uri), lineSep="\n")
+    url, line = F.col("_metadata.file_path"), F.col("value")
+    place = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"))
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # Spark applies the condition on URLs to its listing, and opens no other file.
+    wanted = lines.where(url.isin(urls) & ~line.isin("", "\r"))
+    return wanted.select(F.xxhash64(url).alias("file"), place.alias("place"), text.alias("text"))

@@ -21,15 +21,46 @@ EXPORT_HEADERS = {
     "value": "value",
 }
 
-_FETCH_COLUMNS = ("export_id", "fetched_at", "metric", "resolution")
+LINE_PROBLEMS = ("bad_shape", "bad_key", "bad_value")
+
+_FETCH_COLUMNS = ("fetched_at", "metric", "resolution")
 _LINES_PER_BLOCK = 2_000
 
+# A body with more bytes than this is parsed by several tasks, however large the input is.
+LONG_BODY_BYTES = 8 << 20
+
 
 def fetch_succeeded() -> Column:
     """Whether an export's fetch was answered with success; a timeout has no status."""
     return F.col("http_status").eqNullSafe(200)
 
 
+def select_exports(exports: DataFrame, resolution: str | None, metrics: Sequence[str] = ()) -> DataFrame:
+    """The exports of a resolution and of some metrics, where given. Files that don't tell their metric stay."""
+    if resolution:
+        exports = exports.where(F.col("resolution") == resolution)
+    return exports.where(F.isnull("metric") | F.col("metric").isin(*metrics)) if metrics else exports
+
+
+def export_key(rows: DataFrame) -> list[str]:
+    """The columns that name an export: its id, and its path if it is a file."""
+    return [name for name in ("export_id", "path") if name in rows.columns]
+
+
+def with_layout(exports: DataFrame, header_line: Column) -> DataFrame:
+    """Add the header's ``width`` in fields, and for each export column its place, such as ``value_index``."""
+    indexes = {f"{name}_index": field_index("header", header) for name, header in EXPORT_HEADERS.items()}
+    split = _compute_once(exports, {"header": split_fields(header_line)})
+    return split.withColumns({"width": field_count("header"), **indexes}).drop("header")
+
+
+def complete_exports(exports: DataFrame) -> DataFrame:
+    """The ``export_id`` of each readable body that wasn't cut off: a last line follows its header, and is as wide."""
+    last_width = field_count(split_fields(F.try_element_at("lines", F.lit(-1))))
+    bound = _bind_headers(exports, tuple(EXPORT_HEADERS))
+    return bound.where(F.isnull("problem") & (last_width == F.col("width"))).select("export_id")
+
+
 def parse_exports(
     exports: DataFrame,
     needed_columns: Sequence[str] = tuple(EXPORT_HEADERS),
@@ -37,11 +68,12 @@ def parse_exports(
 ) -> DataFrame:
     """One row per data line of each export, its fields bound by that export's own header.
 
-    Rows carry the export's id, fetch time, metric and resolution, the typed fields, the line's
-    ``text`` and a ``problem``, which is null for a usable record. An export without lines to read
-    gives a single row, with its whole body as the text, so nothing vanishes without a trace:
+    ``exports`` are rows of the exports table, or saved files from ``read_export_lines``. The result has the
+    export's key, fetch time, metric and resolution, the typed fields, the line's ``text`` and a ``problem``,
+    which is null for a usable record. An export without lines to read gives a single row, with its body
+    or its file's first line as the text, so nothing vanishes without a trace:
 
-    * ``failed``: the fetch didn't succeed.
+    * ``failed``: the fetch didn't succeed. A file has the problem from ``list_export_files`` instead.
     * ``bad_header``: the body is empty or its header lacks one of ``needed_columns``.
     * ``no_data``: nothing follows the header.
 
@@ -51,7 +83,8 @@ def parse_exports(
     * ``bad_key``: a field of ``key`` is empty or invalid.
     * ``bad_value``: the value is neither a finite number nor missing (empty or ``NaN``).
     """
-    fields = _split_into_fields(_bind_headers(exports, needed_columns))
+    lines = (_lines_of_bodies if "body" in exports.columns else _lines_of_files)(exports, needed_columns)
+    fields = _compute_once(lines, {"fields": F.when(F.isnull("problem"), split_fields("text"))})
     texts = {name: unquote(F.get("fields", F.col(f"{name}_index"))) for name in EXPORT_HEADERS}
     records = _compute_once(fields, {name: texts.pop(name) for name in (*key, "value")}).withColumns(texts)
     typed = {"value": parse_decimal("value"), "has_value": F.col("value") != "NaN"}
@@ -62,12 +95,12 @@ def parse_exports(
         .when(reduce(or_, map(F.isnull, key)), "bad_key")
         .when(F.col("has_value") & F.isnull("value"), "bad_value")
     )
-    return records.select(*_FETCH_COLUMNS, *EXPORT_HEADERS, "text", problem.alias("problem"))
+    return records.select(*export_key(records), *_FETCH_COLUMNS, *EXPORT_HEADERS, "text", problem.alias("problem"))
 
 
-def parse_minute_exports(exports: DataFrame) -> DataFrame:
+def parse_minute_exports(exports: DataFrame, metrics: Sequence[str] = ()) -> DataFrame:
     """Minute exports as the band reports read them: a record needs a name and a value, nothing else."""
-    return parse_exports(exports.where(F.col("resolution") == "1m"), ["api_name", "value"], key=["api_name"])
+    return parse_exports(select_exports(exports, "1m", metrics), ["api_name", "value"], key=["api_name"])
 
 
 def usable_records(parsed: DataFrame) -> DataFrame:
@@ -78,47 +111,54 @@ def usable_records(parsed: DataFrame) -> DataFrame:
 def split_rejects(parsed: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
     """Parse once, and return the given columns of the usable records and a list of all other input.
 
-    That list has the ``export_id``, ``text`` and ``reason`` of each export or line that gave no record.
+    That list has the export's key, the ``text`` and the ``reason`` of each export or line that gave no record.
     """
     is_rejected = F.isnotnull("problem")
-    kept = dict.fromkeys(["export_id", "problem", *columns])
+    kept = dict.fromkeys([*export_key(parsed), "problem", *columns])
     stored = materialize(parsed.select(*kept, F.when(is_rejected, F.col("text")).alias("text")))
-    rejects = stored.where(is_rejected).select("export_id", "text", F.col("problem").alias("reason"))
+    rejects = stored.where(is_rejected).select(*export_key(parsed), "text", F.col("problem").alias("reason"))
     return stored.where(~is_rejected).select(*columns), rejects
 
 
-def _bind_headers(exports: DataFrame, needed_columns: Sequence[str]) -> DataFrame:
-    """Per export: its lines, the position of each column, and what is wrong with it as a whole."""
-    bodies = _compute_once(exports, {"lines": F.when(fetch_succeeded(), split_lines("body"))})
-    bodies = _compute_once(bodies, {"header": split_fields(F.get("lines", 0))})
-    indexes = {name: field_index("header", header) for name, header in EXPORT_HEADERS.items()}
-    needed = [field_count("header"), *(indexes[name] for name in needed_columns)]
-    problem = (
-        F.when(~fetch_succeeded(), "failed")
-        .when(reduce(or_, map(F.isnull, needed)), "bad_header")
-        .when(F.array_size("lines") == 1, "no_data")
-    )
-    return bodies.select(
-        *_FETCH_COLUMNS,
-        "body",
-        "lines",
-        problem.alias("problem"),
-        F.array_size("header").alias("width"),
-        *(index.alias(f"{name}_index") for name, index in indexes.items()),
-    )
+def _export_problem(unread: Column, has_data: Column, needed_columns: Sequence[str]) -> Column:
+    """What is wrong with an export as a whole."""
+    needed = ["width", *(f"{name}_index" for name in needed_columns)]
+    return F.coalesce(unread, F.when(reduce(or_, map(F.isnull, needed)), "bad_header").when(~has_data, "no_data"))
 
 
-def _split_into_fields(bound: DataFrame) -> DataFrame:
-    readable = F.isnull("problem")
-    first_lines = F.sequence(F.lit(2), F.array_size("lines"), F.lit(_LINES_PER_BLOCK))
-    in_blocks = F.transform(first_lines, lambda first: F.slice("lines", first, _LINES_PER_BLOCK))
-    texts = F.when(readable, in_blocks).otherwise(F.array(F.array("body")))
-    blocks = bound.select("*", F.posexplode(texts).alias("block", "texts")).drop("body", "lines")
-    # A large input keeps all cores busy as it is. In a smaller one, a single long body would hold up the job.
-    if not (blocks.isStreaming or is_large(blocks)):
-        blocks = over_all_cores(blocks, "export_id", "block")
-    lines = blocks.withColumn("text", F.explode_outer("texts")).drop("block", "texts")
-    return _compute_once(lines, {"fields": F.when(readable, split_fields("text"))})
+def _bind_headers(exports: DataFrame, needed_columns: Sequence[str]) -> DataFrame:
+    """Per body: its ``lines``, their layout, and its ``problem``."""
+    bodies = _compute_once(exports, {"lines": F.when(fetch_succeeded(), split_lines("body"))})
+    problem = _export_problem(F.when(~fetch_succeeded(), "failed"), F.array_size("lines") > 1, needed_columns)
+    return with_layout(bodies, F.get("lines", 0)).withColumn("problem", problem)
+
+
+def _lines_of_bodies(exports: DataFrame, needed_columns: Sequence[str]) -> DataFrame:
+    def in_blocks(bodies: DataFrame) -> DataFrame:
+        last_line = F.when(F.isnull("problem"), F.array_size("lines")).otherwise(2)
+        first_line = F.explode(F.sequence(F.lit(2), last_line, F.lit(_LINES_PER_BLOCK)))
+        texts = F.when(F.isnull("problem"), F.slice("lines", "block", _LINES_PER_BLOCK)).otherwise(F.array("body"))
+        bound = _bind_headers(bodies, needed_columns)
+        return bound.withColumn("block", first_line).withColumn("texts", texts).drop("body", "lines")
+
+    def spread(bodies: DataFrame) -> DataFrame:
+        return over_all_cores(in_blocks(bodies), "export_id", "block")
+
+    if exports.isStreaming:
+        blocks = in_blocks(exports)
+    elif is_large(exports):
+        # A large input keeps all cores busy as it is, and reading it twice costs less than shuffling it.
+        is_long = (F.octet_length("body") > LONG_BODY_BYTES).eqNullSafe(True)
+        blocks = in_blocks(exports.where(~is_long)).union(spread(exports.where(is_long)))
+    else:
+        blocks = spread(exports)
+    return blocks.withColumn("text", F.explode_outer("texts")).drop("block", "texts")
+
+
+def _lines_of_files(lines: DataFrame, needed_columns: Sequence[str]) -> DataFrame:
+    """The data lines of the sound files, and the header's row of the others."""
+    judged = lines.withColumn("problem", _export_problem(F.col("problem"), F.col("has_data"), needed_columns))
+    return judged.where(F.col("is_header") == F.isnotnull("problem"))
 
 
 def _compute_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -1,42 +1,23 @@
 """Jobs that keep tables give the same result after a stop or a rerun as after one unbroken run."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import date
-from itertools import count
 from pathlib import Path
 
 import pytest
 
 from amberline.jobs import all_jobs
 from amberline.plans.ingest.series_upkeep import upsert_points
-from amberline.sinks.files import Folder
 from amberline.sinks.table import Table
 from amberline.sinks.versions import VersionedFolder
 from amberline.sources.export_files import read_export_files
 from amberline.sources.exports import parse_exports, usable_records
 from amberline.sql import statements
-from tests.building import HEADER, at, collected, csv_lines, frame, log
+from tests.building import HEADER, at, collected, csv_lines, exports, frame, log, stopped_at_publication
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 JOBS, STATEMENTS = all_jobs(), statements()
 
 
-@contextmanager
-def stopped_at_publication(number: int) -> Iterator[None]:
-    """Expect the block to die with the files of its n-th write in place, but not yet published."""
-    write_text, publications = Folder.write_text, count(1)
-
-    def failing(folder: Folder, name: str, text: str) -> None:
-        if name.endswith("_manifest.json") and next(publications) == number:
-            raise OSError("power cut")
-        write_text(folder, name, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(Folder, "write_text", failing)
-        yield
-
-
 def published(output: str) -> int:
     return len(list(Path(output).rglob("_manifest.json")))
 
@@ -68,6 +49,31 @@ def test_a_restart_neither_loses_nor_doubles_rows(spark, awkward_dir, output, na
     assert_matches_sql(JOBS[name](spark, awkward_dir, output), STATEMENTS[name], awkward_dir)
 
 
+def test_a_restarted_daily_summary_equals_an_unbroken_one(spark, awkward_dir, output):
+    job = JOBS["stream_daily_summary"]
+    with stopped_at_publication(5):
+        job(spark, awkward_dir, output)
+    assert_same_rows(collected(job(spark, awkward_dir, output)), collected(job(spark, awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"), [("entity_name_upsert", ""), ("daily_export_merge", "points"), ("daily_summary_backfill", "")]
+)
+def test_a_rerun_on_changed_input_stores_what_a_fresh_run_would(spark, tables, output, name, kept):
+    first = {
+        "entities": [("E1", "/cart")],
+        "daily_series": [("p50", "E1", "/cart", at(), 1000.0, at(days=-2))],
+        "metric_exports": exports("1d", p50=[f"E1,/cart,{at()},2000", f"E2,/tied,{at()},3000"]),
+    }
+    late = [("p50", entity, "/late", at(), 7000.0, at(days=n)) for entity, n in [("E1", -1), ("E2", 0), ("E3", 0)]]
+    changed = first | {"entities": [("E1", "/cart"), ("E9", "/new")], "daily_series": first["daily_series"] + late}
+    for folder, inputs in [("rerun", first), ("rerun", changed), ("fresh", changed)]:
+        JOBS[name](spark, tables(**inputs), f"{output}/{folder}")
+    rerun, fresh = (collected(Table(spark, f"{output}/{folder}/{kept}").read()) for folder in ("rerun", "fresh"))
+    assert any("/late" in row for row in fresh)
+    assert_same_rows(rerun, fresh)
+
+
 @pytest.mark.parametrize("name", ["minute_series_upsert", "daily_summary_backfill", "stream_minute_metrics"])
 def test_a_rerun_skips_finished_work(spark, awkward_dir, output, name):
     first = collected(JOBS[name](spark, awkward_dir, output))
