@@ -5,54 +5,166 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amberline.defaults import MINUTE_PERCENTILES, TIME_ZONE
+from amberline.defaults import DAILY_PERCENTILES, MINUTE_PERCENTILES, TIME_ZONE
 from amberline.operators.daily_summary import summary_metrics
+from amberline.operators.orders import measure_orders, within_caps
 from amberline.operators.points import percentile_metrics
-from amberline.operators.rollups import as_series, daily_metrics, minute_metrics
-from amberline.operators.selection import attach_names, series_order
+from amberline.operators.rollups import (
+    as_series,
+    daily_metrics,
+    latency_tallies,
+    minute_metrics,
+    traffic_tallies,
+    with_mean,
+    with_traffic,
+)
+from amberline.operators.selection import (
+    TimeRange,
+    attach_names,
+    cap_endpoints,
+    filter_time_range,
+    filter_zone,
+    optional_range,
+    series_order,
+)
 from amberline.operators.sizing import into_ranges
 from amberline.sinks.csv_files import read_csv, write_csv
+from amberline.sinks.files import Folder
 from amberline.sinks.scratch import materialize, scratch_dir
 from amberline.sinks.versions import VersionedFolder
 from amberline.sources.exports import EXPORT_HEADERS
-from amberline.sources.tables import read_tables
+from amberline.sources.specs import invalid_specs, single_spec, validate_specs
+from amberline.sources.tables import read_table, read_tables
+
+_MINUTE_METRICS = ["avg", *percentile_metrics(MINUTE_PERCENTILES)]
+_POINT_COLUMNS = ("metric", "entity_id", "api_name", "ts", "value")
+_FIELD_TYPES = {"ts": "timestamp", "value": "double"}
+_LINE_SCHEMA = ", ".join(f"`{header}` {_FIELD_TYPES.get(name, 'string')}" for name, header in EXPORT_HEADERS.items())
 
 
 def export_series(
-    buckets: DataFrame, entities: DataFrame, metrics: Sequence[str], output_dir: str
+    buckets: DataFrame, entities: DataFrame, metrics: Sequence[str], output_dir: str, series_cap: int | None = None
 ) -> DataFrame:
     """Publish one sorted CSV export per metric column of ``buckets``, and return what they hold.
 
     Buckets are sorted across tasks before they become one row per metric, which keeps the shuffle small.
     """
-    spark = buckets.sparkSession
-    order = [*series_order(), "ts"]
-    named = into_ranges(attach_names(materialize(buckets), entities), *order)
-    lines = (
-        as_series(named, metrics)
-        .sortWithinPartitions("metric", *order)
-        .withColumn("metric_id", F.col("metric"))
-        .select(*(F.col(name).alias(header) for name, header in EXPORT_HEADERS.items()), "metric")
-    )
-    exports = VersionedFolder(spark, output_dir)
+    named = attach_names(cap_endpoints(materialize(buckets), entities, series_cap), entities)
+    exports = VersionedFolder(buckets.sparkSession, output_dir)
     with exports.new_version() as draft:
-        write_csv(lines, draft.path, partition_by=["metric"])
-    written = read_csv(spark, exports.current().path, lines.schema).toDF(*EXPORT_HEADERS, "metric")
-    return written.select("metric", "entity_id", "api_name", "ts", "value")
+        _write_exports(as_series(into_ranges(named, *series_order(), "ts"), metrics), ["metric"], draft.path)
+    return _read_exports(buckets.sparkSession, exports.current().path, "metric string").select(*_POINT_COLUMNS)
+
 
+def export_ordered_series(
+    orders: DataFrame, requests: DataFrame, entities: DataFrame, zones: DataFrame, output_dir: str
+) -> DataFrame:
+    """Publish, in one step, ``invalid_specs`` and the exports of all valid orders; return what those hold.
 
-def minute_series_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each endpoint's average, p50, p75 and p95 latency per minute as CSV."""
-    requests, entities = read_tables(spark, data_dir, "requests", "entities")
-    metrics = ["avg", *percentile_metrics(MINUTE_PERCENTILES)]
+    An order's exports lie in ``exports/spec_id=N``, which the reports from exports take as their data folder.
+    """
+    spark, specs = orders.sparkSession, materialize(validate_specs(orders))
+    timed = requests.where(F.isnotnull("latency_us"))
+    minutes = with_mean(measure_orders(timed, zones, specs, "1m", latency_tallies("latency_us"), MINUTE_PERCENTILES))
+    days = materialize(with_traffic(measure_orders(requests, zones, specs, "1d", traffic_tallies(), DAILY_PERCENTILES)))
+    daily = as_series(days, summary_metrics()).where(F.isnotnull("value")).withColumn("resolution", F.lit("1d"))
+    points = daily.unionByName(as_series(materialize(minutes), _MINUTE_METRICS).withColumn("resolution", F.lit("1m")))
+
+    # All latency metrics of an order have the same endpoints, and so have its two traffic metrics.
+    is_traffic = F.col("metric").isin("count", "error_rate").alias("is_traffic")
+    listed = daily.select("spec_id", "entity_id", is_traffic).distinct()
+    named = materialize(within_caps(listed, entities, specs, "is_traffic"))
+    kept = points.select("*", is_traffic).join(named, listed.columns)
+
+    exports, folders = VersionedFolder(spark, output_dir), ["spec_id", "resolution", "metric"]
+    with exports.new_version() as draft:
+        write_csv(invalid_specs(specs), f"{draft.path}/invalid_specs")
+        written = Folder(spark, f"{draft.path}/exports")
+        _write_exports(into_ranges(kept, *folders, *series_order(), "ts"), folders, written.uri)
+        for (spec_id,) in specs.where(F.col("status") == "ok").select("spec_id").toLocalIterator():
+            if not written.exists(f"spec_id={spec_id}"):
+                header = ",".join(EXPORT_HEADERS.values())
+                written.write_text(f"spec_id={spec_id}/resolution=1d/metric=count/empty.csv", f"{header}\n")
+    path = f"{exports.current().path}/exports"
+    exported = _read_exports(spark, path, "spec_id bigint, resolution string, metric string")
+    return exported.select("spec_id", "resolution", *_POINT_COLUMNS)
+
+
+def minute_series_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tz: str = TIME_ZONE,
+    start: str | None = None,
+    end: str | None = None,
+    zone: str | None = None,
+    series_cap: int | None = None,
+) -> DataFrame:
+    """Export each endpoint's average, p50, p75 and p95 latency per minute as CSV.
+
+    A local range, a zone and a cap on the number of endpoints, in that order, apply only if they are given.
+    """
+    minutes = minute_metrics(_requests(spark, data_dir, optional_range(start, end, tz), zone), MINUTE_PERCENTILES)
     output_dir = output_dir or scratch_dir(spark, "exports")
-    return export_series(minute_metrics(requests, MINUTE_PERCENTILES), entities, metrics, output_dir)
+    return export_series(minutes, read_table(spark, data_dir, "entities"), _MINUTE_METRICS, output_dir, series_cap)
 
 
 def daily_series_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tz: str = TIME_ZONE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tz: str = TIME_ZONE,
+    start: str | None = None,
+    end: str | None = None,
+    zone: str | None = None,
+    series_cap: int | None = None,
 ) -> DataFrame:
-    """Export each endpoint's p50, p70, p90, request count and error rate per local day as CSV."""
-    requests, entities = read_tables(spark, data_dir, "requests", "entities")
+    """Export each endpoint's p50, p70, p90, request count and error rate per local day as CSV.
+
+    A local range, a zone and a cap on the number of endpoints, in that order, apply only if they are given.
+    """
+    days = daily_metrics(_requests(spark, data_dir, optional_range(start, end, tz), zone), tz)
     output_dir = output_dir or scratch_dir(spark, "exports")
-    return export_series(daily_metrics(requests, tz), entities, summary_metrics(), output_dir)
+    return export_series(days, read_table(spark, data_dir, "entities"), summary_metrics(), output_dir, series_cap)
+
+
+def series_exports_by_spec(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    specs_path: str | None = None,
+    tz: str = TIME_ZONE,
+    start: str | None = None,
+    end: str | None = None,
+    zone: str | None = None,
+    series_cap: int | None = None,
+) -> DataFrame:
+    """Answer every order with minute and daily series exports, under its range, zone and series cap together.
+
+    The orders are read from ``specs_path``, or else from beside the other tables. Given a range instead, the one
+    order that it makes with ``tz``, ``zone`` and ``series_cap`` is answered, under the id 0.
+    """
+    if time_range := optional_range(start, end, tz):
+        orders = single_spec(spark, time_range, zone, series_cap)
+    elif zone is None and series_cap is None:
+        orders = read_table(spark, specs_path or data_dir, "report_specs")
+    else:
+        raise ValueError("A zone or a series cap needs a start and an end")
+    tables = read_tables(spark, data_dir, "requests", "entities", "zones")
+    return export_ordered_series(orders, *tables, output_dir or scratch_dir(spark, "exports"))
+
+
+def _requests(spark: SparkSession, data_dir: str, time_range: TimeRange | None, zone: str | None) -> DataFrame:
+    requests = filter_time_range(read_table(spark, data_dir, "requests"), time_range)
+    return requests if zone is None else filter_zone(requests, read_table(spark, data_dir, "zones"), zone)
+
+
+def _write_exports(points: DataFrame, folders: Sequence[str], path: str) -> None:
+    lines = points.sortWithinPartitions(*folders, *series_order(), "ts").withColumn("metric_id", F.col("metric"))
+    headed = (F.col(name).alias(header) for name, header in EXPORT_HEADERS.items())
+    write_csv(lines.select(*headed, *folders), path, partition_by=folders)
+
+
+def _read_exports(spark: SparkSession, path: str, folder_schema: str) -> DataFrame:
+    written = read_csv(spark, path, f"{_LINE_SCHEMA}, {folder_schema}")
+    return written.toDF(*EXPORT_HEADERS, *written.columns[len(EXPORT_HEADERS) :])

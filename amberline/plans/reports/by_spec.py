@@ -1,76 +1,37 @@
 """Serving many report orders, each with its own range, time zone and zone, from shared passes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import DAILY_PERCENTILES
 from amberline.functions.bands import BANDS, band_of_micros, band_tallies
-from amberline.functions.times import DAY, format_utc, local_day, micros_between, period_number, shift, utc_day
-from amberline.operators.ordered import number_rows
-from amberline.operators.percentiles import aggregate_percentiles, in_millis
-from amberline.operators.rollups import (
-    attributable,
-    bucket_by_minute,
-    latency_avg,
-    request_count,
-    server_error_rate,
-)
-from amberline.operators.selection import series_order
-from amberline.operators.skew import lookup
+from amberline.functions.numbers import percentage
+from amberline.functions.times import format_utc
+from amberline.operators.orders import SPECS_PER_PASS, in_passes, measure_orders, within_caps
+from amberline.operators.percentiles import in_millis
+from amberline.operators.rollups import latency_tallies, traffic_tallies, with_mean
 from amberline.sinks.csv_files import read_csv, write_csv
 from amberline.sinks.files import Folder
 from amberline.sinks.reports import AVERAGE_BAND_LAYOUT
 from amberline.sinks.scratch import materialize, scratch_dir
 from amberline.sinks.versions import VersionedFolder
-from amberline.sources.specs import validate_specs
-from amberline.sources.tables import read_table, read_tables
+from amberline.sources.specs import invalid_specs, validate_specs
+from amberline.sources.tables import read_table, read_tables, tables_identity
 
-SPECS_PER_PASS = 32
-
-_ALL_ENDPOINTS = "all"
+_TABLES = ("requests", "entities", "zones")
 _REPORT_SCHEMA = "api_name string, green bigint, yellow bigint, red bigint, spec_id bigint"
 
 
-def requests_by_spec(requests: DataFrame, zones: DataFrame, specs: DataFrame) -> DataFrame:
-    """Each request once per valid order that covers it, with its ``spec_id``, ``series_cap`` and local ``day``.
-
-    ``specs`` come from ``validate_specs``. An order is listed under its scope and each day of the log
-    that it touches, and a request under each ordered scope that holds its endpoint. That turns both
-    conditions into one equi-join, in which nearly every match is kept.
-    """
-    specs = specs.where(F.col("status") == "ok")
-    earliest, latest = specs.agg(F.min(F.unix_micros("start")), F.max(F.unix_micros("end"))).first()
-    ordered_time = F.col("ts").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in (earliest, latest)))
-    requests = attributable(requests).where(ordered_time).withColumn("utc_day", period_number("ts", DAY))
-    spec_days = _list_by_day(specs, *requests.agg(F.min("utc_day"), F.max("utc_day")).first())
-
-    scope = F.coalesce(F.concat(F.lit("zone "), "zone_id"), F.lit(_ALL_ENDPOINTS))
-    ordered = zones.join(specs, "zone_id", "left_semi").groupBy("entity_id").agg(F.collect_set(scope).alias("zones"))
-    scopes = F.array_append(F.coalesce("zones", F.array()), _ALL_ENDPOINTS)
-    scoped = lookup(requests, materialize(ordered), ["entity_id"], "left").withColumn("scope", F.explode(scopes))
-    matches = lookup(scoped, materialize(spec_days.withColumn("scope", scope)), ["scope", "utc_day"])
-    day = F.coalesce(utc_day(shift("ts", F.col("utc_offset"))), local_day("ts", F.col("tz")))
-    return matches.where((F.col("ts") >= F.col("start")) & (F.col("ts") < F.col("end"))).select(
-        "spec_id", "series_cap", day.alias("day"), "entity_id", "ts", "latency_us", "is_error"
-    )
-
-
 def average_bands_by_spec(
     requests: DataFrame, entities: DataFrame, zones: DataFrame, specs: DataFrame
 ) -> DataFrame:
     """The average band report of every valid order, after that order's series cap."""
-    series = (
-        bucket_by_minute(requests_by_spec(requests.where(F.isnotnull("latency_us")), zones, specs))
-        .groupBy("spec_id", "series_cap", "entity_id", "ts")
-        .agg(band_of_micros(latency_avg()).alias("band"))
-        .groupBy("spec_id", "series_cap", "entity_id")
-        .agg(*band_tallies("band"))
-        .join(entities, "entity_id", "left")
-    )
-    within_cap = F.isnull("series_cap") | (F.col("place") <= F.col("series_cap"))
+    timed = requests.where(F.isnotnull("latency_us"))
+    minutes = with_mean(measure_orders(timed, zones, specs, "1m", latency_tallies("latency_us")))
+    series = minutes.groupBy("spec_id", "entity_id").agg(*band_tallies(band_of_micros("avg")))
     return (
-        number_rows(series, ["spec_id"], series_order(), "place")
-        .where(within_cap & F.isnotnull("api_name") & (F.greatest(*BANDS) > 0))
+        within_caps(series, entities, specs)
+        .where(F.isnotnull("api_name") & (F.greatest(*BANDS) > 0))
         .groupBy("spec_id", "api_name")
         .agg(*(F.sum(band).alias(band) for band in BANDS))
     )
@@ -82,34 +43,37 @@ def publish_ordered_reports(
     entities: DataFrame,
     zones: DataFrame,
     output_dir: str,
+    input_id: str,
     specs_per_pass: int = SPECS_PER_PASS,
 ) -> DataFrame:
     """Publish ``invalid_specs`` and, under ``reports``, one CSV per valid order; return the reports' rows.
 
-    Orders are served ``specs_per_pass`` at a time, and each pass is published when it ends. A
-    restart keeps the published reports and serves the remaining orders.
+    Orders are served ``specs_per_pass`` at a time, and each pass is published when it ends. A later run keeps a
+    published report only if all fields of its order are the same, and so is ``input_id``, which must change
+    whenever the three tables do.
     """
-    if specs_per_pass < 1:
-        raise ValueError("specs_per_pass must be at least 1")
     spark = orders.sparkSession
-    specs = materialize(validate_specs(orders))
-    valid = F.col("status") == "ok"
+    terms = "spec_id", F.unix_micros("start"), F.unix_micros("end"), "tz", "zone_id", "series_cap", F.lit(input_id)
+    specs = materialize(validate_specs(orders).withColumn("terms", F.sha2(F.to_json(F.struct(*terms)), 256)))
     with VersionedFolder(spark, f"{output_dir}/invalid_specs").new_version() as draft:
-        write_csv(specs.where(~valid).select("spec_id", F.col("status").alias("reason")), draft.path)
+        write_csv(invalid_specs(specs), draft.path)
 
     reports = VersionedFolder(spark, f"{output_dir}/reports")
-    while True:
-        finished = _finished_reports(reports)
-        waiting = specs.where(valid & ~F.col("spec_id").isin(list(finished)))
-        spec_ids = [row.spec_id for row in waiting.orderBy("start", "spec_id").take(specs_per_pass)]
-        if not spec_ids:
-            break
-        rows = average_bands_by_spec(requests, entities, zones, specs.where(F.col("spec_id").isin(spec_ids)))
-        _publish_reports(reports, rows, spec_ids)
+    published = reports.current().manifest["reports"] if reports.latest() else {}
+    is_published = F.col("terms").isin(list(published))
+    finished = {row.terms: published[row.terms] for row in specs.where(is_published).select("terms").collect()}
+    for waiting in in_passes(specs.where(~is_published), specs_per_pass):
+        spec_ids = dict(waiting.select("terms", "spec_id").collect())
+        if spec_ids or finished != published:
+            with reports.new_version() as draft:
+                if spec_ids:
+                    rows = average_bands_by_spec(requests, entities, zones, waiting)
+                    _write_reports(rows, list(spec_ids.values()), draft.path)
+                finished |= {terms: f"{draft.name}/spec_id={spec_id}" for terms, spec_id in spec_ids.items()}
+                draft.manifest["reports"] = finished
 
     written = read_csv(spark, list(map(reports.path, finished.values())), _REPORT_SCHEMA, reports.uri)
-    ordered = written.join(specs.where(valid), "spec_id", "left_semi")
-    return ordered.select("spec_id", *AVERAGE_BAND_LAYOUT.headers)
+    return written.select("spec_id", *AVERAGE_BAND_LAYOUT.headers)
 
 
 def report_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,54 +99,23 @@ def band_reports_by_spec(
     The orders are read from ``specs_path``, or else from beside the other tables.
     """
     specs = read_table(spark, specs_path or data_dir, "report_specs")
-    tables = read_tables(spark, data_dir, "requests", "entities", "zones")
-    return publish_ordered_reports(specs, *tables, output_dir or scratch_dir(spark, "reports"), specs_per_pass)
+    input_id, tables = tables_identity(spark, data_dir, *_TABLES), read_tables(spark, data_dir, *_TABLES)
+    output_dir = output_dir or scratch_dir(spark, "reports")
+    return publish_ordered_reports(specs, *tables, output_dir, input_id, specs_per_pass)
 
 
 def daily_metrics_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give traffic, error rate and exact percentiles per order, endpoint and day of the order's time zone."""
-    requests, zones, specs = read_tables(spark, data_dir, "requests", "zones", "report_specs")
-    keys = ["spec_id", "day", "entity_id"]
-    return aggregate_percentiles(
-        requests_by_spec(requests, zones, materialize(validate_specs(specs))),
-        keys,
-        "latency_us",
-        DAILY_PERCENTILES,
-        request_count().alias("requests"),
-        server_error_rate().alias("error_rate"),
-    ).select(*keys, "requests", "error_rate", *in_millis(DAILY_PERCENTILES))
-
-
-def _list_by_day(specs: DataFrame, first_day: int | None, last_day: int | None) -> DataFrame:
-    """Each order once per ``utc_day`` between the given ones that it touches.
-
-    ``utc_offset`` saves looking up the time zone for every request. It is null on a day of a clock change.
-    """
+    requests, zones, orders = read_tables(spark, data_dir, "requests", "zones", "report_specs")
+    specs = materialize(validate_specs(orders))
+    days = measure_orders(requests, zones, specs, "1d", traffic_tallies(), DAILY_PERCENTILES)
+    error_rate = percentage("errors", "requests").alias("error_rate")
+    return days.select("spec_id", "day", "entity_id", "requests", error_rate, *in_millis(DAILY_PERCENTILES))
+
 
-    def offset_at_start_of(day: Column) -> Column:
-        instant = F.timestamp_micros(day * DAY)
-        return micros_between(instant, F.from_utc_timestamp(instant, F.col("tz")))
-
-    from_day = F.greatest(period_number("start", DAY), F.lit(first_day or 0))
-    to_day = F.least(period_number("end", DAY), F.lit(last_day or 0))
-    days = specs.where(from_day <= to_day).withColumn("utc_day", F.explode(F.sequence(from_day, to_day)))
-    offset, next_offset = (offset_at_start_of(F.col("utc_day") + ahead) for ahead in (0, 1))
-    return days.withColumn("utc_offset", F.when(offset == next_offset, offset))
-
-
-def _finished_reports(reports: VersionedFolder) -> dict[int, str]:
-    latest = reports.latest()
-    return {int(spec_id): folder for spec_id, folder in latest.manifest["reports"].items()} if latest else {}
-
-
-def _publish_reports(reports: VersionedFolder, rows: DataFrame, spec_ids: list[int]) -> None:
-    with reports.new_version() as draft:
-        write_csv(rows.orderBy("spec_id", "api_name"), draft.path, partition_by=["spec_id"])
-        written = Folder(rows.sparkSession, draft.path)
-        finished = _finished_reports(reports)
-        for spec_id in spec_ids:
-            name = f"spec_id={spec_id}"
-            if not written.exists(name):
-                written.write_text(f"{name}/empty.csv", ",".join(AVERAGE_BAND_LAYOUT.headers) + "\n")
-            finished[spec_id] = f"{draft.name}/{name}"
-        draft.manifest["reports"] = finished
+def _write_reports(rows: DataFrame, spec_ids: list[int], path: str) -> None:
+    write_csv(rows.orderBy("spec_id", "api_name"), path, partition_by=["spec_id"])
+    written = Folder(rows.sparkSession, path)
+    for name in (f"spec_id={spec_id}" for spec_id in spec_ids):
+        if not written.exists(name):
+            written.write_text(f"{name}/empty.csv", ",".join(AVERAGE_BAND_LAYOUT.headers) + "\n")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from amberline.defaults import TIME_ZONE
 from amberline.functions.times import date_range_label, local_to_utc, parse_utc
+from amberline.operators.selection import TimeRange
+from amberline.sources.tables import COLUMNS
 
 # IANA names that the JVM leaves out of its list, with the zones that they stand for.
 _UNLISTED_ZONES = {
@@ -43,6 +45,18 @@ def validate_specs(specs: DataFrame, default_tz: str = TIME_ZONE) -> DataFrame:
     )
 
 
+def invalid_specs(specs: DataFrame) -> DataFrame:
+    """The ``spec_id`` and ``reason`` of each order that ``validate_specs`` found invalid."""
+    return specs.where(F.col("status") != "ok").select("spec_id", F.col("status").alias("reason"))
+
+
+def single_spec(spark: SparkSession, time_range: TimeRange, zone: str | None, series_cap: int | None) -> DataFrame:
+    """A table of one order, with the id 0."""
+    values = 0, time_range.start, time_range.end, time_range.tz, zone, series_cap
+    fields = zip(COLUMNS["report_specs"].items(), values)
+    return spark.range(1).select(*(F.lit(value).cast(kind).alias(name) for (name, kind), value in fields))
+
+
 def _known_zones(spark: SparkSession) -> dict[str, str]:
     """The IANA zone names that the cluster can convert, each with the id to convert by."""
     jvm = spark.sparkContext._jvm

@@ -5,9 +5,15 @@ import re
 import pytest
 
 from amberline.jobs import all_jobs
+from amberline.operators.orders import measure_orders
 from amberline.operators.points import latest_points
+from amberline.operators.rollups import traffic_tallies
 from amberline.operators.selection import TimeRange
+from amberline.plans.ingest import series_export
+from amberline.plans.reports.by_spec import average_bands_by_spec
 from amberline.plans.reports.from_requests import Scope, average_bands, daily_summary, percentile_bands
+from amberline.sinks.scratch import materialize
+from amberline.sources.specs import validate_specs
 from amberline.sources.tables import read_table, read_tables
 from tests.building import collected, settings
 
@@ -24,7 +30,7 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize("report", [average_bands, percentile_bands, daily_summary])
-def test_reports_scan_the_log_once_pruned_and_filtered_without_python(spark, awkward_dir, plan_of, report):
+def test_reports_scan_the_log_pruned_and_filtered_without_python(spark, awkward_dir, plan_of, report):
     plan = plan_of(report(*read_tables(spark, awkward_dir, "requests", "entities", "zones"), SCOPE))
     (scan,) = re.findall(r"requests\.parquet\]\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
     assert "GreaterThanOrEqual(ts," in scan[0] and "LessThan(ts," in scan[0]
@@ -41,7 +47,40 @@ def test_a_catalog_beyond_the_size_limit_is_not_broadcast(spark, samples, plan_o
 
 
 def test_top_requests_are_trimmed_before_the_shuffle(spark, awkward_dir, plan_of):
-    assert re.search(r"row_number\(\), 5, Partial", plan_of(all_jobs()["slowest_requests_per_api"](spark, awkward_dir)))
+    plan = plan_of(all_jobs()["slowest_requests_per_api"](spark, awkward_dir))
+    steps = re.findall(r"^\(\d+\) (WindowGroupLimit|Exchange)$", plan, re.MULTILINE)
+    assert steps == ["WindowGroupLimit", "Exchange", "WindowGroupLimit"]
+
+
+@pytest.mark.parametrize("is_huge", [False, True])
+@pytest.mark.parametrize("job", ["daily summary", "percentile bands", "ordered days", "ordered bands"])
+def test_a_whole_job_reads_every_request_once(spark, awkward_dir, request, job, is_huge):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    stored, entities, zones, orders = read_tables(spark, awkward_dir, "requests", "entities", "zones", "report_specs")
+    read, specs = spark.sparkContext.accumulator(0), materialize(validate_specs(orders))
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    requests = stored.mapInArrow(counting, stored.schema)
+    jobs = {
+        "daily summary": lambda: daily_summary(requests, entities, zones, SCOPE),
+        "percentile bands": lambda: percentile_bands(requests, entities, zones, SCOPE),
+        "ordered days": lambda: measure_orders(requests, zones, specs, "1d", traffic_tallies(), [50]),
+        "ordered bands": lambda: average_bands_by_spec(requests, entities, zones, specs),
+    }
+    assert collected(jobs[job]())
+    assert read.value == stored.count()
+
+
+def test_the_range_of_a_series_export_reaches_the_scan(spark, awkward_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(series_export, "export_series", lambda buckets, *_: buckets)
+    for job in (series_export.minute_series_export, series_export.daily_series_export):
+        plan = plan_of(job(spark, awkward_dir, start=SCOPE.time_range.start, end=SCOPE.time_range.end))
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan)
 
 
 def test_points_are_deduplicated_without_reading_unused_names(spark, awkward_dir, plan_of):
