@@ -1,11 +1,12 @@
 """Splitting log latency into an effect per endpoint and an effect per day, by least squares.
 
 Given the day effects, an endpoint's effect is just a mean. Substituting that mean leaves one linear
-equation per day, however many endpoints there are. Tasks add up their endpoints' shares of those
-equations, and only the day-by-day system is solved in one place.
+equation per day, however many endpoints there are. They are solved by conjugate gradients, and each
+step is a pass over the endpoints, so the day-by-day matrix is never formed. Only a narrow band of it
+is, as a preconditioner; where no endpoint outlasts the band, one step gives the solution.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 import numpy as np
@@ -19,20 +20,22 @@ from amberline.sinks.scratch import materialize
 from amberline.sinks.table import days_of
 from amberline.sources.tables import read_table
 
-# Ten years of days make a system of about 100 MB.
-MAX_DAYS = 3_660
+_BAND_DAYS = 64
+_TOLERANCE = 1e-12
+# A pivot this small beside its diagonal entry is a rounded zero: the last day of a set of linked ones.
+_SINGULAR = 1e-9
 
-# Endpoints per dense block of endpoints by days.
-_BLOCK_ROWS = 1_000
+# From the endpoint, day number, points and level of each cell, ordered by endpoint and day: positions and terms.
+Terms = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 def fit_effects(cells: DataFrame) -> DataFrame:
     """Add ``endpoint_effect`` and ``day_effect`` to rows of ``entity_id``, ``day``, ``level`` and ``points``."""
     cells = materialize(cells)
     days = days_of(cells)
-    if len(days) > MAX_DAYS:
-        raise ValueError(f"Day effects are fitted for at most {MAX_DAYS} days at once, not {len(days)}")
-    effects = pa.table({"day": pa.array(days, pa.date32()), "day_effect": _solve(_day_equations(cells, days))})
+    history = F.sort_array(F.collect_list(F.struct("day", "points", "level"))).alias("days")
+    histories = materialize(cells.groupBy("entity_id").agg(history).where(F.size("days") > 1).select("days"))
+    effects = pa.table({"day": pa.array(days, pa.date32()), "day_effect": _day_effects(histories, days)})
     endpoint = Window.partitionBy("entity_id")
     unexplained = F.sum((F.col("level") - F.col("day_effect")) * F.col("points")).over(endpoint)
     with_days = cells.join(F.broadcast(cells.sparkSession.createDataFrame(effects)), "day")
@@ -50,44 +53,103 @@ def latency_day_effects(spark: SparkSession, data_dir: str, metric: str = "p90",
     )
 
 
-def _day_equations(cells: DataFrame, days: list[date]) -> np.ndarray:
-    """The normal equations of the day effects, one row per day, with the right-hand side last."""
+def _day_effects(histories: DataFrame, days: list[date]) -> np.ndarray:
+    """The smallest solution: the one that adds up to zero over each set of days linked by endpoints."""
+    size, width = len(days), _BAND_DAYS + 1
+
+    def deviations(effects: np.ndarray | None) -> np.ndarray:
+        """Per day, the sum of how far these effects, or else the levels, lie from their endpoints' means."""
+
+        def terms(endpoint, day, points, level):
+            values = level if effects is None else effects[day]
+            means = np.bincount(endpoint, points * values) / np.bincount(endpoint, points)
+            yield day, points * (values - means[endpoint])
+
+        return _add_up(histories, days, terms, size)
+
+    def band_terms(endpoint, day, points, _):
+        shares = points / np.bincount(endpoint, points)[endpoint]
+        yield day * width, points * (1 - shares)
+        for step in range(1, min(width, len(day))):
+            gap = day[step:] - day[:-step]
+            pairs = np.flatnonzero((endpoint[step:] == endpoint[:-step]) & (gap < width))
+            yield day[pairs] * width + gap[pairs], -points[pairs] * shares[pairs + step]
+
+    linked = _linked_days(histories, days)
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - (np.bincount(linked, values, size) / np.bincount(linked, minlength=size).clip(1))[linked]
+
+    band = _add_up(histories, days, band_terms, size * width).reshape(size, width)
+    enough, precondition = _TOLERANCE * np.linalg.norm(band[:, 0]), _band_solver(band)
+    effects, direction, agreement, residual = np.zeros(size), np.zeros(size), 1.0, centred(deviations(None))
+    # Without rounding errors, as many steps as there are days would always do.
+    for _ in range(10 * size + 1):
+        if np.linalg.norm(residual) <= enough:
+            return effects
+        guess = centred(precondition(residual))
+        direction, agreement = guess + residual @ guess / agreement * direction, residual @ guess
+        response = deviations(direction)
+        step = agreement / (direction @ response)
+        effects, residual = effects + step * direction, centred(residual - step * response)
+    raise ArithmeticError("The day effects did not converge")
+
+
+def _add_up(histories: DataFrame, days: list[date], terms: Terms, size: int) -> np.ndarray:
+    """The sum, by position, of the terms of all endpoints."""
     calendar = np.array(days, "datetime64[D]")
-    size = len(days)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        equations = np.zeros((size, size + 1))
-        parts = (whole.slice(start, _BLOCK_ROWS) for whole in batches for start in range(0, len(whole), _BLOCK_ROWS))
-        for batch in parts:
+        sums = np.zeros(size)
+        for batch in batches:
             day, points, level = (field.to_numpy(False) for field in batch["days"].flatten().flatten())
-            at = batch["days"].value_parent_indices().to_numpy(), np.searchsorted(calendar, day)
-            counts, sums = np.zeros((2, batch.num_rows, size))
-            counts[at], sums[at] = points, points * level
-            shares = counts / counts.sum(axis=1, keepdims=True)
-            equations[:, :-1] += np.diag(counts.sum(axis=0)) - counts.T @ shares
-            equations[:, -1] += sums.sum(axis=0) - sums.sum(axis=1) @ shares
-        filled = np.flatnonzero(equations)
-        yield pa.record_batch({"position": filled, "term": equations.flat[filled]})
-
-    terms = (
-        cells.groupBy("entity_id")
-        .agg(F.collect_list(F.struct("day", "points", "level")).alias("days"))
-        .where(F.size("days") > 1)
-        .mapInArrow(add_up, "position bigint, term double")
-        .groupBy("position")
-        .agg(F.sum("term").alias("term"))
-        .toArrow()
-    )
-    total = np.zeros((size, size + 1))
-    total.flat[terms["position"].to_numpy()] = terms["term"].to_numpy()
-    return total
-
-
-def _solve(equations: np.ndarray) -> np.ndarray:
-    """The smallest solution: the one that adds up to zero over each set of days linked by endpoints."""
-    matrix, target = equations[:, :-1], equations[:, -1]
-    linked = (matrix != 0) | np.eye(len(matrix), dtype=bool)
-    for _ in range(len(matrix).bit_length()):
-        linked = linked.astype(np.float32) @ linked > 0
-    weights = np.maximum(np.diag(matrix), 1) / linked.sum(axis=1)
-    return np.linalg.solve(matrix + linked * weights[:, None], target)
+            endpoint = batch["days"].value_parent_indices().to_numpy()
+            for positions, values in terms(endpoint, np.searchsorted(calendar, day), points, level):
+                np.add.at(sums, positions, values)
+        filled = np.flatnonzero(sums)
+        yield pa.record_batch({"position": filled, "term": sums[filled]})
+
+    partial = histories.mapInArrow(add_up, "position bigint, term double")
+    positions, values = partial.groupBy("position").agg(F.sum("term")).toArrow().columns
+    return np.bincount(positions.to_numpy(), values.to_numpy(), size).astype(float)
+
+
+def _linked_days(histories: DataFrame, days: list[date]) -> np.ndarray:
+    """For each day, the number of the first day that it is linked with through endpoints."""
+    numbers, leaders = {day: number for number, day in enumerate(days)}, list(range(len(days)))
+
+    def leader(number: int) -> int:
+        while leaders[number] != number:
+            leaders[number] = leaders[leaders[number]]
+            number = leaders[number]
+        return number
+
+    cells = F.col("days")
+    successive = F.transform(F.slice(cells, 2, F.size(cells)), lambda cell, n: F.array(cell["day"], cells[n]["day"]))
+    for (pair,) in histories.select(F.explode(successive)).distinct().toLocalIterator():
+        first, second = sorted(leader(numbers[day]) for day in pair)
+        leaders[second] = first
+    return np.array([leader(number) for number in range(len(days))], np.int64)
+
+
+def _band_solver(band: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Factor a positive semi-definite matrix, given as ``band[row, column - row]``, and return a solver for it."""
+    size, width = band.shape
+    factors, pivots = np.vstack([band, np.zeros((width, width))]), np.zeros(size)
+    rows, columns = np.triu_indices(width - 1)
+    for day in range(size):
+        if factors[day, 0] > _SINGULAR * band[day, 0]:
+            pivots[day] = 1 / factors[day, 0]
+        entries = factors[day, 1:]
+        factors[day + 1 + rows, columns - rows] -= entries[rows] * entries[columns] * pivots[day]
+        entries *= pivots[day]
+
+    def solve(target: np.ndarray) -> np.ndarray:
+        values = np.append(target, np.zeros(width))
+        for day in range(size):
+            values[day + 1 : day + width] -= values[day] * factors[day, 1:]
+        for day in reversed(range(size)):
+            values[day] = values[day] * pivots[day] - factors[day, 1:] @ values[day + 1 : day + width]
+        return values[:size]
+
+    return solve

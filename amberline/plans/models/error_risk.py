@@ -19,15 +19,19 @@ from amberline.operators.selection import keep_named
 from amberline.sources.tables import read_tables
 
 _BINS_PER_E_FOLD = 512
-_MAX_STEPS = 200
+# A fit has converged when its step is this short, or its gradient is down to this rounding error per request.
 _CONVERGED = 1e-11
+_ROUNDING = 1e-13
+# Far more than any fit needs; reaching it is an error.
+_MAX_STEPS = 10_000
 
 
 def fit_logistic(bins: pa.Array) -> pa.Array:
     """``[a, b]`` for each row's bins, by Newton's method on all rows at once."""
     row, mean, spread, requests, errors, error_sum = flatten_structs(bins)
     observed = np.stack([np.bincount(row, errors), np.bincount(row, error_sum)], axis=1)
-    rate = (observed[:, 0] + 0.5) / (np.bincount(row, requests) + 1)
+    sizes = np.bincount(row, requests)
+    rate = (observed[:, 0] + 0.5) / (sizes + 1)
     fit = np.stack([np.log(rate / (1 - rate)), np.zeros(len(rate))], axis=1)
     row, weight = np.repeat(row, 2), np.repeat(requests / 2, 2)
     x = np.stack([mean - spread, mean + spread], axis=1).ravel()
@@ -44,9 +48,9 @@ def fit_logistic(bins: pa.Array) -> pa.Array:
         # Shortened by the largest change in log-odds that it would cause, a step always improves the fit.
         stride = np.maximum.reduceat(np.abs(step[row, 0] + step[row, 1] * x), starts) + _CONVERGED
         fit += step * (np.log1p(stride) / stride)[:, None]
-        if np.abs(step).max() < _CONVERGED:
-            break
-    return pa.array(list(fit), pa.list_(pa.float64()))
+        if ((np.abs(step).max(axis=1) < _CONVERGED) | (np.abs(gradient).max(axis=1) < _ROUNDING * sizes)).all():
+            return pa.array(list(fit), pa.list_(pa.float64()))
+    raise ArithmeticError(f"A logistic fit did not converge in {_MAX_STEPS} steps")
 
 
 def error_latency_model(spark: SparkSession, data_dir: str, min_requests: int = 50) -> DataFrame:

@@ -1,7 +1,11 @@
 """Finding incidents that span several endpoints, and ranking where each most likely began.
 
-Endpoints are related if they have the same home zone, the smallest zone that each belongs to. An
-incident is a stretch of time in which some endpoint of a home zone is red, with only short pauses.
+Endpoints are related if they have the same home zone, the smallest zone that each shares; one without any
+stands alone. A *stretch* is a time in which some endpoint of a home zone is red, with only short pauses.
+
+Stretches of different zones are tied if endpoints of both turn red within minutes and are red together. Each
+follows the largest stretch that it is tied to, and those that lead to the same one are an incident. Following
+every tie instead would join all of history in a fleet so large that something is always turning red.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +13,10 @@ from pyspark.sql import functions as F
 
 from amberline.defaults import RED_MS
 from amberline.functions.bands import is_red
+from amberline.functions.columns import Measures, measure_inputs, merged_measures
 from amberline.functions.numbers import one_if
-from amberline.functions.times import MINUTE, micros_between, period_number, period_start
+from amberline.functions.times import MINUTE, format_utc, micros_between, period_number, period_start
+from amberline.operators.components import label_components
 from amberline.operators.ordered import look_back, number_rows
 from amberline.operators.points import usable_points
 from amberline.operators.skew import lookup
@@ -22,7 +28,7 @@ from amberline.sources.tables import read_tables
 # What each kind of evidence, scaled from 0 to 1, adds to the score.
 WEIGHTS = {"onset": 0.45, "severity": 0.25, "errors": 0.15, "history": 0.15}
 
-_INCIDENT = ["zone_id", "incident_started_at"]
+_INCIDENT = ["incident_id"]
 
 
 def home_zones(zones: DataFrame) -> DataFrame:
@@ -33,52 +39,59 @@ def home_zones(zones: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["zone_id"]).groupBy("entity_id").agg(smallest.alias("zone_id"))
 
 
-def incident_members(red_points: DataFrame, max_pause_minutes: int) -> DataFrame:
+def incident_members(red_points: DataFrame, max_pause_minutes: int, max_lead_minutes: int) -> DataFrame:
     """Per incident of at least two endpoints and endpoint: when, how long and how badly it was red.
 
-    ``red_points`` carry their home ``zone_id``. Incidents are cut from a zone's distinct red minutes,
+    ``red_points`` carry their home ``zone_id``, if any. Stretches are cut from a zone's distinct red minutes,
     whose number doesn't grow with the zone.
     """
+    circle = F.coalesce(F.concat(F.lit("zone "), "zone_id"), F.concat(F.lit("endpoint "), "entity_id"))
+    timed = red_points.withColumns({"circle": circle, "minute": period_number("ts", MINUTE)})
     stretches = collapse_runs(
-        red_points.select("zone_id", period_start("ts", MINUTE).alias("ts")).distinct(),
-        ["zone_id"],
+        timed.select("circle", period_start("ts", MINUTE).alias("ts")).distinct(),
+        ["circle"],
         F.lit(True),
         lambda _, __, gap: gap <= (max_pause_minutes + 1) * MINUTE,
         {},
     )
-    minutes = F.sequence(period_number("first_ts", MINUTE), period_number("last_ts", MINUTE))
-    calendar = stretches.select("zone_id", "first_ts", F.explode(minutes)).toDF(*_INCIDENT, "minute")
-    timed = red_points.withColumn("minute", period_number("ts", MINUTE))
-    members = materialize(
-        lookup(timed, materialize(calendar), ["zone_id", "minute"])
-        .groupBy(*_INCIDENT, "entity_id")
-        .agg(
-            F.min("ts").alias("started_at"),
-            F.timestamp_micros((F.max("minute") + 1) * MINUTE).alias("ended_at"),
-            F.count("*").alias("red_minutes"),
-            (F.max("value") / 1000).alias("peak_ms"),
-        )
-    )
+    minutes = F.explode(F.sequence(period_number("first_ts", MINUTE), period_number("last_ts", MINUTE)))
+    calendar = stretches.select("circle", F.concat_ws(" ", format_utc("first_ts"), "circle"), minutes)
+    dated = lookup(timed, materialize(calendar.toDF("circle", "stretch", "minute")), ["circle", "minute"])
+    measures: Measures = {
+        "started_at": (F.min, "ts"),
+        "ended_at": (F.max, F.timestamp_micros((F.col("minute") + 1) * MINUTE)),
+        "red_minutes": (F.sum, F.lit(1)),
+        "peak_ms": (F.max, F.col("value") / 1000),
+    }
+    member = ["stretch", "zone_id", "entity_id"]
+    spells = dated.select(*member, *measure_inputs(measures)).groupBy(*member).agg(*merged_measures(measures))
+    spells = materialize(spells)
+    labelled = label_components(spells, "stretch", _largest_ties(spells, max_lead_minutes))
+    by_incident = labelled.groupBy(F.col("group_id").alias("incident_id"), "zone_id", "entity_id")
+    members = materialize(by_incident.agg(*merged_measures(measures)))
     incidents = members.groupBy(*_INCIDENT).agg(
+        F.min("started_at").alias("incident_started_at"),
         F.max("ended_at").alias("incident_ended_at"),
         F.count("*").alias("endpoints"),
-        F.min("started_at").alias("first_onset"),
         F.max("peak_ms").alias("worst_ms"),
     )
     return lookup(members, incidents.where(F.col("endpoints") > 1), _INCIDENT)
 
 
-def incident_origin_ranking(spark: SparkSession, data_dir: str, max_pause_minutes: int = 2) -> DataFrame:
+def incident_origin_ranking(
+    spark: SparkSession, data_dir: str, max_pause_minutes: int = 2, max_lead_minutes: int = 5
+) -> DataFrame:
     """Rank the endpoints of each incident that spans several by how likely each is its origin.
 
     The score, from 0 to 1, favours the endpoint that turned red first, went furthest past the
     threshold, began to fail more often than just before, and led the earlier incidents it was in.
+    An incident may cross zones; ``zone_id`` is each endpoint's home zone.
     """
     series, requests, zones = read_tables(spark, data_dir, "minute_series", "requests", "zones")
     red = usable_points(series, "avg").where(is_red("value")).select("entity_id", "ts", "value")
-    red = materialize(lookup(red, materialize(home_zones(zones)), ["entity_id"]))
-    delay = micros_between("first_onset", "started_at") / MINUTE
-    members = incident_members(red, max_pause_minutes).withColumn("onset_delay_minutes", delay)
+    red = materialize(lookup(red, materialize(home_zones(zones)), ["entity_id"], "left"))
+    delay = micros_between("incident_started_at", "started_at") / MINUTE
+    members = incident_members(red, max_pause_minutes, max_lead_minutes).withColumn("onset_delay_minutes", delay)
     earlier = {
         "earlier_incidents": (F.sum, F.lit(1)),
         "earlier_leads": (F.sum, one_if(F.col("onset_delay_minutes") == 0)),
@@ -88,10 +101,12 @@ def incident_origin_ranking(spark: SparkSession, data_dir: str, max_pause_minute
     scored = members.fillna(0, list(earlier)).withColumn("score", F.round(score, 6))
     return number_rows(scored, _INCIDENT, [F.desc("score"), "entity_id"], "place").select(
         *_INCIDENT,
+        "incident_started_at",
         "incident_ended_at",
         "endpoints",
         "place",
         "entity_id",
+        "zone_id",
         "score",
         "onset_delay_minutes",
         "red_minutes",
@@ -102,6 +117,27 @@ def incident_origin_ranking(spark: SparkSession, data_dir: str, max_pause_minute
     )
 
 
+def _largest_ties(spells: DataFrame, max_lead_minutes: int) -> DataFrame:
+    """Each ``stretch``, and the largest one that it is tied to, which may be itself.
+
+    A spell is listed under every pair of onsets in which it could be the earlier or the later one. Only the
+    largest stretch on either side of such a pair is kept, so endpoints are never paired with each other.
+    """
+    onset, last = period_number("started_at", MINUTE), period_number("ended_at", MINUTE) - 1
+
+    def side(earlier: Column, lead: int, is_earlier: bool) -> Column:
+        return F.struct(earlier.alias("earlier"), F.lit(lead).alias("lead"), F.lit(is_earlier).alias("is_earlier"))
+
+    leads = range(max_lead_minutes + 1)
+    sides = F.array(*(side(onset, lead, True) for lead in leads), *(side(onset - lead, lead, False) for lead in leads))
+    sized = lookup(spells, spells.groupBy("stretch").count(), ["stretch"])
+    listed = sized.select("*", F.inline(sides)).where(F.col("earlier") + F.col("lead") <= last)
+    opposite = listed.groupBy("earlier", "lead", (~F.col("is_earlier")).alias("is_earlier"))
+    largest = materialize(opposite.agg(F.max(F.struct("count", "stretch")).alias("largest")))
+    tied = lookup(listed, largest, ["earlier", "lead", "is_earlier"])
+    return tied.groupBy("stretch").agg(F.max("largest")["stretch"])
+
+
 def _evidence() -> dict[str, Column]:
     """Each kind of evidence from 0 to 1. Added counts keep a few observations from looking certain."""
     failing = F.col("errors") / (F.col("requests") + 2)

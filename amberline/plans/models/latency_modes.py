@@ -17,9 +17,9 @@ from amberline.operators.sizing import over_all_cores
 from amberline.sources.tables import read_table
 
 _BIN_WIDTH = 0.1
-_MAX_STEPS = 200
 
-# A fit ends when a step raises the log-likelihood per request by less than this.
+# A fit ends when a step raises the log-likelihood per request by less than this. With variances bounded below,
+# the likelihood is bounded above, so every fit gets there.
 _CONVERGED = 1e-5
 
 # A flat density that explains stray values, such as a request hung for an hour, so no mode has to.
@@ -41,7 +41,7 @@ class _Histograms(NamedTuple):
     requests: np.ndarray
 
 
-def fit_mixtures(bins: pa.Array, max_modes: int) -> pa.Array:
+def fit_mixtures(bins: pa.Array, max_modes: int, min_requests: int) -> pa.Array:
     """Each row's modes from fast to slow: of the mixtures with distinct modes, the one with the best BIC."""
     histograms = _Histograms(*flatten_structs(bins))
     sizes = np.bincount(histograms.row, histograms.requests)
@@ -50,7 +50,8 @@ def fit_mixtures(bins: pa.Array, max_modes: int) -> pa.Array:
         for start in _starting_means(histograms, sizes, count):
             modes, likelihood = _maximize(histograms, sizes, start)
             score = (3 * count - 1) * np.log(sizes) - 2 * likelihood
-            for row in np.flatnonzero((score < best_score) & ((count == 1) | _are_distinct(modes, sizes))):
+            is_allowed = (count == 1) | ((sizes >= min_requests) & _are_distinct(modes, sizes))
+            for row in np.flatnonzero((score < best_score) & is_allowed):
                 best[row], best_score[row] = list(map(tuple, modes[row])), score[row]
     return pa.array(best, pa.list_(_MODE))
 
@@ -61,11 +62,12 @@ def latency_mode_mixture(
     """Learn each endpoint's latency modes, such as cache hits, normal calls and timeouts, and their shares.
 
     Modes are numbered from the fastest. About two thirds of a mode's requests lie within a factor of
-    ``spread`` of its ``median_ms``.
+    ``spread`` of its ``median_ms``. Every endpoint with a positive latency is fitted; one with fewer than
+    ``min_requests`` of them gets a single mode.
     """
 
     def fit(lists: pa.Array) -> pa.Array:
-        return fit_mixtures(lists, max_modes)
+        return fit_mixtures(lists, max_modes, min_requests)
 
     x = F.log(F.col("latency_us") / 1000)
     bins = (
@@ -78,7 +80,6 @@ def latency_mode_mixture(
         over_all_cores(bins, "entity_id")
         .groupBy("entity_id")
         .agg(F.sum("bin.requests").alias("requests"), F.sort_array(F.collect_list("bin")).alias("bins"))
-        .where(F.col("requests") >= min_requests)
     )
     modes = call_kernel(fit, "array<struct<share: double, mean: double, variance: double>>", "bins")
     return (
@@ -114,7 +115,7 @@ def _maximize(histograms: _Histograms, sizes: np.ndarray, start: np.ndarray) ->
     """Per row, its modes as (share, mean, variance) by rising mean, and their log-likelihood."""
     share, mean, variance = np.full(start.shape, 1 / start.shape[1]), start.copy(), np.full(start.shape, 0.25)
     likelihood = np.full(len(sizes), -np.inf)
-    for _ in range(_MAX_STEPS):
+    while True:
         row, x, within, requests = histograms
         starts = np.flatnonzero(np.diff(row, prepend=-1))
         rows = row[starts]

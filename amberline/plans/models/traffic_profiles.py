@@ -15,6 +15,8 @@ from amberline.sources.tables import read_table
 
 _HOURS = 24
 _PROFILES_PER_TASK = 100_000
+# K-means always converges, so its steps are not limited.
+_NO_STEP_LIMIT = 2**31 - 1
 
 
 def hourly_profiles(requests: DataFrame, tz: str = TIME_ZONE) -> DataFrame:
@@ -49,7 +51,7 @@ def assign_clusters(profiles: DataFrame, clusters: int, seed: int = 1) -> DataFr
         return profiles.withColumn("cluster_id", F.lit(0))
     features = array_to_vector(F.col("profile"))
     arranged = profiles.repartition(math.ceil(count / _PROFILES_PER_TASK), "entity_id")
-    means = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=100, tol=1e-5, predictionCol="cluster_id")
+    means = KMeans(k=clusters, seed=seed, initSteps=5, maxIter=_NO_STEP_LIMIT, tol=1e-5, predictionCol="cluster_id")
     model = means.fit(arranged.sortWithinPartitions("entity_id").withColumn("features", features))
     return model.transform(profiles.withColumn("features", features)).drop("features")
 

@@ -6,8 +6,10 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
+from amberline.plans.models import error_risk
 from amberline.plans.models.change_points import latency_change_points
 from amberline.plans.models.day_effects import latency_day_effects
 from amberline.plans.models.early_warning import next_minute_red_model
@@ -69,6 +71,20 @@ def test_day_effects_of_periods_that_share_no_endpoint(spark, tables):
     assert_least_squares_effects(spark, tables(daily_series=chained + apart))
 
 
+def test_day_effects_of_eleven_years(spark, tables):
+    chance = random.Random(8)
+    factors = [chance.uniform(0.5, 2) for _ in range(4000)]
+    lives = [(start, start + 9) for start in range(0, 3990, 7)] + [(100, 1500), (1400, 4000)]
+    rows = [
+        row
+        for number, life in enumerate(lives, 1)
+        for row in daily("p90", str(number), {day: number * factors[day] for day in range(*life)})
+    ]
+    fitted = latency_day_effects(spark, tables(daily_series=rows)).toPandas()
+    assert list(fitted.groupby("day").day_factor.first()) == pytest.approx(factors / np.exp(np.log(factors).mean()))
+    assert list(fitted.excess_factor) == pytest.approx([1] * len(rows))
+
+
 def assert_likelihood_is_at_its_maximum(spark, data_dir):
     fits = {name: rest for name, *rest in collected(error_latency_model(spark, data_dir))}
     known = query("SELECT * FROM named_log WHERE latency_us > 0 AND is_error IS NOT NULL", data_dir)
@@ -104,6 +120,13 @@ def test_error_risk_of_degenerate_and_crowded_apis(spark, tables):
     assert_likelihood_is_at_its_maximum(spark, tables(requests=calls, entities=[(name, name) for name in outcomes]))
 
 
+def test_a_logistic_fit_that_does_not_converge_says_so(monkeypatch):
+    monkeypatch.setattr(error_risk, "_MAX_STEPS", 2)
+    bins = pa.table(dict(mean=[-3.0, 3.0], spread=[0.0, 0.0], requests=[50, 50], errors=[0, 50], error_sum=[0, 150]))
+    with pytest.raises(ArithmeticError, match="converge"):
+        error_risk.fit_logistic(pa.ListArray.from_arrays([0, 2], bins.to_struct_array().combine_chunks()))
+
+
 def test_the_forecast_beats_the_mean_on_held_out_days(spark, samples):
     forecasts = daily_traffic_forecast(spark, str(samples / "sf0.01")).toPandas().dropna()
     errors = forecasts[["forecast", "baseline"]].sub(forecasts.actual, axis=0).abs().sum()
@@ -197,6 +220,8 @@ def test_planted_latency_modes_are_recovered(spark, tables):
         for _ in range(round(3000 * share))
     ]
     odd = [(None, "plain", latency, None) for latency in (0, -1, None, 3_600_000_000)] + [(None, "rare", 5, None)]
+    odd += [(None, "few", latency, None) for latency in (1000, 9000) * 10]
+    planted |= {"rare": [(1.0, 0.005, 0)], "few": [(1.0, 3, math.log(3))]}
     found = latency_mode_mixture(spark, tables(requests=log(*calls, *odd))).toPandas().sort_values("mode")
     assert set(found.entity_id) == set(planted)
     for entity, modes in found.groupby("entity_id"):
@@ -214,8 +239,8 @@ def test_the_endpoint_that_fails_first_and_worst_is_the_likely_origin(spark, tab
         *red("database", 9000, (0, 8), (415, 425)),
         *red("cart", 4000, (2, 9), (417, 426), (900, 905)),
         *red("login", 2500, (10, 12)),
-        *red("stranger", 30_000, (-1, 8)),
-        *red("homeless", 30_000, (-1, 8)),
+        *red("stranger", 30_000, (-30, 8)),
+        *red("homeless", 30_000, (-3, 0)),
     ]
     teams = {"shop": ["database", "cart", "cart", "login"], "search": ["stranger", "index"], "own": ["cart"]}
     zones = [(zone, entity) for team, members in teams.items() for entity in members for zone in (team, "main")]
@@ -226,3 +251,18 @@ def test_the_endpoint_that_fails_first_and_worst_is_the_likely_origin(spark, tab
     expected = [(*first, 1, "database", 1, 0), (*first, 2, "cart", 0, 0), (*first, 3, "login", 0, 0)]
     expected += [(*second, 1, "database", 0, 1), (*second, 2, "cart", 0, 0)]
     assert_same_rows(collected(ranking.where("score BETWEEN 0 AND 1").select(*columns)), expected)
+
+
+def test_an_origin_in_another_zone_or_in_none_ranks_first(spark, tables):
+    onsets = {"database": [0], "homeless": [500], "cart": [2, 503], "login": [3, 504], "search": [4]}
+    series = [
+        row
+        for entity, starts in onsets.items()
+        for row in minutes(entity, {start + minute: 5000 for start in starts for minute in range(10)})
+    ]
+    teams = {"shop": ["cart", "login"], "data": ["database", "backup"], "find": ["search", "index"]}
+    zones = [(team, entity) for team, members in teams.items() for entity in members]
+    ranking = incident_origin_ranking(spark, tables(minute_series=series, zones=zones))
+    expected = [(at(0), *ranked) for ranked in enumerate(["database", "cart", "login", "search"], 1)]
+    expected += [(at(500), *ranked) for ranked in enumerate(["homeless", "cart", "login"], 1)]
+    assert_same_rows(collected(ranking.select("incident_started_at", "place", "entity_id")), expected)
