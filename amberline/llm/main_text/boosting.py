@@ -31,7 +31,7 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_trees(
-    matrix: np.ndarray, labels: np.ndarray, n_trees: int = 150, depth: int = 6, rate: float = 0.3, seed: int = 0
+    matrix: np.ndarray, labels: np.ndarray, n_trees: int = 200, depth: int = 6, rate: float = 0.2, seed: int = 0
 ) -> BoostedTrees:
     """Fit by Newton steps. Splits are chosen on a sample that favours the rows with large gradients."""
     random = np.random.default_rng(seed)

@@ -7,15 +7,15 @@ from collections.abc import Iterable
 
 # What an element may be for: the tags, and the words in its class, id or role, that suggest it.
 CUES = {
-    "menu": ("nav menu", "nav navigation navbar menu menubar breadcrumb breadcrumbs crumbs pager pagination skip tabs"),
-    "header": ("header", "header head hdr masthead top topbar logo brand branding tagline"),
+    "menu": ("nav menu", "nav navigation menu breadcrumb breadcrumbs crumbs pager pagination skip tabs"),
+    "header": ("header", "header head hdr masthead top logo brand branding tagline"),
     "footer": ("footer address", "footer foot ftr bottom contentinfo copyright colophon legal imprint"),
     "sidebar": ("aside", "sidebar side aside rail widget widgets complementary secondary"),
     "related": ("", "related recommended popular trending more teaser teasers links share sharing social tags"),
     "notice": ("dialog", "notice cookie cookies consent gdpr privacy alert dialog modal popup overlay disclaimer"),
     "advert": ("", "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner"),
     "form": ("form fieldset label", "form search login signup subscribe subscription newsletter"),
-    "comment": ("", "comment comments commentlist reply replies respond responses discussion thread feedback"),
+    "comment": ("", "comment comments reply replies respond responses discussion thread feedback"),
     "byline": ("time", "byline author meta date"),
     "article": ("article", "article post entry story"),
     "main": ("main", "main primary"),
@@ -31,6 +31,9 @@ CUE_BITS = {cue: 1 << number for number, cue in enumerate(CUES)}
 
 _TAG_CUES = {tag: CUE_BITS[cue] for cue, (tags, _) in CUES.items() for tag in tags.split()}
 _WORD_CUES = {word: CUE_BITS[cue] for cue, (_, words) in CUES.items() for word in words.split()}
+# Words that say nothing themselves, but are often written in one with those that do, as in "sitefooter".
+_WORD_CUES |= dict.fromkeys("area bar block box left list page right section site slot sub unit user wrap".split(), 0)
+_LONGEST_COMPOUND = 2 * max(map(len, _WORD_CUES))
 
 # Elements by their part in HTML's layout and parsing rules.
 _INLINE = frozenset(
@@ -189,7 +192,15 @@ def _attribute_flags(attributes: str) -> int:
         name = name.lower()
         if name in ("class", "id", "role", "itemprop", "aria-label"):
             for word in _NAME_WORD.findall(value):
-                flags |= _WORD_CUES.get(word.lower(), 0)
+                flags |= _word_cues(word.lower())
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             flags |= _HIDDEN
     return flags
+
+
+def _word_cues(word: str) -> int:
+    if word not in _WORD_CUES and len(word) <= _LONGEST_COMPOUND:
+        for cut in range(2, len(word) - 1):
+            if word[:cut] in _WORD_CUES and word[cut:] in _WORD_CUES:
+                return _WORD_CUES[word[:cut]] | _WORD_CUES[word[cut:]]
+    return _WORD_CUES.get(word, 0)

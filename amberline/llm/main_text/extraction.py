@@ -21,7 +21,7 @@ from amberline.llm.main_text.features import Shape, node_features
 from amberline.llm.main_text.layouts import composed_page
 from amberline.llm.tasks import by_size, shipped
 
-MAX_TRAINING_PAGES = 1000
+MAX_TRAINING_PAGES = 2000
 
 _BYTES_AT_ONCE = 2 << 20
 

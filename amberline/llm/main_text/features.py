@@ -70,6 +70,7 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(shape.below(is_leaf & (own_chars < 30)), leaves),
         _ratio(shape.below(is_leaf & (2 * own_plain < own_chars)), leaves),
         _ratio(controls, leaves),
+        _ratio(shape.below(is_leaf & (inside["paragraph"] > 0)), leaves),
     ]
 
     # Two landmarks of a page: its likeliest headline, and the element with the most prose directly in it.
@@ -90,6 +91,8 @@ def node_features(forest: Forest) -> np.ndarray:
             np.sign(shape.nodes - landmark),
             shape.above(is_suspect & ~holds),
             suspects[landmark],
+            inside["article"][landmark] - shape.above(own["article"] & holds),
+            shape.above(own["article"] & ~holds),
         ]
 
     is_filled = chars > 0
@@ -110,7 +113,7 @@ def node_features(forest: Forest) -> np.ndarray:
         page_share[parents[parents]],
     ]
 
-    in_page = [shape.below(own[cue])[shape.roots] > 0 for cue in ("article", "main")]
+    in_page = [shape.below(flags)[shape.roots] for flags in (own["article"], own["main"], is_suspect)]
     tokens = [is_suspect, suspects, *inside.values(), *(own[cue] for cue in ("article", "paragraph")), *in_page]
     return np.array([*density, *position, *family, *tokens], np.float32)
 

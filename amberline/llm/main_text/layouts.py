@@ -5,13 +5,16 @@ class names, down to never, so that the model also learns from structure alone.
 """
 
 import random
+from collections.abc import Callable
 
 from amberline.llm.main_text.dom import CUES, Forest
 
 _FILLER = "a an of the some words that stand here without meaning anything whatsoever".split()
 _PLAIN_NAMES = ("", "", "box", "row", "col", "inner", "container", "wrap", "block", "x7")
 # Names that real pages give to elements that hold the article too.
-_MISLEADING_NAMES = ("has-sidebar", "with-ads", "comments-open", "content-sidebar-wrap", "nav-closed", "site-content")
+_MISLEADING_NAMES = "has-sidebar with-ads comments-open content-sidebar-wrap nav-closed page-form site-content".split()
+
+Part = Callable[[], str]
 
 
 def composed_page(seed: int) -> tuple[str, list[str]]:
@@ -25,44 +28,56 @@ class _Composer(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         self.tag_rate = self.choice((0, 0, 0.6, 1, 1))
-        self.name_rate = self.choice((0, 0.5, 0.9, 1))
+        self.name_rate = self.choice((0, 0, 0.7, 0.95, 1, 1))
         self.paragraph_tag = self.choice(["p"] * 6 + ["div"])
+        self.clutter = self.choice((0.3, 1, 1))
         self.main: list[str] = []
 
     def page(self) -> str:
-        after = self.some(0.4, self.links, self.teasers, self.advert, self.form) + self.some(0.55, self.comments)
-        column = self.some(0.25, self.menu, self.advert, self.notice) + self.article() + after
-        parts = [self.box("main", column) if self.chance(0.6) else column, self.some(0.6, self.sidebar)]
-        self.shuffle(parts)
-        if self.chance(0.08):
-            parts = ["<table><tr>", *(f"<td>{part}</td>" for part in parts), "</tr></table>"]
+        if self.chance(0.06):
+            return self.choice((self.article, self.article, self.passages, self.bare_text))()
+        article = self.article() if self.chance(0.97) else self.box("article", "")
+        after = self.some(0.3, self.links, self.teasers, self.advert, self.form) + self.some(0.55, self.comments)
+        column = self.some(0.25, self.menu, self.advert, self.notice) + article + after
+        columns = [self.box("main", column) if self.chance(0.6) else column, self.some(0.6, self.sidebar)]
+        self.shuffle(columns)
         top = self.some(0.3, self.notice) + self.some(0.7, self.header, self.menu) + self.some(0.3, self.advert)
         bottom = self.some(0.2, self.advert, self.form) + self.some(0.9, self.footer) + self.some(0.2, self.notice)
-        body = self.wrapped(top + self.wrapped("".join(parts)) + bottom)
-        if self.chance(0.06):
-            self.main.clear()
-            return self.article() if self.chance(0.5) else self.choice((self.passages, self.bare_text))()
-        return f"<html><head></head><body>{body}</body></html>"
+        if self.chance(0.1):
+            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+            body = "<table>" + "".join(f"<tr>{row}</tr>" for row in rows) + "</table>"
+        else:
+            body = top + self.wrapped("".join(columns)) + bottom
+        return f"<html><head></head><body>{self.wrapped(body)}</body></html>"
 
     def article(self) -> str:
-        level = self.choice(["h1"] * 6 + ["h2"])
-        title = self.content(f"<{level}>{self.words(1, 14)}</{level}>") if self.chance(0.85) else ""
+        level, words = self.choice(["h1"] * 6 + ["h2"]), self.choice([self.words] * 9 + [self.link])
+        title = self.content(f"<{level}>{words(1, 14)}</{level}>") if self.chance(0.85) else ""
         opening = title + self.some(0.15, lambda: self.box("byline", self.words(2, 6), marked=True))
         if self.chance(0.15):
             opening = self.box("header", opening)
-        body = self.passages()
-        if self.chance(0.15):
-            body = "".join(self.box(None, part) for part in [body, *(self.passages() for _ in self.times(1, 3))])
+        if self.chance(0.25):
+            count = self.choice((2, 2, 3, 5, 9))
+            sections = [self.passages(6 / count) for _ in range(count)]
+            if self.chance(0.4):
+                opening, sections[0] = "", opening + sections[0]
+            body = self.some(0.4, self.marked(self.advert)).join(self.box(None, section) for section in sections)
+        elif self.chance(0.1):
+            # A text whose paragraphs are only line breaks is a single block.
+            body = self.content(self.paragraph(self.prose(250)))
+        else:
+            body = self.passages()
         if self.chance(0.35):
             body = self.box("content", body)
         closing = self.some(0.1, self.links, self.marked(self.comments), self.marked(self.footer))
+        cue = self.choice(("article", "article", "article", "main", "content", None))
         if self.chance(0.1):
-            return opening + self.box("article", body + closing)
-        return self.box("article", opening + body + closing)
+            return opening + self.box(cue, body + closing)
+        return self.box(cue, opening + body + closing)
 
-    def passages(self) -> str:
+    def passages(self, typical_count: float = 3) -> str:
         parts = [self.content(self.paragraph(self.prose(45)))]
-        for _ in range(min(25, int(self.lognormvariate(1.1, 1)))):
+        for _ in range(min(25, int(typical_count * self.lognormvariate(0, 1)))):
             if self.chance(0.07):
                 intruder = self.choice((self.advert, self.sidebar, self.form, self.notice, None))
                 parts.append(self.marked(intruder)() if intruder else self.links())
@@ -116,7 +131,7 @@ class _Composer(random.Random):
 
     def comments(self) -> str:
         kind = self.choice(("comment", "comment", "article", None))
-        is_list, is_signed, can_reply = self.chance(0.3), self.chance(0.8), self.chance(0.4)
+        is_list, is_signed, can_reply = self.chance(0.3), self.chance(0.7), self.chance(0.4)
         length = self.randint(10, 60)
 
         def comment() -> str:
@@ -136,7 +151,7 @@ class _Composer(random.Random):
         tag = tags[0] if is_semantic else "div"
         return f'<{tag} class="{self.choice(names if is_named else _PLAIN_NAMES)}">{inner}</{tag}>'
 
-    def marked(self, part):
+    def marked(self, part: Part) -> Part:
         """The part with a telling name, as it needs inside an article to be told from it."""
 
         def compose() -> str:
@@ -148,7 +163,7 @@ class _Composer(random.Random):
 
     def wrapped(self, inner: str) -> str:
         for _ in self.times(0, 2):
-            name = self.choice(_MISLEADING_NAMES if self.chance(0.1) else _PLAIN_NAMES)
+            name = self.choice(_MISLEADING_NAMES if self.chance(0.15) else _PLAIN_NAMES)
             inner = f'<div class="{name}">{inner}</div>'
         return inner
 
@@ -182,8 +197,9 @@ class _Composer(random.Random):
     def words(self, fewest: int, most: int) -> str:
         return " ".join(self.choices(_FILLER, k=self.randint(fewest, most)))
 
-    def some(self, rate: float, *parts) -> str:
-        return "".join(part() for part in parts if self.chance(rate))
+    def some(self, rate: float, *parts: Part) -> str:
+        """Each part by chance. Plain pages have fewer of the parts that most pages lack."""
+        return "".join(part() for part in parts if self.chance(rate if rate > 0.5 else rate * self.clutter))
 
     def times(self, fewest: int, most: int) -> range:
         return range(self.randint(fewest, most))

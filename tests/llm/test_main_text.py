@@ -26,12 +26,16 @@ LAYOUTS = {
     "semantic": f"""<header><h1><a href=/>Site</a></h1><nav><ul>{LINKS}</ul></nav></header><main><article>{ARTICLE}
         </article><section id=comments><h2>Comments</h2><article><p>{CHATTER[0]}</p></article></section></main>
         <aside><p>{CHATTER[1]}</p></aside><footer><p>{prose("legal", 15)}</p></footer>""",
-    "named": f"""<div class="cookieNotice"><p>{prose("cookies", 25)}</p><button>OK</button></div><ul id=menu>{LINKS}</ul>
+    "named": f"""<div class=cookieNotice><p>{prose("cookies", 25)}</p><button>OK</button></div><ul id=menu>{LINKS}</ul>
         <div class="page has-sidebar"><div class=entry-content>{ARTICLE}<div class="ad-slot">{prose("buy", 20)}</div>
         </div><div class=sidebar><p>{CHATTER[0]}</p></div></div><div id=footer>{prose("legal", 9)}</div>""",
-    "nameless": f"""<div class=a1><ul>{LINKS}</ul></div><div class=b2>{ARTICLE}</div><div class=c3><h3>Three replies</h3>
+    "nameless": f"""<div class=a1><ul>{LINKS}</ul></div><div class=b2>{ARTICLE}</div><div class=c3><h3>3 replies</h3>
         {"".join(f"<div><div><a href=#>reader</a></div><p>{text}</p></div>" for text in CHATTER)}</div>
         <div class=d4>{prose("legal", 8)}</div>""",
+    "compound names": f"""<div class=cookiebar><p>{CHATTER[0]}</div><div id=maincontent>{ARTICLE}
+        <div class=adbox>{CHATTER[1]}</div></div><div class=sitefooter><p>{CHATTER[2]}</div>""",
+    "split": f"""<nav>{LINKS}</nav><main><div><h1>{TITLE}</h1><p>{FIRST}</div><div class=ad>{CHATTER[0]}</div>
+        <div><p>{SHORT}<p>{SECOND}</div></main>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{ARTICLE}<tr><td class=footer>{prose('legal', 8)}</table>",
     "interrupted": f"""<article><h1>{TITLE}</h1><p>{FIRST}<aside><p>{CHATTER[0]}</aside><p>{SHORT}
         <form><p>{prose("join", 20)}</p><input name=mail></form><p>{SECOND}</article>""",
@@ -98,7 +102,7 @@ def test_the_query_returns_the_article_of_every_sample_page(spark, sample_dir):
 
 
 def test_odd_pages(spark):
-    cases = [(None, ""), ("", ""), ("<html><script>x</script></html>", ""), ("<" * 50_000 + "a " * 50_000, "<" * 49_999)]
+    cases = [(None, ""), ("", ""), ("<script>x</script>", ""), ("<" * 50_000 + "a " * 50_000, "<" * 49_999)]
     cases += [("just text", "just text"), (f"<nav><ul>{LINKS}</ul></nav><footer>{prose(1, 9)}</footer>", "")]
     cases += [("<div>" * 20_000 + f"<p>{FIRST}", FIRST), (f"<article>{f'<p>{FIRST}' * 9000}", " ".join([FIRST] * 9000))]
     pages = with_clashing(table(spark, "pages", [(None, None, page) for page, _ in cases * 2]))
