@@ -124,8 +124,9 @@ def plan_mix(
     """Plan a mix of ``budget`` times the words of ``docs``, which also need a ``source``.
 
     A target stops at ``max_passes`` times the size of its source, and the excess is shared by weight among the others
-    for as long as any can take it. No word is taken more often than that. Only whole blocks are used, so a source
-    ends about a block from its target. The same rows and seed give the same mix, however they are stored.
+    for as long as any can take it. No word is taken more often than that. A source ends within about a block of its
+    target. All blocks are equal, except that a source at its limit, however small, has a short one for its last words.
+    The same rows and seed give the same mix, however they are stored.
 
     Words lie between ASCII white space. A null or empty text has none and is never taken; a long one runs over many
     blocks. Null is a source like any other, and the last in a tie. Each of repeated rows counts. Other columns
@@ -143,11 +144,11 @@ def plan_mix(
     sizes = store(measured.withColumn("row", F.monotonically_increasing_id()))
     sources = store(sizes.groupBy("origin").agg(F.sum("size").alias("source_size")).select("*", "origin.source"))
     sources = store(_with_targets(store(weigh(sources)), budget, max_passes))
-    words = round(sources.agg(F.sum(F.col("target").cast("decimal(30, 4)"))).first()[0] or 0)
-    block_words = block_words or min(BLOCK_WORDS, max(1, words // MIN_BLOCKS))
+    block_words = block_words or min(BLOCK_WORDS, max(1, _rounded_sum(sources, "target") // MIN_BLOCKS))
 
-    blocks = store(_source_blocks(sources, max_passes, block_words))
-    seats = store(_apportion(blocks, (2 * words + block_words) // (2 * block_words), shard_blocks))
+    parties = _in_blocks(sources, max_passes, block_words)
+    blocks = store(_source_blocks(parties))
+    seats = store(_apportion(blocks, _rounded_sum(parties, "votes"), shard_blocks))
     filled = _draw_blocks(blocks, block_words, seed).join(seats, ["origin", "claim"])
     documents = lookup(sizes, sources.select("origin", "source", "source_size", "target"), ["origin"])
     pieces = _pieces(documents, max_passes, block_words, seed).join(filled, ["origin", "number"])
@@ -168,22 +169,39 @@ def _with_targets(sources: DataFrame, budget: float, max_passes: int) -> DataFra
     return sources.withColumn("target", F.least(limit.cast("double"), weight * (level or 0.0)))
 
 
-def _source_blocks(sources: DataFrame, max_passes: int, block_words: int) -> DataFrame:
-    """The ``number`` of each whole block in all passes over each source that has a target."""
-    count = F.expr(f"{max_passes} * source_size div {block_words}")
+def _rounded_sum(rows: DataFrame, column: str) -> int:
+    """Added as decimals, so that the order of the rows can't tip the rounding."""
+    return round(rows.agg(F.sum(F.col(column).cast("decimal(30, 6)"))).first()[0] or 0)
+
+
+def _in_blocks(sources: DataFrame, max_passes: int, block_words: int) -> DataFrame:
+    """The sources with a target, with the ``n_blocks`` of all their passes, and their target in blocks as ``votes``."""
+    limit = max_passes * F.col("source_size")
+    all_blocks = F.when(F.col("target") >= limit, F.ceil(limit / block_words))
+    return sources.where(F.col("target") > 0).select(
+        "origin",
+        "source_size",
+        F.coalesce(all_blocks, F.floor(limit / block_words)).alias("n_blocks"),
+        F.coalesce(all_blocks, F.col("target") / block_words).alias("votes"),
+    )
+
+
+def _source_blocks(sources: DataFrame) -> DataFrame:
+    """The ``number`` of each block of each source."""
+    count = F.col("n_blocks")
     batch = F.explode(count_up(F.ceil(count / _BLOCKS_PER_ROW)))
     # With a stated number of partitions, Spark doesn't merge them again for being small.
     tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    batches = sources.where(F.col("target") > 0).withColumn("batch", batch).repartition(tasks, "origin", "batch")
+    batches = sources.withColumn("batch", batch).repartition(tasks, "origin", "batch")
     first = F.col("batch") * _BLOCKS_PER_ROW
     numbers = F.explode(F.sequence(first, F.least(first + _BLOCKS_PER_ROW, count) - 1))
-    return batches.select("origin", "source_size", "target", numbers.alias("number"))
+    return batches.select("origin", "source_size", "votes", numbers.alias("number"))
 
 
 def _apportion(blocks: DataFrame, n_seats: int, shard_blocks: int) -> DataFrame:
     """The winning claims. A source makes one ``claim``, counted from 0, for each block that it has."""
-    claims = blocks.select("origin", "origin.source", "target", F.col("number").alias("claim"))
-    quotient = F.col("target") / (2 * F.col("claim") + 1)
+    claims = blocks.select("origin", "origin.source", "votes", F.col("number").alias("claim"))
+    quotient = F.col("votes") / (2 * F.col("claim") + 1)
     stripe = F.floor(-F.log2(quotient) * (1 << _STRIPE_BITS))
     ranked = _sum_before(claims, [], stripe, [quotient.desc(), F.asc_nulls_last("source")], F.lit(1), "block")
     shard = F.expr(f"block div {shard_blocks}").alias("shard")
@@ -194,7 +212,7 @@ def _draw_blocks(blocks: DataFrame, block_words: int, seed: int) -> DataFrame:
     """For each block of a source, the ``claim`` that it would fill."""
     draw = F.xxhash64(F.lit(seed), "origin", "number")
     stripe = F.array(F.expr(f"number * {block_words} div source_size"), F.shiftright(draw, 64 - _STRIPE_BITS))
-    return _sum_before(blocks, ["origin"], stripe, [draw, "number"], F.lit(1), "claim").drop("source_size", "target")
+    return _sum_before(blocks, ["origin"], stripe, [draw, "number"], F.lit(1), "claim").drop("source_size", "votes")
 
 
 def _pieces(documents: DataFrame, max_passes: int, block_words: int, seed: int) -> DataFrame:

@@ -30,7 +30,7 @@ def test_every_reply_is_an_example_with_all_turns_before_it(spark):
 @pytest.mark.parametrize("template", [Template(), Template("$(", "$)", "^.*", ())])
 def test_any_text_comes_back_and_brings_no_control_string_in(spark, template):
     chance = random.Random(2)
-    pieces = [*template.controls, *(part for c in template.controls for part in (c[0], c[1:])), "\\", "\\\\", "\n", "$1"]
+    pieces = [*(part for c in template.controls for part in (c, c[0], c[1:])), "\\", "\\\\", "\n", "$1"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(7))) for _ in range(1500)]
     texts += [*ODD_TEXTS[1:], prose(0, 100_000), "<" + "\\" * 50_000 + "s>"]
     rows = [(n, turn, role, text) for n, text in enumerate(texts) for turn, role in enumerate((text, "assistant"))]

@@ -1,5 +1,6 @@
 """Targets, seats and blocks of a mix against working them out one at a time."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -25,6 +26,7 @@ def targets_of(sizes: dict, weights: dict, budget: float, passes: int) -> dict:
 def odd_rows() -> list[tuple]:
     sources = ["big"] * 6 + ["Small", "été", None, None]
     rows = [(n, f" {prose(n, 5 + n % 37, 8)}\n", "en", sources[n % 10]) for n in range(120)]
+    rows.append((120, "tiny", None, "\U0001f600"))
     return [*rows, rows[0], (None, prose(0, 900), None, "big"), (1, None, None, "void"), (2, "", None, None)]
 
 
@@ -35,13 +37,17 @@ def test_seats_go_by_highest_quotients_and_are_filled_with_whole_blocks(spark):
         sizes[source] += len((text or "").split())
     docs = documents(spark, rows)
     mix = plan_mix(docs, repeating_weights([5, 2, 1]), 1.5, 2, block_words=16, shard_blocks=50)
-    targets = targets_of(sizes, {"Small": 5, "big": 2, "void": 1, "été": 5, None: 2}, 1.5, 2)
-
-    won, winners = Counter(), []
-    for _ in range(round(sum(targets.values()) / 16)):
-        able = [source for source in ("Small", "big", "été", None) if won[source] < 2 * sizes[source] // 16]
-        winners.append(max(able, key=lambda source: targets[source] / (2 * won[source] + 1)))
+    targets = targets_of(sizes, {"Small": 5, "big": 2, "void": 1, "été": 5, "\U0001f600": 2, None: 1}, 1.5, 2)
+
+    whole = {source: math.ceil(2 * sizes[source] / 16) for source in ("Small", "été", None, "\U0001f600")}
+    assert all(targets[source] == 2 * sizes[source] for source in whole)
+    votes, won, winners = whole | {"big": targets["big"] / 16}, Counter(), []
+    for _ in range(round(sum(votes.values()))):
+        able = [source for source in [*sorted(filter(None, votes)), None] if won[source] != whole.get(source)]
+        winners.append(max(able, key=lambda source: votes[source] / (2 * won[source] + 1)))
         won[winners[-1]] += 1
+    words_won = {source: min(16 * seats, 2 * sizes[source]) for source, seats in won.items()}
+    assert words_won["\U0001f600"] == 2
     quotas = Counter((seat // 50, source) for seat, source in enumerate(winners))
     assert_same_rows(collected(mix.quotas()), [(*place, blocks) for place, blocks in quotas.items()])
 
@@ -54,7 +60,8 @@ def test_seats_go_by_highest_quotients_and_are_filled_with_whole_blocks(spark):
         assert (piece["source"], piece["position"]) == (winners[piece["block"]], len(blocks[piece["block"]]))
         blocks[piece["block"]] += places
         uses.update((piece["doc_id"], place) for place in places)
-    assert [len(block) for block in blocks.values()] == [16] * len(winners)
+    short = {winners[number]: len(block) for number, block in blocks.items() if len(block) != 16}
+    assert len(blocks) == len(winners) and short == {source: n % 16 for source, n in words_won.items() if n % 16}
     assert max(count for (doc_id, _), count in uses.items() if doc_id != 0) == 2
     assert len(uses) == sum(len(text.split()) for text in texts.values())
 
@@ -63,7 +70,7 @@ def test_seats_go_by_highest_quotients_and_are_filled_with_whole_blocks(spark):
         assert (row["source_size"], row["target"]) == pytest.approx((sizes[row["source"]], targets[row["source"]]))
         assert row["taken"] <= 2 * row["size"]
         taken[row["source"]] += row["taken"]
-    assert len(usage) == len(rows) and +taken == {source: 16 * blocks for source, blocks in won.items()}
+    assert len(usage) == len(rows) and +taken == words_won
 
 
 def test_the_seed_alone_decides_what_is_drawn(spark):

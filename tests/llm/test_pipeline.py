@@ -38,7 +38,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, corpus_dir):
         assert {row["doc_id"] for row in rows} == left.keys() - planted[name].keys()
         assert docs.columns[: len(columns)] == columns and (docs.columns == columns or name == "source_mixing")
         if name == "source_mixing":
-            assert sum(row["n_words"] for row in rows) == pytest.approx(1.5 * len(" ".join(left.values()).split()), 0.01)
+            words = len(" ".join(left.values()).split())
+            assert sum(row["n_words"] for row in rows) == pytest.approx(1.5 * words, rel=0.01)
         else:
             changed = {row["doc_id"] for row in rows if row["text"] != left[row["doc_id"]]}
             assert changed == ({41} if name == "line_dedup" else set())
