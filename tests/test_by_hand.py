@@ -141,7 +141,8 @@ def test_clipping_uncovers_an_outlier_that_a_greater_one_hid(run):
 def test_a_minute_is_scored_against_its_hour_or_else_against_all_hours(run):
     usual = [(at(n, -1), "E1", 9000 + 2000 * (n % 2), None) for n in range(10)] + [(at(300, -1), "E1", 50_000, None)]
     calls = log(*usual, (at(5), "E1", 20_000, None), (at(300), "E1", 12_000, None), (at(5), "new", 1, None))
-    expected = [("E1", at(5), 20.0, 10.0, 1.0, 10 / 1.4826, True), ("E1", at(300), 12.0, 11.0, 2.0, 0.5 / 1.4826, False)]
+    expected = [("E1", at(5), 20.0, 10.0, 1.0, 10 / 1.4826, True)]
+    expected += [("E1", at(300), 12.0, 11.0, 2.0, 0.5 / 1.4826, False)]
     assert_same_rows(run("seasonal_latency_anomalies", {"requests": calls}), expected)
 
 

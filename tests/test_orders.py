@@ -42,7 +42,8 @@ def test_a_day_with_a_clock_change_is_an_hour_shorter(spark, tables):
     week = "2024-09-05T00:00:00", "2024-09-12T00:00:00"
     specs = [(1, *week, "America/Santiago", None, None), (2, *week, "UTC", None, None)]
     days = JOBS["daily_metrics_by_spec"](spark, tables(requests=calls, report_specs=specs))
-    expected = [(1, 7, 1, 0.0, 0.0), (1, 8, 2, 50.0, 1.5), (1, 9, 1, 0.0, 3.0), (2, 8, 2, 50.0, 0.5), (2, 9, 2, 0.0, 2.5)]
+    expected = [(1, 7, 1, 0.0, 0.0), (1, 8, 2, 50.0, 1.5), (1, 9, 1, 0.0, 3.0)]
+    expected += [(2, 8, 2, 50.0, 0.5), (2, 9, 2, 0.0, 2.5)]
     found = collected(days.select("spec_id", "day", "requests", "error_rate", "p50_ms"))
     assert_same_rows(found, [(spec, date(2024, 9, day), *figures) for spec, day, *figures in expected])
 
