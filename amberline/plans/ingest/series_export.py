@@ -1,6 +1,7 @@
 """Producing metric exports from the request log, in the format that the metrics service delivers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,12 @@ from amberline.operators.selection import (
     attach_names,
     cap_endpoints,
     filter_time_range,
-    filter_zone,
     optional_range,
     series_order,
+    zone_members,
 )
 from amberline.operators.sizing import into_ranges
+from amberline.operators.skew import narrow
 from amberline.sinks.csv_files import read_csv, write_csv
 from amberline.sinks.files import Folder
 from amberline.sinks.scratch import materialize, scratch_dir
@@ -104,7 +106,8 @@ def minute_series_export(
 
     A local range, a zone and a cap on the number of endpoints, in that order, apply only if they are given.
     """
-    minutes = minute_metrics(_requests(spark, data_dir, optional_range(start, end, tz), zone), MINUTE_PERCENTILES)
+    measure = partial(minute_metrics, percents=MINUTE_PERCENTILES)
+    minutes = _measured(spark, data_dir, measure, optional_range(start, end, tz), zone)
     output_dir = output_dir or scratch_dir(spark, "exports")
     return export_series(minutes, read_table(spark, data_dir, "entities"), _MINUTE_METRICS, output_dir, series_cap)
 
@@ -123,7 +126,7 @@ def daily_series_export(
 
     A local range, a zone and a cap on the number of endpoints, in that order, apply only if they are given.
     """
-    days = daily_metrics(_requests(spark, data_dir, optional_range(start, end, tz), zone), tz)
+    days = _measured(spark, data_dir, partial(daily_metrics, tz=tz), optional_range(start, end, tz), zone)
     output_dir = output_dir or scratch_dir(spark, "exports")
     return export_series(days, read_table(spark, data_dir, "entities"), summary_metrics(), output_dir, series_cap)
 
@@ -154,9 +157,19 @@ def series_exports_by_spec(
     return export_ordered_series(orders, *tables, output_dir or scratch_dir(spark, "exports"))
 
 
-def _requests(spark: SparkSession, data_dir: str, time_range: TimeRange | None, zone: str | None) -> DataFrame:
+def _measured(
+    spark: SparkSession,
+    data_dir: str,
+    measure: Callable[[DataFrame], DataFrame],
+    time_range: TimeRange | None,
+    zone: str | None,
+) -> DataFrame:
+    """The buckets of the range and zone. A zone too large to broadcast is joined to them, not to the log."""
     requests = filter_time_range(read_table(spark, data_dir, "requests"), time_range)
-    return requests if zone is None else filter_zone(requests, read_table(spark, data_dir, "zones"), zone)
+    if zone is None:
+        return measure(requests)
+    members = zone_members(read_table(spark, data_dir, "zones"), zone)
+    return measure(narrow(requests, members)).join(members, "entity_id", "left_semi")
 
 
 def _write_exports(points: DataFrame, folders: Sequence[str], path: str) -> None:

@@ -1,8 +1,9 @@
-"""Single steps and audits on a few rows, with results worked out by hand. The damaged exports are made up."""
+"""Jobs on a few rows, with results worked out by hand. The damaged exports are made up."""
 
 import math
 from collections.abc import Callable
 from datetime import date
+from itertools import pairwise
 
 import pytest
 
@@ -41,6 +42,7 @@ CALLS = log(
     (None, "E1", 1, True),
 )
 TABLES = {"daily_series": DAILY, "minute_series": MINUTES, "requests": CALLS, "entities": [("E1", "/shop/cart")]}
+TABLES["zones"] = [("main", "E1"), ("main", "E1"), ("edge", "a")]
 
 EXPECTED = {
     "select_metric": [row for row in DAILY if row[0] == "error_rate"],
@@ -77,17 +79,91 @@ EXPECTED = {
     "red_episodes": [("a", at(1), at(3), "/a", 2, 2550.0, 2600.0)],
     "pooled_daily_percentiles": [(SUNDAY, "/shop/cart", 3, 1, 3.0, 2001.8, 4000.6, 4000.6)],
     "route_prefix_rollup": [(prefix, n, 1, 5, 2, 3500.9) for n, prefix in enumerate(["/", "/shop", "/shop/cart"])],
+    "zone_daily_summary": [("main", SUNDAY, 4, 1, 25.0, 1668.0, 3.0, 2001.8, 4000.6)],
+    "catalog_coverage_audit": [("E1", "ok", 1, 5, at(0.1), at(1)), ("a", "unlisted", 1, 0, None, None)],
+    "api_identity_groups": [
+        *((entity, "E1", 2, 2) for entity in ("E1", "E2")),
+        *((entity, entity, 1, 1) for entity in ("E3", "E4", "a")),
+        ("E5", "E5", 1, 0),
+    ],
+    "multi_resolution_rollup": [
+        ("1m", "E1", at(), 3, 1, 2, 1000, 2000.0, 3000),
+        ("1m", "E1", at(1), 1, 0, 1, 5_000_000, 5e6, 5_000_000),
+        *((resolution, "E1", at(), 4, 1, 3, 1000, 1_668_000.0, 5_000_000) for resolution in ("1h", "1d")),
+    ],
+    "band_heatmap": [("edge", 7, 0, 1, 0, 2, 1, 2 / 3)],
+    "band_transitions": [("/a", "green", "red", 1, 1.0), ("/a", "red", "red", 1, 1.0)],
+    "daily_band_counts": [(SUNDAY, "/a", "avg", 1, 0, 2, 1, 0, 2 / 3), (SUNDAY, "/a", "p95", 0, 1, 0, 0, 0, 0.0)],
+    "weekly_traffic_summary": [("/cart", date(2024, 9, 2), 7, 1, 1, 1.0), ("/lone", date(2024, 9, 2), 3, 1, 1, None)],
+    "latency_histogram": [
+        ("/shop/cart", lower, upper, {0: 3, 4000: 1}.get(lower, 0), 0.75 if lower < 4000 else 1.0)
+        for lower, upper in pairwise([0, 125, 250, 500, 1000, 2000, 4000, 8000, 16000, None])
+    ],
+    "error_budget_burn": [("/shop/cart", SUNDAY, 4, 2, 50.0, 50.0, 50.0, True)],
+    "log_export_reconciliation": [
+        ("E1", SUNDAY, 4, 7.9, "log_lower", 4 / 7.9),
+        ("E4", SUNDAY, None, 3.0, "series_only", None),
+    ],
 }
 
+# Jobs that need rows of their own: the tables, and the result.
+CASES = {
+    "latency_trend_model": (
+        {"daily_series": [point("p90", "E1", None, 50_000.0 + 2000 * day, day) for day in (-9, *range(-5, 1))]},
+        [("E1", 7, SUNDAY, 2.0, 50.0, 64.0, 0.0)],
+    ),
+    "week_over_week_latency": (
+        {"daily_series": [point("p50", "E1", "/old", 5e5, -7), point("p50", "E1", "/new", 1.5e6)]},
+        [("p50", "E1", date(2024, 9, 1), 500.0, None, None, False), ("p50", "E1", SUNDAY, 1500.0, 500.0, 3.0, True)],
+    ),
+    "tail_only_degradation": (
+        {
+            "minute_series": minutes("a", {0: 500, 1: 3000, 2: 1}, "p50")
+            + minutes("a", {0: 600, 1: 2500}, "p75")
+            + minutes("a", {0: 2500, 1: 6000, 2: 1}, "p95")
+        },
+        [(SUNDAY, "/a", 2, 1, 1, 1, 3.5)],
+    ),
+    "co_degradation_groups": (
+        {"minute_series": [row for n in (0, 3, 6, 10) for row in minutes(f"{n}", {n + m: 3000 for m in range(9)})]},
+        [("0", "0", 3, 15), ("3", "0", 3, 15), ("6", "0", 3, 15), ("10", "10", 1, 9)],
+    ),
+    "load_latency_correlation": (
+        {"requests": log(*((at(load), "E1", 100 - load, None) for load in range(1, 11) for _ in range(load)))},
+        [("E1", 10, -1.0, -1.0)],
+    ),
+    "latency_change_attribution": (
+        {"requests": log((at(), "E1", 2000, None), (at(days=1), "E1", 4000, None), (at(days=1), "E2", 8000, None))},
+        [(MONDAY, "E1", 0.5, 1.0, 4.0, 2.0, 1.0, -1.0), (MONDAY, "E2", 0.5, 0.0, 8.0, 8.0, 0.0, 4.0)],
+    ),
+    "slowest_apis_per_day": (
+        {
+            "entities": [("E1", "/b"), ("E2", "/a")],
+            "requests": log(*[(at(days=n // 2), f"E{n % 2 + 1}", 9000 if n else 9001, None) for n in range(4)] * 20),
+        },
+        [
+            (SUNDAY, 1, "/b", 9.001, 20, None),
+            (SUNDAY, 2, "/a", 9.0, 20, None),
+            (MONDAY, 1, "/a", 9.0, 20, 2),
+            (MONDAY, 2, "/b", 9.0, 20, 1),
+        ],
+    ),
+    "arrival_delay_profile": (
+        {"requests": [(delay, at(5), "E1", 1, None, at(5 + delay)) for delay in (-1, 1, 61, 61)]},
+        [(at(), 3, 1, 1, 1, 0, 60.0, 3588.0, 3660.0)],
+    ),
+} | {name: (TABLES, rows) for name, rows in EXPECTED.items()}
+
 
 @pytest.fixture
 def run(spark, tables) -> Callable[..., list[tuple]]:
     return lambda name, rows, **options: collected(JOBS[name](spark, tables(**rows), **options))
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_a_step(run, name):
-    assert_same_rows(run(name, TABLES), EXPECTED[name])
+@pytest.mark.parametrize("name", CASES)
+def test_a_job(run, name):
+    rows, expected = CASES[name]
+    assert_same_rows(run(name, rows), expected)
 
 
 RENAMED = [
