@@ -10,7 +10,7 @@ order up by expectation-maximisation. Its held-out counts come from one fold of
 which is in turn deleted from the counts and predicted by the rest.
 
 N-grams are counted over the whole corpus, without pruning, and told apart by 64-bit hashes. The counts never
-meet in one place: the driver sees three totals and a histogram of bounded size.
+meet in one place: only a few totals and a histogram of bounded size are collected.
 """
 
 from collections.abc import Iterator

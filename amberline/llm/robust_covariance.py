@@ -6,7 +6,7 @@ classical estimate and a ball around the medians, and then reweighted. A fixed d
 covariance (Boudt et al., 2020), so that a statistic on which most points agree doesn't make it singular.
 
 A step is one aggregation over all points, by thin rings of distance. A group of any size thus comes down to a
-bounded number of rows before they are ranked, and neither points nor estimates go to the driver.
+bounded number of rows before they are ranked, and neither points nor estimates are ever collected.
 """
 
 import math
