@@ -37,7 +37,7 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return run.path(f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
     This cuts the lineage like a checkpoint, and also gives later joins a true size to plan with and
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     short_lived = _steps_folder.get()
     path = f"{short_lived}/{uuid.uuid4().hex}" if short_lived else scratch_dir(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
