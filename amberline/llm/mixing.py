@@ -31,6 +31,7 @@ from amberline.llm.documents import (
 )
 from amberline.llm.tasks import store
 from amberline.operators.ordered import look_back, number_rows
+from amberline.operators.sizing import input_bytes
 from amberline.operators.skew import lookup
 
 BLOCK_WORDS = 2048
@@ -38,7 +39,8 @@ SHARD_BLOCKS = 1024
 # By default a small mix gets smaller blocks, so that it has this many and rounding to whole ones matters little.
 MIN_BLOCKS = 4096
 
-_STRIPE_BITS = 10
+# A stripe takes about this much of a stored table. There are at least 2 ** 6 and at most 2 ** 16 of them.
+_STRIPE_BYTES = 16 << 20
 _BLOCKS_PER_ROW = 1 << 16
 
 # Adds a column ``weight`` to a DataFrame with one row per ``source``.
@@ -202,7 +204,7 @@ def _apportion(blocks: DataFrame, n_seats: int, shard_blocks: int) -> DataFrame:
     """The winning claims. A source makes one ``claim``, counted from 0, for each block that it has."""
     claims = blocks.select("origin", "origin.source", "votes", F.col("number").alias("claim"))
     quotient = F.col("votes") / (2 * F.col("claim") + 1)
-    stripe = F.floor(-F.log2(quotient) * (1 << _STRIPE_BITS))
+    stripe = F.floor(-F.log2(quotient) * (1 << _stripe_bits(blocks)))
     ranked = _sum_before(claims, [], stripe, [quotient.desc(), F.asc_nulls_last("source")], F.lit(1), "block")
     shard = F.expr(f"block div {shard_blocks}").alias("shard")
     return ranked.where(F.col("block") < n_seats).select(shard, "block", "source", "origin", "claim")
@@ -211,14 +213,14 @@ def _apportion(blocks: DataFrame, n_seats: int, shard_blocks: int) -> DataFrame:
 def _draw_blocks(blocks: DataFrame, block_words: int, seed: int) -> DataFrame:
     """For each block of a source, the ``claim`` that it would fill."""
     draw = F.xxhash64(F.lit(seed), "origin", "number")
-    stripe = F.array(F.expr(f"number * {block_words} div source_size"), F.shiftright(draw, 64 - _STRIPE_BITS))
+    stripe = F.array(F.expr(f"number * {block_words} div source_size"), F.shiftright(draw, 64 - _stripe_bits(blocks)))
     return _sum_before(blocks, ["origin"], stripe, [draw, "number"], F.lit(1), "claim").drop("source_size", "votes")
 
 
 def _pieces(documents: DataFrame, max_passes: int, block_words: int, seed: int) -> DataFrame:
     """The part of each document in each block, by its ``number``, of its source."""
     draw = F.xxhash64(F.lit(seed), "key")
-    stripe = F.shiftright(draw, 64 - _STRIPE_BITS)
+    stripe = F.shiftright(draw, 64 - _stripe_bits(documents))
     worded = documents.where(F.col("size") > 0).select("row", "key", "doc_id", "origin", "size", "source_size")
     laid = _sum_before(worded, ["origin"], stripe, [draw, "key", "row"], F.col("size"), "offset")
     starts = F.transform(count_up(F.lit(max_passes)), lambda done: done * F.col("source_size") + F.col("offset"))
@@ -231,6 +233,11 @@ def _pieces(documents: DataFrame, max_passes: int, block_words: int, seed: int)
     return overlaps.drop("source_size", "offset", "start")
 
 
+def _stripe_bits(rows: DataFrame) -> int:
+    """How finely to cut these rows. Stripes follow the order, so their number changes no result."""
+    return min(max(6, (input_bytes(rows) // _STRIPE_BYTES).bit_length()), 16)
+
+
 def _sum_before(
     rows: DataFrame, keys: Sequence[str], stripe: Column, order: Sequence[Column | str], amount: Column, name: str
 ) -> DataFrame:
