@@ -28,7 +28,7 @@ from amberline.functions.kernels import call_kernel
 from amberline.llm.block_counts import Block, Columns, count_keys, map_counted, pack, store_blocks, unpack
 from amberline.llm.documents import count_up, document_key, or_empty, private_name, with_results
 from amberline.llm.suffix_array import maximal_intervals, sort_suffixes
-from amberline.llm.tasks import shipped, spread, store
+from amberline.llm.tasks import shipped, spread, store, store_last
 from amberline.operators.skew import hot_group_filter, lookup
 
 MIN_LENGTH = 100
@@ -37,6 +37,9 @@ MIN_LENGTH = 100
 ARRAY_BYTES = 1 << 19
 _STEP = 1 << 15
 
+# Segments overlap and hold their text about four times over, which a stronger codec than the default takes out.
+_SEGMENT_CODEC = "zstd"
+
 _PLACE_BITS = 20
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,11 +90,7 @@ def _occurrences(docs: DataFrame, min_length: int, nested: bool) -> DataFrame:
     """The occurrences of the repeats. Unless ``nested``, those that would remove no further byte are left out."""
     if not 8 <= min_length <= _STEP:
         raise ValueError(f"min_length must be between 8 and {_STEP} bytes")
-    rows = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), or_empty().cast("binary"))
-    blocks = store_blocks(rows.toDF("doc_id", "key", "text"), partial(_segment_block, min_length), _BLOCK)
-    anchors = count_keys(blocks, partial(_tally, min_length), blocks.agg(F.sum("n_segments")).first()[0] or 0)
-    places = store(map_counted(blocks, [anchors], partial(_shared_segments, min_length), _SEGMENTS))
-
+    places = store_last(docs.sparkSession, partial(_candidate_places, docs, min_length), _SEGMENT_CODEC)
     segments = _merge_equal(places)
     crowded = hot_group_filter(segments, ["anchor"], weight=F.length("segment"))
     if crowded is not None:
@@ -108,11 +107,20 @@ def _occurrences(docs: DataFrame, min_length: int, nested: bool) -> DataFrame:
     return joined.withColumns({"start": start, "is_first": is_first})
 
 
+def _candidate_places(docs: DataFrame, min_length: int) -> DataFrame:
+    """Every place of a segment whose anchor occurs more than once."""
+    rows = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), or_empty().cast("binary"))
+    blocks = store_blocks(rows.toDF("doc_id", "key", "text"), partial(_segment_block, min_length), _BLOCK)
+    anchors = count_keys(blocks, partial(_tally, min_length), blocks.agg(F.sum("n_segments")).first()[0] or 0)
+    return map_counted(blocks, [anchors], partial(_shared_segments, min_length), _SEGMENTS)
+
+
 def _merge_equal(places: DataFrame) -> DataFrame:
     """Each different segment once, with its first place and whether it has another."""
     place = F.struct("id", "content", "start")
     merged = places.groupBy("anchor", "segment").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return store(merged.select("anchor", "segment", "first.*", (F.col("first") != F.col("last")).alias("is_repeated")))
+    is_repeated = (F.col("first") != F.col("last")).alias("is_repeated")
+    return store(merged.select("anchor", "segment", "first.*", is_repeated), _SEGMENT_CODEC)
 
 
 def _single_windows(places: DataFrame, min_length: int) -> DataFrame:

@@ -2,16 +2,19 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
+from contextvars import copy_context
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from amberline.sinks.scratch import materialize
+from amberline.sinks.scratch import materialize, short_lived_steps
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 def shipped(kernel: Callable) -> Callable:
@@ -20,15 +23,22 @@ def shipped(kernel: Callable) -> Callable:
     return kernel
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Write rows to a shared scratch table, and have Spark free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    overrides = {_SHUFFLE_CLEANUP: "true"} | ({_CODEC: codec} if codec else {})
+    with ExitStack() as undo:
+        for name, value in overrides.items():
+            undo.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def store_last(spark: SparkSession, steps: Callable[[], DataFrame], codec: str | None = None) -> DataFrame:
+    """Store the rows that ``steps`` returns, and then remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with short_lived_steps(spark):
+        return outside.run(store, steps(), codec)
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
