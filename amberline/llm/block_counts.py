@@ -5,9 +5,14 @@ adds up its own keys, and sends them sorted and packed, one row per range of key
 answers each block in the order asked, so the keys don't travel back. However frequent a key is, it arrives
 once per block.
 
+So that rows stay well filled, no sender addresses more than ``FAN_OUT`` ranges. Where more are needed, relays stand
+in between: each merges some blocks' rows for a wide range, asks the narrower ones as a block would, and hands the
+answers back. The work thus grows with the corpus times the logarithm of its size.
+
 Keys are uniformly distributed 64-bit hashes. A block is one row of a stored table, numbered in ``block``.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
@@ -19,11 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from amberline.llm.tasks import by_size, shipped, store
+from amberline.llm.tasks import by_size, shipped, store, store_last
 
 # What one task holds in memory at a time: the text of a block, and the keys of a range.
 BLOCK_BYTES = 4 << 20
 RANGE_KEYS = 1 << 20
+FAN_OUT = 2048
+
+_QUESTIONS = "block long, range long, steps binary, counts binary"
+_ANSWERS = "block long, range long, totals binary, counted long"
 
 Block = dict[str, Any]
 Columns = dict[str, Sequence]
@@ -62,21 +71,10 @@ def count_keys(blocks: DataFrame, tally: Callable[[Block], tuple[np.ndarray, np.
     ``n_keys`` bounds how many keys all blocks return together. The result is for ``map_counted``.
     """
     n_ranges = n_keys // RANGE_KEYS + 1
-
-    def ask(block: Block) -> Iterator[Columns]:
-        keys, counts = tally(block)
-        ranges, starts = np.unique((keys >> 32) * n_ranges >> 32, return_index=True)
-        parts = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(keys)])]
-        yield {
-            "block": [block["block"]] * len(parts),
-            "range": ranges,
-            "steps": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-            "counts": [pack(counts[part]) for part in parts],
-        }
-
-    questions = _map_blocks(blocks, ask, "block long, range long, steps binary, counts binary")
-    answers = "block long, range long, totals binary, counted long"
-    return store(questions.groupBy("range").applyInArrow(shipped(_answer), answers))
+    hops = max(1, math.ceil(math.log(n_ranges, FAN_OUT)))
+    fan_out = math.ceil(n_ranges ** (1 / hops))
+    questions = _map_blocks(blocks, lambda block: [_ask(block["block"], *tally(block), fan_out)], _QUESTIONS)
+    return _answered(questions, fan_out, fan_out, n_ranges)
 
 
 def distinct_keys(counts: DataFrame) -> int:
@@ -103,20 +101,59 @@ def map_counted(
     return _map_blocks(blocks, with_totals, schema)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
+def _answered(questions: DataFrame, ranges: int, fan_out: int, n_ranges: int) -> DataFrame:
+    """The stored answers to questions about so many ``ranges``, of which ``n_ranges`` would each fit a task."""
+    if ranges >= n_ranges:
+        return store(questions.groupBy("range").applyInArrow(shipped(_answer), _ANSWERS))
+
+    def ask_on(asked: pa.Table) -> pa.Table:
+        keys, counts, _ = _merge(asked)
+        return pa.table(_ask(asked["relay"][0].as_py(), keys, counts, ranges * fan_out))
+
+    def relayed() -> DataFrame:
+        relays = math.ceil(n_ranges / ranges)
+        asked = store(questions.withColumn("relay", F.col("range") * relays + F.pmod(F.xxhash64("block"), relays)))
+        further = asked.groupBy("relay").applyInArrow(shipped(ask_on), _QUESTIONS)
+        answers = _answered(further, ranges * fan_out, fan_out, n_ranges)
+        return asked.groupBy("relay").cogroup(answers.groupBy("block")).applyInArrow(shipped(_hand_back), _ANSWERS)
+
+    return store_last(questions.sparkSession, relayed)
+
+
+def _ask(sender: int, keys: np.ndarray, counts: np.ndarray, n_ranges: int) -> Columns:
+    ranges, starts = np.unique((keys >> 32) * n_ranges >> 32, return_index=True)
+    parts = [slice(start, end) for start, end in zip(starts, [*starts[1:], len(keys)])]
+    return {
+        "block": [sender] * len(parts),
+        "range": ranges.astype(np.int64),
+        "steps": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
+        "counts": [pack(counts[part]) for part in parts],
+    }
+
+
+def _merge(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of all questions, their summed counts, and for each question its keys' places among them."""
     asked = [np.cumsum(unpack(steps, "<u8")) for steps in questions["steps"].to_pylist()]
     keys, places = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.zeros(len(keys), np.int64)
-    np.add.at(totals, places, np.concatenate([unpack(counts) for counts in questions["counts"].to_pylist()]))
-    replies = np.split(totals[places], np.cumsum([len(part) for part in asked[:-1]], dtype=np.int64))
-    return pa.table(
-        {
-            "block": questions["block"],
-            "range": questions["range"],
-            "totals": [pack(reply) for reply in replies],
-            "counted": [np.count_nonzero(totals)] + [0] * (len(replies) - 1),
-        }
-    )
+    counts = np.zeros(len(keys), np.int64)
+    np.add.at(counts, places, np.concatenate([unpack(part) for part in questions["counts"].to_pylist()]))
+    return keys, counts, np.split(places, np.cumsum([len(part) for part in asked[:-1]], dtype=np.int64))
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    _, totals, places = _merge(questions)
+    return _replies(questions, totals, places, np.count_nonzero(totals))
+
+
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    totals = np.concatenate([unpack(part) for part in answers.sort_by("range")["totals"].to_pylist()])
+    return _replies(questions, totals, _merge(questions)[2], sum(answers["counted"].to_pylist()))
+
+
+def _replies(questions: pa.Table, totals: np.ndarray, places: list[np.ndarray], counted: int) -> pa.Table:
+    """One reply per question. The first also carries the number of keys with a positive total."""
+    replies = questions.select(["block", "range"]).append_column("totals", [[pack(totals[part]) for part in places]])
+    return replies.append_column("counted", [[counted] + [0] * (len(places) - 1)])
 
 
 def _map_blocks(blocks: DataFrame, kernel: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:

@@ -44,9 +44,11 @@ def chained_texts(count: int) -> list[str]:
     return texts
 
 
-def test_weights_and_scores_equal_those_from_plain_counts(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [block_counts.FAN_OUT, 2])
+def test_weights_and_scores_equal_those_from_plain_counts(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(block_counts, "FAN_OUT", fan_out)
     monkeypatch.setattr(block_counts, "BLOCK_BYTES", 800)
-    monkeypatch.setattr(block_counts, "RANGE_KEYS", 9000)
+    monkeypatch.setattr(block_counts, "RANGE_KEYS", 6000)
     rows = [*enumerate([*chained_texts(60), *ODD_TEXTS, *ODD_TEXTS]), (None, "w1 w7"), (1, "w2"), (1, "w2")]
     rows.append((500, "w1 w7 new " * 10_000))
     scored = score_documents(documents(spark, rows), F.col("doc_id") % 5 == 0, folds=1)
