@@ -10,9 +10,8 @@ which is shorter than two windows.
 3. Each task builds an enhanced suffix array of its segments and scans the interval tree for maximal repeats.
 4. The repeats are joined back to all places of their segments.
 
-Hashes only decide which bytes meet; repeats are established by comparing bytes. A repeat is maximal within
-segments, so a long one comes as a chain of overlapping groups. That keeps the output linear: among thousands
-of near copies, the uncut maximal repeats would have cubically many occurrences.
+Hashes only decide which bytes meet; repeats are established by comparing bytes. A repeat longer than a segment
+is found as a chain of overlapping pieces, which ``repeat_groups`` joins again.
 """
 
 from collections.abc import Iterator
@@ -50,16 +49,6 @@ _MEMBERS = "anchor long, digest long, offset long, length long, first_id long, f
 _CUT = "struct<kept: binary, spans: array<struct<start: long, end: long>>>"
 
 
-def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Every occurrence of every maximal repeat: ``repeat_id``, ``length``, ``doc_id``, ``start``, ``is_first``.
-
-    Places and lengths count the bytes of the UTF-8 text from 0. Odd rows are treated as in ``remove_repeats``.
-    """
-    repeat_id = F.concat_ws(":", "first_id", F.hex("first_content"), "first_start", "length")
-    occurrences = _occurrences(docs, min_length, nested=True)
-    return occurrences.select(repeat_id.alias("repeat_id"), "length", "doc_id", "start", "is_first")
-
-
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Remove all but the first occurrence of every repeat: each byte in a window that also starts earlier.
 
@@ -70,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     A null text counts as empty and stays null; a long one is searched whole. Rows with the same id and text are one
     document and get the same result. Other columns pass through, unless they are named like a result.
     """
-    later = _occurrences(docs, min_length, nested=False).where(~F.col("is_first"))
+    later = repeat_pieces(docs, min_length, nested=False).where(~F.col("is_first"))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     spans = later.repartition("id", "content").groupBy("id", "content").agg(F.collect_list(span).alias("spans"))
     found, cut = private_name(), private_name()
@@ -86,8 +75,12 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return marked.withColumns(results).drop(found, cut)
 
 
-def _occurrences(docs: DataFrame, min_length: int, nested: bool) -> DataFrame:
-    """The occurrences of the repeats. Unless ``nested``, those that would remove no further byte are left out."""
+def repeat_pieces(docs: DataFrame, min_length: int, nested: bool) -> DataFrame:
+    """Every occurrence of every repeat that is maximal within segments: its ``length``, place and ``is_first``.
+
+    A place is a ``doc_id``, that document's key in ``id`` and ``content``, and a ``start``; ``first_id`` and so on give
+    the repeat's first one. Unless ``nested``, occurrences that would remove no further byte are left out.
+    """
     if not 8 <= min_length <= _STEP:
         raise ValueError(f"min_length must be between 8 and {_STEP} bytes")
     places = store_last(docs.sparkSession, partial(_candidate_places, docs, min_length), _SEGMENT_CODEC)

@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from amberline.llm import block_counts, queries, suffix_dedup
+from amberline.llm.repeat_groups import repeat_groups
 from amberline.llm.suffix_array import maximal_intervals, sort_suffixes
-from amberline.llm.suffix_dedup import remove_repeats, repeat_groups
+from amberline.llm.suffix_dedup import remove_repeats
 from amberline.llm.tasks import spread
 from amberline.operators.skew import HOT_GROUP_ROWS_SETTING
 from tests import building
@@ -79,7 +80,7 @@ def test_exactly_the_bytes_of_earlier_windows_go(spark, monkeypatch, length, cro
     assert [row["text"] for row in rows[: len(ODD_TEXTS)]] == ODD_TEXTS
 
 
-def test_groups_list_every_occurrence_and_cover_what_is_removed(spark):
+def test_groups_are_maximal_list_every_occurrence_and_cover_what_is_removed(spark):
     texts = tangled_texts()[:-1]
     data = [(text or "").encode() for text in texts]
     groups, gone = defaultdict(list), [np.zeros(len(text), bool) for text in data]
@@ -91,11 +92,22 @@ def test_groups_list_every_occurrence_and_cover_what_is_removed(spark):
         string = data[doc][start : start + length]
         everywhere = [(n, at) for n, text in enumerate(data) for at in range(len(text)) if text.startswith(string, at)]
         assert length >= 100 and len(members) > 1
+        for side in (-1, length):
+            assert len({data[n][at + side] if 0 <= at + side < len(data[n]) else (n, at) for n, at in everywhere}) > 1
         assert sorted(members) == [(*place, place == everywhere[0]) for place in everywhere]
     left = [np.frombuffer(text, np.uint8)[~mask].tobytes() for text, mask in zip(data, gone)]
     assert left == [kept for kept, _ in removed_bytes(texts, 100)]
 
 
+def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
+    passage = prose("passage", 500)
+    texts = [f"A{passage}X", f"AB{passage}Y{passage}", f"ABC{passage}X"]
+    found = collected(repeat_groups(documents(spark, enumerate(texts))).drop("repeat_id"))
+    size = len(passage)
+    expected = [(size, 0, 1, True), (size, 1, 2, False), (size, 1, size + 3, False), (size, 2, 3, False)]
+    assert sorted(found) == [*expected, (size + 1, 0, 1, True), (size + 1, 2, 3, False)]
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     text = prose(1, 60)
     rows = [(None, text), (7, text), (7, text), (9, "é" + text[1:]), (9, None), (10, "ĩ" + text[1:])]
@@ -104,7 +116,7 @@ def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
 
 
 def test_no_documents(spark):
-    assert records(remove_repeats(documents(spark, []))) == []
+    assert records(remove_repeats(documents(spark, []))) == records(repeat_groups(documents(spark, []))) == []
 
 
 def test_the_query_digests_what_brute_force_keeps(spark, samples):
