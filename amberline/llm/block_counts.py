@@ -28,12 +28,15 @@ from amberline.llm.tasks import by_size, shipped, store, store_last
 
 # What one task holds in memory at a time: the text of a block, and the keys of a range.
 BLOCK_BYTES = 4 << 20
-RANGE_KEYS = 1 << 20
+RANGE_KEYS = 1 << 19
 FAN_OUT = 2048
 
 _QUESTIONS = "block long, range long, steps binary, counts binary"
 _ANSWERS = "block long, range long, totals binary, counted long"
 
+# Packed rows are large and already compressed. By default, Parquet would buffer a hundred of them for one page.
+_PACKED = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
+
 Block = dict[str, Any]
 Columns = dict[str, Sequence]
 
@@ -62,7 +65,8 @@ def store_blocks(rows: DataFrame, encode: Callable[[pa.RecordBatch], Block], sch
         for batch in by_size(batches, "text", size):
             yield pa.RecordBatch.from_pylist([encode(batch)], arrow_schema)
 
-    return store(rows.mapInArrow(shipped(encode_all), schema).withColumn("block", F.monotonically_increasing_id()))
+    blocks = rows.mapInArrow(shipped(encode_all), schema)
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()), **_PACKED)
 
 
 def count_keys(blocks: DataFrame, tally: Callable[[Block], tuple[np.ndarray, np.ndarray]], n_keys: int) -> DataFrame:
@@ -104,7 +108,7 @@ def map_counted(
 def _answered(questions: DataFrame, ranges: int, fan_out: int, n_ranges: int) -> DataFrame:
     """The stored answers to questions about so many ``ranges``, of which ``n_ranges`` would each fit a task."""
     if ranges >= n_ranges:
-        return store(questions.groupBy("range").applyInArrow(shipped(_answer), _ANSWERS))
+        return store(questions.groupBy("range").applyInArrow(shipped(_answer), _ANSWERS), **_PACKED)
 
     def ask_on(asked: pa.Table) -> pa.Table:
         keys, counts, _ = _merge(asked)
@@ -112,12 +116,13 @@ def _answered(questions: DataFrame, ranges: int, fan_out: int, n_ranges: int) ->
 
     def relayed() -> DataFrame:
         relays = math.ceil(n_ranges / ranges)
-        asked = store(questions.withColumn("relay", F.col("range") * relays + F.pmod(F.xxhash64("block"), relays)))
+        relay = F.col("range") * relays + F.pmod(F.xxhash64("block"), relays)
+        asked = store(questions.withColumn("relay", relay), **_PACKED)
         further = asked.groupBy("relay").applyInArrow(shipped(ask_on), _QUESTIONS)
         answers = _answered(further, ranges * fan_out, fan_out, n_ranges)
         return asked.groupBy("relay").cogroup(answers.groupBy("block")).applyInArrow(shipped(_hand_back), _ANSWERS)
 
-    return store_last(questions.sparkSession, relayed)
+    return store_last(questions.sparkSession, relayed, **_PACKED)
 
 
 def _ask(sender: int, keys: np.ndarray, counts: np.ndarray, n_ranges: int) -> Columns:

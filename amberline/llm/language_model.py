@@ -103,7 +103,7 @@ def score_documents(
     deleted = store(map_counted(blocks, counts, partial(_deleted_estimates, training), schema))
     weights = _learn_weights(deleted, order, training)
 
-    scores = map_counted(blocks, counts, partial(_score, training, weights, base_smoothing), _SCORES)
+    scores = store(map_counted(blocks, counts, partial(_score, training, weights, base_smoothing), _SCORES))
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     extras = {"train_tokens": F.lit(train_tokens).cast("long"), "perplexity": perplexity}
     return ScoredCorpus(scores.withColumns(extras), weights)

@@ -83,7 +83,7 @@ def repeat_pieces(docs: DataFrame, min_length: int, nested: bool) -> DataFrame:
     """
     if not 8 <= min_length <= _STEP:
         raise ValueError(f"min_length must be between 8 and {_STEP} bytes")
-    places = store_last(docs.sparkSession, partial(_candidate_places, docs, min_length), _SEGMENT_CODEC)
+    places = store_last(docs.sparkSession, partial(_candidate_places, docs, min_length), compression=_SEGMENT_CODEC)
     segments = _merge_equal(places)
     crowded = hot_group_filter(segments, ["anchor"], weight=F.length("segment"))
     if crowded is not None:
@@ -113,7 +113,7 @@ def _merge_equal(places: DataFrame) -> DataFrame:
     place = F.struct("id", "content", "start")
     merged = places.groupBy("anchor", "segment").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     is_repeated = (F.col("first") != F.col("last")).alias("is_repeated")
-    return store(merged.select("anchor", "segment", "first.*", is_repeated), _SEGMENT_CODEC)
+    return store(merged.select("anchor", "segment", "first.*", is_repeated), compression=_SEGMENT_CODEC)
 
 
 def _single_windows(places: DataFrame, min_length: int) -> DataFrame:

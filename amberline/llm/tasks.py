@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from amberline.sinks.scratch import materialize, short_lived_steps
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CODEC = "spark.sql.parquet.compression.codec"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over on its way to Python, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def shipped(kernel: Callable) -> Callable:
@@ -23,22 +26,21 @@ def shipped(kernel: Callable) -> Callable:
     return kernel
 
 
-def store(rows: DataFrame, codec: str | None = None) -> DataFrame:
+def store(rows: DataFrame, **write_options: str) -> DataFrame:
     """Write rows to a shared scratch table, and have Spark free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf
-    overrides = {_SHUFFLE_CLEANUP: "true"} | ({_CODEC: codec} if codec else {})
     with ExitStack() as undo:
-        for name, value in overrides.items():
+        for name, value in _WHILE_STORING.items():
             undo.callback(settings.set, name, settings.get(name))
             settings.set(name, value)
-        return materialize(rows)
+        return materialize(rows, **write_options)
 
 
-def store_last(spark: SparkSession, steps: Callable[[], DataFrame], codec: str | None = None) -> DataFrame:
+def store_last(spark: SparkSession, steps: Callable[[], DataFrame], **write_options: str) -> DataFrame:
     """Store the rows that ``steps`` returns, and then remove the scratch tables that it made on the way."""
     outside = copy_context()
     with short_lived_steps(spark):
-        return outside.run(store, steps(), codec)
+        return outside.run(store, steps(), **write_options)
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
