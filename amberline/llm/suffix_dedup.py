@@ -180,7 +180,9 @@ def _segment_block(min_length: int, rows: pa.RecordBatch) -> Block:
 def _open_block(min_length: int, block: Block) -> tuple[bytes, np.ndarray, np.ndarray]:
     """A block's text, and the start and the anchor of each segment."""
     data, starts = zstandard.decompress(block["text"]), np.cumsum(unpack(block["gaps"]))
-    return data, starts, _hashes(data, min_length, starts + unpack(block["anchor_offsets"]))
+    least = _hashes(data, min_length, starts + unpack(block["anchor_offsets"]))
+    # Anchors were chosen for their small hashes, and would all be counted by one task unless hashed again.
+    return data, starts, (least ^ least >> 32) * _MULTIPLIER
 
 
 def _tally(min_length: int, block: Block) -> tuple[np.ndarray, np.ndarray]:

@@ -108,6 +108,20 @@ def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     assert sorted(found) == [*expected, (size + 1, 0, 1, True), (size + 1, 2, 3, False)]
 
 
+def test_anchors_are_spread_evenly_over_the_tasks_that_count_them(spark, monkeypatch):
+    monkeypatch.setattr(block_counts, "RANGE_KEYS", 1000)
+    shares = []
+
+    def recording(*arguments):
+        answers = block_counts.count_keys(*arguments)
+        shares.extend(count for _, count in collected(answers.groupBy("range").sum("counted")))
+        return answers
+
+    monkeypatch.setattr(suffix_dedup, "count_keys", recording)
+    remove_repeats(documents(spark, [(1, prose(1, 50_000))]))
+    assert len(shares) > 5 and max(shares) < 1200
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     text = prose(1, 60)
     rows = [(None, text), (7, text), (7, text), (9, "é" + text[1:]), (9, None), (10, "ĩ" + text[1:])]
