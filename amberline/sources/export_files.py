@@ -57,7 +57,8 @@ def list_export_files(
         if not is_csv and (is_hidden or steps[0].removesuffix(".parquet") in COLUMNS):
             continue
         told = {"resolution": resolution, "metric": metric} | _told_by([posixpath.basename(folder.uri), *steps[:-1]])
-        problem = "not_csv" if not is_csv else "hidden" if is_hidden else None if told["metric"] else "no_metric"
+        problems = {"not_csv": not is_csv, "hidden": is_hidden, "no_metric": told["metric"] is None}
+        problem = next((reason for reason, applies in problems.items() if applies), None)
         files.append(dict(told, path=folder.path(name), url=url, size=size, modified=modified, problem=problem))
     identity = {"export_id": F.xxhash64("path"), "fetched_at": F.timestamp_millis("modified")}
     return spark.createDataFrame(pa.Table.from_pylist(files, _FILE)).withColumns(identity).drop("modified")
@@ -138,10 +139,10 @@ def save_bodies(exports: DataFrame, name: Column, location: str) -> None:
 def _told_by(folders: Sequence[str]) -> dict[str, str]:
     """The resolution and metric that folder names tell; the innermost wins."""
     return {
-        kind: unquote(match[1] or match[2])
+        kind: unquote(match[2] or match[1])
         for name in folders
         for kind, bare in _BARE_NAMES.items()
-        if (match := re.fullmatch(f"{kind}=(.+)|({bare})", name))
+        if (match := re.fullmatch(f"{kind}=(.*)|({bare})", name))
     }
 
 
