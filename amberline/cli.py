@@ -15,8 +15,12 @@ from amberline.session import build_session
 from amberline.sinks.csv_files import write_csv
 
 
-def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="amberline", description="API latency and reliability reporting.")
+def build_parser(
+    jobs: Mapping[str, Job] | None = None,
+    prog: str = "amberline",
+    about: str = "API latency and reliability reporting.",
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=prog, description=about)
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
@@ -30,8 +34,8 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
-    parser = build_parser(jobs)
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or build_parser()
     options = vars(parser.parse_args(arguments))
     job, path, file_format = (options.pop(name) for name in ("job", "save", "save_format"))
     spark = SparkSession.getActiveSession() or build_session()
