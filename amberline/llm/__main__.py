@@ -1,8 +1,8 @@
 """The command line of the corpus jobs: ``python -m amberline.llm JOB --data-dir DIR [options]``."""
 
-from amberline.cli import main
+from amberline.cli import build_parser, main
 from amberline.jobs import jobs_of
 from amberline.llm import queries
 
 if __name__ == "__main__":
-    main(jobs=jobs_of(queries))
+    main(parser=build_parser(jobs_of(queries), "amberline.llm", "Preparing text corpora for language models."))
