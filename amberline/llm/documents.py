@@ -58,7 +58,8 @@ def document_key(*columns: str) -> Column:
     """
     details = [F.to_json(F.struct(*columns))] if columns else []
     number = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return F.struct(number.alias("id"), F.xxhash64(or_empty(), *details).alias("content"))
+    # This is the type that it has once stored. With any other, Spark would shuffle again to join the two.
+    return F.struct(number, F.xxhash64(or_empty(), *details)).cast("struct<id: bigint, content: bigint>")
 
 
 def private_name() -> str:
