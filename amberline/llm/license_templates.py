@@ -4,11 +4,11 @@ from typing import NamedTuple
 
 
 class LicenseTemplate(NamedTuple):
-    """A wording of a licence. A match must have the words of ``name``, since notices differ in little else."""
+    """A wording of a licence. A match must have all ``phrases``, since related licences differ in little else."""
 
     license_id: str
     text: str
-    name: str = ""
+    phrases: tuple[str, ...] = ()
 
 
 # How one-line notices name each licence, by its SPDX identifier.
@@ -51,27 +51,66 @@ _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 endorse or promote products derived from this software without specific prior written permission."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License."""
-_GPL = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
-later version."""
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {title}
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version."""
+_GNU_ONLY = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+{title} version {version} as published by the Free Software Foundation."""
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
 not distributed with this file, You can obtain one at"""
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
+_ZERO_BSD = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"""
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+to alter it and redistribute it freely, subject to the following restrictions:"""
+
+# The title, version and date of each GNU licence. Their headers differ in nothing else.
+_GNU_EDITIONS = {
+    "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
+    "GPL-1.0": ("General Public License", "1", "February 1989"),
+    "GPL-2.0": ("General Public License", "2", "June 1991"),
+    "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
+}
+# How the full texts of long licences begin.
+_OPENINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "PSF-2.0": "Python Software Foundation License Version 2",
+    **{spdx: "GNU {} Version {}, {}".format(*edition) for spdx, edition in _GNU_EDITIONS.items()},
+}
 
 TEMPLATES = (
     LicenseTemplate("MIT", _MIT),
     LicenseTemplate("ISC", _ISC),
     LicenseTemplate("BSD-2-Clause", _BSD),
-    LicenseTemplate("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", "endorse or promote"),
-    LicenseTemplate("Apache-2.0", _APACHE, "Apache License, Version 2.0"),
-    LicenseTemplate("GPL-2.0", _GPL.format(2), "version 2"),
-    LicenseTemplate("GPL-3.0", _GPL.format(3), "version 3"),
+    LicenseTemplate("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}", ("endorse or promote",)),
+    LicenseTemplate("0BSD", _ZERO_BSD, ("hereby granted. The software",)),
+    LicenseTemplate("Zlib", _ZLIB),
+    LicenseTemplate("Apache-2.0", _APACHE, ("Apache License, Version 2.0",)),
     LicenseTemplate("MPL-2.0", _MPL),
     LicenseTemplate("Unlicense", _UNLICENSE),
     LicenseTemplate("All-Rights-Reserved", "All rights reserved"),
-    *(LicenseTemplate(spdx, f"SPDX-License-Identifier: {spdx}", f"Identifier: {spdx}") for spdx in _NAMES),
+    *(LicenseTemplate(spdx, opening, (opening,)) for spdx, opening in _OPENINGS.items()),
+    *(
+        LicenseTemplate(spdx, header.format(title=title, version=version), (f"GNU {title}", f"version {version}"))
+        for spdx, (title, version, _) in _GNU_EDITIONS.items()
+        for header in (_GNU, _GNU_ONLY)
+    ),
+    *(
+        LicenseTemplate(spdx, f"SPDX-License-Identifier: {spdx}", (f"Identifier: {spdx}",))
+        for spdx in sorted({*_NAMES, *_OPENINGS, "0BSD", "Unlicense", "Zlib"})
+    ),
     *(
-        LicenseTemplate(spdx, notice.format(name), name)
+        LicenseTemplate(spdx, notice.format(name), (name,))
         for spdx, names in _NAMES.items()
         for name in names
         for notice in _NOTICES

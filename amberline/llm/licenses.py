@@ -67,7 +67,7 @@ class _TemplateIndex:
     def __init__(self, templates: Sequence[LicenseTemplate], min_dice: float):
         self.min_dice = min_dice
         self.license_ids = [template.license_id for template in templates]
-        self.names = [" ".join(normal_words(template.name)) for template in templates]
+        self.phrases = [[_spaced(normal_words(phrase)) for phrase in template.phrases] for template in templates]
         self.numbers: dict[tuple[str, str], int] = {}
         self.counts: list[Counter[int]] = []
         for template in templates:
@@ -100,16 +100,21 @@ class _TemplateIndex:
 
     def _passages(self, template: int, bigrams: np.ndarray, words: list[str]) -> Iterator[tuple]:
         """From each word on, the passage most like the template, if it matches; led by its rank among rivals."""
-        counts, name = self.counts[template], self.names[template]
+        counts, phrases = self.counts[template], self.phrases[template]
         places = np.flatnonzero(np.isin(bigrams, list(counts)))
         lengths, shared = _best_passages(places, _used_up_from(places, bigrams[places], counts), counts, self.min_dice)
         sizes = lengths + counts.total()
         for hit in np.flatnonzero(2 * shared >= self.min_dice * sizes - _ROUNDING):
             start, end = int(places[hit]), int(places[hit] + lengths[hit] + 1)
-            if not name or f" {name} " in f" {' '.join(words[start:end])} ":
+            if all(phrase in _spaced(words[start:end]) for phrase in phrases):
                 yield sizes[hit] - 3 * shared[hit], start, template, end, 2 * shared[hit] / sizes[hit]
 
 
+def _spaced(words: list[str]) -> str:
+    """The words with a space on both sides of each, so that a search finds only whole ones."""
+    return f" {' '.join(words)} "
+
+
 def _used_up_from(places: np.ndarray, bigrams: np.ndarray, counts: Counter[int]) -> np.ndarray:
     """For each hit, the last start of a passage that has had its bigram as often as the template has, or -1."""
     seen: dict[int, list[int]] = {bigram: [-1] * count for bigram, count in counts.items()}

@@ -60,6 +60,29 @@ def test_notices_and_texts_are_found_in_any_layout(spark):
     assert {row["text"]: row["licenses"] for row in rows} == dict(cases)
 
 
+def test_related_licences_are_told_apart(spark):
+    header = """# This library is free software; you can redistribute it and/or modify it under the terms of the GNU {}
+        # General Public License as published by the Free Software Foundation; either version {} of the License, or
+        # (at your option) any later version."""
+    grant = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted{}. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"""
+    condition = ", provided that the above copyright notice and this permission notice appear in all copies"
+    cases = {
+        header.format("", 2): ["GPL-2.0"],
+        header.format("", 3): ["GPL-3.0"],
+        header.format("Library", 2): ["LGPL-2.0"],
+        header.format("Lesser", 2.1): ["LGPL-2.1"],
+        header.format("Lesser", 3): ["LGPL-3.0"],
+        header.format("Affero", 3): ["AGPL-3.0"],
+        grant.format(""): ["0BSD"],
+        grant.format(condition): ["ISC"],
+        "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["LGPL-3.0"],
+        "   Apache License\n   Version 2.0, January 2004\n\nTERMS AND CONDITIONS": ["Apache-2.0"],
+        "Eclipse Public License - v 2.0": ["EPL-2.0"],
+    }
+    assert dict(collected(scan_licenses(documents(spark, enumerate(cases))).select("text", "licenses"))) == cases
+
+
 def test_the_query_finds_exactly_the_notices_of_the_samples(spark, sample_dir):
     notices = {
         "All-Rights-Reserved": "all rights reserved",
