@@ -4,18 +4,21 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 # What an element may be for: the tags, and the words in its class, id or role, that suggest it.
 CUES = {
-    "menu": ("nav menu", "nav navigation menu breadcrumb breadcrumbs crumbs pager pagination skip tabs"),
-    "header": ("header", "header head hdr masthead top logo brand branding tagline"),
-    "footer": ("footer address", "footer foot ftr bottom contentinfo copyright colophon legal imprint"),
-    "sidebar": ("aside", "sidebar side aside rail widget widgets complementary secondary"),
+    "menu": ("nav menu", "nav navigation menu breadcrumb breadcrumbs crumbs pager pagination skip tabs toc"),
+    "header": ("header", "header head hdr hd masthead top logo brand branding tagline"),
+    "footer": ("footer address", "footer foot ftr ft bottom contentinfo copyright colophon legal imprint"),
+    "sidebar": ("aside", "sidebar side aside rail widgets complementary secondary"),
+    "widget": ("", "widget"),
     "related": ("", "related recommended popular trending more teaser teasers links share sharing social tags"),
     "notice": ("dialog", "notice cookie cookies consent gdpr privacy alert dialog modal popup overlay disclaimer"),
     "advert": ("", "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner"),
     "form": ("form fieldset label", "form search login signup subscribe subscription newsletter"),
-    "comment": ("", "comment comments reply replies respond responses discussion thread feedback"),
+    "comment": ("", "comment comments cmt cmts reply replies respond responses discussion thread feedback"),
     "byline": ("time", "byline author meta date"),
     "article": ("article", "article post entry story"),
     "main": ("main", "main primary"),
@@ -26,14 +29,21 @@ CUES = {
     "item": ("li dt dd", ""),
     "cell": ("td th", ""),
     "inset": ("blockquote pre figure figcaption", ""),
+    # Given with every cue that comes from a word. On a page that names its parts, the lack of a name says something.
+    "named": ("", ""),
 }
 CUE_BITS = {cue: 1 << number for number, cue in enumerate(CUES)}
 
 _TAG_CUES = {tag: CUE_BITS[cue] for cue, (tags, _) in CUES.items() for tag in tags.split()}
-_WORD_CUES = {word: CUE_BITS[cue] for cue, (_, words) in CUES.items() for word in words.split()}
+_WORD_CUES = {word: CUE_BITS[cue] | CUE_BITS["named"] for cue, (_, words) in CUES.items() for word in words.split()}
 # Words that say nothing themselves, but are often written in one with those that do, as in "sitefooter".
 _WORD_CUES |= dict.fromkeys("area bar block box left list page right section site slot sub unit user wrap".split(), 0)
 _LONGEST_COMPOUND = 2 * max(map(len, _WORD_CUES))
+# Beside a word of styling, as in "margin-bottom", these say how an element looks and not what it is for.
+_LOOKS = frozenset("top bottom side primary secondary".split())
+_STYLING = frozenset("align bg border color margin pad padding rounded space spacing text valign".split())
+# A name with one of these, like "has-sidebar" or "search-and-replace", only mentions what its other words mean.
+_PHRASE_WORDS = frozenset("and has how no of to with without".split())
 
 # Elements by their part in HTML's layout and parsing rules.
 _INLINE = frozenset(
@@ -113,7 +123,9 @@ class Forest:
             self._close()
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        own = _TAG_CUES.get(tag, 0) | (_attribute_flags(attributes) if attributes else 0) | _HIDDEN * (tag in _UNSEEN)
+        own = _TAG_CUES.get(tag, 0) | _HIDDEN * (tag in _UNSEEN)
+        if attributes:
+            own |= _attribute_flags(tag, attributes)
         _, block, flags = self._open[-1]
         if tag in _INLINE or (flags & _HIDDEN and self._open[-1][0] not in ("p", *_IMPLICITLY_CLOSES)):
             self.controls[block] += tag in _CONTROLS
@@ -186,18 +198,26 @@ def _decoded(text: str) -> str:
         return html.unescape(re.sub("&#[0-9]{100,};?", "\ufffd", text))
 
 
-def _attribute_flags(attributes: str) -> int:
+def _attribute_flags(tag: str, attributes: str) -> int:
     flags = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in _NAME_WORD.findall(value):
-                flags |= _word_cues(word.lower())
+        # The id of a heading is a link target, made of whatever words the heading has.
+        if name in ("class", "role", "itemprop", "aria-label") or (name == "id" and tag not in _HEADINGS):
+            for label in value.split():
+                flags |= _label_cues(label)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             flags |= _HIDDEN
     return flags
 
 
+def _label_cues(label: str) -> int:
+    words = {word.lower() for word in _NAME_WORD.findall(label)}
+    if words & _PHRASE_WORDS:
+        return 0
+    return reduce(or_, map(_word_cues, words - _LOOKS if words & _STYLING else words), 0)
+
+
 def _word_cues(word: str) -> int:
     if word not in _WORD_CUES and len(word) <= _LONGEST_COMPOUND:
         for cut in range(2, len(word) - 1):

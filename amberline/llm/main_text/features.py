@@ -3,11 +3,15 @@
 No feature looks at which words a text has, so one model serves all languages.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from amberline.llm.main_text.dom import CUE_BITS, Forest
 
 _BOILERPLATE = ("menu", "header", "footer", "sidebar", "related", "notice", "advert", "form", "comment")
+# A block with more characters than this outside links counts as prose.
+_PROSE_CHARS = 60
 
 
 class Shape:
@@ -39,83 +43,126 @@ class Shape:
     def holds(self, landmarks: np.ndarray) -> np.ndarray:
         return (self.nodes <= landmarks) & (landmarks < self.ends)
 
+    def branches(self, trunk: np.ndarray) -> np.ndarray:
+        """For each node, its highest ancestor off the trunk, which must start at the roots; on the trunk, itself."""
+        forks = ~trunk & trunk[self.parents]
+        return np.where(trunk, self.nodes, self.above(forks * self.nodes).astype(np.int64))
+
 
 def node_features(forest: Forest) -> np.ndarray:
-    """A matrix with one row per feature and one column per node."""
-    shape = Shape(forest)
-    parents, cues = shape.parents, np.array(forest.cues)
-    own_chars = np.fromiter(map(len, forest.texts), np.int64)
-    is_leaf = own_chars > 0
-    own = {cue: cues & bit > 0 for cue, bit in CUE_BITS.items()}
-    inside = {cue: shape.above(flags) for cue, flags in own.items()}
-    is_suspect = np.any([own[cue] for cue in _BOILERPLATE], axis=0)
-    suspects = shape.above(is_suspect)
-
-    chars, leaves = shape.below(own_chars), shape.below(is_leaf)
-    own_plain = own_chars - np.array(forest.link_chars)
-    plain = shape.below(own_plain)
-    link_density = 1 - _ratio(plain, chars)
-    page_share = _ratio(plain, plain[shape.roots])
-    controls = shape.below(np.array(forest.controls))
-    density = [
-        is_leaf,
-        chars,
-        leaves,
-        _ratio(chars, shape.ends - shape.nodes),
-        _ratio(chars, leaves),
-        link_density,
-        page_share,
-        _ratio(shape.below(own_plain * (suspects == 0)), plain),
-        _ratio(shape.below(own_plain * (inside["paragraph"] > 0)), chars),
-        _ratio(shape.below(is_leaf & (own_chars < 30)), leaves),
-        _ratio(shape.below(is_leaf & (2 * own_plain < own_chars)), leaves),
-        _ratio(controls, leaves),
-        _ratio(shape.below(is_leaf & (inside["paragraph"] > 0)), leaves),
-    ]
-
-    # Two landmarks of a page: its likeliest headline, and the element with the most prose directly in it.
-    rank = 4 * (inside["title"] > 0) + 2 * (inside["heading"] > 0) + 3 * (suspects == 0) + (own_plain > 0)
-    is_heading = is_leaf & (inside["title"] + inside["heading"] > 0)
-    headline = shape.best(is_heading * (rank + 2 * (inside["article"] > 0)))
-    prose = shape.children(plain * (leaves == 1))
-    core = shape.best(prose / 8.0**suspects.clip(max=8))
-    depth = shape.above(np.ones(len(parents)))
-    read = np.cumsum(own_chars)
-    position = [depth, is_heading[headline], _ratio(read - read[shape.roots], chars[shape.roots])]
-    for landmark in (headline, core):
-        holds = shape.holds(landmark)
-        shared_depth = shape.above(holds)
-        position += [
-            depth - shared_depth,
-            depth[landmark] - shared_depth,
-            np.sign(shape.nodes - landmark),
-            shape.above(is_suspect & ~holds),
-            suspects[landmark],
-            inside["article"][landmark] - shape.above(own["article"] & holds),
-            shape.above(own["article"] & ~holds),
-        ]
-
-    is_filled = chars > 0
-    siblings = shape.children(is_filled)[parents]
-    mean = _ratio(chars[parents], siblings)
-    variance = _ratio(shape.children(chars.astype(float) ** 2)[parents], siblings) - mean**2
-    family = [
-        siblings,
-        mean,
-        _ratio(np.sqrt(variance.clip(min=0)), mean),
-        _ratio(chars, chars[parents]),
-        _ratio(shape.children(leaves > 1)[parents], siblings),
-        _ratio(shape.children(leaves > 1), shape.children(is_filled)),
-        _ratio(shape.children(own["paragraph"])[parents], siblings),
-        link_density[parents],
-        link_density[parents[parents]],
-        page_share[parents],
-        page_share[parents[parents]],
-    ]
-
-    in_page = [shape.below(flags)[shape.roots] for flags in (own["article"], own["main"], is_suspect)]
-    tokens = [is_suspect, suspects, *inside.values(), *(own[cue] for cue in ("article", "paragraph")), *in_page]
-    return np.array([*density, *position, *family, *tokens], np.float32)
+    """A matrix with one row per feature and one column per node. A page's columns don't depend on other pages."""
+    nodes = _Nodes(forest)
+    families = nodes.density(), nodes.position(), nodes.article(), nodes.siblings(), nodes.edges(), nodes.tokens()
+    return np.array([feature.astype(np.float32) for family in families for feature in family])
+
+
+class _Nodes(Shape):
+    """The measures that features share, and a method for each family of features."""
+
+    def __init__(self, forest: Forest):
+        super().__init__(forest)
+        self.depth = self.above(np.ones(len(self.nodes)))
+        self.cues = np.array(forest.cues)
+        self.own = {cue: self.cues & bit > 0 for cue, bit in CUE_BITS.items()}
+        self.inside = inside = {cue: self.above(flags) for cue, flags in self.own.items()}
+        self.is_suspect = np.any([self.own[cue] for cue in _BOILERPLATE], axis=0)
+        self.suspects = self.above(self.is_suspect)
+
+        self.own_chars = np.fromiter(map(len, forest.texts), np.int64)
+        self.own_plain = self.own_chars - np.array(forest.link_chars)
+        self.is_leaf = self.own_chars > 0
+        self.is_heading = self.is_leaf & (inside["title"] + inside["heading"] > 0)
+        self.chars, self.plain, self.leaves = map(self.below, (self.own_chars, self.own_plain, self.is_leaf))
+        self.controls = self.below(np.array(forest.controls))
+        self.link_density = 1 - _ratio(self.plain, self.chars)
+        self.page_share = _ratio(self.plain, self.plain[self.roots])
+        self.leaves_before = np.cumsum(self.is_leaf) - self.is_leaf
+
+        # Three landmarks of a page: its likeliest headline, the first prose after that, and the element with the
+        # most prose directly in it.
+        trust = 8.0 ** -self.suspects.clip(max=8)
+        rank = 4 * (inside["title"] > 0) + 2 * (inside["heading"] > 0) + 2 * (inside["article"] > 0)
+        self.headline = self.best(self.is_heading * (rank + 3 * (self.suspects == 0) + (self.own_plain > 0)))
+        is_prose = (self.own_plain > _PROSE_CHARS) & ~self.is_heading
+        self.opening = self.best(is_prose * (1 + (self.nodes > self.headline)) * trust)
+        self.core = self.best(self.children(self.plain * (self.leaves == 1)) * trust)
+
+    def density(self) -> Iterator[np.ndarray]:
+        """How much text a subtree has, and of what kind."""
+        in_paragraph = self.inside["paragraph"] > 0
+        yield from (self.is_leaf, self.chars, self.leaves, self.link_density, self.page_share)
+        yield _ratio(self.chars, self.ends - self.nodes)
+        yield _ratio(self.chars, self.leaves)
+        yield _ratio(self.controls, self.leaves)
+        yield _ratio(self.below(self.own_plain * (self.suspects == 0)), self.plain)
+        yield _ratio(self.below(self.own_plain * in_paragraph), self.chars)
+        yield from map(self._leaf_share, (self.own_chars < 30, 2 * self.own_plain < self.own_chars, in_paragraph))
+
+    def position(self) -> Iterator[np.ndarray]:
+        """Where a node lies in its page, and what lies on its way to each landmark."""
+        read = np.cumsum(self.own_chars)
+        yield from (self.depth, self.is_heading[self.headline], self.inside["title"][self.headline])
+        yield _ratio(read - read[self.roots], self.chars[self.roots])
+        for landmark in (self.headline, self.opening, self.core):
+            holds = self.holds(landmark)
+            shared_depth = self.above(holds)
+            yield from (self.depth - shared_depth, self.depth[landmark] - shared_depth, np.sign(self.nodes - landmark))
+            yield from (self.above(self.is_suspect & ~holds), self.suspects[landmark])
+            yield self.inside["article"][landmark] - self.above(self.own["article"] & holds)
+            yield self.above(self.own["article"] & ~holds)
+
+    def article(self) -> Iterator[np.ndarray]:
+        """An article tends to fill the least element around its headline and opening, with blocks like the opening."""
+        start = np.where(self.is_heading[self.headline], np.minimum(self.headline, self.opening), self.opening)
+        trunk = self.holds(start) & self.holds(self.opening)
+        around = self.best(trunk * self.depth)
+        yield self.depth[around] - self.above(trunk)
+        yield self.leaves_before[start] - self.leaves_before[around]
+        yield self.inside["paragraph"][self.opening]
+        kind = self.cues[self.parents]
+        likeness = self._leaf_share((self.depth == self.depth[self.opening]) & (kind == kind[self.opening]))
+        branch = self.branches(self.holds(self.opening))
+        yield likeness
+        yield from (trait[branch] for trait in (likeness, self.link_density, self.leaves, self.controls))
+        # What else comes before the article in the element that a node shares with it.
+        yield self.leaves_before[start] - self.leaves_before[self.parents[branch]]
+
+    def siblings(self) -> Iterator[np.ndarray]:
+        """A node beside its siblings, and what its parent and grandparent hold."""
+        parents, filled = self.parents, self.children(self.chars > 0)
+        mean = _ratio(self.chars, filled)
+        variance = _ratio(self.children(self.chars.astype(float) ** 2), filled) - mean**2
+        nested = _ratio(self.children(self.leaves > 1), filled)
+        paragraphs = _ratio(self.children(self.own["paragraph"]), filled)
+        variation = _ratio(np.sqrt(variance.clip(min=0)), mean)
+        yield from (nested, _ratio(self.chars, self.chars[parents]))
+        yield from (trait[parents] for trait in (filled, mean, variation, nested, paragraphs))
+        for ancestors in (parents, parents[parents]):
+            yield from (self.link_density[ancestors], self.page_share[ancestors])
+
+    def edges(self) -> Iterator[np.ndarray]:
+        """The leaves at both ends of a node and just beyond them; -1 where its page has none."""
+        leaf_nodes = np.append(np.flatnonzero(self.is_leaf), 0)
+        first, after = self.leaves_before, self.leaves_before + self.leaves
+        traits = self.own_chars, self.link_density, self.is_heading, self.inside["paragraph"]
+        for leaf in leaf_nodes[[first - 1, first, after - 1, after]]:
+            exists = self.is_leaf[leaf] & (self.roots[leaf] == self.roots)
+            contrasts = self.suspects[leaf] > self.suspects, abs(self.depth[leaf] - self.depth)
+            yield from (np.where(exists, value, -1) for value in (*(trait[leaf] for trait in traits), *contrasts))
+
+    def tokens(self) -> Iterator[np.ndarray]:
+        """The cues in the tags and attributes of a node, its ancestors and its whole page."""
+        own = self.own
+        # A header may hold the headline, and a wrapper of the whole article may have any name.
+        is_foreign = np.any([own[cue] for cue in _BOILERPLATE if cue != "header"], axis=0) & ~self.holds(self.core)
+        foreign = self.above(is_foreign)
+        yield from (self.is_suspect, self.suspects, own["article"], own["paragraph"], *self.inside.values())
+        yield from (foreign, _ratio(self.below(self.own_plain * (foreign == 0)), self.plain))
+        for flags in (own["article"], own["main"], own["named"], self.is_suspect):
+            yield self.below(flags)[self.roots]
+
+    def _leaf_share(self, condition: np.ndarray) -> np.ndarray:
+        return _ratio(self.below(self.is_leaf & condition), self.leaves)
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from amberline.llm.main_text.dom import CUES, Forest
 _FILLER = "a an of the some words that stand here without meaning anything whatsoever".split()
 _PLAIN_NAMES = ("", "", "box", "row", "col", "inner", "container", "wrap", "block", "x7")
 # Names that real pages give to elements that hold the article too.
-_MISLEADING_NAMES = "has-sidebar with-ads comments-open content-sidebar-wrap nav-closed page-form site-content".split()
+_MISLEADING_NAMES = "ads-enabled comments-open content-sidebar-wrap nav-closed page-form site-content widget".split()
 
 Part = Callable[[], str]
 
@@ -31,6 +31,7 @@ class _Composer(random.Random):
         self.name_rate = self.choice((0, 0, 0.7, 0.95, 1, 1))
         self.paragraph_tag = self.choice(["p"] * 6 + ["div"])
         self.clutter = self.choice((0.3, 1, 1))
+        self.block_wrappers = self.choice([0] * 10 + [1, 2])
         self.main: list[str] = []
 
     def page(self) -> str:
@@ -53,15 +54,16 @@ class _Composer(random.Random):
     def article(self) -> str:
         level, words = self.choice(["h1"] * 6 + ["h2"]), self.choice([self.words] * 9 + [self.link])
         title = self.content(f"<{level}>{words(1, 14)}</{level}>") if self.chance(0.85) else ""
-        opening = title + self.some(0.15, lambda: self.box("byline", self.words(2, 6), marked=True))
-        if self.chance(0.15):
-            opening = self.box("header", opening)
-        if self.chance(0.25):
-            count = self.choice((2, 2, 3, 5, 9))
-            sections = [self.passages(6 / count) for _ in range(count)]
-            if self.chance(0.4):
+        opening = title + self.some(0.15, lambda: self.content(self.box("byline", self.words(2, 6))))
+        if self.chance(0.2):
+            opening = self.box(self.choice(("header", "header", None)), opening)
+        if self.chance(0.3):
+            count, is_headed = self.choice((2, 2, 3, 5, 9)), self.chance(0.5)
+            sections = [self.some(is_headed, self.subheading) + self.passages(4 / count) for _ in range(count)]
+            if self.chance(0.5):
                 opening, sections[0] = "", opening + sections[0]
-            body = self.some(0.4, self.marked(self.advert)).join(self.box(None, section) for section in sections)
+            lead = sections.pop(0) if self.chance(0.25) else ""
+            body = lead + self.some(0.4, self.marked(self.advert)).join(self.box(None, part) for part in sections)
         elif self.chance(0.1):
             # A text whose paragraphs are only line breaks is a single block.
             body = self.content(self.paragraph(self.prose(250)))
@@ -69,38 +71,52 @@ class _Composer(random.Random):
             body = self.passages()
         if self.chance(0.35):
             body = self.box("content", body)
-        closing = self.some(0.1, self.links, self.marked(self.comments), self.marked(self.footer))
+        elif self.chance(0.05):
+            # Site builders put every part of a page into a widget, the article too.
+            opening, body = (f'<div class="widget">{self.wrapped(part)}</div>' for part in (opening, body))
+        closing = self.some(0.3, self.links) + self.some(0.1, self.marked(self.comments), self.marked(self.footer))
         cue = self.choice(("article", "article", "article", "main", "content", None))
         if self.chance(0.1):
             return opening + self.box(cue, body + closing)
         return self.box(cue, opening + body + closing)
 
     def passages(self, typical_count: float = 3) -> str:
-        parts = [self.content(self.paragraph(self.prose(45)))]
+        parts = [self.block(self.paragraph(self.prose(45)))]
         for _ in range(min(25, int(typical_count * self.lognormvariate(0, 1)))):
-            if self.chance(0.07):
+            if self.chance(0.12):
                 intruder = self.choice((self.advert, self.sidebar, self.form, self.notice, None))
                 parts.append(self.marked(intruder)() if intruder else self.links())
-            parts.append(self.content(self.inset() if self.chance(0.2) else self.paragraph(self.prose(35))))
+            parts.append(self.some(0.08, self.subheading))
+            parts.append(self.block(self.inset() if self.chance(0.15) else self.paragraph(self.prose(35))))
         return "".join(parts)
 
+    def block(self, markup: str) -> str:
+        """A block of the article, in as many wrappers as this page's editor puts around each."""
+        for _ in range(self.block_wrappers):
+            markup = self.box(None, markup)
+        return self.content(markup)
+
+    def subheading(self) -> str:
+        return self.content(f"<h2>{self.choice([self.words] * 4 + [self.link])(1, 9)}</h2>")
+
     def bare_text(self) -> str:
         return self.content(self.prose(8))
 
     def inset(self) -> str:
         items = "".join(f"<li>{self.prose(10)}</li>" for _ in self.times(1, 5))
         rows = "".join(f"<tr><td>{self.prose(3)}</td><td>{self.prose(5)}</td></tr>" for _ in self.times(1, 3))
-        heading = f"<h2>{self.words(1, 9)}</h2>"
+        terms = "".join(f"<dt>{self.words(1, 4)}<dd>{self.blurb(20)}" for _ in self.times(1, 3))
         quote = self.choice((self.prose(25), self.paragraph(self.prose(25))))
         figure = f"<figure><img><figcaption>{self.prose(9)}</figcaption></figure>"
         blocks = f"<ul>{items}</ul>", f"<table>{rows}</table>", f"<blockquote>{quote}</blockquote>"
-        return self.choice((heading, heading, *blocks, f"<pre>{self.prose(20)}</pre>", figure))
+        inset = self.choice((*blocks, f"<dl>{terms}</dl>", f"<pre>{self.prose(20)}</pre>", figure))
+        return self.box(None, inset) if self.chance(0.2) else inset
 
     def menu(self) -> str:
         return self.box("menu", self.link_list(1, 2))
 
     def links(self) -> str:
-        return self.box("related", self.some(0.4, self.label) + self.link_list(1, self.choice((2, 9))))
+        return self.box("related", self.some(0.6, self.label) + self.link_list(1, self.choice((2, 9))))
 
     def header(self) -> str:
         tag = self.choice(("h1", "div", "div", "p"))
@@ -143,12 +159,13 @@ class _Composer(random.Random):
         thread = f"<ol>{entries}</ol>" if is_list else entries
         return self.box("comment", self.some(0.7, self.label) + thread + self.some(0.3, self.form))
 
-    def box(self, cue: str | None, inner: str, marked: bool = False) -> str:
-        """An element around ``inner`` that may show its purpose by its tag or name, and does if ``marked``."""
+    def box(self, cue: str | None, inner: str) -> str:
+        """An element around ``inner`` that may show its purpose by its tag or name."""
         tags, names = (text.split() for text in CUES.get(cue, ("", "")))
         is_semantic = cue != "byline" and tags and self.chance(self.tag_rate)
-        is_named = names and (self.chance(self.name_rate) or (marked and not is_semantic))
-        tag = tags[0] if is_semantic else "div"
+        is_named = names and self.chance(self.name_rate)
+        is_paragraph = is_named and "<" not in inner and self.chance(0.4)
+        tag = tags[0] if is_semantic else "p" if is_paragraph else "div"
         return f'<{tag} class="{self.choice(names if is_named else _PLAIN_NAMES)}">{inner}</{tag}>'
 
     def marked(self, part: Part) -> Part:
@@ -192,7 +209,8 @@ class _Composer(random.Random):
 
     def prose(self, typical_words: int) -> str:
         count = self.randint(1, 4) if self.chance(0.1) else 1 + int(typical_words * self.lognormvariate(0, 0.9))
-        return self.words(count, count) + (f" {self.link(1, 4)}" if count > 5 and self.chance(0.2) else "")
+        link = self.link(1, self.choice((4, 4, 12))) if self.chance(0.2) else ""
+        return f"{self.words(count, count)} {link}"
 
     def words(self, fewest: int, most: int) -> str:
         return " ".join(self.choices(_FILLER, k=self.randint(fewest, most)))

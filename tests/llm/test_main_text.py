@@ -8,11 +8,13 @@ import random
 import re
 from itertools import product
 
+import numpy as np
 import pytest
 
 from amberline.llm import queries
 from amberline.llm.main_text.dom import Forest
 from amberline.llm.main_text.extraction import decode, default_extractor, extract_main_text, fit_extractor, main_texts
+from amberline.llm.main_text.features import node_features
 from amberline.llm.main_text.layouts import composed_page
 from tests.building import collected
 from tests.llm.corpus import passed_through, prose, records, sample_rows, table, with_clashing
@@ -40,6 +42,16 @@ LAYOUTS = {
     "interrupted": f"""<article><h1>{TITLE}</h1><p>{FIRST}<aside><p>{CHATTER[0]}</aside><p>{SHORT}
         <form><p>{prose("join", 20)}</p><input name=mail></form><p>{SECOND}</article>""",
     "bare": ARTICLE,
+    "styling classes": f"""<nav>{LINKS}</nav><div><h1 class="pb-4 border-bottom">{TITLE}</h1>
+        <p class=text-secondary>{FIRST}<p class=align-top>{SHORT}<p class=margin-bottom-2>{SECOND}</div>""",
+    "linked headings": f"""<nav>{LINKS}</nav><main><h1 id=top>{TITLE}</h1><p>{FIRST}
+        <h2 id=cookie-notice><a href=#cookie-notice>{SHORT}</a></h2><p>{SECOND}</main>""",
+    "sections": f"""<nav>{LINKS}</nav><div role=main><section><h2>{TITLE}</h2><p>{FIRST}</section>
+        <section><h2>{SHORT}</h2><p>{SECOND}</section></div><div role=complementary><p>{CHATTER[0]}</div>""",
+    "named paragraphs": f"""<div id=content><h1>{TITLE}</h1><p class=notice>{CHATTER[0]}<p class=lead>{FIRST}
+        <p>{SHORT}<p class=sponsored>{CHATTER[1]}<p>{SECOND}<p class=copyright>{prose("legal", 9)}</div>""",
+    "widgets": f"""<div class=hd>{LINKS}</div><div><div class=widget><h1>{TITLE}</h1></div>
+        <div class=widget><p>{FIRST}<p>{SHORT}<p>{SECOND}</div></div><div class=ft>{prose("legal", 9)}</div>""",
 }
 
 
@@ -86,6 +98,12 @@ def test_only_the_article_is_kept(layout):
     assert list(main_texts([page], default_extractor())) == [f"{TITLE} {FIRST} {SHORT} {SECOND}"]
 
 
+def test_a_page_is_described_the_same_whatever_its_neighbours():
+    pages = ["", *LAYOUTS.values(), "<div></div>", "text", *(composed_page(seed)[0] for seed in range(40)), ""]
+    alone = np.hstack([node_features(Forest([page])) for page in pages])
+    assert np.array_equal(node_features(Forest(pages)), alone)
+
+
 def test_accuracy_on_held_out_layouts():
     pages, blocks = zip(*map(composed_page, range(10**6, 10**6 + 300)))
     exact = [text == " ".join(wanted) for text, wanted in zip(main_texts(pages, default_extractor()), blocks)]
