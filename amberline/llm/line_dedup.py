@@ -6,6 +6,8 @@ cut alike in every document, whatever comes before it. Chunks are grouped by the
 aggregation, so a chunk that is everywhere costs one row per task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,37 +21,14 @@ MIN_CHUNK_LINES = 2
 def line_chunks(text: Column, rolling_lines: int = ROLLING_LINES, min_lines: int = MIN_CHUNK_LINES) -> Column:
     """The text's lines, split at line feeds, as an array of chunks that are arrays of lines.
 
-    A chunk has at least ``min_lines`` lines, unless the text has fewer, and about twice as many on average.
+    A chunk has at least ``min_lines`` lines that hold a word, unless the text has fewer, and about twice as many on
+    average. Blank lines belong to the line before them, or at the top of the text to the line after.
     """
-    if not 1 <= rolling_lines <= 64 or min_lines < 2:
-        raise ValueError("rolling_lines must be between 1 and 64, and min_lines at least 2")
-
-    def rolled(hashes: Column) -> Column:
-        """A cyclic polynomial: each line's hash is rotated by one more bit for every line that follows it."""
-
-        def at(value: Column, line: Column) -> Column:
-            for age in range(1, rolling_lines):
-                older = F.coalesce(F.get(hashes, line - age), F.lit(0))
-                value = value.bitwiseXOR(F.shiftleft(older, age).bitwiseOR(F.shiftrightunsigned(older, 64 - age)))
-            return value
-
-        return F.transform(hashes, at)
 
-    def bounds(values: Column) -> Column:
-        def is_lowest(end: Column) -> Column:
-            before, after = (F.array_min(elements(values, at, F.lit(min_lines - 1))) for at in (end - min_lines, end))
-            return (values[end - 1] < before) & (values[end - 1] <= after)
-
-        ends = F.transform(count_up(F.size(values) - 2 * min_lines + 1), lambda n: n + min_lines)
-        return F.concat(F.array(F.lit(0)), F.filter(ends, is_lowest), F.array(F.size(values)))
-
-    def chunks(lines: Column) -> Column:
-        def cut(at: Column) -> Column:
-            return F.transform(count_up(F.size(at) - 1), lambda n: elements(lines, at[n], at[n + 1] - at[n]))
-
-        return once(once(once(F.transform(lines, lambda line: F.xxhash64(line)), rolled), bounds), cut)
+    def chunks(lines: Column, worded: Column) -> Column:
+        return _cut(lines, worded, _content_cuts(lines, worded, rolling_lines, min_lines))
 
-    return once(F.split(text, "\n"), chunks)
+    return _with_lines(text, chunks)
 
 
 def remove_repeated_chunks(
@@ -109,3 +88,52 @@ def _outcomes(docs: DataFrame, found: str, rolling_lines: int, min_lines: int) -
 
 def _is_multiline(lines: Column) -> Column:
     return F.size(F.filter(lines, lambda line: line.rlike(WORD))) > 1
+
+
+def _with_lines(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(lines, worded)``, of the text's lines and the numbers of those that hold a word."""
+
+    def numbered(lines: Column) -> Column:
+        worded = F.filter(count_up(F.size(lines)), lambda n: lines[n].rlike(WORD))
+        return once(worded, lambda numbers: use(lines, numbers))
+
+    return once(F.split(text, "\n"), numbered)
+
+
+def _rolling_hashes(lines: Column, worded: Column, width: int) -> Column:
+    """A cyclic polynomial at each worded line: a line's hash is rotated by one more bit for every one that follows."""
+
+    def rolled(hashes: Column) -> Column:
+        def at(value: Column, line: Column) -> Column:
+            for age in range(1, width):
+                older = F.coalesce(F.get(hashes, line - age), F.lit(0))
+                value = value.bitwiseXOR(F.shiftleft(older, age).bitwiseOR(F.shiftrightunsigned(older, 64 - age)))
+            return value
+
+        return F.transform(hashes, at)
+
+    return once(F.transform(worded, lambda n: F.xxhash64(lines[n])), rolled)
+
+
+def _content_cuts(lines: Column, worded: Column, rolling_lines: int, min_lines: int) -> Column:
+    """The places in ``worded`` that follow a local minimum of the rolling hash."""
+    if not 1 <= rolling_lines <= 64 or min_lines < 2:
+        raise ValueError("rolling_lines must be between 1 and 64, and min_lines at least 2")
+
+    def cuts(values: Column) -> Column:
+        def is_lowest(end: Column) -> Column:
+            before, after = (F.array_min(elements(values, at, F.lit(min_lines - 1))) for at in (end - min_lines, end))
+            return (values[end - 1] < before) & (values[end - 1] <= after)
+
+        return F.filter(F.transform(count_up(F.size(values) - 2 * min_lines + 1), lambda n: n + min_lines), is_lowest)
+
+    return once(_rolling_hashes(lines, worded, rolling_lines), cuts)
+
+
+def _cut(lines: Column, worded: Column, cuts: Column) -> Column:
+    """All the lines, as arrays that are parted before each of these places in ``worded``."""
+
+    def parts(at: Column) -> Column:
+        return F.transform(count_up(F.size(at) - 1), lambda n: elements(lines, at[n], at[n + 1] - at[n]))
+
+    return once(F.concat(F.array(F.lit(0)), F.transform(cuts, lambda n: worded[n]), F.array(F.size(lines))), parts)

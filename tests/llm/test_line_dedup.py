@@ -1,6 +1,7 @@
 """Content-defined chunks of lines, and their removal against brute force."""
 
 import random
+from itertools import product
 
 import pytest
 import xxhash
@@ -15,15 +16,16 @@ from tests.llm.corpus import ODD_TEXTS, documents, passed_through, prose, record
 
 def chunks_of(text: str, rolling: int = 2, least: int = 2) -> list[list[str]]:
     lines = text.split("\n")
-    hashes, values = [xxhash.xxh64_intdigest(line.encode(), 42) for line in lines], []
-    for number in range(len(lines)):
+    worded = [number for number, line in enumerate(lines) if line.encode().split()]
+    hashes, values = [xxhash.xxh64_intdigest(lines[number].encode(), 42) for number in worded], []
+    for number in range(len(worded)):
         value = 0
         for line_hash in hashes[max(0, number - rolling + 1) : number + 1]:
             value = (value << 1 | value >> 63) % 2**64 ^ line_hash
         values.append(value - (value >> 63 << 64))
     ends = [
-        end
-        for end in range(least, len(lines) - least + 1)
+        worded[end]
+        for end in range(least, len(worded) - least + 1)
         if min(values[end - least : end - 1]) > values[end - 1] <= min(values[end : end + least - 1])
     ]
     return [lines[start:end] for start, end in zip([0, *ends], [*ends, len(lines)])]
@@ -71,6 +73,18 @@ def test_copies_go_but_repeated_rows_and_empty_texts_stay(spark):
     assert_same_rows([(row["doc_id"], row["text"]) for row in kept], [(3, text), (3, text), (5, None), (6, "")])
 
 
+def test_a_copy_with_blank_lines_between_its_paragraphs_goes_completely(spark):
+    layouts = product(range(2, 12), ["\n\n", "\n\n\n", "\r\n \t\r\n"], ["", "\n\n"])
+    texts = [
+        edge + prose(seed, 20 * paragraphs, 20).replace("\n", gap) + edge
+        for seed, (paragraphs, gap, edge) in enumerate(layouts)
+    ]
+    docs = documents(spark, enumerate(texts * 2))
+    left = sorted(collected(remove_repeated_chunks(docs).select("doc_id", "text")))
+    assert left == list(enumerate(texts + [""] * len(texts)))
+    assert sorted(collected(without_repeated_chunks(docs).select("doc_id", "text"))) == list(enumerate(texts))
+
+
 def test_the_query_equals_brute_force(spark, sample_dir):
     expected = deduplicated([(row["doc_id"], row["text"]) for row in sample_rows(sample_dir, "documents")])
     assert any(row[3] for row in expected)
