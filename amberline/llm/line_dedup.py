@@ -2,8 +2,10 @@
 
 A hash rolls over the hashes of a document's lines, and a chunk ends wherever it is lower than at the lines
 around (Bjørner, Blass and Gurevich, 2010). A boundary thus depends on a few nearby lines only: a shared passage is
-cut alike in every document, whatever comes before it. Chunks are grouped by their hash and their bytes, with partial
-aggregation, so a chunk that is everywhere costs one row per task.
+cut alike in every document, whatever comes before it. Such boundaries seldom fall on the ends of the passage, so
+every overlapping window of lines is also looked up in the corpus, and a boundary is forced wherever a run of repeated
+windows begins or ends. The chunks inside these runs go. Windows are grouped by their rolling hash and their bytes,
+with partial aggregation, so a window that is everywhere costs one row per task.
 """
 
 from collections.abc import Callable
@@ -34,11 +36,12 @@ def line_chunks(text: Column, rolling_lines: int = ROLLING_LINES, min_lines: int
 def remove_repeated_chunks(
     docs: DataFrame, rolling_lines: int = ROLLING_LINES, min_lines: int = MIN_CHUNK_LINES
 ) -> DataFrame:
-    """Remove from ``text`` every chunk that equals an earlier one byte for byte, and count what went.
+    """Remove from ``text`` every run of lines that equals an earlier one byte for byte, and count what went.
 
-    Earlier means in a document with a smaller id, null last, or further up in the same one. Only a chunk with
-    several lines that hold a word can go. Every row is returned, with ``n_chunks``, ``n_removed_chunks`` and
-    ``n_removed_lines``; a copy of an earlier document may be left with an empty text.
+    Earlier means in a document with a smaller id, null last, or beginning further up in the same one. A run needs
+    ``min_lines`` lines that hold a word, and takes their blank lines with it (see ``line_chunks``). Every row is
+    returned, with ``n_chunks``, ``n_removed_chunks`` and ``n_removed_lines``, where chunks also end at the edges of
+    what goes; a copy of an earlier document may be left with an empty text.
 
     A null or empty text stays as it is, and a long one is searched whole. Rows with the same id and text are one
     document and get the same result. Other columns pass through, unless they are named like a result.
@@ -61,33 +64,62 @@ def without_repeated_chunks(
 
 
 def _outcomes(docs: DataFrame, found: str, rolling_lines: int, min_lines: int) -> tuple[DataFrame, Column]:
-    """The rows, with their chunks that come first in the column ``found``, and a struct of what each row becomes."""
-    chunked = line_chunks(or_empty(), rolling_lines, min_lines)
-    exploded = docs.select(document_key().alias("key"), F.posexplode(chunked).alias("number", "lines"))
-    candidates = exploded.where(_is_multiline(F.col("lines"))).withColumn("bytes", F.array_join("lines", "\n"))
-    firsts = candidates.groupBy(F.xxhash64("bytes"), "bytes").agg(F.min(F.struct("key", "number")).alias("first"))
-    originals = store(firsts.groupBy("first.key").agg(F.collect_list("first.number").alias("numbers")))
+    """The rows, with their windows that come first in the column ``found``, and a struct of what each row becomes."""
 
-    def cleaned(chunks: Column) -> Column:
-        numbers = count_up(F.size(chunks))
-        removable = F.filter(numbers, lambda n: _is_multiline(chunks[n]))
+    def cleaned(lines: Column, worded: Column) -> Column:
+        def without(repeated: Column) -> Column:
+            cuts = F.array_union(_content_cuts(lines, worded, rolling_lines, min_lines), _edges(repeated))
+            inner = F.sort_array(F.array_except(cuts, F.array(F.lit(0), F.size(worded))))
+            return once(inner, lambda at: _outcome(lines, worded, at, repeated))
 
-        def without(removed: Column) -> Column:
-            lines = F.flatten(F.transform(F.array_except(numbers, removed), lambda n: chunks[n]))
-            return F.struct(
-                F.when(F.isnotnull("text"), F.array_join(lines, "\n")).alias("text"),
-                F.size(chunks).cast("long").alias("n_chunks"),
-                F.size(removed).cast("long").alias("n_removed_chunks"),
-                F.size(F.flatten(F.transform(removed, lambda n: chunks[n]))).cast("long").alias("n_removed_lines"),
-            )
+        later = F.array_except(_window_starts(worded, min_lines), F.coalesce(F.col(found)["numbers"], F.array()))
+        covered = F.flatten(F.transform(later, lambda n: F.sequence(n, n + min_lines - 1)))
+        return once(F.array_distinct(covered), without)
 
-        return once(F.array_except(removable, F.coalesce(F.col(found)["numbers"], F.array())), without)
+    outcome = _with_lines(or_empty(), cleaned)
+    return with_results(docs, _first_windows(docs, min_lines), found), outcome
 
-    return with_results(docs, originals, found), once(chunked, cleaned)
 
+def _first_windows(docs: DataFrame, width: int) -> DataFrame:
+    """Per document ``key``, the ``numbers`` of its windows of so many worded lines whose bytes came nowhere before."""
 
-def _is_multiline(lines: Column) -> Column:
-    return F.size(F.filter(lines, lambda line: line.rlike(WORD))) > 1
+    def windows(lines: Column, worded: Column) -> Column:
+        def window(hashes: Column, first: Column) -> Column:
+            last = first + width - 1
+            spanned = elements(lines, worded[first], worded[last] - worded[first] + 1)
+            return F.struct(hashes[last].alias("hash"), F.array_join(spanned, "\n").alias("bytes"))
+
+        starts = _window_starts(worded, width)
+        return once(_rolling_hashes(lines, worded, width), lambda at: F.transform(starts, lambda n: window(at, n)))
+
+    numbered = F.posexplode(_with_lines(or_empty(), windows)).alias("number", "window")
+    alike = docs.select(document_key().alias("key"), numbered).groupBy("window.hash", "window.bytes")
+    firsts = alike.agg(F.min(F.struct("key", "number")).alias("first"))
+    return store(firsts.groupBy("first.key").agg(F.collect_list("first.number").alias("numbers")))
+
+
+def _window_starts(worded: Column, width: int) -> Column:
+    return count_up(F.size(worded) - width + 1)
+
+
+def _edges(places: Column) -> Column:
+    """The first of each run of successive places, and the one after its last."""
+    following = F.transform(places, lambda n: n + 1)
+    return F.concat(F.array_except(places, following), F.array_except(following, places))
+
+
+def _outcome(lines: Column, worded: Column, cuts: Column, repeated: Column) -> Column:
+    """The text without the chunks at the ``repeated`` places in ``worded``, and the counts."""
+
+    def counted(kept: Column) -> Column:
+        return F.struct(
+            F.when(F.isnotnull("text"), F.array_join(F.flatten(kept), "\n")).alias("text"),
+            (F.size(cuts) + 1).cast("long").alias("n_chunks"),
+            (F.size(cuts) + 1 - F.size(kept)).cast("long").alias("n_removed_chunks"),
+            (F.size(lines) - F.size(F.flatten(kept))).cast("long").alias("n_removed_lines"),
+        )
+
+    return once(_cut(lines, worded, cuts, repeated), counted)
 
 
 def _with_lines(text: Column, use: Callable[[Column, Column], Column]) -> Column:
@@ -130,10 +162,17 @@ def _content_cuts(lines: Column, worded: Column, rolling_lines: int, min_lines:
     return once(_rolling_hashes(lines, worded, rolling_lines), cuts)
 
 
-def _cut(lines: Column, worded: Column, cuts: Column) -> Column:
-    """All the lines, as arrays that are parted before each of these places in ``worded``."""
+def _cut(lines: Column, worded: Column, cuts: Column, skipped: Column | None = None) -> Column:
+    """The lines as chunks, parted before the ``cuts``, less those that are ``skipped``. Both are places in ``worded``.
+
+    ``skipped`` must hold all the places of a chunk or none.
+    """
 
-    def parts(at: Column) -> Column:
-        return F.transform(count_up(F.size(at) - 1), lambda n: elements(lines, at[n], at[n + 1] - at[n]))
+    def chunk(start: Column, end: Column) -> Column:
+        first = F.when(start > 0, worded[start]).otherwise(0)
+        return elements(lines, first, F.coalesce(F.get(worded, end), F.size(lines)) - first)
 
-    return once(F.concat(F.array(F.lit(0)), F.transform(cuts, lambda n: worded[n]), F.array(F.size(lines))), parts)
+    starts, ends = F.concat(F.array(F.lit(0)), cuts), F.concat(cuts, F.array(F.size(worded)))
+    if skipped is not None:
+        starts, ends = F.array_except(starts, skipped), F.array_except(ends, F.transform(skipped, lambda n: n + 1))
+    return F.zip_with(starts, ends, chunk)

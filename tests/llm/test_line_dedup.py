@@ -1,7 +1,7 @@
 """Content-defined chunks of lines, and their removal against brute force."""
 
 import random
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 import xxhash
@@ -31,16 +31,33 @@ def chunks_of(text: str, rolling: int = 2, least: int = 2) -> list[list[str]]:
     return [lines[start:end] for start, end in zip([0, *ends], [*ends, len(lines)])]
 
 
-def deduplicated(docs: list[tuple[int, str | None]]) -> list[tuple]:
+def repeated_lines(texts: list[str], least: int = 2) -> list[list[bool]]:
+    """For each line of each text, whether it lies in a run that came before. No chunks or hashes are involved."""
     seen, results = set(), []
-    for doc_id, text in sorted(docs):
-        chunks, kept, removed = chunks_of(text or ""), [], []
-        for chunk in chunks:
-            is_repeat = tuple(chunk) in seen and sum(bool(line.encode().split()) for line in chunk) > 1
-            (removed if is_repeat else kept).append(chunk)
-            seen.add(tuple(chunk))
-        left = None if text is None else "\n".join(line for chunk in kept for line in chunk)
-        results.append((doc_id, left, len(chunks), len(removed), sum(map(len, removed))))
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        worded = [number for number, line in enumerate(lines) if line.encode().split()]
+        bounds = [0, *worded[1:], len(lines)]
+        for first in range(len(worded) - least + 1):
+            run = tuple(lines[worded[first] : worded[first + least - 1] + 1])
+            if run in seen:
+                gone.update(range(bounds[first], bounds[first + least]))
+            seen.add(run)
+        results.append([number in gone for number in range(len(lines))])
+    return results
+
+
+def left_of(text: str, gone: list[bool]) -> str:
+    return "\n".join(line for line, is_gone in zip(text.split("\n"), gone) if not is_gone)
+
+
+def deduplicated(docs: list[tuple[int, str | None]]) -> list[tuple]:
+    docs, results = sorted(docs), []
+    for (doc_id, text), gone in zip(docs, repeated_lines([text or "" for _, text in docs])):
+        starts = {0, *accumulate(map(len, chunks_of(text or "")[:-1]))}
+        starts |= {number for number in range(1, len(gone)) if gone[number] != gone[number - 1]}
+        left = None if text is None else left_of(text, gone)
+        results.append((doc_id, left, len(starts), sum(gone[start] for start in starts), sum(gone)))
     return results
 
 
@@ -85,6 +102,20 @@ def test_a_copy_with_blank_lines_between_its_paragraphs_goes_completely(spark):
     assert sorted(collected(without_repeated_chunks(docs).select("doc_id", "text"))) == list(enumerate(texts))
 
 
+@pytest.mark.parametrize(("gap", "least"), [("\n", 2), ("\n\n", 2), ("\n", 3)])
+def test_short_passages_go_whole_in_any_surroundings(spark, gap, least):
+    texts, expected = [], []
+    for count, above, below in product(range(2, 7), range(4), range(4)):
+        before, after = prose(f"before {len(texts)}", 8 * above, 8), prose(f"after {len(texts)}", 8 * below, 8)
+        passage, stays = prose(count, 26 * count, 26), count < least or above == below == 0
+        texts.append("\n".join(filter(None, [before, passage, after])).replace("\n", gap))
+        rest = (before and before + "\n") + after
+        expected.append(texts[-1] if stays else rest.replace("\n", gap).removesuffix("\n"))
+    cleaned = remove_repeated_chunks(documents(spark, enumerate(texts)), min_lines=least)
+    found = [text for _, text in sorted(collected(cleaned.select("doc_id", "text")))]
+    assert found == expected == list(map(left_of, texts, repeated_lines(texts, least)))
+
+
 def test_the_query_equals_brute_force(spark, sample_dir):
     expected = deduplicated([(row["doc_id"], row["text"]) for row in sample_rows(sample_dir, "documents")])
     assert any(row[3] for row in expected)
