@@ -1,10 +1,12 @@
 """Listing the maximal repeats of a corpus, each with all its occurrences.
 
 Suffix arrays find a long repeat in overlapping pieces (``suffix_dedup``). Pieces whose occurrences lie alike are
-joined, and each chain is then widened for as long as the bytes around all its occurrences agree.
+joined, and each chain is then widened for as long as the bytes around all its occurrences agree. That gives every
+place at which a maximal repeat begins, but not every length: some of the occurrences may go on alike for longer.
+So the bytes from these places on are sorted, and a scan of their common prefixes lists all the repeats.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from os.path import commonprefix
 
@@ -23,23 +25,100 @@ _FIRST_REACH = 64
 _REACH_FACTOR = 8
 
 _SIDES = ("before", "after")
+_FIRST = ("first_id", "first_content", "first_start")
+
+# In place of the byte before a tail, if it begins a text or follows different bytes.
+_NO_BYTE = -1
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """One row per occurrence of a maximal repeat: ``repeat_id``, ``length``, ``doc_id``, ``start`` and ``is_first``.
 
-    No group can be extended on either side without losing an occurrence, and every string of ``min_length`` bytes
-    that repeats lies in a group with just its occurrences. Repeats that owe their set of occurrences only to
-    differences far apart are not listed; among thousands of near copies there is one for every two edits.
+    Every string of ``min_length`` bytes or more is listed that repeats and can't be extended on either side without
+    losing an occurrence. Among near copies there is one for every two edits, so the result can far exceed the input.
 
     Places and lengths count UTF-8 bytes from 0. Odd rows are treated as in ``remove_repeats``.
     """
     chains = store(_chains(repeat_pieces(docs, min_length, nested=True)))
     widened = lookup(chains, _margins(chains, docs), ["chain"])
-    length, first_start = F.col("before") + F.col("length") + F.col("after"), F.col("first_start") - F.col("before")
-    repeat_id = F.concat_ws(":", "first_id", F.hex("first_content"), first_start, length).alias("repeat_id")
-    start = (F.col("start") - F.col("before")).alias("start")
-    return widened.select(repeat_id, length.alias("length"), "doc_id", start, "is_first", "key").distinct().drop("key")
+    start, end = F.col("start") - F.col("before"), F.col("start") + F.col("length") + F.col("after")
+    tails = store(_tails(widened.select("key", start.alias("start"), end.alias("end")), docs, min_length))
+    found = lookup(tails.drop("tail"), store(_repeats(tails, min_length)), ["digest"])
+    repeat_id = F.concat_ws(":", "first_id", F.hex("first_content"), "first_start", "length").alias("repeat_id")
+    is_first = (F.array("id", "content", "start") == F.array(*_FIRST)).alias("is_first")
+    return found.select(repeat_id, "length", "doc_id", "start", is_first, "content").distinct().drop("content")
+
+
+def _tails(spans: DataFrame, docs: DataFrame, min_length: int) -> DataFrame:
+    """For each ``start`` of a repeated span, the byte ``before`` it and the ``tail`` that a repeat may cover.
+
+    A repeat can go on from one span into the next only if no string of ``min_length`` bytes falls between the two.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, row in enumerate(batch.to_pylist()):
+                text, stretches, reached = row["text"], [], 0
+                for span in row["spans"]:
+                    if span["start"] > reached - min_length + 1:
+                        stretches.append([])
+                    stretches[-1].append(span)
+                    reached = max(reached, span["end"])
+                owner = {name: batch[name].slice(number, 1) for name in ("doc_id", "id", "content")}
+                for stretch in stretches:
+                    end = max(span["end"] for span in stretch)
+                    for start in {span["start"] for span in stretch}:
+                        before = text[start - 1] if start else _NO_BYTE
+                        yield pa.record_batch(owner | {"start": [start], "before": [before], "tail": [text[start:end]]})
+
+    texts = docs.select(F.col("doc_id").cast("long"), document_key(), or_empty().cast("binary"))
+    listed = spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    joined = lookup(texts.toDF("doc_id", "key", "text"), store(listed), ["key"])
+    schema = "doc_id long, id long, content long, start long, before long, tail binary"
+    tails = joined.select("doc_id", "key.*", "text", "spans").mapInArrow(shipped(cut), schema)
+    return tails.withColumn("digest", F.sha2("tail", 256))
+
+
+def _repeats(tails: DataFrame, min_length: int) -> DataFrame:
+    """For each tail's ``digest``, the ``length`` and ``first`` place of every maximal repeat with which it begins."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for length, rows in _shared_prefixes((row for batch in batches for row in batch.to_pylist()), min_length):
+            before = {row["before"] for row in rows}
+            if (len(rows) > 1 or rows[0]["is_repeated"]) and (len(before) > 1 or _NO_BYTE in before):
+                first = min(tuple(row["first"].values()) for row in rows)
+                shared = {name: [value] * len(rows) for name, value in zip(("length", *_FIRST), (length, *first))}
+                yield pa.record_batch({"digest": [row["digest"] for row in rows]} | shared)
+
+    place = F.struct("id", "content", "start")
+    merged = tails.groupBy("digest", "tail").agg(
+        F.min(place).alias("first"),
+        (F.min(place) != F.max(place)).alias("is_repeated"),
+        F.when(F.min("before") == F.max("before"), F.min("before")).otherwise(_NO_BYTE).alias("before"),
+    )
+    ordered = merged.repartition(F.substring("tail", 1, min_length)).sortWithinPartitions("tail")
+    schema = "digest string, length long, first_id long, first_content long, first_start long"
+    return ordered.mapInArrow(shipped(scan), schema)
+
+
+def _shared_prefixes(rows: Iterable[dict], min_length: int) -> Iterator[tuple[int, list[dict]]]:
+    """For sorted, different tails: each prefix after which they end or branch, as its length and the rows it begins."""
+    seen, stack, previous = [], [], b""
+    for row in rows:
+        tail = row.pop("tail")
+        common, low = len(commonprefix([previous, tail])), len(seen)
+        while stack and stack[-1][0] > common:
+            length, low = stack.pop()
+            yield length, seen[low:]
+        if common < min_length:
+            seen = []
+        elif not stack or stack[-1][0] < common:
+            stack.append((common, low))
+        stack.append((len(tail), len(seen)))
+        seen.append(row)
+        previous = tail
+    for length, low in stack:
+        yield length, seen[low:]
 
 
 def _chains(found: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import hashlib
 import random
 from collections import defaultdict
+from itertools import combinations
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -35,6 +37,27 @@ def removed_bytes(texts: list[str | None], length: int) -> list[tuple[bytes, lis
     return results
 
 
+def maximal_repeats(texts: list[str | None], length: int) -> list[tuple[int, list[tuple[int, int]]]]:
+    """The length and the places of every string that two places share with different bytes on both sides."""
+    data, windows, found = [(text or "").encode() for text in texts], defaultdict(list), []
+    for number, text in enumerate(data):
+        for start in range(len(text) - length + 1):
+            windows[text[start : start + length]].append((number, start))
+    for places in windows.values():
+        strings = {
+            commonprefix([data[one][at:], data[other][to:]])
+            for (one, at), (other, to) in combinations(places, 2)
+            if not at or not to or data[one][at - 1] != data[other][to - 1]
+        }
+        found += [(len(string), [(n, at) for n, at in places if data[n].startswith(string, at)]) for string in strings]
+    return sorted(found)
+
+
+def near_copies() -> list[str]:
+    base = prose("near", 400)
+    return [base, *(f"{base[:cut]}#{base[cut + 1 :]}" for cut in range(150, 1950, 150))]
+
+
 def tangled_texts() -> list[str | None]:
     chance, base, line = random.Random(1), prose("base", 150), prose("line", 12)
     edits = [base[:cut] + "é" + base[cut + 1 :] for cut in chance.sample(range(len(base)), 12)]
@@ -99,6 +122,13 @@ def test_groups_are_maximal_list_every_occurrence_and_cover_what_is_removed(spar
     assert left == [kept for kept, _ in removed_bytes(texts, 100)]
 
 
+def test_every_maximal_repeat_is_listed_also_among_near_copies(spark):
+    texts, groups = [*near_copies(), *tangled_texts()[:-1]], defaultdict(list)
+    for row in records(repeat_groups(documents(spark, [*enumerate(texts), (1, texts[1])]))):
+        groups[row["repeat_id"], row["length"]].append((row["doc_id"], row["start"]))
+    assert sorted((length, sorted(places)) for (_, length), places in groups.items()) == maximal_repeats(texts, 100)
+
+
 def test_a_long_passage_is_one_group_with_all_its_occurrences(spark):
     passage = prose("passage", 500)
     texts = [f"A{passage}X", f"AB{passage}Y{passage}", f"ABC{passage}X"]
