@@ -1,6 +1,6 @@
 """Choosing partition counts and join strategies by the size of the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.functions.columns import ColumnOrName
@@ -22,6 +22,16 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much input one task is to read: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def small_file_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark's readers would not split a file, since opening it costs as much as reading it."""
+    return min(spark._jsparkSession.sessionState().conf().filesOpenCostInBytes(), split_bytes(spark))
+
+
 def is_large(rows: DataFrame, splits_per_core: float = 1) -> bool:
     """Whether the input gives every core that many full splits."""
     return input_bytes(rows) >= splits_per_core * FULL_SPLIT_BYTES * rows.sparkSession.sparkContext.defaultParallelism

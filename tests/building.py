@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.sql import DataFrame, SparkSession
 
 from amberline.operators import sizing, skew
@@ -127,3 +128,19 @@ def stopped_at_publication(number: int) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(Folder, "write_text", failing)
         yield
+
+
+@contextmanager
+def calls_to_jvm(spark: SparkSession) -> Iterator[list[str]]:
+    """Record the Java methods that this process calls during the block, each of which is a round trip."""
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send_command = client.send_command
+
+    def recording(command: str, *args, **options):
+        if command.startswith(CALL_COMMAND_NAME):
+            calls.append(command)
+        return send_command(command, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(client, "send_command", recording)
+        yield calls

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,9 @@ from amberline.plans.ingest import export_load
 from amberline.plans.ingest.folder_load import export_folder_load
 from amberline.sinks.reports import PublishedReport
 from amberline.sinks.table import Table
+from amberline.sources import export_files
 from amberline.sources import exports as export_source
-from tests.building import HEADER, at, collected, exports, frame, settings, stopped_at_publication
+from tests.building import HEADER, at, calls_to_jvm, collected, exports, frame, settings, stopped_at_publication
 from tests.comparison import assert_same_rows
 
 JOBS = all_jobs()
@@ -110,3 +112,54 @@ def test_a_second_load_of_the_exports_table_lands_and_lists_only_new_files(spark
     series = export_load.scan_metric_csv(spark, tables(metric_exports=fetched), output)
     assert opened == ["1.csv"]
     assert_same_rows(collected(series.select("export_id", "metric", "value")), [(0, "avg", 5.0), (1, "p50", 6.0)])
+
+
+def test_the_files_of_a_folder_load_are_not_handled_one_by_one_in_one_place(spark, inbox):
+    def calls_for(count: int) -> int:
+        folder = save(inbox / str(count), {f"1m/avg/{number}.csv": answer(number) for number in range(count)})
+        with calls_to_jvm(spark) as calls:
+            ledger = export_folder_load(spark, folder)
+        expected = [(f"{number}.csv", 1, float(number)) for number in range(count)]
+        assert_same_rows(collected(ledger.select("file_name", "stored", "max_value")), expected)
+        return len(calls)
+
+    assert calls_for(2) + 100 > calls_for(500)
+
+
+@pytest.mark.parametrize("way", ["whole", "in splits", "without Arrow"])
+def test_every_way_of_reading_files_gives_the_same_lines(spark, inbox, monkeypatch, way):
+    header, many = HEADER.encode(), [b"%040d" % number for number in range(120_000)]
+    contents = {
+        "a+%20[1] é.CSV": b"\xef\xbb\xbf\r\n\n" + header + b"\r\nx\ry\r\r\n\n\xef\xbb\xbf\xff",
+        "b.csv.GZ": gzip.compress(header + b"\n") + gzip.compress(b"\r\n".join(many)),
+        "bare.csv": header,
+        "empty.csv.gz": b"",
+        "9.err": b"busy",
+    }
+    (inbox / "avg").mkdir(parents=True)
+    for name, content in contents.items():
+        (inbox / "avg" / name).write_bytes(content)
+        os.utime(inbox / "avg" / name, ns=(0, 1_234_999_999))
+    if way == "without Arrow":
+        monkeypatch.setattr(export_files, "_arrow_uri", lambda folder: "unknown://answers")
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1" if way == "in splits" else "4m"}):
+        lines = export_files.read_exports(spark, str(inbox))
+    assert collected(lines.select(F.unix_millis("fetched_at")).distinct()) == [(1234,)]
+    expected = {
+        "a+%20[1] é.CSV": [header, b"x\ry\r", b"\xef\xbb\xbf\xff"],
+        "b.csv.GZ": [header, *many],
+        "bare.csv": [header],
+        "empty.csv.gz": [None],
+        "9.err": [None],
+    }
+    assert Counter(collected(lines.select("path", "is_header", F.col("text").cast("binary")))) == Counter(
+        (f"file:{inbox}/avg/{name}", place == 0, text)
+        for name, texts in expected.items()
+        for place, text in enumerate(texts)
+    )
+
+
+@pytest.mark.parametrize(("name", "verdict"), [("a.csv", "ok"), ("a.err", "not_csv")])
+def test_a_single_file_may_stand_for_a_folder(spark, inbox, name, verdict):
+    lines = export_files.read_export_files(spark, f"{save(inbox, {name: answer(5)})}/{name}", "avg", "1m")
+    assert collected(export_load.audit_exports(lines).select("verdict")) == [(verdict,)]
