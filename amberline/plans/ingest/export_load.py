@@ -73,7 +73,8 @@ def load_exports(exports: DataFrame, output_dir: str, tz: str = TIME_ZONE) -> Ta
     save_bodies(answered, F.format_string("%s/%d.csv", export_folder(), "export_id"), landing)
     export_id = F.regexp_extract("path", r"(-?\d+)\.csv$", 1).cast("bigint")
     files = list_export_files(spark, landing).withColumn("export_id", export_id).drop("fetched_at")
-    fetched = files.join(answered.select("export_id", "fetched_at"), "export_id")
+    # Both sides have a row per export, so neither is to be broadcast, however well its files are compressed.
+    fetched = materialize(files.join(answered.select("export_id", "fetched_at").hint("merge"), "export_id"))
     parsed = parse_exports(read_export_lines(fetched, landing))
     records, rejects = split_rejects(parsed, *_SERIES_COLUMNS, "fetched_at")
     failed = exports.where(~fetch_succeeded()).select("export_id", F.col("body").alias("text"))

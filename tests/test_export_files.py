@@ -126,6 +126,18 @@ def test_the_files_of_a_folder_load_are_not_handled_one_by_one_in_one_place(spar
     assert calls_for(2) + 100 > calls_for(500)
 
 
+def test_landed_exports_are_not_handled_one_by_one_in_one_place(spark, tables):
+    def calls_for(count: int) -> int:
+        fetched = [(number, at(), "main", "avg", "1m", 200, answer(number)) for number in range(count)]
+        with calls_to_jvm(spark) as calls:
+            series = export_load.scan_metric_csv(spark, tables(metric_exports=fetched))
+        expected = [(number, float(number)) for number in range(count)]
+        assert_same_rows(collected(series.select("export_id", "value")), expected)
+        return len(calls)
+
+    assert calls_for(2) + 100 > calls_for(500)
+
+
 @pytest.mark.parametrize("way", ["whole", "in splits", "without Arrow"])
 def test_every_way_of_reading_files_gives_the_same_lines(spark, inbox, monkeypatch, way):
     header, many = HEADER.encode(), [b"%040d" % number for number in range(120_000)]
