@@ -10,6 +10,12 @@ FULL_SPLIT_BYTES = 128 << 20
 
 _ROW_OVERHEAD_BYTES = 32
 
+# Files within the broadcast threshold may unpack to so many times the threshold.
+_ALLOWED_UNPACKING = 4
+
+# Files below this share of the broadcast threshold are not worth a job that measures their rows.
+_SURELY_SMALL = 1 / 16
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with, derived from the size of the files read."""
@@ -54,13 +60,25 @@ def into_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether rows are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The size of their files usually settles it. Otherwise they are measured, since a filter or an
-    aggregate may have left little of a large table.
+    Unless their files are tiny, they are measured: a filter or an aggregate may have left little of a large table,
+    and small files of repetitive rows may unpack to far more than the threshold.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _broadcast_limit(rows)
     if limit < 0:
         return False
-    if estimated_bytes(rows) <= limit:
+    estimate = estimated_bytes(rows)
+    if estimate <= limit * _SURELY_SMALL:
         return True
     text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
-    return (rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= limit
+    measured = rows.agg(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return measured <= (limit * _ALLOWED_UNPACKING if estimate <= limit else limit)
+
+
+def not_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep Spark, which goes by the size of compressed files, from broadcasting rows that don't fit."""
+    limit = _broadcast_limit(rows)
+    return rows.hint("merge") if limit >= 0 and estimated_bytes(rows) <= limit else rows
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from amberline.operators.sizing import fits_broadcast, input_bytes, is_large
+from amberline.operators.sizing import fits_broadcast, input_bytes, is_large, not_broadcast
 from amberline.sinks.scratch import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.amberline.hotGroupRows"
@@ -66,6 +66,7 @@ def lookup(
     keys = list(keys)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    dimension = not_broadcast(dimension)
     hottest = _hottest(_hot_groups(facts, keys, weight)) if may_have_hot_groups(facts) else {}
     if not hottest:
         return facts.join(dimension, keys, how)

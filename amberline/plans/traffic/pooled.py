@@ -69,11 +69,13 @@ def route_prefix_rollup(spark: SparkSession, data_dir: str, max_depth: int = 3)
 
 def rolling_week_percentiles(spark: SparkSession, data_dir: str, days: int = 7, tz: str = TIME_ZONE) -> DataFrame:
     """Give each API's exact percentiles over a trailing week, which daily ones can't be averaged into."""
-    packs = packed_api_days(*read_tables(spark, data_dir, "requests", "entities"), tz)
+    requests, entities = read_tables(spark, data_dir, "requests", "entities")
+    packs = packed_api_days(requests, entities, tz).select(*_API_DAY, "timed", "values")
     # Latencies are copied only into the windows that end on a day on which their API has requests.
     week_ahead = Window.partitionBy("api_name").orderBy(F.unix_date("day")).rangeBetween(0, days - 1)
     wanted = packs.select(*_API_DAY).distinct().withColumn("ends", F.collect_list("day").over(week_ahead))
-    copies = lookup(packs, materialize(wanted), _API_DAY, weight=F.col("timed"))
+    # The percentiles take up to four passes, each of which would repeat the joins to names and windows.
+    copies = materialize(lookup(packs, materialize(wanted), _API_DAY, weight=F.col("timed")))
     windows = copies.withColumnRenamed("day", "active_day").withColumn("day", F.explode("ends"))
     totals = F.sum("timed").alias("requests"), F.size(F.collect_set("active_day")).cast("bigint").alias("active_days")
     measured = aggregate_percentiles(windows, _API_DAY, "values", DAILY_PERCENTILES, *totals)

@@ -15,6 +15,7 @@ from amberline.operators.percentiles import aggregate_percentiles, pack_values
 from amberline.operators.similarity import Likeness, connecting_pairs, similar_sets
 from amberline.operators.sizing import fits_broadcast
 from amberline.operators.timelines import collapse_runs
+from amberline.sinks.scratch import materialize
 from tests.building import at, collected, frame, settings
 from tests.comparison import assert_same_rows
 
@@ -118,6 +119,17 @@ def test_a_table_is_broadcast_only_if_it_is_small(spark):
         assert not fits_broadcast(spark.range(100_000))
 
 
+@pytest.mark.parametrize("hot_group_rows", ["25", "1000000"])
+def test_small_files_that_unpack_to_a_large_table_are_not_broadcast(spark, capsys, hot_group_rows):
+    names = materialize(spark.range(0, 5000, 1, 1).withColumn("name", F.lit("/cart" * 100)))
+    facts = spark.range(50_000).select(F.least("id", F.lit(4999)).alias("id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k", skew.HOT_GROUP_ROWS_SETTING: hot_group_rows}):
+        named = skew.lookup(facts, names, ["id"], "left")
+        named.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert collected(named.groupBy("name").count()) == [("/cart" * 100, 50_000)]
+
+
 def test_runs_cross_any_number_of_midnights(spark):
     chance = random.Random(2)
     states = [state % 2 for state in range(30) for _ in range(chance.choice([1, 2, 24, 80]))]

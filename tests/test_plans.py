@@ -15,7 +15,7 @@ from amberline.plans.reports.from_requests import Scope, average_bands, daily_su
 from amberline.sinks.scratch import materialize
 from amberline.sources.specs import validate_specs
 from amberline.sources.tables import read_table, read_tables
-from tests.building import collected, settings
+from tests.building import at, collected, log, settings
 
 SCOPE = Scope(TimeRange("2024-09-08T00:00:00", "2024-09-09T00:00:00"), "main")
 
@@ -46,6 +46,13 @@ def test_a_catalog_beyond_the_size_limit_is_not_broadcast(spark, samples, plan_o
         assert "Broadcast" not in plan_of(job(spark, data_dir))
 
 
+def test_rolling_percentiles_do_not_repeat_their_joins_in_each_pass(spark, tables, plan_of):
+    calls = log(*((at(days=day), "E1", 1000 * (day + 1), False) for day in (0, 6, 7)))
+    weeks = all_jobs()["rolling_week_percentiles"](spark, tables(requests=calls, entities=[("E1", "/cart")]))
+    assert "Join" not in plan_of(weeks)
+    assert collected(weeks.orderBy("day").select("requests", "p50_ms")) == [(1, 1.0), (2, 4.0), (2, 7.5)]
+
+
 def test_top_requests_are_trimmed_before_the_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(all_jobs()["slowest_requests_per_api"](spark, awkward_dir))
     steps = re.findall(r"^\(\d+\) (WindowGroupLimit|Exchange)$", plan, re.MULTILINE)
