series_exports_by_spec: pack the log once and carry only kept series

Symptom: The job read the request log once for minutes and again for days, and measured, joined and shuffled minute points that the series caps then threw away.
Evidence: On 4,000,000 requests the log was scanned twice, the minute packs were read five times, and the join with the caps ran twice over 6,718,575 rows to keep 1,571,922.
Fix: One set of minute packs now serves both resolutions. Days are pooled from it and decide the caps first; minutes are tied to orders by the orders' bounds alone, and are capped before they become one row per metric.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1659 -> 1159 s, shuffle 4.41 -> 3.15 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.88 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 437 -> 268 MB; at 6 GB of input CPU 6782 -> 4192 s, shuffle 39.04 -> 25.14 GB, spill 6.96 -> 1.08 GB, read 30.70 -> 26.34 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 1586 -> 908 s, shuffle 3.88 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 4.11 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 504 -> 235 MB.

@@ -3,18 +3,23 @@
 The log is read once and reduced to *cells*: an endpoint's requests between two cuts, where time is cut at every
 order's bounds and bucket edges. A bucket of an order is a set of cells, its *period*. Orders mostly share their
 periods, so each is measured once, and orders and zones are joined to the results. No request is copied per order.
+
+All whole minutes between two bounds are wanted by the same orders. They therefore share one ``cell`` and period, and
+are told apart by their ``minute``, so the tables that tie them to orders don't grow with the log.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amberline.functions.columns import Measures, measure_inputs, merged_measures
-from amberline.functions.times import MINUTE, day_start, local_day, period_start
+from amberline.functions.times import MINUTE, SECOND, day_start, local_day, period_start
 from amberline.operators.ordered import number_rows
-from amberline.operators.percentiles import aggregate_percentiles, pack_values
+from amberline.operators.percentiles import aggregate_percentiles, input_part, pack_values, pool_packs
 from amberline.operators.rollups import attributable
 from amberline.operators.selection import series_order
 from amberline.operators.skew import lookup
@@ -25,6 +30,19 @@ SPECS_PER_PASS = 256
 
 _ALL_ENDPOINTS = "all"
 
+# Until 1972 some time zones differed from UTC by odd seconds, so that their days began inside a clock minute.
+_WHOLE_MINUTE_OFFSETS_SINCE = datetime(1973, 1, 1, tzinfo=timezone.utc)
+
+
+@dataclass(frozen=True)
+class PassLog:
+    """The requests, or packs of them, that one pass covers, with its orders' sorted bounds and time zones."""
+
+    rows: DataFrame
+    bounds: list[int]
+    time_zones: list[str]
+    is_packed: bool = False
+
 
 def in_passes(specs: DataFrame, specs_per_pass: int = SPECS_PER_PASS) -> Iterator[DataFrame]:
     """The valid ones of stored orders from ``validate_specs``, in groups of similar ranges; at least one group."""
@@ -40,8 +58,22 @@ def in_passes(specs: DataFrame, specs_per_pass: int = SPECS_PER_PASS) -> Iterato
         yield numbered.where(F.col("number").between(served + 1, served + specs_per_pass)).drop("number")
 
 
+def pack_log(requests: DataFrame, specs: DataFrame, measures: Measures) -> PassLog:
+    """Store the measures and latencies that one group from ``in_passes`` needs, to serve both resolutions.
+
+    A pack holds an endpoint's minute, or only a second of it if a bound or a local midnight may cut that minute.
+    """
+    log = _log_of_pass(requests, specs)
+    minute = period_start("ts", MINUTE)
+    is_cut = F.unix_micros(minute).isin(_cut_minutes(log.bounds)) | (F.col("ts") < _WHOLE_MINUTE_OFFSETS_SINCE)
+    start = F.when(is_cut, period_start("ts", SECOND)).otherwise(minute)
+    rows = log.rows.select("entity_id", start.alias("ts"), "latency_us", *measure_inputs(measures))
+    packs = pack_values(rows, ["entity_id", "ts"], "latency_us", input_part(), *merged_measures(measures))
+    return replace(log, rows=packs, is_packed=True)
+
+
 def measure_orders(
-    requests: DataFrame,
+    requests: DataFrame | PassLog,
     zones: DataFrame,
     specs: DataFrame,
     resolution: str,
@@ -51,9 +83,15 @@ def measure_orders(
     """The measures and latency percentiles per ``spec_id``, ``entity_id`` and bucket of each valid order.
 
     ``resolution`` is ``1m`` for clock minutes or ``1d`` for the days of the order's time zone. ``ts`` is the first
-    instant of the whole bucket, also where a bound cuts it, and ``day`` its local date.
+    instant of the whole bucket, also where a bound cuts it, and ``day`` its local date. With ``percents``,
+    ``requests`` may also be what ``pack_log`` stored for the same orders.
     """
-    passes = (_measure_pass(requests, zones, some, resolution, measures, percents) for some in in_passes(specs))
+    if isinstance(requests, PassLog):
+        return _measure_pass(requests, zones, specs, resolution, measures, percents)
+    passes = (
+        _measure_pass(_log_of_pass(requests, some), zones, some, resolution, measures, percents)
+        for some in in_passes(specs)
+    )
     return reduce(DataFrame.union, passes)
 
 
@@ -64,21 +102,32 @@ def within_caps(series: DataFrame, entities: DataFrame, specs: DataFrame, *kinds
     return capped.where(F.isnull("series_cap") | (F.col("place") <= F.col("series_cap"))).drop("place", "series_cap")
 
 
+def _log_of_pass(requests: DataFrame, specs: DataFrame) -> PassLog:
+    ranges = specs.select(F.unix_micros("start"), F.unix_micros("end"), "tz").collect()
+    bounds = sorted({bound for start, end, _ in ranges for bound in (start, end)}) or [0]
+    first, last = (F.timestamp_micros(F.lit(bound)) for bound in (bounds[0], bounds[-1]))
+    rows = attributable(requests).where((F.col("ts") >= first) & (F.col("ts") < last))
+    return PassLog(rows, bounds, sorted({tz for *_, tz in ranges}))
+
+
 def _measure_pass(
-    requests: DataFrame,
+    log: PassLog,
     zones: DataFrame,
     specs: DataFrame,
     resolution: str,
     measures: Measures,
     percents: Sequence[int],
 ) -> DataFrame:
-    ranges = specs.select(F.unix_micros("start"), F.unix_micros("end"), "tz").collect()
-    bounds = sorted({bound for start, end, _ in ranges for bound in (start, end)}) or [0]
-    days = [local_day("ts", tz) for tz in sorted({tz for *_, tz in ranges})]
-    cuts = days if resolution == "1d" else [period_start("ts", MINUTE)]
-    cells = _cells(requests, bounds, cuts, measures, keep_latencies=bool(percents))
+    by_minute = resolution != "1d"
+    if by_minute:
+        bounds = _with_minute_edges(log.bounds)
+        cuts = {"cell": F.col("since"), "minute": period_start("ts", MINUTE)}
+    else:
+        bounds = log.bounds
+        cuts = {"cell": F.xxhash64("since", *(local_day("ts", tz) for tz in log.time_zones))}
+    cells = _cells(log, bounds, cuts, measures, keep_latencies=bool(percents))
     scope = F.coalesce(F.concat(F.lit("zone "), "zone_id"), F.lit(_ALL_ENDPOINTS))
-    buckets = materialize(_buckets(cells, specs.withColumn("scope", scope), bounds, resolution))
+    buckets = materialize(_buckets(cells, specs.withColumn("scope", scope), bounds, by_minute))
     wanted = buckets.select("period", "scope", F.explode("cells").alias("cell")).groupBy("period", "cell")
     periods = materialize(wanted.agg(F.collect_set("scope").alias("wanted_for")))
 
@@ -87,27 +136,42 @@ def _measure_pass(
     scoped = lookup(cells, materialize(ordered), ["entity_id"], "left", weight)
     scoped = scoped.withColumn("scopes", F.array_append(F.coalesce("zones", F.array()), _ALL_ENDPOINTS))
     needed = lookup(scoped, periods, ["cell"], weight=weight).where(F.arrays_overlap("scopes", "wanted_for"))
-    keys, merged = ["entity_id", "period", "scopes"], merged_measures(measures)
+    keys, merged = ["entity_id", "period", "scopes", *(["minute"] if by_minute else [])], merged_measures(measures)
     if percents:
-        measured = aggregate_percentiles(needed, keys, "values", percents, *merged)
+        sized_by = cells if by_minute else None
+        measured = aggregate_percentiles(needed, keys, "values", percents, *merged, sized_by=sized_by)
     else:
         measured = needed.groupBy(*keys).agg(*merged)
-    delivered = measured.withColumn("scope", F.explode("scopes")).join(buckets.drop("cells"), ["period", "scope"])
-    return delivered.drop("period", "scope", "scopes")
+
+    offered, buckets = measured.withColumn("scope", F.explode("scopes")), buckets.drop("cells")
+    if by_minute:
+        # The number of orders in a pass bounds these buckets, however large the log is.
+        delivered = offered.join(F.broadcast(buckets), ["period", "scope"])
+        delivered = delivered.withColumns({"ts": F.col("minute"), "day": local_day("minute", F.col("tz"))})
+    else:
+        delivered = offered.join(buckets, ["period", "scope"])
+    return delivered.drop("period", "scope", "scopes", "minute", "tz")
+
+
+def _with_minute_edges(bounds: list[int]) -> list[int]:
+    """Add both edges of each minute that a bound cuts. Two neighbours then enclose whole minutes, or a piece of one."""
+    cut_minutes = _cut_minutes(bounds)
+    return sorted({*bounds, *cut_minutes, *(start + MINUTE for start in cut_minutes)})
+
+
+def _cut_minutes(bounds: list[int]) -> list[int]:
+    return [bound - bound % MINUTE for bound in bounds if bound % MINUTE]
 
 
 def _cells(
-    requests: DataFrame, bounds: list[int], cuts: Sequence[Column], measures: Measures, keep_latencies: bool
+    log: PassLog, bounds: list[int], cuts: dict[str, Column], measures: Measures, keep_latencies: bool
 ) -> DataFrame:
-    """Per endpoint and ``cell``: the measures, its first request's ``ts``, and the last bound ``since`` before it."""
-    first, last = (F.timestamp_micros(F.lit(bound)) for bound in (bounds[0], bounds[-1]))
-    keys, measures = ["entity_id", "since", "cell"], measures | {"ts": (F.min, "ts")}
-    rows = (
-        attributable(requests)
-        .where((F.col("ts") >= first) & (F.col("ts") < last))
-        .withColumn("since", F.expr(_last_bound("unix_micros(ts)", bounds)))
-        .select("entity_id", "since", F.xxhash64("since", *cuts).alias("cell"), "latency_us", *measure_inputs(measures))
-    )
+    """Per endpoint and ``cuts``: the measures, the earliest ``ts``, and the last bound ``since`` before it."""
+    keys, measures = ["entity_id", "since", *cuts], measures | {"ts": (F.min, "ts")}
+    placed = log.rows.withColumn("since", F.expr(_last_bound("unix_micros(ts)", bounds))).withColumns(cuts)
+    if log.is_packed:
+        return placed if "minute" in cuts else pool_packs(placed, keys, *merged_measures(measures))
+    rows = placed.select(*keys, "latency_us", *measure_inputs(measures))
     if keep_latencies:
         return pack_values(rows, keys, "latency_us", *merged_measures(measures))
     return materialize(rows.groupBy(*keys).agg(*merged_measures(measures)))
@@ -121,15 +185,22 @@ def _last_bound(value: str, bounds: Sequence[int]) -> str:
     return f"IF({value} < {upper[0]}L, {_last_bound(value, lower)}, {_last_bound(value, upper)})"
 
 
-def _buckets(cells: DataFrame, specs: DataFrame, bounds: list[int], resolution: str) -> DataFrame:
-    """Each order's buckets that hold requests, with their ``cells`` and a hash of these as their ``period``."""
-    calendar = cells.groupBy("since", "cell").agg(F.min("ts").alias("ts"))
+def _buckets(cells: DataFrame, specs: DataFrame, bounds: list[int], by_minute: bool) -> DataFrame:
+    """Each order's buckets, with their ``cells`` and a hash of these as their ``period``.
+
+    Days are listed if they hold requests. Of the whole minutes between two bounds, the first stands for all.
+    """
     covered = F.filter(F.lit(bounds), lambda since: (F.unix_micros("start") <= since) & (since < F.unix_micros("end")))
+    spans = specs.withColumn("since", F.explode(covered))
     day = local_day("ts", F.col("tz"))
-    start = day_start(day, F.col("tz")) if resolution == "1d" else period_start("ts", MINUTE)
+    if by_minute:
+        calendar = spans.withColumns({"cell": F.col("since"), "ts": F.timestamp_micros("since")})
+        bucket = ["tz", period_start("ts", MINUTE).alias("ts")]
+    else:
+        calendar = cells.groupBy("since", "cell").agg(F.min("ts").alias("ts")).join(spans, "since")
+        bucket = [day_start(day, F.col("tz")).alias("ts"), day.alias("day")]
     return (
-        calendar.join(specs.withColumn("since", F.explode(covered)), "since")
-        .groupBy("spec_id", "scope", start.alias("ts"), day.alias("day"))
+        calendar.groupBy("spec_id", "scope", *bucket)
         .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
         .withColumn("period", F.xxhash64("cells"))
     )

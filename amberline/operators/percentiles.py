@@ -50,14 +50,15 @@ def aggregate_percentiles(
     Percentiles are interpolated linearly at the zero-based position ``p * (n - 1)`` among the
     non-null values, and are null for a group without any. ``value`` is a number, or an array of
     numbers from ``pack_values``. ``sized_by`` may name an earlier form of the rows, with groups at
-    least as large, that is cheaper to count.
+    least as large, that is cheaper to count. It is counted by those of the keys that it has.
     """
     if not all(0 <= percent <= 100 for percent in percents):
         raise ValueError(f"Percentiles must lie between 0 and 100, not at {list(percents)}")
     rows = rows.withColumn("_value", as_column(value))
     packed = isinstance(rows.schema["_value"].dataType, ArrayType)
     counted = rows if sized_by is None else sized_by
-    hot = hot_group_filter(counted, keys, F.size(value) if packed else None) if may_have_hot_groups(rows) else None
+    counted_keys, weight = [key for key in keys if key in counted.columns], F.size(value) if packed else None
+    hot = hot_group_filter(counted, counted_keys, weight) if may_have_hot_groups(rows) else None
     gathered = F.collect_list("_value" if hot is None else F.when(~hot, F.col("_value")))
     in_order = F.sort_array(F.flatten(gathered) if packed else gathered)
     groups = _group_for_lists(rows, keys).agg(*aggregates, in_order.alias("_sorted"))
@@ -84,6 +85,17 @@ def pack_values(rows: DataFrame, keys: Sequence[str], value: ColumnOrName, *aggr
     return materialize(packs.drop("_hash", "_part"))
 
 
+def input_part() -> Column:
+    """Aggregate for ``pack_values``: the ``part`` of the input that a pack comes from, which ``pool_packs`` needs."""
+    return F.col("_part").alias("part")
+
+
+def pool_packs(packs: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Store packs again under coarser keys. Only those of one ``input_part`` are joined, so they stay bounded."""
+    values = F.flatten(F.collect_list("values")).alias("values")
+    return materialize(_group_for_lists(packs, [*keys, "part"]).agg(*aggregates, values).drop("_hash", "part"))
+
+
 def in_millis(percents: Sequence[int]) -> list[Column]:
     """Columns like ``p50_ms``, unrounded, from percentile columns in microseconds."""
     return [(F.col(f"p{percent}") / 1000).alias(f"p{percent}_ms") for percent in percents]

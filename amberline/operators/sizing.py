@@ -50,9 +50,9 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), *keys)
 
 
-def into_ranges(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+def into_ranges(rows: DataFrame, *order: ColumnOrName, splits_per_core: float = 1) -> DataFrame:
     """Partition by ranges of ``order``: one per core, unless the input is large enough for more."""
-    if is_large(rows):
+    if is_large(rows, splits_per_core):
         return rows.repartitionByRange(*order)
     return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *order)
 

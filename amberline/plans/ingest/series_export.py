@@ -1,14 +1,14 @@
 """Producing metric exports from the request log, in the format that the metrics service delivers."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from amberline.defaults import DAILY_PERCENTILES, MINUTE_PERCENTILES, TIME_ZONE
 from amberline.operators.daily_summary import summary_metrics
-from amberline.operators.orders import measure_orders, within_caps
+from amberline.operators.orders import in_passes, measure_orders, pack_log, within_caps
 from amberline.operators.points import percentile_metrics
 from amberline.operators.rollups import (
     as_series,
@@ -39,10 +39,14 @@ from amberline.sources.specs import invalid_specs, single_spec, validate_specs
 from amberline.sources.tables import read_table, read_tables
 
 _MINUTE_METRICS = ["avg", *percentile_metrics(MINUTE_PERCENTILES)]
+_SERIES_KEY = ["spec_id", "entity_id"]
 _POINT_COLUMNS = ("metric", "entity_id", "api_name", "ts", "value")
 _FIELD_TYPES = {"ts": "timestamp", "value": "double"}
 _LINE_SCHEMA = ", ".join(f"`{header}` {_FIELD_TYPES.get(name, 'string')}" for name, header in EXPORT_HEADERS.items())
 
+# Beyond this share of a split, stored buckets unpack to more lines than one task should sort.
+_FEW_BUCKETS = 1 / 32
+
 
 def export_series(
     buckets: DataFrame, entities: DataFrame, metrics: Sequence[str], output_dir: str, series_cap: int | None = None
@@ -66,23 +70,18 @@ def export_ordered_series(
     An order's exports lie in ``exports/spec_id=N``, which the reports from exports take as their data folder.
     """
     spark, specs = orders.sparkSession, materialize(validate_specs(orders))
-    timed = requests.where(F.isnotnull("latency_us"))
-    minutes = with_mean(measure_orders(timed, zones, specs, "1m", latency_tallies("latency_us"), MINUTE_PERCENTILES))
-    days = materialize(with_traffic(measure_orders(requests, zones, specs, "1d", traffic_tallies(), DAILY_PERCENTILES)))
-    daily = as_series(days, summary_metrics()).where(F.isnotnull("value")).withColumn("resolution", F.lit("1d"))
-    points = daily.unionByName(as_series(materialize(minutes), _MINUTE_METRICS).withColumn("resolution", F.lit("1m")))
-
-    # All latency metrics of an order have the same endpoints, and so have its two traffic metrics.
-    is_traffic = F.col("metric").isin("count", "error_rate").alias("is_traffic")
-    listed = daily.select("spec_id", "entity_id", is_traffic).distinct()
-    named = materialize(within_caps(listed, entities, specs, "is_traffic"))
-    kept = points.select("*", is_traffic).join(named, listed.columns)
+    passes = (_kept_buckets(requests, entities, zones, some) for some in in_passes(specs))
+    # A sort by ranges runs its input twice, the first time to choose the ranges.
+    buckets = materialize(reduce(DataFrame.union, passes))
+    points = as_series(buckets, sorted({*_MINUTE_METRICS, *summary_metrics()}))
+    kept = points.where(F.isnotnull("value") & (_is_traffic() == F.col("is_traffic")))
 
     exports, folders = VersionedFolder(spark, output_dir), ["spec_id", "resolution", "metric"]
     with exports.new_version() as draft:
         write_csv(invalid_specs(specs), f"{draft.path}/invalid_specs")
         written = Folder(spark, f"{draft.path}/exports")
-        _write_exports(into_ranges(kept, *folders, *series_order(), "ts"), folders, written.uri)
+        ranged = into_ranges(kept, *folders, *series_order(), "ts", splits_per_core=_FEW_BUCKETS)
+        _write_exports(ranged, folders, written.uri)
         for (spec_id,) in specs.where(F.col("status") == "ok").select("spec_id").toLocalIterator():
             if not written.exists(f"spec_id={spec_id}"):
                 header = ",".join(EXPORT_HEADERS.values())
@@ -157,6 +156,30 @@ def series_exports_by_spec(
     return export_ordered_series(orders, *tables, output_dir or scratch_dir(spark, "exports"))
 
 
+def _kept_buckets(requests: DataFrame, entities: DataFrame, zones: DataFrame, specs: DataFrame) -> DataFrame:
+    """The named days and minutes that the orders' caps keep, for the traffic metrics or for the others."""
+    traffic, latency = traffic_tallies(), latency_tallies("latency_us")
+    packs = pack_log(requests, specs, traffic | latency)
+    days = materialize(with_traffic(measure_orders(packs, zones, specs, "1d", traffic, DAILY_PERCENTILES)))
+
+    # All latency metrics of an order have the same endpoints, and so have its two traffic metrics.
+    daily = as_series(days, summary_metrics()).where(F.isnotnull("value"))
+    listed = daily.select(*_SERIES_KEY, _is_traffic().alias("is_traffic")).distinct()
+    named = materialize(within_caps(listed, entities, specs, "is_traffic"))
+
+    # A zone's minutes are measured only for those of its members that some order keeps.
+    members = named.where(~F.col("is_traffic")).join(specs, "spec_id").select("zone_id", "entity_id")
+    minutes = with_mean(measure_orders(packs, members, specs, "1m", latency, MINUTE_PERCENTILES))
+    both = days.withColumn("resolution", F.lit("1d")).unionByName(
+        minutes.withColumn("resolution", F.lit("1m")), allowMissingColumns=True
+    )
+    return both.drop("day").join(named, _SERIES_KEY).where((F.col("resolution") == "1d") | ~F.col("is_traffic"))
+
+
+def _is_traffic() -> Column:
+    return F.col("metric").isin("count", "error_rate")
+
+
 def _measured(
     spark: SparkSession,
     data_dir: str,

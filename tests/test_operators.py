@@ -11,7 +11,7 @@ from amberline.functions.times import HOUR
 from amberline.operators import similarity, skew
 from amberline.operators.components import label_components
 from amberline.operators.ordered import first_rows, look_back, number_rows
-from amberline.operators.percentiles import aggregate_percentiles, pack_values
+from amberline.operators.percentiles import aggregate_percentiles, input_part, pack_values, pool_packs
 from amberline.operators.similarity import Likeness, connecting_pairs, similar_sets
 from amberline.operators.sizing import fits_broadcast
 from amberline.operators.timelines import collapse_runs
@@ -69,6 +69,13 @@ def test_percentiles_of_packs_are_exact(spark, groups):
     assert_same_rows(collected(result), expected_percentiles(groups), 1e-13)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_pooled_packs_hold_no_more_than_one_part_of_the_input(spark):
+    rows = spark.range(0, 400, 1, 4).withColumns({"day": F.lit(0), "minute": F.col("id") % 10})
+    days = pool_packs(pack_values(rows, ["day", "minute"], "id", input_part()), ["day"])
+    assert collected(days.select(F.size("values"))) == [(100,)] * 4
+
+
 @pytest.mark.usefixtures("any_size")
 def test_look_back(spark, groups):
     groups = {key: sorted({n % 10**6 for n in values if n is not None}) for key, values in groups.items()}

@@ -1,14 +1,18 @@
 """Report orders and series exports, worked out by hand."""
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from amberline.jobs import all_jobs
+from amberline.operators.orders import in_passes
+from amberline.plans.ingest import series_export
 from amberline.sinks.versions import VersionedFolder
+from amberline.sql import statements
 from tests.building import HEADER, at, collected, csv_lines, log, write_tables
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 JOBS = all_jobs()
 DAY = {"start": "2024-09-08T00:00:00", "end": "2024-09-09T00:00:00"}
@@ -85,6 +89,40 @@ def test_each_metric_of_an_order_has_its_own_cap_and_reports_take_its_exports(sp
     assert collected(JOBS["daily_summary_report"](spark, f"{written}/exports/spec_id=2")) == []
 
 
+@pytest.mark.parametrize("specs_per_pass", [2, 4])
+def test_ordered_exports_keep_cut_minutes_repeats_and_gaps_apart(spark, tables, monkeypatch, specs_per_pass):
+    calls = log(
+        *((at(minute), "E1", 1000 * number - 2000, False) for number, minute in enumerate([0.1, 0.4, 0.9, 1, 2, 3.1])),
+        (at(1), "E1", None, True),
+        (at(9), "E1", None, None),
+        (at(1), "E2", 7, None),
+        (at(1), "E3", None, True),
+        (at(0.4), "unlisted", 7, False),
+        (at(1), None, 7, False),
+        (None, "E1", 7, False),
+    )
+    specs = [
+        (1, *DAY.values(), None, "main", 1),
+        (2, "2024-09-08T00:00:20", "2024-09-08T00:03:05", None, "main", 2),
+        (3, "2024-09-08T00:00:20", "2024-09-08T00:00:40", None, None, 1),
+        (4, *DAY.values(), None, None, None),
+    ]
+    data_dir = tables(**SHOP | {"requests": calls + calls[:2], "zones": SHOP["zones"] * 2}, report_specs=specs)
+    monkeypatch.setattr(series_export, "in_passes", partial(in_passes, specs_per_pass=specs_per_pass))
+    series = JOBS["series_exports_by_spec"](spark, data_dir)
+    assert_matches_sql(series, statements()["series_exports_by_spec"], data_dir)
+
+
+def test_a_midnight_inside_a_minute_divides_the_days_but_not_the_minute(spark, tables):
+    # Until 1972, Monrovia's days began at 00:44:30 UTC.
+    calls = log(*((datetime(1971, 6, 2, 0, 44, second), "E1", second, False) for second in (20, 40)))
+    specs = [(1, "1971-06-01T00:00:00", "1971-06-03T00:00:00", "Africa/Monrovia", None, None)]
+    series = JOBS["series_exports_by_spec"](spark, tables(requests=calls, report_specs=specs))
+    expected = [("1d", datetime(1971, 6, day, 0, 44, 30), 20.0 * day) for day in (1, 2)]
+    expected += [("1m", datetime(1971, 6, 2, 0, 44), 30.0)]
+    assert_same_rows(collected(series.where("metric = 'p50'").select("resolution", "ts", "value")), expected)
+
+
 def test_one_order_needs_no_table_of_orders(spark, tables):
     series = JOBS["series_exports_by_spec"](spark, tables(**SHOP), **DAY, series_cap=1)
     assert collected(series.select("spec_id", "entity_id").distinct()) == [(0, "E4")]

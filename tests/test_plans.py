@@ -29,6 +29,18 @@ def plan_of(capsys):
     return explain
 
 
+def counted(rows):
+    """The same rows, and an accumulator of how many of them have been read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), read
+
+
 @pytest.mark.parametrize("report", [average_bands, percentile_bands, daily_summary])
 def test_reports_scan_the_log_pruned_and_filtered_without_python(spark, awkward_dir, plan_of, report):
     plan = plan_of(report(*read_tables(spark, awkward_dir, "requests", "entities", "zones"), SCOPE))
@@ -65,14 +77,8 @@ def test_a_whole_job_reads_every_request_once(spark, awkward_dir, request, job,
     if is_huge:
         request.getfixturevalue("as_if_huge")
     stored, entities, zones, orders = read_tables(spark, awkward_dir, "requests", "entities", "zones", "report_specs")
-    read, specs = spark.sparkContext.accumulator(0), materialize(validate_specs(orders))
-
-    def counting(batches):
-        for batch in batches:
-            read.add(len(batch))
-            yield batch
-
-    requests = stored.mapInArrow(counting, stored.schema)
+    specs = materialize(validate_specs(orders))
+    requests, read = counted(stored)
     jobs = {
         "daily summary": lambda: daily_summary(requests, entities, zones, SCOPE),
         "percentile bands": lambda: percentile_bands(requests, entities, zones, SCOPE),
@@ -83,6 +89,14 @@ def test_a_whole_job_reads_every_request_once(spark, awkward_dir, request, job,
     assert read.value == stored.count()
 
 
+def test_ordered_exports_read_every_request_once_for_both_resolutions(spark, awkward_dir, output):
+    stored, entities, zones, orders = read_tables(spark, awkward_dir, "requests", "entities", "zones", "report_specs")
+    requests, read = counted(stored)
+    exported = series_export.export_ordered_series(orders, requests, entities, zones, output)
+    assert sorted(collected(exported.select("resolution").distinct())) == [("1d",), ("1m",)]
+    assert read.value == stored.count()
+
+
 def test_the_range_of_a_series_export_reaches_the_scan(spark, awkward_dir, plan_of, monkeypatch):
     monkeypatch.setattr(series_export, "export_series", lambda buckets, *_: buckets)
     for job in (series_export.minute_series_export, series_export.daily_series_export):
