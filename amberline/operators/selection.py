stream_request_dedup: size the name join without deduplicating twice

Symptom: With a catalog too large to broadcast, a batch was read up to three times, and was deduplicated and matched against the stored ids twice.
Evidence: On 4,000,000 requests in three batches, the search for hot endpoints before the name join reran the distinct and the anti join, reading 5,203,546 rows and shuffling 214 MB. The catalog was measured again for every batch.
Fix: The join is handed its sizes: one count over the raw batch gives both the touched partitions and the hot endpoints, and the catalog is measured once per stream. Hot endpoints are still salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 845 -> 834 s, shuffle 5.61 -> 5.61 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.09 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 5380 -> 3969 s, shuffle 52.91 -> 36.85 GB, spill 0.00 -> 0.00 GB, read 23.41 -> 19.45 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 894 -> 832 s, shuffle 5.36 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.06 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -1,6 +1,6 @@
 """Choosing rows by metric, time range, zone and series cap, and naming them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
@@ -95,9 +95,15 @@ def named_entities(entities: DataFrame) -> DataFrame:
     return entities.where(F.isnotnull("api_name"))
 
 
-def attach_names(rows: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add ``api_name`` from the catalog; it is null for unlisted endpoints, which stay."""
-    return lookup(rows, entities, ["entity_id"], "left").select(*rows.columns, "api_name")
+def attach_names(
+    rows: DataFrame, entities: DataFrame, is_small: bool | None = None, hottest: Mapping[int, int] | None = None
+) -> DataFrame:
+    """Add ``api_name`` from the catalog; it is null for unlisted endpoints, which stay.
+
+    ``is_small`` and ``hottest`` are as for ``lookup``.
+    """
+    named = lookup(rows, entities, ["entity_id"], "left", is_small=is_small, hottest=hottest)
+    return named.select(*rows.columns, "api_name")
 
 
 def keep_named(rows: DataFrame, entities: DataFrame) -> DataFrame:

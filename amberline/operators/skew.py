@@ -5,7 +5,7 @@ plans; every plan gives the same rows.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,20 +54,37 @@ def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else rows
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: Column | None = None) -> dict[int, int]:
+    """The hashes of the hottest keys, each with the number of tasks that its rows would fill."""
+    return _hottest(_hot_groups(rows, keys, weight))
+
+
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner", weight: Column | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    weight: Column | None = None,
+    is_small: bool | None = None,
+    hottest: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join rows of which one key may hold a large share to a table with few rows per key.
 
     A dimension that is small enough is broadcast. Otherwise both sides are shuffled, the facts of
     each hot key are split in proportion to their number, and its dimension rows are copied to each part.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A fact counts as ``weight`` rows.
+
+    Sizing a side computes it once more. A caller saves that by giving ``fits_broadcast`` of the dimension as
+    ``is_small``, or ``hot_keys`` of the facts as ``hottest``.
     """
     keys = list(keys)
-    if fits_broadcast(dimension):
+    if is_small is None:
+        is_small = fits_broadcast(dimension)
+    if is_small:
         return facts.join(F.broadcast(dimension), keys, how)
     dimension = not_broadcast(dimension)
-    hottest = _hottest(_hot_groups(facts, keys, weight)) if may_have_hot_groups(facts) else {}
+    if hottest is None and may_have_hot_groups(facts):
+        hottest = hot_keys(facts, keys, weight)
     if not hottest:
         return facts.join(dimension, keys, how)
     ways = _salts_per_key(keys, hottest)
@@ -95,7 +112,7 @@ def _hottest(hot: DataFrame) -> dict[int, int]:
     return dict(hot.orderBy(F.desc("tasks")).limit(MAX_LISTED_GROUPS).collect())
 
 
-def _salts_per_key(keys: Sequence[str], tasks_by_hash: dict[int, int]) -> Column:
+def _salts_per_key(keys: Sequence[str], tasks_by_hash: Mapping[int, int]) -> Column:
     """Two to four salts for each task that a key would fill. Powers of two keep the expression short."""
     hashes_by_salts = defaultdict(list)
     for key_hash, tasks in tasks_by_hash.items():

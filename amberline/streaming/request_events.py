@@ -12,6 +12,9 @@ from amberline.functions.numbers import one_if
 from amberline.functions.times import MINUTE, day_start, local_day, micros_between, period_number, shift
 from amberline.operators.rollups import attributable
 from amberline.operators.selection import attach_names
+from amberline.operators.sizing import fits_broadcast
+from amberline.operators.skew import hot_keys, may_have_hot_groups
+from amberline.sinks.scratch import materialize
 from amberline.sinks.table import Table, days_of, partitions_of
 from amberline.sources.tables import read_table
 from amberline.streaming.live import RESULT, Batch, LiveResult
@@ -24,6 +27,7 @@ def live_distinct_requests(requests: DataFrame, entities: DataFrame, tz: str = T
     Copies are exact, so an earlier one can only be in the partition of the same ``received_at``.
     A batch is checked against the request ids of just those partitions.
     """
+    is_catalog_small = fits_broadcast(entities)
 
     def apply(batch: Batch) -> None:
         table = batch.table(RESULT, ["arrival_day", "part"])
@@ -31,10 +35,14 @@ def live_distinct_requests(requests: DataFrame, entities: DataFrame, tz: str = T
             return
         place = {"arrival_day": local_day("received_at", tz), "part": batch.time_part("received_at", tz)}
         arrivals = batch.rows.withColumns(place)
+        places, hottest = arrivals, {}
+        if not is_catalog_small and may_have_hot_groups(arrivals):
+            places, hottest = _places_and_hot_endpoints(arrivals, table.partition_by)
         unseen = arrivals.distinct()
         if table.exists:
-            unseen = unseen.join(table.read(partitions_of(arrivals, table.partition_by)), "request_id", "left_anti")
-        table.append(attach_names(unseen, entities).withColumn("day", local_day("ts", tz)), batch.progress)
+            unseen = unseen.join(table.read(partitions_of(places, table.partition_by)), "request_id", "left_anti")
+        named = attach_names(unseen, entities, is_catalog_small, hottest)
+        table.append(named.withColumn("day", local_day("ts", tz)), batch.progress)
 
     columns = ["request_id", "ts", "day", "entity_id", "api_name", "latency_us", "is_error", "received_at"]
     return LiveResult(requests, apply, columns)
@@ -94,6 +102,13 @@ def stream_error_bursts(
     return replay(job, "requests", spark, data_dir, output_dir)
 
 
+def _places_and_hot_endpoints(arrivals: DataFrame, place: list[str]) -> tuple[DataFrame, dict[int, int]]:
+    """From one pass over a batch: the values of its ``place`` columns, and its hot endpoints, copies included."""
+    grouped = arrivals.groupingSets([place, ["entity_id"]], *place, "entity_id")
+    counts = materialize(grouped.agg(F.count("*").alias("requests"), (F.grouping("entity_id") == 1).alias("is_place")))
+    return counts.where("is_place"), hot_keys(counts.where(~F.col("is_place")), ["entity_id"], F.col("requests"))
+
+
 def _burst_measures() -> Measures:
     return {
         "started_at": (F.min, "ts"),

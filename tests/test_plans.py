@@ -13,8 +13,11 @@ from amberline.plans.ingest import series_export
 from amberline.plans.reports.by_spec import average_bands_by_spec
 from amberline.plans.reports.from_requests import Scope, average_bands, daily_summary, percentile_bands
 from amberline.sinks.scratch import materialize
+from amberline.sinks.table import Table
 from amberline.sources.specs import validate_specs
 from amberline.sources.tables import read_table, read_tables
+from amberline.streaming.live import Batch
+from amberline.streaming.request_events import live_distinct_requests
 from tests.building import at, collected, log, settings
 
 SCOPE = Scope(TimeRange("2024-09-08T00:00:00", "2024-09-09T00:00:00"), "main")
@@ -104,6 +107,29 @@ def test_the_range_of_a_series_export_reaches_the_scan(spark, awkward_dir, plan_
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_batch_is_sized_in_one_pass_and_deduplicated_in_another(spark, awkward_dir, output):
+    stored, entities = read_tables(spark, awkward_dir, "requests", "entities")
+    job = live_distinct_requests(stored, entities)
+    for number in range(2):
+        rows, read = counted(stored)
+        job.apply(Batch(rows, number, output))
+        assert read.value == 2 * stored.count()
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(("endpoints", "is_salted"), [(["E1"], True), ([None], True), (["E1", "E2", None], False)])
+def test_a_batch_is_salted_for_its_names_only_if_an_endpoint_is_hot(
+    spark, tables, output, plan_of, monkeypatch, endpoints, is_salted
+):
+    calls = log(*((at(), endpoints[number % len(endpoints)], 5, False) for number in range(60)))
+    requests, entities = read_tables(spark, tables(requests=calls, entities=[("E1", "/cart")]), "requests", "entities")
+    appended = []
+    monkeypatch.setattr(Table, "append", lambda table, rows, progress: appended.append(rows))
+    live_distinct_requests(requests, entities).apply(Batch(requests, 0, output))
+    assert ("_salt#" in plan_of(*appended)) == is_salted
+
+
 def test_points_are_deduplicated_without_reading_unused_names(spark, awkward_dir, plan_of):
     plan = plan_of(latest_points(read_table(spark, awkward_dir, "minute_series"), "avg").select("ts", "value"))
     assert "EqualTo(metric,avg)" in plan

@@ -96,6 +96,19 @@ def test_a_copy_after_a_restart_is_dropped(live, entities):
     assert [(row[0], row[4]) for row in deliver([second, first])] == [(0, None), (1, "/cart")]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_large_batches_with_hot_endpoints_gaps_and_reused_ids_keep_each_request_once(live, entities):
+    deliver = live("requests", request_events.live_distinct_requests, entities=entities)
+    calls = log(*[(at(), "E1", 5, False)] * 30, *[(None, None, None, None)] * 30, (at(days=3), "E2", 5, False))
+    expected = [(number, "/cart" if number < 30 else None) for number in range(61)]
+    assert [(row[0], row[4]) for row in deliver(calls[:60] * 2)] == expected[:60]
+    assert [(row[0], row[4]) for row in deliver([])] == expected[:60]
+    assert [(row[0], row[4]) for row in deliver(calls)] == expected
+
+    reused = [(number, at(), "E1", latency, False, at()) for number in (0, 99) for latency in (6, 7)]
+    assert [(row[0], row[5]) for row in deliver(reused) if row[0] in (0, 99)] == [(0, 5), (99, 6), (99, 7)]
+
+
 def test_a_late_failure_joins_bursts_that_began_days_apart(live):
     deliver = live("requests", request_events.live_error_bursts)
     long_burst, later = range(-4320, -5, 5), [0, 1]
