@@ -28,7 +28,7 @@ from amberline.operators.selection import (
     series_order,
     zone_members,
 )
-from amberline.operators.sizing import into_ranges
+from amberline.operators.sizing import fits_broadcast, into_ranges
 from amberline.operators.skew import narrow
 from amberline.sinks.csv_files import read_csv, write_csv
 from amberline.sinks.files import Folder
@@ -55,10 +55,16 @@ def export_series(
 
     Buckets are sorted across tasks before they become one row per metric, which keeps the shuffle small.
     """
-    named = attach_names(cap_endpoints(materialize(buckets), entities, series_cap), entities)
+    is_catalog_small = fits_broadcast(entities)
+    # A cap and the sort each take two passes. After a shuffled join, the sort takes both from that shuffle.
+    if series_cap is not None or is_catalog_small:
+        buckets = materialize(buckets)
+    # The calendar bounds an endpoint's buckets however busy it is, so they need no search for hot keys.
+    named = attach_names(cap_endpoints(buckets, entities, series_cap), entities, is_catalog_small, hottest={})
     exports = VersionedFolder(buckets.sparkSession, output_dir)
     with exports.new_version() as draft:
-        _write_exports(as_series(into_ranges(named, *series_order(), "ts"), metrics), ["metric"], draft.path)
+        ranged = into_ranges(named, *series_order(), "ts", splits_per_core=_FEW_BUCKETS)
+        _write_exports(as_series(ranged, metrics), ["metric"], draft.path)
     return _read_exports(buckets.sparkSession, exports.current().path, "metric string").select(*_POINT_COLUMNS)
 
 

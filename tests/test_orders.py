@@ -72,6 +72,17 @@ def test_range_zone_and_cap_apply_together_to_a_series_export(spark, tables, nam
     assert collected(series.where(series.metric == metric)) == [(metric, "E1", "/b", at(), 2_500_000.0)]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_minute_export_with_a_large_catalog_counts_repeats_and_keeps_unnamed_endpoints(spark, tables):
+    unusable = [(None, "E1", 5, False), (at(), None, 5, False), (at(1), "E1", None, False)]
+    calls = log((at(), "E1", -3, False), (at(0.5), "E1", 9, None), (at(), "E2", 4, False), (at(), "E3", 6, False))
+    entities = [("E1", "/cart"), ("E2", None)]
+    series = JOBS["minute_series_export"](spark, tables(requests=calls + calls[:1] + log(*unusable), entities=entities))
+    expected = [("E1", "/cart", at(), 1.0), ("E2", None, at(), 4.0), ("E3", None, at(), 6.0)]
+    assert_same_rows(collected(series.where("metric = 'avg'").drop("metric")), expected)
+    assert collected(JOBS["minute_series_export"](spark, tables(requests=log(*unusable), entities=entities))) == []
+
+
 def test_each_metric_of_an_order_has_its_own_cap_and_reports_take_its_exports(spark, tables, output):
     calls = [*SHOP["requests"], (9, at(9), "E3", None, True, at(9))]
     specs = [(1, *DAY.values(), None, "main", 1), (2, *DAY.values(), None, "main", 0), (3, None, None, None, None, 1)]

@@ -1,13 +1,14 @@
 """Plans keep the properties that let them scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from amberline.jobs import all_jobs
 from amberline.operators.orders import measure_orders
 from amberline.operators.points import latest_points
-from amberline.operators.rollups import traffic_tallies
+from amberline.operators.rollups import minute_metrics, traffic_tallies
 from amberline.operators.selection import TimeRange
 from amberline.plans.ingest import series_export
 from amberline.plans.reports.by_spec import average_bands_by_spec
@@ -100,6 +101,20 @@ def test_ordered_exports_read_every_request_once_for_both_resolutions(spark, awk
     assert read.value == stored.count()
 
 
+@pytest.mark.parametrize(("is_huge", "series_cap", "copies"), [(True, None, 0), (True, 2, 1), (False, None, 1)])
+def test_exported_buckets_are_computed_once_and_stored_only_if_needed(
+    spark, awkward_dir, output, request, monkeypatch, is_huge, series_cap, copies
+):
+    if is_huge:
+        request.getfixturevalue("as_if_huge")
+    requests, entities = read_tables(spark, awkward_dir, "requests", "entities")
+    buckets, read = counted(minute_metrics(requests))
+    storing = Mock(wraps=materialize)
+    monkeypatch.setattr(series_export, "materialize", storing)
+    assert collected(series_export.export_series(buckets, entities, ["avg"], output, series_cap))
+    assert (read.value, storing.call_count) == (minute_metrics(requests).count(), copies)
+
+
 def test_the_range_of_a_series_export_reaches_the_scan(spark, awkward_dir, plan_of, monkeypatch):
     monkeypatch.setattr(series_export, "export_series", lambda buckets, *_: buckets)
     for job in (series_export.minute_series_export, series_export.daily_series_export):
